@@ -91,7 +91,7 @@ def assert_same_rows(found: Iterable[dict], expected: Iterable[dict]) -> None:
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
     columns = list(found[0]) if found else []
     assert all(set(row) == set(columns) for row in expected[:1]), f"the columns differ: {columns}"
-    sides = [sorted((tuple(row[name] for name in columns) for row in side), key=_sort_key) for side in (found, expected)]
+    sides = [sorted((tuple(map(row.get, columns)) for row in side), key=_sort_key) for side in (found, expected)]
     for left, right in zip(*sides):
         assert all(map(_agree, left, right)), f"{columns}\n   found {left}\nexpected {right}"
 

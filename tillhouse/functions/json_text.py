@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +11,13 @@ from tillhouse.functions.measures import holds
 from tillhouse.functions.text import as_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SPACE = r"[ \t\r\n]*"
+
+# The grammar of RFC 8259 for objects of scalars, and for arrays of those and of scalars.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SCALAR = rf"(?:{_STRING}|-?(?:0|[1-9]\d{{0,99}}+)(?:\.\d{{1,99}}+)?(?:[eE][+-]?\d{{1,9}}+)?|true|false|null)"
+_FLAT_OBJECT = rf'\{{{_SPACE}(?:{_STRING}{_SPACE}:{_SPACE}{_SCALAR}{_SPACE}(?:,{_SPACE}(?=")|(?=\}})))*+\}}'
+_FLAT_ARRAY = rf"\[{_SPACE}(?:(?:{_SCALAR}|{_FLAT_OBJECT}){_SPACE}(?:,{_SPACE}(?!\])|(?=\])))*+\]"
 
 
 def _is_one_value(text: Column) -> Column:
@@ -23,14 +31,18 @@ def _is_one_value(text: Column) -> Column:
     return F.get(F.from_json(wrapped, "array<string>", _STRICT), 1) == marker
 
 
+def _is_container(text: Column, bracket: str, flat_form: str) -> Column:
+    """Most values are flat, and a pattern confirms those several times faster than the parser."""
+    is_flat = text.rlike(rf"\A{_SPACE}{flat_form}{_SPACE}\z")
+    return holds(is_flat | (text.rlike(rf"\A{_SPACE}{re.escape(bracket)}") & _is_one_value(text)))
+
+
 def is_json_object(text: Column | str) -> Column:
-    text = as_column(text)
-    return holds(text.rlike(rf"\A{_SPACE}\{{") & _is_one_value(text))
+    return _is_container(as_column(text), "{", _FLAT_OBJECT)
 
 
 def is_json_array(text: Column | str) -> Column:
-    text = as_column(text)
-    return holds(text.rlike(rf"\A{_SPACE}\[") & _is_one_value(text))
+    return _is_container(as_column(text), "[", _FLAT_ARRAY)
 
 
 def is_json_null(text: Column | str) -> Column:

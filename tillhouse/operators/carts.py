@@ -110,7 +110,8 @@ def replay(actions: DataFrame) -> DataFrame:
     sets = in_cart & (kind == "cart_set") & (F.col("quantity") >= 1)
     removes = in_cart & ((kind == "cart_remove") | ((kind == "cart_set") & fails(sets)))
     removes |= on_wishlist & (kind == "wishlist_remove")
-    is_cleared_next = (aim == "cart") & F.col("next_clear").isNotNull() & fails(F.col("next_aimed") < F.col("next_clear"))
+    next_clear = F.col("next_clear")
+    is_cleared_next = (aim == "cart") & next_clear.isNotNull() & fails(F.col("next_aimed") < next_clear)
     emptied_at = F.when(removes | is_cleared_next, clock).when(is_addition & on_wishlist, clock - added)
     touches = is_addition | sets | (aim != F.col("was_in"))
     entries = steps.groupBy(*ENTRY_KEY).agg(

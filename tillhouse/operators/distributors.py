@@ -11,7 +11,7 @@ from tillhouse.functions.measures import holds, money, or_zero, ratio
 from tillhouse.functions.text import empty_to_null
 from tillhouse.functions.times import valid_to
 from tillhouse.operators.deliveries import PENALTY_PER_DAY, parcels_with_due_date
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.operators.sequences import Sequences
 from tillhouse.sources.storage import materialise
@@ -58,8 +58,8 @@ def lineages(master: DataFrame) -> DataFrame:
     """Each distributor below a root, with its ``lineage``: the ids and names from the root down to it.
 
     Every pass joins a distributor to the one just above its known lineage and so doubles that
-    lineage: depth *d* takes log2(*d*) passes. Orphans drop out of the join. Members of a cycle
-    never reach a root, and once a pass brings nobody to a root, they are all that is left.
+    lineage: depth *d* takes log2(*d*) passes. Orphans drop out of the join, and members of a cycle
+    never reach a root. If no lineage that reached one has the full length, none can be longer.
     """
     link = F.struct(F.col("distributor_id").alias("id"), F.col("distributor_name").alias("name"))
     climbing = latest_distributors(master).select(
@@ -70,10 +70,10 @@ def lineages(master: DataFrame) -> DataFrame:
     )
     rooted: list[DataFrame] = []
     while True:
+        full_length = 2 ** len(rooted)
         climbing = materialise(climbing)
-        total, unfinished = climbing.agg(F.count("*"), F.count("above")).first()
         rooted.append(climbing.where(F.col("above").isNull()))
-        if unfinished in (0, total):
+        if rooted[-1].where(F.array_size("lineage") == full_length).isEmpty():
             return stack(rooted).drop("above")
         climbing = climbing.where(F.col("above").isNotNull())
         uppers = stack([*rooted, climbing]).select(
@@ -111,7 +111,7 @@ def distributor_history(master: DataFrame) -> DataFrame:
 def sla_by_hierarchy(history: DataFrame, metrics: DataFrame) -> DataFrame:
     """The daily service metrics of each current version; newest day first, then by path."""
     return (
-        metrics.join(history.where("current_flag"), "distributor_id")
+        lookup(metrics, history.where("current_flag"), "distributor_id", "inner")
         .select(
             "distributor_id",
             "version_number",

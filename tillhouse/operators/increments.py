@@ -27,3 +27,12 @@ def batches_after(log: DataFrame, id_column: str, after: int | None, count: int)
         return []
     ends = sorted({end for end in quantiles[:-1] if end < greatest and (after is None or end > after)} | {greatest})
     return [(end, increment(log, id_column, start, end)) for start, end in zip([after, *ends], ends)]
+
+
+def monthly_batches(log: DataFrame, time_column: str) -> list[DataFrame]:
+    """The rows of each month that occurs, oldest first, and then the rows without a time."""
+    moment = F.col(time_column)
+    start = F.trunc(moment, "month")
+    months = log.where(moment.isNotNull()).select(start, F.add_months(start, 1)).distinct().collect()
+    dated = [log.where((moment >= first_day) & (moment < next_month)) for first_day, next_month in sorted(months)]
+    return [*dated, log.where(moment.isNull())]

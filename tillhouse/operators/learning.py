@@ -7,7 +7,7 @@ however the data is partitioned. Nothing from ``cutoff`` on is used for training
 from __future__ import annotations
 
 import math
-from datetime import datetime, timedelta
+from datetime import datetime
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,9 @@ from tillhouse.sources.storage import materialise
 HALF_LIVES_IN_DAYS = (14, 45, 180)
 MEDIAN_OFFSETS = (0.0, 0.5, 1.0)
 
+# Fading weights are whole numbers, so that their sums do not depend on the order of rows.
+_WEIGHT_STEPS = 10_000
+_MICROSECONDS_PER_DAY = 86_400_000_000
 _WHOLE_SHOP = ""
 
 
@@ -36,31 +39,27 @@ def forecast_demand(items: DataFrame, catalogue: DataFrame, cutoff: datetime, ho
     error, lies an offset below that. Half-life and offset are those that would have done best on
     the period just before the cutoff.
     """
-    horizon = timedelta(days=horizon_days)
-    origins = {"backtest": cutoff - horizon, "live": cutoff}
-    sold_at = F.col("order_date")
+    day = F.floor((F.unix_micros("order_date") - F.unix_micros(instant(cutoff))) / _MICROSECONDS_PER_DAY)
+    daily = items.groupBy("product_id", day.alias("day")).agg(F.sum(units()).alias("units"))
 
-    def sold_between(start: datetime, end: datetime) -> Column:
-        return F.sum(F.when((sold_at >= instant(start)) & (sold_at < instant(end)), units()))
+    def sold_between(first_day: int, end_day: int) -> Column:
+        return F.sum(F.when(F.col("day").between(first_day, end_day - 1), F.col("units")))
 
-    def faded(origin: datetime, half_life: int) -> Column:
-        weight = F.pow(0.5, F.timestamp_diff("DAY", sold_at, instant(origin)) / half_life)
-        return F.sum(F.when(sold_at < instant(origin), weight.cast("decimal(7,6)") * F.greatest(units(), F.lit(0))))
+    def faded(origin: int, half_life: int) -> Column:
+        weight = F.ceil(_WEIGHT_STEPS * F.pow(0.5, (origin - F.col("day")) / half_life))
+        return F.sum(F.when((F.col("day") < origin) & (F.col("units") > 0), weight * F.col("units")))
 
-    measures = {
-        "previous_units": sold_between(cutoff - horizon, cutoff),
-        "actual_units": sold_between(cutoff, cutoff + horizon),
-    }
-    for name, origin in origins.items():
-        measures[f"{name}_volume"] = sold_between(origin - 2 * horizon, origin)
+    measures = {"previous_units": sold_between(-horizon_days, 0), "actual_units": sold_between(0, horizon_days)}
+    for name, origin in {"backtest": -horizon_days, "live": 0}.items():
+        measures[f"{name}_volume"] = sold_between(origin - 2 * horizon_days, origin)
         measures |= {f"{name}_{days}": faded(origin, days) for days in HALF_LIVES_IN_DAYS}
-    sales = items.groupBy("product_id").agg(*[measure.alias(name) for name, measure in measures.items()])
+    sales = daily.groupBy("product_id").agg(*[measure.alias(name) for name, measure in measures.items()])
     history = materialise(catalogue.select("product_id").join(sales, "product_id", "left").fillna(0))
     shop = history.agg(*[or_zero(F.sum(name)).alias(name) for name in measures]).first()
 
     def forecast(origin: str, half_life: int, offset: float) -> Column:
         weight = f"{origin}_{half_life}"
-        units_per_weight = shop[f"{origin}_volume"] / 2 / float(shop[weight] or 1)
+        units_per_weight = shop[f"{origin}_volume"] / 2 / (shop[weight] or 1)
         return F.greatest(F.col(weight) * units_per_weight - offset, F.lit(0.0)).cast("decimal(24,3)")
 
     models = list(product(HALF_LIVES_IN_DAYS, MEDIAN_OFFSETS))
@@ -96,7 +95,8 @@ def late_delivery_risk(deliveries: DataFrame, cutoff: datetime, prior_parcels: i
         .groupBy("trait", "value")
         .agg(F.count_if("was_late").alias("late"), F.count_if(~F.col("was_late")).alias("punctual"))
     )
-    late, punctual = (total / len(traits) for total in counts.agg(or_zero(F.sum("late")), or_zero(F.sum("punctual"))).first())
+    by_carrier = counts.where(F.col("trait") == "carrier")
+    late, punctual = by_carrier.agg(or_zero(F.sum("late")), or_zero(F.sum("punctual"))).first()
     base_rate = (late + 1) / (late + punctual + 2)
     base_log_odds = math.log(base_rate / (1 - base_rate))
     odds = (F.col("late") + prior_parcels * base_rate) / (F.col("punctual") + prior_parcels * (1 - base_rate))

@@ -14,7 +14,7 @@ from tillhouse.functions.measures import fails, or_zero
 from tillhouse.functions.text import as_code, labels
 from tillhouse.operators.joins import stack
 from tillhouse.operators.ranking import Order, first_per_key
-from tillhouse.operators.screening import Screened, screen
+from tillhouse.sources.storage import materialise
 
 REQUIRED_ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "total_amount")
 ORDER_LINE_KEY = ("order_id", "product_id")
@@ -149,19 +149,26 @@ def judge_order_lines(feed: DataFrame, preferred_first: Order) -> DataFrame:
     return marked.select(*feed.columns, reasons.alias("reasons"))
 
 
-def quarantine(feed: DataFrame, customers: DataFrame, catalogue: DataFrame) -> Screened:
-    """Set aside the lines with no amount, a bad currency, or an unknown product or customer."""
-    products = catalogue.select("product_id", F.lit(True).alias("known_product"))
-    buyers = customers.select("customer_id", F.lit(True).alias("known_customer"))
+def judge_for_quarantine(feed: DataFrame, customers: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add ``reasons`` to the lines with no amount, a bad currency, or an unknown product or customer.
+
+    The unknown ids are found on the key columns first. While they are few, Spark broadcasts them
+    and the wide rows are not shuffled at all.
+    """
+    tables = {"feed": feed, "customers": customers, "catalogue": catalogue}
+    rules = [ForeignKey("feed", "product_id", "catalogue"), ForeignKey("feed", "customer_id", "customers")]
+    unknown = materialise(check_foreign_keys(tables, rules))
+    marked = feed
+    for rule in rules:
+        ids = unknown.where(F.col("column_name") == rule.column).select("missing_id", F.lit(True))
+        marked = marked.join(ids.toDF(rule.column, f"unknown_{rule.column}"), rule.column, "left")
     faults = {
         "null_amount": F.col("total_amount").isNull(),
         "bad_currency": fails(as_code("currency").isin(*CURRENCIES)),
-        "bad_sku": F.col("known_product").isNull(),
-        "unknown_customer": F.col("customer_id").isNotNull() & F.col("known_customer").isNull(),
+        "bad_sku": F.col("product_id").isNull() | F.col("unknown_product_id"),
+        "unknown_customer": F.col("unknown_customer_id"),
     }
-    linked = feed.join(products, "product_id", "left").join(buyers, "customer_id", "left")
-    accepted, rejected = screen(linked, labels(faults))
-    return Screened(accepted.select(*feed.columns), rejected.select(*feed.columns, "reasons"))
+    return marked.select(*feed.columns, labels(faults).alias("reasons"))
 
 
 def too_many_null_amounts(feed: DataFrame, limit: Decimal = MAX_NULL_AMOUNT_SHARE) -> bool:

@@ -53,7 +53,7 @@ def _category_orders(lines: DataFrame, products: DataFrame, payments: DataFrame)
         .agg(F.count("*").alias("lines"), F.sum("total_amount").alias("amount"))
     )
     repeats = F.coalesce("payments", F.lit(1))
-    paid = lookup(per_order, payments.groupBy("order_id").agg(F.count("*").alias("payments")), "order_id")
+    paid = per_order.join(payments.groupBy("order_id").agg(F.count("*").alias("payments")), "order_id", "left")
     return paid.select(
         "order_id",
         "category",
@@ -95,7 +95,8 @@ def category_totals(
     )
     weight = F.col("fact_rows")
     return (
-        lookup(_category_orders(lines, products, payments), parcels, "order_id")
+        _category_orders(lines, products, payments)
+        .join(parcels, "order_id", "left")
         .groupBy("category")
         .agg(
             F.count("order_id").alias("orders"),

@@ -41,24 +41,33 @@ class Sequences:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
         self._groups = [*keys, _STRETCH]
         self._order = [as_column(column) for column in order]
-        self._place = F.struct(*[column.alias(f"by_{index}") for index, column in enumerate(self._order)])
-        self._stretch = self._cut_hot_keys(rows, F.xxhash64(F.lit(0), *keys))
+        places = [column.alias(f"by_{index}") for index, column in enumerate(self._order)]
+        key = F.xxhash64(F.lit(0), *keys)
+        self._place = F.struct(*places)
+        self._point = F.struct(key.alias("key"), *places)
 
-    def _cut_hot_keys(self, rows: DataFrame, key: Column) -> Column | None:
-        """The stretch of a row, which is null for ordinary keys; None if all keys are ordinary."""
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = min(SAMPLES_PER_TASK * tasks, MAX_SAMPLES)
-        point = F.struct(key.alias("key"), self._place.alias("place"))
-        points = rows.select(point.alias("point"))
-        sampled = points.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
-        sample = sampled.select("point.key", F.to_json("point").alias("text")).collect()
-
+        points = rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0).select(self._point.alias("point"))
+        sample = points.select("point.key", F.to_json("point").alias("text")).collect()
         hot = {value for value, seen in Counter(row.key for row in sample).items() if seen >= HOT_SAMPLES}
-        if not hot:
-            return None
-        texts = [row.text for row in sample if row.key in hot]
-        cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(points.schema["point"].dataType))
-        return F.when(key.isin(*hot), _count_at_most(F.sort_array(cuts), len(texts), point))
+        cuts = [row.text for row in sample if row.key in hot]
+        self._is_hot = key.isin(*hot)
+        self._cut_count = len(cuts)
+        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(points.schema[0].dataType)))
+
+    def _with_stretch(self, rows: DataFrame) -> DataFrame:
+        """Number a hot key's stretches by the cuts at or before each row. Other keys have only stretch 0.
+
+        This is a binary search with one projection per step, so that all of it is compiled.
+        """
+        rows = rows.withColumns({"_point": F.when(self._is_hot, self._point), _STRETCH: F.lit(0)})
+        found, point = F.col(_STRETCH), F.col("_point")
+        for power in reversed(range(self._cut_count.bit_length())):
+            further = found + 2**power
+            is_past = point >= F.try_element_at(self._cuts, further)
+            rows = rows.withColumn(_STRETCH, F.when(is_past, further).otherwise(found))
+        return rows.drop("_point")
 
     def scan(
         self,
@@ -73,9 +82,9 @@ class Sequences:
         ``following`` are the nearest non-null value before and after the row.
         """
         totals, previous, following = totals or {}, previous or {}, following or {}
-        rows = rows.withColumn(_STRETCH, F.lit(0) if self._stretch is None else self._stretch)
-        scanned = rows.withColumns(_windows(self._groups, self._order, 0, totals, previous, following))
-        if self._stretch is None:
+        windows = _windows(self._groups, self._order, 0, totals, previous, following)
+        scanned = self._with_stretch(rows).withColumns(windows)
+        if not self._cut_count:
             return scanned.drop(_STRETCH)
 
         # There is one row per stretch, so the sample size bounds this broadcast, not the data.
@@ -94,7 +103,7 @@ class Sequences:
     ) -> DataFrame:
         """For each stretch of a hot key, what the key's other stretches contribute to it."""
         stretches = (
-            rows.where(F.col(_STRETCH).isNotNull())
+            self._with_stretch(rows.where(self._is_hot))
             .groupBy(*self._groups)
             .agg(
                 *[F.sum(value).alias(name) for name, value in totals.items()],
@@ -127,16 +136,6 @@ def _windows(
     }
 
 
-def _count_at_most(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(size.bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(ascending, found + step) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number each key's rows from 1, without gaps; with no keys, number the whole table."""
     return Sequences(rows, keys, order).scan(rows, totals={name: F.lit(1)})

@@ -12,7 +12,6 @@ from tillhouse.functions.json_text import is_json_null, is_json_object, json_mem
 from tillhouse.functions.measures import fails, holds
 from tillhouse.functions.parsing import plain_decimal
 from tillhouse.functions.text import labels, or_default, trimmed
-from tillhouse.operators.screening import Screened, screen
 
 # No white space, one @ with text before it, and after it a dot with text on both sides.
 EMAIL_SHAPE = r"\A[^\s@]++@(?=[^\s@]++\z)[^@][^.]*+\.[^@]"
@@ -105,20 +104,19 @@ def validate_records(events: DataFrame) -> DataFrame:
     return judged.withColumn("is_valid", F.col("errors") == "")
 
 
-def screen_events(events: DataFrame) -> Screened:
-    """Accept analytics events that have a type and whose payload is an object or nothing at all."""
+def judge_events(events: DataFrame) -> DataFrame:
+    """Analytics events with their defaults filled in, and ``reasons`` where the type or payload is unfit."""
     has_no_payload = F.col("payload").isNull() | is_json_null("payload")
     faults = {
         "blank_event_type": fails(trimmed("event_type") != ""),
         "payload_not_an_object": ~(has_no_payload | is_json_object("payload")),
     }
-    accepted, rejected = screen(events, labels(faults))
-    cleaned = accepted.select(
+    return events.select(
         "event_id",
         "created_at",
         "customer_id",
         trimmed("event_type").alias("event_type"),
         or_default("source", "frontend").alias("source"),
         F.when(has_no_payload, "{}").otherwise(F.col("payload")).alias("payload"),
+        labels(faults).alias("reasons"),
     )
-    return Screened(cleaned, rejected)

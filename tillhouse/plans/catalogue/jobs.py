@@ -34,13 +34,14 @@ def search_products(
     The sorts are ``name``, ``price_asc``, ``price_desc``, ``newest`` and ``popular``.
     """
     products, feed, events = read_tables(spark, source_dir, "product_catalog", "order_feed", "store_events")
-    found = catalogue.find_products(products, category=category, min_price=min_price, max_price=max_price, search=search)
+    found = catalogue.find_products(
+        products, category=category, min_price=min_price, max_price=max_price, search=search
+    )
     items = orders.latest_items(feed.join(found, "product_id", "left_semi"))
     rated = catalogue.with_sales_and_ratings(found, items, events)
     paged = catalogue.STOREFRONT_LISTING.page(rated, catalogue.STOREFRONT_SORTS.get(sort), page, size, counted=found)
-    return paged.select(
-        "position", "product_id", "name", "category", "price", "total_sold", "average_rating", "total_rows", "total_pages"
-    )
+    shown = ["product_id", "name", "category", "price", "total_sold", "average_rating"]
+    return paged.select("position", *shown, "total_rows", "total_pages")
 
 
 def sustainability_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,4 +74,5 @@ def merge_product_changes(spark: SparkSession, source_dir: str, output_dir: str
 
 def product_history_scd2(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the type 2 history of each product's name, category and price."""
-    return publish(catalogue.product_history(read_table(spark, source_dir, "order_feed")), "product_history", output_dir)
+    history = catalogue.product_history(read_table(spark, source_dir, "order_feed"))
+    return publish(history, "product_history", output_dir)

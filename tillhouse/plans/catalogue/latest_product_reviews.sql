@@ -1,4 +1,5 @@
-SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY e.created_at DESC, event_id DESC)::INT AS position,
+SELECT product_id,
+       row_number() OVER (PARTITION BY product_id ORDER BY e.created_at DESC, event_id DESC)::INT AS position,
        event_id, e.created_at, review.rating, review.comment,
        coalesce(nullif(regexp_replace(concat(first_name, ' ', last_name), '^\s+|\s+$', '', 'g'), ''), 'Customer')
            AS customer_name

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import money
 from tillhouse.functions.text import empty_to_null
 from tillhouse.operators import landing
+from tillhouse.operators.increments import increment, monthly_batches
 from tillhouse.operators.upserts import upsert
 from tillhouse.session import concurrently
 from tillhouse.sources.formats import CSV
-from tillhouse.sources.schemas import table_schema
-from tillhouse.sources.storage import fresh_folder, materialise
+from tillhouse.sources.storage import materialise
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse, publish
 
@@ -28,6 +29,7 @@ SERVICE_FEEDS = (
     "stockist_inventory",
 )
 LOYALTY_FEEDS = ("loyalty_purchases", "loyalty_preferences", "loyalty_affinity")
+CSV_FEED = "order_feed_csv"
 
 log = logging.getLogger(__name__)
 
@@ -126,24 +128,21 @@ def stage_service_files(
 
 
 def append_order_feed(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the order lines to the CSV feed in ``output_dir``, a month of updates at a time.
+    """Append the order lines that the stored CSV feed does not have yet, in a batch per month of update.
 
-    Returns control totals per day and category, taken from the whole feed as read back. Appending
-    is not idempotent: each extract is to be appended once.
+    Returns control totals per day and category, taken from the whole feed as read back.
     """
-    folder = output_dir or fresh_folder(spark, "order_feed")
-    schema = table_schema("order_feed")
-    lines = read_table(spark, source_dir, "order_feed")
-    start = F.date_trunc("month", "updated_at")
-    months = lines.select(F.unix_seconds(start), F.unix_seconds(start + F.expr("INTERVAL 1 MONTH"))).distinct()
-    updated_at = F.col("updated_at")
-    for first, last in sorted(months.dropna().collect()):
-        in_month = (updated_at >= F.timestamp_seconds(F.lit(first))) & (updated_at < F.timestamp_seconds(F.lit(last)))
-        CSV.append(lines.where(in_month), folder, schema)
-    CSV.append(lines.where(updated_at.isNull()), folder, schema)
+    warehouse = Warehouse(spark, output_dir)
+    lines = increment(read_table(spark, source_dir, "order_feed"), "feed_row", after=warehouse.mark(CSV_FEED))
+    batches, (last_row,) = concurrently(
+        spark, partial(monthly_batches, lines, "updated_at"), lines.agg(F.max("feed_row")).first
+    )
+    with warehouse.release() as release:
+        concurrently(spark, *[partial(release.append, CSV_FEED, batch, CSV) for batch in batches])
+        if last_row is not None:
+            release.mark(CSV_FEED, last_row)
     return (
-        CSV.reader(spark, schema)
-        .load(folder)
+        warehouse.read(CSV_FEED)
         .groupBy(F.to_date("order_date").alias("order_day"), empty_to_null("category").alias("category"))
         .agg(
             F.count("*").alias("line_count"),

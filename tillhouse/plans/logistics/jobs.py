@@ -39,7 +39,8 @@ def distributor_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_distributor_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the versioned distributor dimension; return it with street and city as the only address."""
     history = distributors.distributor_history(read_table(spark, source_dir, "distributor_master"))
-    return publish(history, "dim_distributor_history", output_dir).drop("address_line2", "state", "postal_code", "country")
+    published = publish(history, "dim_distributor_history", output_dir)
+    return published.drop("address_line2", "state", "postal_code", "country")
 
 
 def sla_by_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,7 +87,9 @@ def list_logistics_breaches(
     return deliveries.LOGISTICS_LISTING.page(materialise(found), sort, page, size).drop("sla_breach_flag")
 
 
-def orders_at_risk(spark: SparkSession, source_dir: str, *, as_of: datetime = DEFAULT_AS_OF, days: int = 3) -> DataFrame:
+def orders_at_risk(
+    spark: SparkSession, source_dir: str, *, as_of: datetime = DEFAULT_AS_OF, days: int = 3
+) -> DataFrame:
     """The order lines delivered late in the last few days, longest delay first, for support to follow up."""
     feed, parcels = read_tables(spark, source_dir, "order_feed", "delivery_feed")
     return deliveries.orders_at_risk(*orders.split_feed(feed), parcels, as_of, days)

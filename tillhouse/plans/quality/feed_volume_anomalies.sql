@@ -15,5 +15,6 @@ WITH dated (table_name, feed_day) AS (
     GROUP BY table_name, feed_day
     WINDOW week AS (PARTITION BY table_name ORDER BY feed_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 )
-SELECT table_name, feed_day, row_count, earlier / 7 AS baseline, 2 * abs(7 * row_count - earlier) > earlier AS is_anomaly
+SELECT table_name, feed_day, row_count, earlier / 7 AS baseline,
+       2 * abs(7 * row_count - earlier) > earlier AS is_anomaly
 FROM days

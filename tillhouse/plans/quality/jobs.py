@@ -104,10 +104,12 @@ def quarantine_order_rejects(
 ) -> DataFrame:
     """Publish the faulty order lines with their reasons, and the sound ones unless too many lack an amount."""
     feed, customers, catalogue = read_tables(spark, source_dir, "order_feed", "customers_source", "product_catalog")
-    accepted, rejected = quality.quarantine(feed, customers, catalogue)
+    judged = quality.judge_for_quarantine(feed, customers, catalogue)
     blocked = quality.too_many_null_amounts(feed, max_null_share)
-    tables = {"quarantined_order_lines": rejected} | ({} if blocked else {"accepted_order_lines": accepted})
-    quarantined = Warehouse(spark, output_dir).replace_all(tables)["quarantined_order_lines"]
+    with Warehouse(spark, output_dir).release() as release:
+        _, quarantined = release.divide(judged, "accepted_order_lines", "quarantined_order_lines")
+        if blocked:
+            release.withdraw("accepted_order_lines")
     return quarantined.select("feed_row", "order_id", "reasons", F.lit(blocked).alias("publish_blocked"))
 
 

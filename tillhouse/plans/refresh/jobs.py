@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import DEFAULT_AS_OF
 from tillhouse.operators import deliveries, distributors, loyalty, orders, quality, sales, stock, support, trust
-from tillhouse.operators.screening import screen
 from tillhouse.plans.logistics.jobs import logistics_snapshot
 from tillhouse.plans.trust.jobs import customer_trust_scores
 from tillhouse.session import concurrently
@@ -54,8 +53,8 @@ UNIQUE = {
 }
 
 # An empty mart more likely means a broken feed than no business, so the earlier one stays current.
-# For these tables, empty is good news and must be published.
-PUBLISHED_WHEN_EMPTY = ("order_rejects", "stock_alerts")
+# But having no alerts is good news, and must be published.
+PUBLISHED_WHEN_EMPTY = ("stock_alerts",)
 
 TRANSPARENCY_TABLES = {"customer_trust_scores": customer_trust_scores, "logistics_snapshot": logistics_snapshot}
 
@@ -78,13 +77,16 @@ class _Refresh:
 
     def gate_orders(self) -> None:
         judged = quality.judge_order_lines(self.raw["order_feed"], orders.newest_first())
-        lines, rejects = screen(judged, F.col("reasons"))
-        self.build(order_lines=lambda: lines, order_rejects=lambda: rejects)
-        quality.enforce(quality.order_quality_report(self.built["order_lines"]))
+        lines, rejects = self.release.divide(judged, "order_lines", "order_rejects")
+        quality.enforce(quality.order_quality_report(lines))
+        self.built.update(order_lines=lines, order_rejects=rejects)
 
     def build_sales(self) -> None:
         feed, parcels = self.built["order_lines"], self.raw["delivery_feed"]
-        self.build(split_products=lambda: orders.split_products(feed), split_payments=lambda: orders.split_payments(feed))
+        self.build(
+            split_products=lambda: orders.split_products(feed),
+            split_payments=lambda: orders.split_payments(feed),
+        )
         star = orders.split_order_lines(feed), self.built["split_products"], self.built["split_payments"]
         self.build(
             fact_order_items=lambda: sales.fact_order_items(*star, self.raw["customers_source"]),
@@ -94,12 +96,12 @@ class _Refresh:
 
     def build_logistics(self) -> None:
         parcels, master = self.raw["delivery_feed"], self.raw["distributor_master"]
-        inventory = self.raw["stockist_inventory"]
+        inventory, latest = self.raw["stockist_inventory"], distributors.latest_distributors(master)
         self.build(
             delivery_service_metrics=lambda: deliveries.service_metrics(parcels),
             dim_distributor_history=lambda: distributors.distributor_history(master),
             dim_stockist_inventory=lambda: stock.inventory_dimension(inventory),
-            logistics_sla=lambda: deliveries.logistics_sla(parcels, inventory, distributors.latest_distributors(master)),
+            logistics_sla=lambda: deliveries.logistics_sla(parcels, inventory, latest),
             stock_alerts=lambda: stock.stock_alerts(stock.area_totals(inventory), self.as_of),
         )
 
@@ -158,7 +160,8 @@ def trust_transparency_refresh(
             release.replace(f"{name}_export", release.replace(name, results[name]), file_format=JSON)
 
     concurrently(spark, *[partial(save, name) for name in results])
-    scores, routes = (warehouse.read_or_empty(name, StructType.fromDDL("score_date date")) for name in TRANSPARENCY_TABLES)
+    scores = warehouse.read_or_empty("customer_trust_scores", StructType.fromDDL("score_date date"))
+    routes = warehouse.read_or_empty("logistics_snapshot", StructType.fromDDL("snapshot_date date"))
     summary = scores.agg(F.count("*").alias("trust_records"), F.max("score_date").alias("latest_trust_date"))
     route_count = routes.agg(F.count("*")).scalar()
     return summary.select("trust_records", route_count.alias("logistics_records"), "latest_trust_date")

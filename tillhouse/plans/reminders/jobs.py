@@ -61,7 +61,9 @@ def save_reminder_preferences(
     events = _not_yet_in(warehouse, "reminder_events", reminders.saved_events(saves))
     with warehouse.release() as release:
         settings, _ = concurrently(
-            spark, lambda: release.replace("reminder_settings", merged), lambda: release.append("reminder_events", events)
+            spark,
+            lambda: release.replace("reminder_settings", merged),
+            lambda: release.append("reminder_events", events),
         )
     return settings.select("customer_id", "action", *reminders.SETTING_COLUMNS[1:])
 

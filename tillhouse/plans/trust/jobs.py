@@ -125,5 +125,5 @@ def list_trust_scores(
         min_score=min_score,
         max_score=max_score,
     )
-    shown = found.select("customer_id", "row_position", "score_date", "csr_badge", "composite_trust_score", "breach_flag")
+    shown = found.drop("delivery_score", "support_score", "breach_reason", "goodwill_actions")
     return trust.TRUST_LISTING.page(materialise(shown), sort, page, size).drop("row_position")

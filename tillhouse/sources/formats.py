@@ -8,8 +8,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.schemas import require_columns
-
 _ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -22,11 +20,6 @@ class FileFormat:
         """Write one file per task into a folder that does not exist yet."""
         rows.write.format(self.name).options(**self.options).partitionBy(*partition_by).save(folder)
 
-    def append(self, rows: DataFrame, folder: str, schema: StructType) -> None:
-        """Add rows to a folder in the column order of ``schema``. Earlier files are not touched."""
-        require_columns(rows.columns, schema.names, "the batch")
-        rows.to(schema).write.format(self.name).options(**self.options).mode("append").save(folder)
-
     def reader(self, spark: SparkSession, schema: StructType) -> DataFrameReader:
         return spark.read.format(self.name).options(**self.options).schema(schema)
 

@@ -25,6 +25,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []

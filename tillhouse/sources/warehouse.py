@@ -13,7 +13,8 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import Any
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.session import concurrently
 from tillhouse.sources.formats import FORMATS, PARQUET, FileFormat
+from tillhouse.sources.schemas import require_columns
 from tillhouse.sources.storage import Location, fresh_folder
 from tillhouse.sources.tables import empty_table
 
@@ -43,20 +45,23 @@ class Warehouse:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold the table now, for readers outside this library."""
-        return self._folders(name, self._entry(name))
+        return [f"{self.root}/{folder}" for folder in self._entry(name)["folders"]]
 
-    def superseded(self, name: str) -> list[str]:
-        """The table's other folders: earlier versions, and writes that were not released."""
-        found = [f"{self.root}/{name}/{load}" for load in Location(self.spark, f"{self.root}/{name}").names()]
-        return sorted(set(found) - set(self.folders(name)))
+    def superseded(self) -> list[str]:
+        """The loads that no table uses: earlier versions, and writes that were not (or not yet) released."""
+        root = Location(self.spark, self.root)
+        loads = {(name, load) for name in root.names() for load in (root / name).names() if load.startswith("load=")}
+        folders = [folder for entry in self._current()["tables"].values() for folder in entry["folders"]]
+        unused = loads - {tuple(folder.split("/")[:2]) for folder in folders}
+        return sorted(f"{self.root}/{name}/{load}" for name, load in unused)
 
     def read(self, name: str) -> DataFrame:
-        return self._read(name, self._entry(name))
+        return self._read(self._entry(name))
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """The table, or no rows if it has not been published yet."""
         entry = self._current()["tables"].get(name)
-        return self._read(name, entry) if entry else empty_table(self.spark, schema)
+        return self._read(entry) if entry else empty_table(self.spark, schema)
 
     def mark(self, name: str, default: Any = None) -> Any:
         return self._current()["marks"].get(name, default)
@@ -80,9 +85,10 @@ class Warehouse:
 
     def expose(self, name: str, schema: str) -> None:
         """Point the catalog view ``<schema>.<name>`` at a Parquet table, creating the schema if absent."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {{root}}", root=self.root)
-        scans = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in self.folders(name))
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS {scans}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION {{root}}", root=self.root)
+        columns = ", ".join(_quoted(field["name"]) for field in self._entry(name)["schema"]["fields"])
+        scans = " UNION ALL ".join(f"SELECT {columns} FROM parquet.{_quoted(folder)}" for folder in self.folders(name))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(schema)}.{_quoted(name)} AS {scans}")
 
     def _entry(self, name: str) -> dict:
         entry = self._current()["tables"].get(name)
@@ -90,28 +96,28 @@ class Warehouse:
             raise LookupError(f"no table {name!r} has been published in {self.root}")
         return entry
 
-    def _folders(self, name: str, entry: dict) -> list[str]:
-        return [f"{self.root}/{name}/load={load}" for load in entry["loads"]]
-
-    def _read(self, name: str, entry: dict) -> DataFrame:
+    def _read(self, entry: dict) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
-        reader = FORMATS[entry["format"]].reader(self.spark, schema)
-        rows = reader.option("basePath", f"{self.root}/{name}").load(self._folders(name, entry))
-        return rows.selectExpr(*[f"`{column.replace('`', '``')}`" for column in schema.names])
+        table_folder = f"{self.root}/{entry['folders'][0].split('/')[0]}"
+        reader = FORMATS[entry["format"]].reader(self.spark, schema).option("basePath", table_folder)
+        rows = reader.load([f"{self.root}/{folder}" for folder in entry["folders"]])
+        return rows.selectExpr(*map(_quoted, schema.names))
 
     def _current(self) -> dict:
-        released = [name for name in self._releases.names() if name.endswith(".json")]
-        if not released:
+        number = _last_number(lambda candidate: self._release_file(candidate).exists())
+        if number == 0:
             return {"number": 0, "tables": {}, "marks": {}}
-        return json.loads((self._releases / released[-1]).read_text())
+        return json.loads(self._release_file(number).read_text())
+
+    def _release_file(self, number: int) -> Location:
+        return self._releases / f"{number:012d}.json"
 
     def _commit(self, release: Release) -> None:
         """Add the next release file. If another job takes that number first, build on its release."""
         with _COMMITTING:
             while True:
                 state = release.applied_to(self._current())
-                draft = self._releases / f"{uuid.uuid4().hex}.draft"
-                target = self._releases / f"{state['number']:012d}.json"
+                draft, target = self._releases / f"{uuid.uuid4().hex}.draft", self._release_file(state["number"])
                 draft.write_text(json.dumps(state))
                 if draft.rename(target):
                     return
@@ -124,55 +130,87 @@ class Release:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._replaced: dict[str, dict] = {}
-        self._appended: list[tuple[str, dict]] = []
+        self._writes: list[tuple[str, dict, bool]] = []
+        self._withdrawn: set[str] = set()
         self._marks: dict[str, Any] = {}
 
     def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        skip_empty: bool = False,
-        file_format: FileFormat = PARQUET,
-        partition_by: Sequence[str] = (),
+        self, name: str, rows: DataFrame, skip_empty: bool = False, file_format: FileFormat = PARQUET
     ) -> DataFrame:
         """Replace a table whole. With ``skip_empty``, an empty result leaves the earlier one current."""
-        entry, written = self._write(name, rows, file_format, partition_by)
-        if not (skip_empty and written.isEmpty()):
-            self._replaced[name] = entry
+        written = self._record(name, self._write(name, rows, file_format), rows.schema, file_format, append=False)
+        if skip_empty and written.isEmpty():
+            self.withdraw(name)
         return written
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        entry, written = self._write(name, rows, PARQUET, partition_by)
-        self._appended.append((name, entry))
-        return written
+    def append(
+        self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add rows to a table in its own column order, whichever they have. Earlier files are not touched."""
+        if stored := self._warehouse._current()["tables"].get(name):
+            schema = StructType.fromJson(stored["schema"]).toNullable()
+            require_columns(rows.columns, schema.names, f"the batch for {name}")
+            rows = rows.to(schema)
+        folder = self._write(name, rows, file_format, partition_by)
+        return self._record(name, folder, rows.schema, file_format, append=True)
 
     def replace_all(self, tables: Mapping[str, DataFrame], **options: Any) -> dict[str, DataFrame]:
         writes = [partial(self.replace, name, rows, **options) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self._warehouse.spark, *writes)))
 
-    def append_all(self, tables: Mapping[str, DataFrame], **options: Any) -> dict[str, DataFrame]:
-        writes = [partial(self.append, name, rows, **options) for name, rows in tables.items()]
-        return dict(zip(tables, concurrently(self._warehouse.spark, *writes)))
+    def divide(
+        self, judged: DataFrame, accepted: str, rejected: str, append: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
+        """Write the rows without ``reasons`` to one table and the others to another, computing them once."""
+        verdict = F.when(F.col("reasons") != "", "rejected").otherwise("accepted")
+        folder = self._write(accepted, judged.withColumn("verdict", verdict), PARQUET, ["verdict"])
+
+        def side(name: str, partition: str, schema: StructType) -> DataFrame:
+            Location(self._warehouse.spark, f"{self._warehouse.root}/{folder}/{partition}").make_folder()
+            return self._record(name, f"{folder}/{partition}", schema, PARQUET, append)
+
+        return (
+            side(accepted, "verdict=accepted", judged.drop("reasons").schema),
+            side(rejected, "verdict=rejected", judged.schema),
+        )
+
+    def withdraw(self, name: str) -> None:
+        """Leave a table as it was, whatever this release has written for it."""
+        self._withdrawn.add(name)
 
     def mark(self, name: str, value: Any) -> None:
         self._marks[name] = value
 
     def applied_to(self, state: dict) -> dict:
         """The content of the release file that follows ``state``."""
-        tables = state["tables"] | self._replaced
-        for name, entry in self._appended:
-            earlier = tables[name]["loads"] if name in tables else []
-            tables[name] = entry | {"loads": earlier + entry["loads"]}
+        tables = dict(state["tables"])
+        for name, entry, append in self._writes:
+            if name not in self._withdrawn:
+                earlier = tables[name]["folders"] if append and name in tables else []
+                tables[name] = entry | {"folders": earlier + entry["folders"]}
         return {"number": state["number"] + 1, "tables": tables, "marks": state["marks"] | self._marks}
 
-    def _write(
-        self, name: str, rows: DataFrame, file_format: FileFormat, partition_by: Sequence[str]
-    ) -> tuple[dict, DataFrame]:
-        entry = {"format": file_format.name, "schema": rows.schema.jsonValue(), "loads": [str(uuid.uuid4())]}
-        (folder,) = self._warehouse._folders(name, entry)
-        file_format.write(rows, folder, partition_by)
-        return entry, self._warehouse._read(name, entry)
+    def _write(self, name: str, rows: DataFrame, file_format: FileFormat, partition_by: Sequence[str] = ()) -> str:
+        folder = f"{name}/load={uuid.uuid4()}"
+        file_format.write(rows, f"{self._warehouse.root}/{folder}", partition_by)
+        return folder
+
+    def _record(self, name: str, folder: str, schema: StructType, file_format: FileFormat, append: bool) -> DataFrame:
+        entry = {"format": file_format.name, "schema": schema.jsonValue(), "folders": [folder]}
+        self._writes.append((name, entry, append))
+        return self._warehouse._read(entry)
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def _last_number(exists: Callable[[int], bool]) -> int:
+    """The last of the releases 1, 2, 3 and so on. A stream adds too many of them to list them each time."""
+    beyond = 1
+    while exists(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not exists(number)) - 1
 
 
 def publish(rows: DataFrame, name: str, output_dir: str | None, **options: Any) -> DataFrame:
@@ -181,9 +219,8 @@ def publish(rows: DataFrame, name: str, output_dir: str | None, **options: Any)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table."""
-    counts = [
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    """``table_name`` and ``row_count`` of each table, counted in one stage."""
+    names = next(iter(tables.values())).sparkSession.range(1).select(F.explode(F.lit(list(tables))), F.lit(0))
+    tallies = [rows.select(F.lit(name), F.lit(1)) for name, rows in tables.items()]
+    counted = reduce(DataFrame.union, tallies, names).toDF("table_name", "rows")
+    return counted.groupBy("table_name").agg(F.sum("rows").alias("row_count"))

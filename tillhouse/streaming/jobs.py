@@ -30,7 +30,9 @@ def stream_ingest_events(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Append shop events to the analytics table, rejecting those without a type or with a bad payload."""
-    return _run(sinks.event_log(), read_table(spark, source_dir, "store_events"), "event_id", output_dir, batches)
+    events = read_table(spark, source_dir, "store_events")
+    logged = events.select("event_id", "created_at", "customer_id", "event_type", "source", "payload")
+    return _run(sinks.event_log(), logged, "event_id", output_dir, batches)
 
 
 def stream_category_kpis(

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import holds
 from tillhouse.operators import carts, orders, quality, sales, stock, validation, visits
 from tillhouse.operators.joins import join_nulls_equal, lookup, stack
-from tillhouse.operators.screening import screen
 from tillhouse.session import concurrently
 from tillhouse.sources.storage import materialise
 from tillhouse.sources.warehouse import Release, Warehouse
@@ -32,8 +31,7 @@ def event_log() -> Sink:
     """Append valid shop events to a table, and the others to its rejects."""
 
     def apply(events: DataFrame, _: Warehouse, release: Release) -> None:
-        accepted, rejected = validation.screen_events(events)
-        release.append_all({EVENTS: accepted, "analytics_event_rejects": rejected})
+        release.divide(validation.judge_events(events), EVENTS, "analytics_event_rejects", append=True)
 
     return Sink(EVENTS, apply)
 
@@ -49,7 +47,7 @@ def stock_alerts(
     return Sink(ALERTS, apply, aggregate=stock.area_totals)
 
 
-def _divide(state: DataFrame, news: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def _touched_and_not(state: DataFrame, news: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows of the state whose key occurs in the news, and the others."""
     touched = news.select(key).distinct()
     return lookup(state, touched, key, "left_semi"), lookup(state, touched, key, "left_anti")
@@ -61,7 +59,7 @@ def visit_sessions(gap_minutes: int = visits.GAP_MINUTES) -> Sink:
     def apply(events: DataFrame, warehouse: Warehouse, release: Release) -> None:
         spans = visits.activity_spans(events, gap_minutes)
         stored = warehouse.read_or_empty(SESSIONS, visits.sessions(spans).schema)
-        touched, untouched = _divide(stored, events, "customer_id")
+        touched, untouched = _touched_and_not(stored, events, "customer_id")
         release.replace(SESSIONS, untouched.unionByName(visits.sessions(stack([touched, spans]), gap_minutes)))
 
     return Sink(SESSIONS, apply)
@@ -75,7 +73,8 @@ def baskets(catalogue: DataFrame) -> Sink:
 
     def apply(events: DataFrame, warehouse: Warehouse, release: Release) -> None:
         actions, _ = carts.basket_actions(events, catalogue)
-        before, untouched = _divide(warehouse.read_or_empty(BASKETS, carts.entry_schema()), actions, "customer_id")
+        stored = warehouse.read_or_empty(BASKETS, carts.entry_schema())
+        before, untouched = _touched_and_not(stored, actions, "customer_id")
         after = materialise(carts.replay(actions.unionByName(carts.as_opening_actions(before))))
         changes = carts.changed_entries(before, after).withColumn("batch_id", F.lit(warehouse.mark(BASKETS, -1) + 1))
         concurrently(
@@ -96,9 +95,10 @@ def category_kpis(deliveries: DataFrame) -> Sink:
     """
 
     def apply(batch: DataFrame, warehouse: Warehouse, release: Release) -> None:
-        earlier, _ = _divide(warehouse.read_or_empty("live_order_lines", batch.schema), batch, "order_id")
-        passed, held = screen(_judge_lines(batch, earlier), F.col("reasons"))
-        passed = release.append_all({"live_order_lines": passed, "live_order_quarantine": held})["live_order_lines"]
+        earlier, _ = _touched_and_not(warehouse.read_or_empty("live_order_lines", batch.schema), batch, "order_id")
+        earlier = materialise(earlier.select("order_id", "product_id", "total_amount"))
+        judged = _judge_lines(batch, earlier)
+        passed, _ = release.divide(judged, "live_order_lines", "live_order_quarantine", append=True)
 
         def extend(table: str, key: str, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
             known = warehouse.read_or_empty(table, seen.schema)
@@ -109,7 +109,7 @@ def category_kpis(deliveries: DataFrame) -> Sink:
             lambda: extend("live_products", "product_id", orders.split_products(passed)),
             lambda: extend("live_payments", "payment_id", orders.split_payments(passed)),
         )
-        after = sales.category_totals(earlier.unionByName(passed), products, payments, deliveries)
+        after = sales.category_totals(stack([earlier, passed]), products, payments, deliveries)
         before = sales.category_totals(earlier, products, earlier_payments, deliveries)
         totals = sales.amend_totals(warehouse.read_or_empty("live_category_totals", after.schema), before, after)
         release.replace(KPIS, sales.category_kpis(release.replace("live_category_totals", totals), deliveries))
@@ -122,4 +122,5 @@ def _judge_lines(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     seen = earlier.select(*quality.ORDER_LINE_KEY, F.lit(True).alias("is_seen"))
     judged = join_nulls_equal(quality.judge_order_lines(batch, ["feed_row"]), seen, quality.ORDER_LINE_KEY, "left")
     repeats = holds("is_seen") & (F.col("reasons") == "")
-    return judged.withColumn("reasons", F.when(repeats, quality.DUPLICATE_LINE).otherwise(F.col("reasons"))).drop("is_seen")
+    reasons = F.when(repeats, quality.DUPLICATE_LINE).otherwise(F.col("reasons"))
+    return judged.withColumn("reasons", reasons).drop("is_seen")

@@ -3,7 +3,8 @@ WITH gaps AS (
     FROM store_events
     WHERE customer_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY customer_id ORDER BY created_at, event_id) AS visit
+    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE)
+              OVER (PARTITION BY customer_id ORDER BY created_at, event_id) AS visit
     FROM gaps
 )
 SELECT customer_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS event_count,
