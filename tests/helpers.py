@@ -70,8 +70,8 @@ def values(result: DataFrame, *columns: str) -> list:
 def run_sql(source_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{source_dir}/{name}.parquet'")
+        for path in Path(source_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return database.sql(sql).to_arrow_table()
 
 
@@ -100,3 +100,8 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def text_of(folder: str) -> str:
+    """The text of a folder's part files, in order and with line ends as written."""
+    return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))

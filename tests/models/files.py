@@ -29,7 +29,7 @@ def parse(content: str | None) -> tuple[list[str] | None, list[dict]]:
     """The header and the records; no header if the file is unusable."""
     if content is None or content.count('"') % 2:
         return None, []
-    lines = [line for line in csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")) if line]
+    lines = [line for line in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if line]
     return (lines[0], [dict(zip(lines[0], line)) for line in lines[1:]]) if lines else (None, [])
 
 

@@ -9,16 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money
+from tillhouse.functions.measures import money, or_zero
 from tillhouse.functions.text import empty_to_null
 from tillhouse.operators import landing
 from tillhouse.operators.increments import increment, monthly_batches
+from tillhouse.operators.sequences import number_rows
 from tillhouse.operators.upserts import upsert
 from tillhouse.session import concurrently
+from tillhouse.sources.files import read_csv, scan_uploads
 from tillhouse.sources.formats import CSV
-from tillhouse.sources.storage import materialise
-from tillhouse.sources.tables import read_table
-from tillhouse.sources.warehouse import Warehouse, publish
+from tillhouse.sources.schemas import TABLES, table_schema
+from tillhouse.sources.storage import Location, materialise
+from tillhouse.sources.tables import conform, empty_table, read_table, table_path
+from tillhouse.sources.warehouse import Warehouse, publish, row_counts
 
 SERVICE_FEEDS = (
     "deliveries",
@@ -34,6 +37,45 @@ CSV_FEED = "order_feed_csv"
 log = logging.getLogger(__name__)
 
 
+def import_csv_tables(spark: SparkSession, source_dir: str, *, csv_dir: str, multiline: bool = True) -> DataFrame:
+    """Fill a new source folder from the extracts ``<csv_dir>/<table>.csv``; return the row count of each table.
+
+    Columns go by name, and absent ones are null. A table without an extract is empty. Where an
+    extract has no ``feed_row``, its records are numbered in file order.
+    """
+
+    def load(name: str) -> DataFrame:
+        path, schema = f"{csv_dir}/{name}.csv", table_schema(name)
+        if not Location(spark, path).exists():
+            log.warning("there is no extract %s", path)
+            rows = empty_table(spark, schema)
+        else:
+            rows = read_csv(spark, path, schema, multiline=multiline)
+            if "feed_row" in schema.names and rows.where(F.col("feed_row").isNotNull()).isEmpty():
+                rows = number_rows(materialise(rows), [], ["file_order"], "feed_row")
+        rows.select(*schema.names).write.parquet(table_path(source_dir, name))
+        return read_table(spark, source_dir, name)
+
+    return row_counts(dict(zip(TABLES, concurrently(spark, *[partial(load, name) for name in TABLES]))))
+
+
+def collect_uploads(spark: SparkSession, source_dir: str, *, drop_dir: str, origin: str = landing.PRIMARY) -> DataFrame:
+    """Add the files that are new or rewritten under ``drop_dir`` to ``landed_files``; return their ids."""
+    known = read_table(spark, source_dir, "landed_files", optional=True)
+    files = scan_uploads(spark, drop_dir).withColumn("origin", F.lit(origin))
+    identity = ["path", "origin", "uploaded_at"]
+    new = materialise(files.select(*identity).join(known, identity, "left_anti"))
+    (last_id,) = known.agg(or_zero(F.max("upload_id"))).first()
+    numbered = number_rows(new, [], ["uploaded_at", "path"], "upload_id")
+    numbered = numbered.withColumn("upload_id", F.col("upload_id") + last_id)
+    # Files older than every new one are skipped by their modification time, without being opened.
+    (oldest,) = new.agg(F.unix_micros(F.min("uploaded_at"))).first()
+    recent = files.where(F.col("uploaded_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+    uploads = conform(recent.join(numbered, identity), "landed_files")
+    uploads.write.mode("append").parquet(table_path(source_dir, "landed_files"))
+    return numbered
+
+
 def land_changed_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the uploads that are new or changed; return the log of all attempts so far.
 

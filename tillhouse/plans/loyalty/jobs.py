@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DEFAULT_AS_OF
-from tillhouse.operators import loyalty, orders, reminders
+from tillhouse.operators import landing, loyalty, orders, reminders
+from tillhouse.plans.ingest.jobs import LOYALTY_FEEDS
 from tillhouse.sources.formats import JSON
+from tillhouse.sources.storage import materialise
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.sources.warehouse import Warehouse, publish
 
@@ -50,9 +53,39 @@ def loyalty_recommendations(
     If nobody has bought anything lately, the earlier table and export stay current.
     """
     ranked = loyalty.best_overall(_recommended(spark, source_dir, as_of, lookback_days), limit)
-    with Warehouse(spark, output_dir).release() as release:
-        table = release.replace("loyalty_recommendations", ranked, skip_empty=True)
-        release.replace("loyalty_recommendations_export", table, skip_empty=True, file_format=JSON)
+    return _publish_with_export(ranked, "loyalty_recommendations", output_dir)
+
+
+def partner_loyalty_recommendations(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    lookback_days: int = loyalty.LOOKBACK_DAYS,
+    limit: int = 500,
+) -> DataFrame:
+    """Publish the same ranking for the partner shops, straight from the three loyalty feeds that they upload."""
+    judged = landing.judge_with_spares(read_table(spark, source_dir, "landed_files"), LOYALTY_FEEDS)
+    files = materialise(judged.where(F.col("outcome") == "loaded"), "feed")
+    purchases, preferences, affinity = (
+        landing.staged_records(files.where(F.col("feed") == feed), feed) for feed in LOYALTY_FEEDS
+    )
+    arrival = F.struct("upload_id", "record_number")
+    saves = preferences.withColumns({"preference_id": arrival, "product_id": F.lit(None)})
+    recommended = loyalty.recommendations(
+        loyalty.segment_customers(loyalty.purchase_summary(purchases, as_of, lookback_days)),
+        reminders.schedules(reminders.current_settings(saves)),
+        loyalty.top_add_ons(affinity.withColumn("feed_row", arrival)),
+        as_of,
+    )
+    return _publish_with_export(loyalty.best_overall(recommended, limit), "partner_loyalty_recommendations", output_dir)
+
+
+def _publish_with_export(ranked: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    with Warehouse(ranked.sparkSession, output_dir).release() as release:
+        table = release.replace(name, ranked, skip_empty=True)
+        release.replace(f"{name}_export", table, JSON, skip_empty=True)
     return table.drop("recommended_add_ons")
 
 

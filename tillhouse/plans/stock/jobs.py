@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import DEFAULT_AS_OF
 from tillhouse.operators import orders, stock
+from tillhouse.sources.storage import materialise
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.sources.warehouse import Warehouse, publish
 
@@ -43,6 +44,12 @@ def stock_alerts(
     return alerts
 
 
+def critical_stock_digest(spark: SparkSession, source_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The ids of the storage areas with a critical alert, as the text of a message to operations."""
+    areas = stock.area_totals(read_table(spark, source_dir, "stockist_inventory"))
+    return stock.critical_digest(materialise(stock.stock_alerts(areas, as_of)))
+
+
 def inventory_cover_risk(
     spark: SparkSession,
     source_dir: str,

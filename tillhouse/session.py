@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,5 +52,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     All steps have ended when this returns or raises.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

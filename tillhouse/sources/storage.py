@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_copies: ContextVar[list[Location]] = ContextVar("scoped_copies")
+
 
 class Location:
     """A file or folder on HDFS, an object store or a local disk."""
@@ -22,6 +27,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.url}/{name}")
 
+    def absolute(self) -> str:
+        """The URL with its scheme, as Spark reports the files below it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -79,4 +88,19 @@ def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
     copy = Location(spark, fresh_folder(spark, "intermediate"))
     rows.write.partitionBy(*partition_by).parquet(copy.url)
     copy._files.deleteOnExit(copy._path)
+    _scoped_copies.get([]).append(copy)
     return spark.read.schema(rows.schema).parquet(copy.url)
+
+
+@contextmanager
+def short_lived_copies() -> Iterator[None]:
+    """Remove what ``materialise`` makes in this block as soon as it ends, for applications that never do."""
+    copies: list[Location] = []
+    token = _scoped_copies.set(copies)
+    try:
+        yield
+    finally:
+        _scoped_copies.reset(token)
+        for copy in copies:
+            copy._files.cancelDeleteOnExit(copy._path)
+            copy._files.delete(copy._path, True)

@@ -85,7 +85,7 @@ class Warehouse:
 
     def expose(self, name: str, schema: str) -> None:
         """Point the catalog view ``<schema>.<name>`` at a Parquet table, creating the schema if absent."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION {{root}}", root=self.root)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION {{at}}", at=f"{self.root}/_catalog")
         columns = ", ".join(_quoted(field["name"]) for field in self._entry(name)["schema"]["fields"])
         scans = " UNION ALL ".join(f"SELECT {columns} FROM parquet.{_quoted(folder)}" for folder in self.folders(name))
         self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(schema)}.{_quoted(name)} AS {scans}")
@@ -135,10 +135,16 @@ class Release:
         self._marks: dict[str, Any] = {}
 
     def replace(
-        self, name: str, rows: DataFrame, skip_empty: bool = False, file_format: FileFormat = PARQUET
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: FileFormat = PARQUET,
+        partition_by: Sequence[str] = (),
+        skip_empty: bool = False,
     ) -> DataFrame:
         """Replace a table whole. With ``skip_empty``, an empty result leaves the earlier one current."""
-        written = self._record(name, self._write(name, rows, file_format), rows.schema, file_format, append=False)
+        folder = self._write(name, rows, file_format, partition_by)
+        written = self._record(name, folder, rows.schema, file_format, append=False)
         if skip_empty and written.isEmpty():
             self.withdraw(name)
         return written

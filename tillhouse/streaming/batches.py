@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.increments import batches_after
 from tillhouse.session import concurrently
-from tillhouse.sources.storage import Location
+from tillhouse.sources.storage import Location, short_lived_copies
 from tillhouse.sources.warehouse import Release, Warehouse
 
 
@@ -32,7 +32,7 @@ class Sink:
         """Release a batch's writes together with its id, and do nothing if Spark offers it again."""
         warehouse = Warehouse(batch.sparkSession, root)
         if batch_id > warehouse.mark(self.name, -1):
-            with warehouse.release() as release:
+            with short_lived_copies(), warehouse.release() as release:
                 self.apply(batch, warehouse, release)
                 release.mark(self.name, batch_id)
         elif self.aggregate:
