@@ -83,7 +83,7 @@ def test_lookup_lets_spark_split_the_hot_key_where_a_plain_join_does_not(configu
 
 
 def test_a_long_count_is_whole_and_shared_between_tasks():
-    counted = count_up(frame("last bigint", [(1,), (400_001,)]), F.col("last"), "number")
+    counted = count_up(frame("last bigint", [(1,), (400_001,)]), ["last"], F.col("last"), "number")
     totals = counted.groupBy("last").agg(F.count_distinct("number"), F.count("*"), F.max("number"))
     assert values(totals) == [(1,) * 4, (400_001,) * 4]
     assert largest_task_share(counted) < 0.3

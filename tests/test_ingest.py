@@ -130,11 +130,11 @@ def test_the_lake_replays_from_bronze_after_a_stop(spark, tmp_path, output, monk
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(layers, "gold_revenue", lambda silver: 1 / 0)
         lake.medallion_refresh(spark, source, output)
-    assert values(warehouse.read(lake.SILVER), "order_id") == [1]
+    assert values(lake.SILVER.read(warehouse), "order_id") == [1]
 
     for _ in range(2):
         assert values(lake.medallion_refresh(spark, source, output), "orders", "revenue") == [(2, 17)]
-        counts = {lake.BRONZE: 4, "silver_rejects": 1, lake.SILVER: 2, lake.GOLD: 1}
+        counts = {lake.BRONZE: 4, "silver_rejects": 1, lake.SILVER.name: 2, lake.GOLD: 1}
         assert dict(values(warehouse.read("layer_row_counts"))) == counts
     assert values(warehouse.read("silver_rejects"), "reasons") == ["null_order_date"]
     assert values(warehouse.read("bronze_damaged_files"), "content") == ['order_id\n"cut']
@@ -143,9 +143,9 @@ def test_the_lake_replays_from_bronze_after_a_stop(spark, tmp_path, output, monk
 
 def test_repeating_the_incremental_runs_writes_nothing(spark, small_source, output):
     first = values(lake.incremental_order_upsert(spark, small_source, output))
-    folders = Warehouse(spark, output).folders(lake.CURRENT_LINES)
+    folders = Warehouse(spark, output).folders(lake.CURRENT_LINES.name)
     assert values(lake.incremental_order_upsert(spark, small_source, output)) == first
-    assert Warehouse(spark, output).folders(lake.CURRENT_LINES) == folders
+    assert Warehouse(spark, output).folders(lake.CURRENT_LINES.name) == folders
 
 
 def test_appending_a_grown_feed_adds_only_its_new_rows(spark, tmp_path, output):

@@ -50,6 +50,15 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path, output):
     assert values(joined) == [(1, at("2025-05-01 23:30"), at("2025-05-02 00:30"), 3, 0, False)]
 
 
+def test_a_session_can_grow_into_the_next_week_while_older_weeks_stay_put(spark, tmp_path, output):
+    moments = "2025-01-01 12:00", "2025-04-30 23:50", "2025-05-01 00:20"
+    events, warehouse = [dict(customer_id=1, created_at=at(when)) for when in moments], Warehouse(spark, output)
+    jobs.stream_visit_sessions(spark, write_source(tmp_path / "two", store_events=events[:2]), output)
+    january, _ = warehouse.folders(sinks.SESSIONS)
+    grown = jobs.stream_visit_sessions(spark, write_source(tmp_path / "all", store_events=events), output)
+    assert values(grown, "event_count") == [1, 2] and january in warehouse.folders(sinks.SESSIONS)
+
+
 def test_a_payment_in_a_later_batch_doubles_the_earlier_lines(spark, tmp_path, output):
     line = dict(order_id=1, customer_id=1, order_date=at("2025-05-01"), total_amount=Decimal(10))
     lines = [line | dict(product_id=number, category=name, payment_id=number) for number, name in enumerate("AB")]

@@ -12,6 +12,7 @@ from tests.helpers import at, frame, text_of, values
 from tillhouse.session import concurrently
 from tillhouse.sources.formats import CSV, JSON
 from tillhouse.sources.schemas import MissingColumnsError
+from tillhouse.sources.sharding import ShardedTable
 from tillhouse.sources.storage import fresh_folder, materialise, short_lived_copies
 from tillhouse.sources.warehouse import Warehouse
 
@@ -102,3 +103,17 @@ def test_copies_go_to_the_shared_folder_and_only_short_lived_ones_are_removed(sp
         assert brief.exists()
     assert lasting.exists() and not brief.exists()
     assert lasting.parent == Path(fresh_folder(spark, "any").removeprefix("file:")).parent
+
+
+def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, warehouse):
+    numbers = ShardedTable("numbers", "id", ids_per_range=10, shards=4)
+
+    def add(new):
+        with warehouse.release() as release:
+            numbers.merge(release, new, new.schema, lambda stored: stored.union(new).distinct())
+        return set(warehouse.folders("numbers"))
+
+    assert add(spark.range(0)) == set() and numbers.read(warehouse).isEmpty()
+    before, after = add(spark.range(-5, 25)), add(spark.range(22, 28))
+    assert (len(before), len(after), len(before & after)) == (4, 4, 3)
+    assert values(numbers.read(warehouse), "id") == list(range(-5, 28))

@@ -36,13 +36,13 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
-def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
+def count_up(rows: DataFrame, keys: Sequence[str], last: Column, name: str) -> DataFrame:
     """Repeat each row with the numbers from 1 to ``last``, which is at least 1, in the column ``name``.
 
-    A long count is dealt out to many tasks in pieces, and no array holds it whole.
+    Rows are dealt out to tasks by their ``keys``, and a long count in pieces, so no array holds it whole.
     """
     first = F.col("_first")
     pieces = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(_NUMBERS_PER_ROW))))
     numbers = F.sequence(first, F.least(first + (_NUMBERS_PER_ROW - 1), last))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pieces.repartition(tasks, *pieces.columns).withColumn(name, F.explode(numbers)).drop("_first")
+    return pieces.repartition(tasks, *keys, first).withColumn(name, F.explode(numbers)).drop("_first")

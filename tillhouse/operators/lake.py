@@ -11,7 +11,7 @@ from tillhouse.functions.measures import fails, money
 from tillhouse.functions.text import as_code, first_label, labels
 from tillhouse.operators.landing import PROVENANCE
 from tillhouse.operators.ranking import first_per_key
-from tillhouse.operators.screening import Screened, screen
+from tillhouse.operators.screening import screen
 from tillhouse.sources import csv_text
 from tillhouse.sources.schemas import feed_named
 
@@ -19,11 +19,21 @@ from tillhouse.sources.schemas import feed_named
 UNEXPECTED_FIELD = "discount_code"
 
 
-def capture(uploads: DataFrame) -> Screened:
-    """Bronze records with every field under its file's own header, and the files that gave none."""
+def bronze_records(uploads: DataFrame) -> DataFrame:
+    """Every record of the whole files, with all of its fields under its file's own header.
+
+    Files are brought together by landing date while they are still compact, which gives each
+    date's folder few large files. Spark splits a date that is too large for one task.
+    """
+    whole = uploads.where(csv_text.has_paired_quotes(F.col("content")))
+    by_date = whole.withColumn("landing_date", F.to_date("uploaded_at")).hint("rebalance", "landing_date")
+    return csv_text.records(by_date, "upload_id", "path", "landing_date")
+
+
+def damaged_files(uploads: DataFrame) -> DataFrame:
+    """The uploads that give no bronze records, whole and with the reason."""
     faults = {"unreadable": F.col("content").isNull(), "unparsable": ~csv_text.has_paired_quotes(F.col("content"))}
-    whole, damaged = screen(uploads.withColumn("landing_date", F.to_date("uploaded_at")), first_label(faults))
-    return Screened(csv_text.records(whole, "upload_id", "path", "landing_date"), damaged)
+    return screen(uploads, first_label(faults)).rejected
 
 
 def judge_records(bronze: DataFrame) -> DataFrame:

@@ -143,7 +143,7 @@ def learn_affinities(
     own_taste = F.when(in_whole_shop, 0.0).otherwise(F.col("held") / F.col("shelf_sales"))
     pull = F.col("buyers") * (own_taste + prior_purchases / max(owned.count(), 1))
     candidates = (
-        count_up(holdings, F.col("held") + count, "rank")
+        count_up(holdings, ["customer_id"], F.col("held") + count, "rank")
         .join(ranking, ["shelf", "rank"])
         .groupBy("customer_id", "product_id")
         .agg(F.max(pull).alias("pull"))

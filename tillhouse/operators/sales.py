@@ -40,22 +40,22 @@ def fact_order_items(
     )
 
 
-def _category_orders(lines: DataFrame, products: DataFrame, payments: DataFrame) -> DataFrame:
+def _category_orders(lines: DataFrame, products: DataFrame, payments: DataFrame, *apart: str) -> DataFrame:
     """Per order and category, the number of fact rows and their revenue.
 
     The fact table repeats a line for each payment. Multiplying by the number of payments gives
     the same figures without making those rows.
     """
-    categories = products.select("product_id", "category")
+    categories, order = products.select("product_id", "category"), ["order_id", *apart]
     per_order = (
-        lookup(lines.select("order_id", "product_id", "total_amount"), categories, "product_id")
-        .groupBy("order_id", "category")
+        lookup(lines.select(*order, "product_id", "total_amount"), categories, "product_id")
+        .groupBy(*order, "category")
         .agg(F.count("*").alias("lines"), F.sum("total_amount").alias("amount"))
     )
     repeats = F.coalesce("payments", F.lit(1))
-    paid = per_order.join(payments.groupBy("order_id").agg(F.count("*").alias("payments")), "order_id", "left")
+    paid = per_order.join(payments.groupBy(*order).agg(F.count("*").alias("payments")), order, "left")
     return paid.select(
-        "order_id",
+        *order,
         "category",
         (F.col("lines") * repeats).alias("fact_rows"),
         (F.col("amount") * repeats).alias("revenue"),
@@ -76,12 +76,13 @@ def order_metrics(lines: DataFrame, products: DataFrame, payments: DataFrame) ->
 
 
 def category_totals(
-    lines: DataFrame, products: DataFrame, payments: DataFrame, deliveries: DataFrame
+    lines: DataFrame, products: DataFrame, payments: DataFrame, deliveries: DataFrame, *apart: str
 ) -> DataFrame:
     """The sums behind the category KPIs. They add up over any split of the orders.
 
     A *pair* is a fact row with one parcel of its order. An order without parcels stands for one
-    that is unlinked and misses its service level.
+    that is unlinked and misses its service level. Lines and payments that differ in the columns
+    ``apart`` are summed as if they came from separate feeds.
     """
     parcels = (
         delivery_features(deliveries)
@@ -95,9 +96,9 @@ def category_totals(
     )
     weight = F.col("fact_rows")
     return (
-        _category_orders(lines, products, payments)
+        _category_orders(lines, products, payments, *apart)
         .join(parcels, "order_id", "left")
-        .groupBy("category")
+        .groupBy("category", *apart)
         .agg(
             F.count("order_id").alias("orders"),
             F.sum("revenue").alias("revenue"),
@@ -109,11 +110,21 @@ def category_totals(
     )
 
 
-def amend_totals(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Replace what some orders contributed to ``category_totals`` with what they contribute now."""
+def before_and_after(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """Some orders' rows without the new ones, under ``sign`` -1, and with them, under ``sign`` 1."""
+    return earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(new.withColumn("sign", F.lit(1)))
+
+
+def change_in_totals(lines: DataFrame, products: DataFrame, payments: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """What to add to ``category_totals``, given the lines and payments of some orders ``before_and_after``."""
+    sides = category_totals(lines, products, payments, deliveries, "sign")
+    sums = sides.drop("category", "sign").columns
+    return sides.select("category", *[(F.col("sign") * F.col(name)).alias(name) for name in sums])
+
+
+def add_totals(totals: DataFrame, change: DataFrame) -> DataFrame:
     sums = totals.drop("category").columns
-    withdrawn = before.withColumns({name: -F.col(name) for name in sums})
-    return stack([totals, withdrawn, after]).groupBy("category").agg(*[F.sum(name).alias(name) for name in sums])
+    return totals.unionByName(change).groupBy("category").agg(*[F.sum(name).alias(name) for name in sums])
 
 
 def category_kpis(

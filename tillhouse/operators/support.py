@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import holds, ratio
 from tillhouse.functions.text import trimmed
 from tillhouse.functions.times import instant
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.sequences import Sequences
 
 OPEN_BADGE_EXPIRY = datetime(2999, 12, 31)
@@ -30,11 +30,20 @@ def _badge_terms(badges: DataFrame) -> DataFrame:
 
 
 def contacts_with_badges(contacts: DataFrame, badges: DataFrame) -> DataFrame:
-    """Each contact once per badge that its agent held at that moment, or once if there was none."""
-    terms = _badge_terms(badges).withColumnRenamed("csr_id", "holder_id")
-    moment = F.col("interaction_ts")
-    covers = (F.col("csr_id") == F.col("holder_id")) & (moment >= F.col("awarded_at")) & (moment < F.col("expires_at"))
-    return contacts.join(terms, covers, "left").select(
+    """Each contact once per badge that its agent held at that moment, or once if there was none.
+
+    Badges are first matched to the days on which their agent worked. A contact then meets only the
+    badges of its own day, and a busy agent's contacts are spread over tasks by day.
+    """
+    dated = contacts.withColumn("day", F.to_date("interaction_ts"))
+    held = (
+        lookup(_badge_terms(badges), dated.select("csr_id", "day").distinct(), "csr_id", "inner")
+        .where(F.col("day").between(F.to_date("awarded_at"), F.to_date("expires_at")))
+        .withColumnsRenamed({"csr_id": "holder_id", "day": "held_on"})
+    )
+    same_shift = (F.col("csr_id") == F.col("holder_id")) & (F.col("day") == F.col("held_on"))
+    covers = (F.col("interaction_ts") >= F.col("awarded_at")) & (F.col("interaction_ts") < F.col("expires_at"))
+    return dated.join(held, same_shift & covers, "left").select(
         "interaction_id",
         "order_id",
         "csr_id",

@@ -207,7 +207,8 @@ def customer_scores(
     )
     slots = days.join(_badge_slots(badges), "customer_id", "left").fillna({"copies": 1, "before": 0, "per_day": 1})
     position = F.col("days_before") * F.col("per_day") + F.col("before") + F.col("copy")
-    rows = count_up(slots, F.col("copies"), "copy").withColumn("row_position", position)
+    copies = count_up(slots, ["customer_id", "score_date", "csr_badge"], F.col("copies"), "copy")
+    rows = copies.withColumn("row_position", position)
 
     def blend_of_row(row: Column) -> Column:
         days_back = F.col("days_before") - F.floor((row - 1) / F.col("per_day"))

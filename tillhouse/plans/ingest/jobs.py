@@ -109,9 +109,13 @@ def _publish_feeds(
     files = materialise(judged.withColumn("table", F.concat(F.lit(f"{layer}_"), safe_name)), "table")
     loaded = files.where(F.col("outcome") == "loaded")
     feeds = dict(loaded.select("table", "feed").distinct().collect())
-    log.info("replacing %s", ", ".join(sorted(feeds)) or "no table")
-    tables = {table: records_of(loaded.where(F.col("table") == table), feed) for table, feed in feeds.items()}
-    warehouse.replace_all(tables | {report: files.drop("content", "table")})
+    with warehouse.release() as release:
+
+        def load(table: str) -> None:
+            release.replace(table, records_of(loaded.where(F.col("table") == table), feeds[table]))
+
+        write_report = partial(release.replace, report, files.drop("content", "table"))
+        concurrently(warehouse.spark, write_report, *[partial(load, table) for table in feeds])
     return files.drop("table")
 
 

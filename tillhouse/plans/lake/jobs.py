@@ -16,12 +16,15 @@ from tillhouse.operators.screening import screen
 from tillhouse.operators.upserts import upsert
 from tillhouse.session import concurrently
 from tillhouse.sources import csv_text
+from tillhouse.sources.sharding import ShardedTable
 from tillhouse.sources.storage import materialise
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse, row_counts
 
-BRONZE, SILVER, GOLD = "bronze_orders", "silver_orders", "gold_daily_revenue"
-CURRENT_LINES = "current_order_lines"
+BRONZE = "bronze_orders"
+SILVER = ShardedTable("silver_orders", "order_id")
+GOLD = "gold_daily_revenue"
+CURRENT_LINES = ShardedTable("current_order_lines", "order_id")
 
 
 def _not_listed_in(warehouse: Warehouse, ledger: str, rows: DataFrame) -> DataFrame:
@@ -33,12 +36,12 @@ def _not_listed_in(warehouse: Warehouse, ledger: str, rows: DataFrame) -> DataFr
 def _capture(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
     uploads = read_table(spark, source_dir, "landed_files").where(F.col("feed") == "orders")
     pending = _not_listed_in(warehouse, "bronze_uploads", uploads)
-    records, damaged = lake.capture(pending)
+    records = lake.bronze_records(pending)
     with warehouse.release() as release:
         concurrently(
             spark,
-            lambda: release.append(BRONZE, records.hint("rebalance", "landing_date"), partition_by=["landing_date"]),
-            lambda: release.append("bronze_damaged_files", damaged),
+            lambda: release.append(BRONZE, records, partition_by=["landing_date"]),
+            lambda: release.append("bronze_damaged_files", lake.damaged_files(pending)),
             lambda: release.append("bronze_uploads", pending.select("upload_id")),
         )
     return warehouse.read(BRONZE)
@@ -67,17 +70,16 @@ def medallion_refresh(spark: SparkSession, source_dir: str, output_dir: str | No
     uploads = _not_listed_in(warehouse, "silver_uploads", warehouse.read("bronze_uploads"))
     judged = materialise(lake.judge_records(bronze.join(uploads, "upload_id", "left_semi")))
     accepted, rejected = screen(judged, F.col("reasons"))
-    merged = lake.merge_silver(warehouse.read_or_empty(SILVER, accepted.schema), accepted)
     with warehouse.release() as release:
-        silver, new_rejects, _ = concurrently(
+        concurrently(
             spark,
-            lambda: release.replace(SILVER, merged),
+            lambda: SILVER.merge(release, accepted, accepted.schema, lambda old: lake.merge_silver(old, accepted)),
             lambda: release.append("silver_rejects", rejected),
             lambda: release.append("silver_uploads", uploads),
         )
+        silver = SILVER.read(release)
         gold = release.replace(GOLD, lake.gold_revenue(silver))
-        rejects = warehouse.read_or_empty("silver_rejects", rejected.schema).unionByName(new_rejects)
-        layers = {BRONZE: bronze, "silver_rejects": rejects, SILVER: silver, GOLD: gold}
+        layers = {BRONZE: bronze, "silver_rejects": release.read("silver_rejects"), SILVER.name: silver, GOLD: gold}
         release.replace("layer_row_counts", row_counts(layers))
     return gold
 
@@ -87,11 +89,11 @@ def upsert_increment(feed: DataFrame, warehouse: Warehouse, run: int, cutoff: da
 
     The table and the mark are released together, so a run that stopped is simply made again.
     """
-    mark = warehouse.mark(CURRENT_LINES)
+    mark = warehouse.mark(CURRENT_LINES.name)
     after = None if mark is None else F.timestamp_micros(F.lit(mark))
     fresh = increment(feed, "updated_at", after, None if cutoff is None else instant(cutoff))
     (new_mark,) = fresh.agg(F.unix_micros(F.max("updated_at"))).first()
-    if new_mark is None and CURRENT_LINES in warehouse.tables():
+    if new_mark is None and CURRENT_LINES.name in warehouse.tables():
         return
     key = ["order_id", "product_id"]
     changes = fresh.dropna(subset=key).select(
@@ -105,11 +107,13 @@ def upsert_increment(feed: DataFrame, warehouse: Warehouse, run: int, cutoff: da
         F.lit(run).alias("last_run"),
         "feed_row",
     )
-    stored = warehouse.read_or_empty(CURRENT_LINES, changes.drop("feed_row").schema)
-    merged = upsert(stored, changes, key, ["updated_at", "feed_row"], insert_only=["first_run"])
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return upsert(stored, changes, key, ["updated_at", "feed_row"], insert_only=["first_run"]).drop("action")
+
     with warehouse.release() as release:
-        release.replace(CURRENT_LINES, merged.drop("action"))
-        release.mark(CURRENT_LINES, new_mark)
+        CURRENT_LINES.merge(release, changes, changes.drop("feed_row").schema, merged)
+        release.mark(CURRENT_LINES.name, new_mark)
 
 
 def incremental_order_upsert(
@@ -125,4 +129,4 @@ def incremental_order_upsert(
     warehouse = Warehouse(spark, output_dir)
     for run, cutoff in enumerate([*cutoffs, None], first_run):
         upsert_increment(feed, warehouse, run, cutoff)
-    return warehouse.read(CURRENT_LINES)
+    return CURRENT_LINES.read(warehouse)

@@ -61,16 +61,22 @@ def partner_loyalty_recommendations(
     source_dir: str,
     output_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     lookback_days: int = loyalty.LOOKBACK_DAYS,
     limit: int = 500,
 ) -> DataFrame:
-    """Publish the same ranking for the partner shops, straight from the three loyalty feeds that they upload."""
+    """Publish the loyalty ranking of the partner shops, straight from the three feeds that they upload.
+
+    Their files can lag by months, so without ``as_of`` the look-back starts from their newest purchase.
+    """
     judged = landing.judge_with_spares(read_table(spark, source_dir, "landed_files"), LOYALTY_FEEDS)
     files = materialise(judged.where(F.col("outcome") == "loaded"), "feed")
     purchases, preferences, affinity = (
         landing.staged_records(files.where(F.col("feed") == feed), feed) for feed in LOYALTY_FEEDS
     )
+    if as_of is None:
+        (newest,) = purchases.agg(F.max("purchase_date").cast("string")).first()
+        as_of = datetime.fromisoformat(newest) if newest else DEFAULT_AS_OF
     arrival = F.struct("upload_id", "record_number")
     saves = preferences.withColumns({"preference_id": arrival, "product_id": F.lit(None)})
     recommended = loyalty.recommendations(

@@ -75,6 +75,10 @@ class _Refresh:
 
         concurrently(self.spark, *[partial(write, name) for name in recipes])
 
+    def build_from_orders(self) -> None:
+        self.gate_orders()
+        concurrently(self.spark, self.build_sales, self.build_trust)
+
     def gate_orders(self) -> None:
         judged = quality.judge_order_lines(self.raw["order_feed"], orders.newest_first())
         lines, rejects = self.release.divide(judged, "order_lines", "order_rejects")
@@ -135,8 +139,7 @@ def warehouse_refresh(
     """
     with Warehouse(spark, output_dir).release() as release:
         refresh = _Refresh(spark, source_dir, release, as_of)
-        refresh.gate_orders()
-        concurrently(spark, refresh.build_sales, refresh.build_logistics, refresh.build_trust)
+        concurrently(spark, refresh.build_from_orders, refresh.build_logistics)
         refresh.report_rules()
     return row_counts(dict(sorted(refresh.built.items())))
 

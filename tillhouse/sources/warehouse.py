@@ -11,13 +11,14 @@ Nothing is ever deleted; ``Warehouse.superseded`` lists what a retention policy
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from tillhouse.sources.tables import empty_table
 
 _COMMITTING = threading.Lock()
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """The published tables under one folder; without a folder, under a new one on shared storage."""
@@ -63,6 +66,12 @@ class Warehouse:
         entry = self._current()["tables"].get(name)
         return self._read(entry) if entry else empty_table(self.spark, schema)
 
+    def read_partitions(self, name: str, schema: StructType, chosen: Callable[[int], bool]) -> DataFrame:
+        """Some partitions of a table from ``Release.replace_partitions``. The others are not even listed."""
+        folders = self._current()["tables"].get(name, {}).get("folders", [])
+        wanted = [folder for folder in folders if chosen(_partition_of(folder))]
+        return self._read({"format": PARQUET.name, "schema": schema.jsonValue(), "folders": wanted})
+
     def mark(self, name: str, default: Any = None) -> Any:
         return self._current()["marks"].get(name, default)
 
@@ -98,6 +107,8 @@ class Warehouse:
 
     def _read(self, entry: dict) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
+        if not entry["folders"]:
+            return empty_table(self.spark, schema)
         table_folder = f"{self.root}/{entry['folders'][0].split('/')[0]}"
         reader = FORMATS[entry["format"]].reader(self.spark, schema).option("basePath", table_folder)
         rows = reader.load([f"{self.root}/{folder}" for folder in entry["folders"]])
@@ -120,20 +131,25 @@ class Warehouse:
                 draft, target = self._releases / f"{uuid.uuid4().hex}.draft", self._release_file(state["number"])
                 draft.write_text(json.dumps(state))
                 if draft.rename(target):
+                    log.info("published release %d of %s", state["number"], self.root)
                     return
                 if not target.exists():
                     raise OSError(f"could not create {target.url}")
 
 
 class Release:
-    """Writes that are on storage but not yet current. Each method returns its rows as read back."""
+    """Writes that are on storage but not yet current. Rows that a method returns are read back from there."""
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self._writes: list[tuple[str, dict, bool]] = []
+        self.warehouse = warehouse
+        self._writes: list[_Write] = []
         self._withdrawn: set[str] = set()
         self._marks: dict[str, Any] = {}
 
+    def read(self, name: str) -> DataFrame:
+        """The whole table as it will be once this release is current."""
+        return self.warehouse._read(self.applied_to(self.warehouse._current())["tables"][name])
+
     def replace(
         self,
         name: str,
@@ -144,44 +160,51 @@ class Release:
     ) -> DataFrame:
         """Replace a table whole. With ``skip_empty``, an empty result leaves the earlier one current."""
         folder = self._write(name, rows, file_format, partition_by)
-        written = self._record(name, folder, rows.schema, file_format, append=False)
+        written = self._record(name, [folder], rows.schema, _keep_none, file_format)
         if skip_empty and written.isEmpty():
             self.withdraw(name)
         return written
 
+    def replace_all(self, tables: Mapping[str, DataFrame], **options: Any) -> dict[str, DataFrame]:
+        writes = [partial(self.replace, name, rows, **options) for name, rows in tables.items()]
+        return dict(zip(tables, concurrently(self.warehouse.spark, *writes)))
+
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, chosen: Callable[[int], bool]) -> None:
+        """Replace the chosen partitions of a table that is kept in folders by a whole number."""
+        load = self._write(name, rows, PARQUET, [column])
+        folders = [f"{load}/{entry}" for entry in self._at(load).names() if entry.startswith(f"{column}=")]
+        self._record(name, folders, rows.schema, lambda folder: not chosen(_partition_of(folder)))
+
     def append(
         self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Add rows to a table in its own column order, whichever they have. Earlier files are not touched."""
-        if stored := self._warehouse._current()["tables"].get(name):
+        if stored := self.warehouse._current()["tables"].get(name):
             schema = StructType.fromJson(stored["schema"]).toNullable()
             require_columns(rows.columns, schema.names, f"the batch for {name}")
             rows = rows.to(schema)
         folder = self._write(name, rows, file_format, partition_by)
-        return self._record(name, folder, rows.schema, file_format, append=True)
-
-    def replace_all(self, tables: Mapping[str, DataFrame], **options: Any) -> dict[str, DataFrame]:
-        writes = [partial(self.replace, name, rows, **options) for name, rows in tables.items()]
-        return dict(zip(tables, concurrently(self._warehouse.spark, *writes)))
+        return self._record(name, [folder], rows.schema, _keep_all, file_format)
 
     def divide(
         self, judged: DataFrame, accepted: str, rejected: str, append: bool = False
     ) -> tuple[DataFrame, DataFrame]:
         """Write the rows without ``reasons`` to one table and the others to another, computing them once."""
         verdict = F.when(F.col("reasons") != "", "rejected").otherwise("accepted")
-        folder = self._write(accepted, judged.withColumn("verdict", verdict), PARQUET, ["verdict"])
+        load = self._write(accepted, judged.withColumn("verdict", verdict), PARQUET, ["verdict"])
 
-        def side(name: str, partition: str, schema: StructType) -> DataFrame:
-            Location(self._warehouse.spark, f"{self._warehouse.root}/{folder}/{partition}").make_folder()
-            return self._record(name, f"{folder}/{partition}", schema, PARQUET, append)
+        def side(name: str, folder: str, schema: StructType) -> DataFrame:
+            self._at(folder).make_folder()
+            return self._record(name, [folder], schema, _keep_all if append else _keep_none)
 
         return (
-            side(accepted, "verdict=accepted", judged.drop("reasons").schema),
-            side(rejected, "verdict=rejected", judged.schema),
+            side(accepted, f"{load}/verdict=accepted", judged.drop("reasons").schema),
+            side(rejected, f"{load}/verdict=rejected", judged.schema),
         )
 
     def withdraw(self, name: str) -> None:
         """Leave a table as it was, whatever this release has written for it."""
+        log.warning("%s is not published; any earlier table stays current", name)
         self._withdrawn.add(name)
 
     def mark(self, name: str, value: Any) -> None:
@@ -190,21 +213,51 @@ class Release:
     def applied_to(self, state: dict) -> dict:
         """The content of the release file that follows ``state``."""
         tables = dict(state["tables"])
-        for name, entry, append in self._writes:
+        for name, entry, keeps in list(self._writes):
             if name not in self._withdrawn:
-                earlier = tables[name]["folders"] if append and name in tables else []
-                tables[name] = entry | {"folders": earlier + entry["folders"]}
+                earlier = tables[name]["folders"] if name in tables else []
+                tables[name] = entry | {"folders": [*filter(keeps, earlier), *entry["folders"]]}
         return {"number": state["number"] + 1, "tables": tables, "marks": state["marks"] | self._marks}
 
-    def _write(self, name: str, rows: DataFrame, file_format: FileFormat, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{name}/load={uuid.uuid4()}"
-        file_format.write(rows, f"{self._warehouse.root}/{folder}", partition_by)
-        return folder
+    def _at(self, folder: str) -> Location:
+        return Location(self.warehouse.spark, f"{self.warehouse.root}/{folder}")
+
+    def _write(self, name: str, rows: DataFrame, file_format: FileFormat, partition_by: Sequence[str]) -> str:
+        load = f"{name}/load={uuid.uuid4()}"
+        file_format.write(rows, f"{self.warehouse.root}/{load}", partition_by)
+        return load
+
+    def _record(
+        self,
+        name: str,
+        folders: list[str],
+        schema: StructType,
+        keeps: Callable[[str], bool],
+        file_format: FileFormat = PARQUET,
+    ) -> DataFrame:
+        entry = {"format": file_format.name, "schema": schema.jsonValue(), "folders": folders}
+        self._writes.append(_Write(name, entry, keeps))
+        return self.warehouse._read(entry)
+
+
+class _Write(NamedTuple):
+    """A table's new folders, and the test for which of its earlier folders stay."""
+
+    table: str
+    entry: dict
+    keeps: Callable[[str], bool]
+
+
+def _keep_all(_folder: str) -> bool:
+    return True
+
+
+def _keep_none(_folder: str) -> bool:
+    return False
+
 
-    def _record(self, name: str, folder: str, schema: StructType, file_format: FileFormat, append: bool) -> DataFrame:
-        entry = {"format": file_format.name, "schema": schema.jsonValue(), "folders": [folder]}
-        self._writes.append((name, entry, append))
-        return self._warehouse._read(entry)
+def _partition_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 def _quoted(name: str) -> str:

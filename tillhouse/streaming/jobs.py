@@ -71,4 +71,4 @@ def stream_visit_sessions(
 ) -> DataFrame:
     """Keep each customer's sessions current as events arrive. A late event can join two sessions."""
     events = read_table(spark, source_dir, "store_events").select("event_id", "created_at", "event_type", "customer_id")
-    return _run(sinks.visit_sessions(), events, "event_id", output_dir, batches)
+    return _run(sinks.visit_sessions(), events, "event_id", output_dir, batches).drop("end_week")

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import holds
 from tillhouse.operators import carts, orders, quality, sales, stock, validation, visits
-from tillhouse.operators.joins import join_nulls_equal, lookup, stack
+from tillhouse.operators.joins import join_nulls_equal, lookup
 from tillhouse.session import concurrently
 from tillhouse.sources.storage import materialise
 from tillhouse.sources.warehouse import Release, Warehouse
@@ -47,20 +47,33 @@ def stock_alerts(
     return Sink(ALERTS, apply, aggregate=stock.area_totals)
 
 
-def _touched_and_not(state: DataFrame, news: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of the state whose key occurs in the news, and the others."""
-    touched = news.select(key).distinct()
-    return lookup(state, touched, key, "left_semi"), lookup(state, touched, key, "left_anti")
+def _concerning(state: DataFrame, news: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows of the state whose key occurs in the news. While the news are few, the state is not shuffled."""
+    return lookup(state, news.select(key).distinct(), key, how)
+
+
+def _week_of(seconds: Column) -> Column:
+    return F.floor(seconds / (7 * 24 * 60 * 60)).cast("int")
 
 
 def visit_sessions(gap_minutes: int = visits.GAP_MINUTES) -> Sink:
-    """Merge each batch of events, in any order, into its customers' sessions."""
+    """Merge each batch of events, in any order, into its customers' sessions.
+
+    Sessions are kept in folders by ``end_week``. No event can reach a session that ended more than
+    a gap before it, so the weeks before a batch's oldest event are neither read nor rewritten.
+    """
 
     def apply(events: DataFrame, warehouse: Warehouse, release: Release) -> None:
+        (first_week,) = events.agg(_week_of(F.unix_seconds(F.min("created_at")) - 60 * gap_minutes)).first()
+
+        def is_in_reach(week: int) -> bool:
+            return first_week is not None and week >= first_week
+
         spans = visits.activity_spans(events, gap_minutes)
-        stored = warehouse.read_or_empty(SESSIONS, visits.sessions(spans).schema)
-        touched, untouched = _touched_and_not(stored, events, "customer_id")
-        release.replace(SESSIONS, untouched.unionByName(visits.sessions(stack([touched, spans]), gap_minutes)))
+        recent = warehouse.read_partitions(SESSIONS, spans.schema, is_in_reach)
+        merged = visits.sessions(recent.unionByName(spans), gap_minutes)
+        by_week = merged.withColumn("end_week", _week_of(F.unix_seconds("session_end"))).hint("rebalance", "end_week")
+        release.replace_partitions(SESSIONS, by_week, "end_week", is_in_reach)
 
     return Sink(SESSIONS, apply)
 
@@ -74,7 +87,8 @@ def baskets(catalogue: DataFrame) -> Sink:
     def apply(events: DataFrame, warehouse: Warehouse, release: Release) -> None:
         actions, _ = carts.basket_actions(events, catalogue)
         stored = warehouse.read_or_empty(BASKETS, carts.entry_schema())
-        before, untouched = _touched_and_not(stored, actions, "customer_id")
+        before = _concerning(stored, events, "customer_id")
+        untouched = _concerning(stored, events, "customer_id", "left_anti")
         after = materialise(carts.replay(actions.unionByName(carts.as_opening_actions(before))))
         changes = carts.changed_entries(before, after).withColumn("batch_id", F.lit(warehouse.mark(BASKETS, -1) + 1))
         concurrently(
@@ -95,23 +109,27 @@ def category_kpis(deliveries: DataFrame) -> Sink:
     """
 
     def apply(batch: DataFrame, warehouse: Warehouse, release: Release) -> None:
-        earlier, _ = _touched_and_not(warehouse.read_or_empty("live_order_lines", batch.schema), batch, "order_id")
-        earlier = materialise(earlier.select("order_id", "product_id", "total_amount"))
+        earlier = _concerning(warehouse.read_or_empty("live_order_lines", batch.schema), batch, "order_id")
         judged = _judge_lines(batch, earlier)
         passed, _ = release.divide(judged, "live_order_lines", "live_order_quarantine", append=True)
 
         def extend(table: str, key: str, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
             known = warehouse.read_or_empty(table, seen.schema)
-            return known, known.unionByName(release.append(table, join_nulls_equal(seen, known, [key], "left_anti")))
+            repeated = join_nulls_equal(known, seen, [key], "left_semi")
+            return known, release.append(table, join_nulls_equal(seen, repeated, [key], "left_anti"))
 
-        (_, products), (earlier_payments, payments) = concurrently(
+        _, (known_payments, new_payments) = concurrently(
             warehouse.spark,
             lambda: extend("live_products", "product_id", orders.split_products(passed)),
             lambda: extend("live_payments", "payment_id", orders.split_payments(passed)),
         )
-        after = sales.category_totals(stack([earlier, passed]), products, payments, deliveries)
-        before = sales.category_totals(earlier, products, earlier_payments, deliveries)
-        totals = sales.amend_totals(warehouse.read_or_empty("live_category_totals", after.schema), before, after)
+        change = sales.change_in_totals(
+            sales.before_and_after(earlier, passed),
+            release.read("live_products"),
+            sales.before_and_after(_concerning(known_payments, batch, "order_id"), new_payments),
+            _concerning(deliveries, batch, "order_id"),
+        )
+        totals = sales.add_totals(warehouse.read_or_empty("live_category_totals", change.schema), change)
         release.replace(KPIS, sales.category_kpis(release.replace("live_category_totals", totals), deliveries))
 
     return Sink(KPIS, apply)
