@@ -32,6 +32,7 @@ def applied(function, texts) -> dict:
         ("decimal(18,2)", {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01")}, ["1,5", "1e3", "NaN", "9" * 17]),
         ("date", {"2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2025", "2025-1-1", "2025-01-01 00:00:00"]),
         ("timestamp", {"2025-01-02 03:04:05": at("2025-01-02 03:04:05")}, ["2025-01-02", "2025-01-02 24:00:00"]),
+        ("boolean", {"TRUE": True, "false": False}, ["yes", "1", "true "]),
         ("string", {" NA": " NA", "+0049": "+0049", "none": "none"}, ["NA", "n/a", "NULL", "None", "nan"]),
     ],
 )
@@ -40,11 +41,6 @@ def test_fields_are_read_strictly(data_type, readable, unreadable):
     assert applied(lambda text: read_as(text, DataType.fromDDL(data_type)), expected) == expected
 
 
-def test_a_flag_is_never_null():
-    expected = {"TRUE": True, "true": True, "yes": False, "": False, None: False}
-    assert applied(lambda text: read_as(text, DataType.fromDDL("boolean")), expected) == expected
-
-
 def test_trimming_takes_all_ascii_white_space_and_no_other():
     expected = {"\t a b\r\n": "a b", " a": " a", "\v\f": ""}
     assert applied(trimmed, expected) == expected

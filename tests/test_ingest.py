@@ -13,15 +13,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from tests.helpers import at, frame, values, write_source
+from tests.helpers import at, frame, table, values, write_source
 from tillhouse.operators import lake as layers
+from tillhouse.operators import landing
 from tillhouse.plans.ingest import jobs as ingest
 from tillhouse.plans.lake import jobs as lake
 from tillhouse.plans.loyalty.jobs import partner_loyalty_recommendations
 from tillhouse.plans.sales.jobs import category_kpis
 from tillhouse.sources import csv_text
 from tillhouse.sources.files import read_feed
-from tillhouse.sources.schemas import MissingColumnsError
+from tillhouse.sources.schemas import FEEDS, MissingColumnsError
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -41,14 +42,16 @@ def upload(content, feed="orders", path="a.csv", origin="bucket"):
 def test_any_written_csv_reads_back(records, line_end, mark):
     content = io.StringIO(newline="")
     csv.writer(content, lineterminator=line_end).writerows([["one", "t,wo"], *records])
-    parsed = csv_text.records(frame("content string", [(mark + content.getvalue(),)]))
+    parsed = csv_text.records(frame("file int, content string", [(1, mark + content.getvalue())]), "file").drop("file")
     assert values(parsed) == [(number, ["one", "t,wo"], record) for number, record in enumerate(records, 1)]
 
 
-def test_very_long_files_and_fields_are_read_whole():
+def test_a_very_long_file_is_read_whole_and_by_several_tasks(configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     content = 'text\n"' + 'a""\n' * 200_000 + '"\n' + "b\n" * 200_000
-    parsed = csv_text.records(frame("content string", [(content,)]))
+    parsed = csv_text.records(frame("file int, content string", [(1, content)]), "file")
     assert values(parsed.selectExpr("count(*)", "max(length(fields[0]))")) == [(200_001, 600_000)]
+    assert parsed.selectExpr("spark_partition_id()").distinct().count() > 4
 
 
 def test_landing_remembers_hashes_between_runs(spark, tmp_path, output):
@@ -120,6 +123,18 @@ def test_staged_service_tables_are_typed_and_an_absent_flag_is_false(spark, tmp_
     assert values(staged, "distributor_id", "is_current") == [("A", True), ("B", False)]
 
 
+@pytest.mark.parametrize("feed", FEEDS)
+def test_every_feed_is_typed_alike_from_an_upload_and_from_a_file(spark, tmp_path, feed):
+    samples = {"timestamp": "2025-01-02 03:04:05", "date": "2025-01-02", "boolean": "True"}
+    columns = list(reversed(FEEDS[feed].schema))
+    lines = [column.name for column in columns], [samples.get(column.dataType.typeName(), "7.0") for column in columns]
+    content = "\r\n".join(map(",".join, lines))
+    (tmp_path / "feed.csv").write_text(content, newline="")
+    staged = landing.staged_records(table("landed_files", upload(content, feed)), feed).drop(*landing.PROVENANCE)
+    (record,) = values(staged)
+    assert None not in record and values(read_feed(spark, str(tmp_path / "feed.csv"), feed)) == [record]
+
+
 def test_the_lake_replays_from_bronze_after_a_stop(spark, tmp_path, output, monkeypatch):
     first = upload(ORDER_HEADER + "1,2025-02-01 10:00:00,10,eur,2025-02-02 00:00:00\n2,NA,5,EUR,\n")
     late_and_older = upload(ORDER_HEADER + "1,2025-02-01 10:00:00,99,EUR,\n3,2025-02-01 11:00:00,7,EUR,\n")

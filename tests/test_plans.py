@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import inspect
 import re
+from functools import partial
 
-import pytest
 from pyspark.sql import DataFrameWriter
 
 from tillhouse.cli import jobs
 from tillhouse.operators.increments import increment
 from tillhouse.plans.orders.jobs import invoice_totals
+from tillhouse.session import concurrently
 from tillhouse.sources.tables import read_table
 
 FORBIDDEN = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|Coalesce 1\b")
@@ -24,8 +25,7 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", filter(needs_only_a_source, jobs().values()))
-def test_no_job_pairs_all_rows_or_leaves_the_jvm(spark, small_source, monkeypatch, job):
+def test_no_job_pairs_all_rows_or_leaves_the_jvm(spark, small_source, monkeypatch):
     plans, start_writing = [], DataFrameWriter.__init__
 
     def noting_the_plan(writer, rows):
@@ -33,8 +33,10 @@ def test_no_job_pairs_all_rows_or_leaves_the_jvm(spark, small_source, monkeypatc
         start_writing(writer, rows)
 
     monkeypatch.setattr(DataFrameWriter, "__init__", noting_the_plan)
-    plans.append(plan_of(job(spark, small_source)))
-    assert FORBIDDEN.findall("\n".join(plans)) == []
+    runs = [partial(job, spark, small_source) for job in jobs().values() if needs_only_a_source(job)]
+    plans += map(plan_of, concurrently(spark, *runs))
+    assert len(plans) > 2 * len(runs)
+    assert [plan for plan in plans if FORBIDDEN.search(plan)] == []
 
 
 def test_unused_columns_are_not_read(spark, small_source, configure):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -43,16 +45,29 @@ def stated(source: str, name: str) -> list[dict]:
     return run_sql(source, statement(name)).to_pylist()
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, source) -> Iterator[dict[str, Future]]:
+    """The jobs of the selected tests, run a few at a time: on small tables one job leaves most cores idle."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "running" in item.fixturenames]
+
+    def run(name: str):
+        return JOBS[name](spark, source).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name) and name != "warehouse_refresh"])
-def test_job_agrees_with_its_statement(spark, source, name):
-    found, expected = JOBS[name](spark, source).toArrow(), run_sql(source, statement(name))
+def test_job_agrees_with_its_statement(running, source, name):
+    found, expected = running[name].result(), run_sql(source, statement(name))
     assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(found.to_pylist(), expected.to_pylist())
 
 
 @pytest.mark.parametrize("name", MODELS)
-def test_job_agrees_with_its_model(spark, source, name):
-    assert_same_rows(rows_of(JOBS[name](spark, source)), MODELS[name](source))
+def test_job_agrees_with_its_model(running, source, name):
+    assert_same_rows(running[name].result().to_pylist(), MODELS[name](source))
 
 
 def test_order_documents(spark, source):

@@ -10,13 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.measures import MONEY, holds
+from tillhouse.functions.measures import MONEY
 
 # The words that exporting tools write for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 WHOLE_NUMBER = r"\A([+-]?\d+)(?:\.0+)?\z"
 PLAIN_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
+FLAG = r"(?i)\A(?:true|false)\z"
 ISO_DATE = r"\A\d{4}-\d\d-\d\d\z"
 ISO_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
@@ -33,8 +34,7 @@ def plain_decimal(text: Column, data_type: T.DataType | str = MONEY) -> Column:
 def read_as(text: Column, data_type: T.DataType) -> Column:
     """Read one field of a feed as its declared type.
 
-    Whole numbers may be written like ``12.0``. A flag is true for ``true`` in any case and false
-    for everything else. Text is never trimmed.
+    Whole numbers may be written like ``12.0``, and flags in any case. Text is never trimmed.
     """
     match data_type:
         case T.StringType():
@@ -48,5 +48,5 @@ def read_as(text: Column, data_type: T.DataType) -> Column:
         case T.TimestampType():
             return _cast_if(text, ISO_TIME, data_type)
         case T.BooleanType():
-            return holds(text.rlike(r"(?i)\Atrue\z"))
+            return _cast_if(text, FLAG, data_type)
     raise TypeError(f"a feed field cannot have the type {data_type.simpleString()}")

@@ -42,7 +42,12 @@ def one_of(text: Column | str, allowed: Iterable[str], default: str) -> Column:
 
 def contains_loosely(text: Column | str, wanted: str) -> Column:
     """Whether the text contains the literal ``wanted``, ignoring case and accents."""
-    return F.contains(F.collate(text, "UNICODE_CI_AI"), F.lit(wanted))
+    by_collation = F.contains(F.collate(text, "UNICODE_CI_AI"), F.lit(wanted))
+    if not (wanted.isascii() and wanted.isprintable()):
+        return by_collation
+    # Between printable ASCII texts only case can differ, and that is much faster to ignore.
+    is_plain = as_column(text).rlike(r"\A[ -~]*+\z")
+    return F.when(is_plain, F.lower(text).contains(wanted.lower())).otherwise(by_collation)
 
 
 def labels(conditions: Mapping[str, Column], separator: str = ",") -> Column:

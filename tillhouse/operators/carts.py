@@ -187,7 +187,10 @@ def snapshots(entries: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def coupon_table(spark: SparkSession, coupons: Sequence[Coupon] = DEFAULT_COUPONS) -> DataFrame:
-    """A list of coupons as the table that ``validate_coupons`` and ``checkout_totals`` join."""
+    """A list of coupons as the table that ``validate_coupons`` and ``checkout_totals`` join.
+
+    It is broadcast, since it is a parameter and does not grow with the data.
+    """
     if len({coupon.code for coupon in coupons}) < len(coupons):
         raise ValueError("coupon codes must be unique")
     schema = """array<struct<code: string, percent: decimal(18,2), amount: decimal(18,2),
@@ -197,7 +200,7 @@ def coupon_table(spark: SparkSession, coupons: Sequence[Coupon] = DEFAULT_COUPON
         F.struct(*[F.lit(in_utc(value) if isinstance(value, datetime) else value) for value in astuple(coupon)])
         for coupon in coupons
     ]
-    return spark.range(1).select(F.inline(F.array(*rows).cast(schema)))
+    return F.broadcast(spark.sql("SELECT 1").select(F.inline(F.array(*rows).cast(schema))))
 
 
 def _coupon_outcome(moment: Column) -> Column:

@@ -11,7 +11,7 @@ from tillhouse.functions.measures import holds, money, or_zero, ratio
 from tillhouse.functions.text import empty_to_null
 from tillhouse.functions.times import valid_to
 from tillhouse.operators.deliveries import PENALTY_PER_DAY, parcels_with_due_date
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.operators.sequences import Sequences
 from tillhouse.sources.storage import materialise
@@ -62,31 +62,30 @@ def lineages(master: DataFrame) -> DataFrame:
     never reach a root. If no lineage that reached one has the full length, none can be longer.
     """
     link = F.struct(F.col("distributor_id").alias("id"), F.col("distributor_name").alias("name"))
-    climbing = latest_distributors(master).select(
+    known = latest_distributors(master).select(
         "distributor_id",
         "parent_distributor_id",
         F.col("parent_distributor_id").alias("above"),
         F.array(link).alias("lineage"),
     )
-    rooted: list[DataFrame] = []
+    full_length = 1
     while True:
-        full_length = 2 ** len(rooted)
-        climbing = materialise(climbing)
-        rooted.append(climbing.where(F.col("above").isNull()))
-        if rooted[-1].where(F.array_size("lineage") == full_length).isEmpty():
-            return stack(rooted).drop("above")
-        climbing = climbing.where(F.col("above").isNotNull())
-        uppers = stack([*rooted, climbing]).select(
-            F.col("distributor_id").alias("above"),
-            F.col("above").alias("next_above"),
-            F.col("lineage").alias("upper_lineage"),
-        )
-        climbing = climbing.join(uppers, "above").select(
-            "distributor_id",
-            "parent_distributor_id",
-            F.col("next_above").alias("above"),
-            F.concat("upper_lineage", "lineage").alias("lineage"),
-        )
+        known, full_length = materialise(_doubled(known)), 2 * full_length
+        rooted = known.where(F.col("above").isNull())
+        if rooted.where(F.array_size("lineage") == full_length).isEmpty():
+            return rooted.drop("above")
+
+
+def _doubled(known: DataFrame) -> DataFrame:
+    """Put the lineage of whoever is ``above`` each unfinished lineage in front of it."""
+    uppers = known.select("distributor_id", "above", "lineage").toDF("above", "next_above", "upper_lineage")
+    extended = known.join(uppers, "above").select(
+        "distributor_id",
+        "parent_distributor_id",
+        F.col("next_above").alias("above"),
+        F.concat("upper_lineage", "lineage").alias("lineage"),
+    )
+    return known.where(F.col("above").isNull()).unionByName(extended)
 
 
 def hierarchy(master: DataFrame) -> DataFrame:

@@ -17,15 +17,13 @@ def increment(log: DataFrame, column: str, after: Any = None, up_to: Any = None)
 
 
 def batches_after(log: DataFrame, id_column: str, after: int | None, count: int) -> list[tuple[int, DataFrame]]:
-    """The rows above the mark in up to ``count`` consecutive batches of similar size, each with its last id."""
+    """The rows above the mark in up to ``count`` consecutive, equal ranges of a serial id, each with its end."""
     if count < 1:
         raise ValueError("there must be at least one batch")
-    shares = [(index + 1) / count for index in range(count)]
-    pending = increment(log, id_column, after)
-    quantiles, greatest = pending.agg(F.percentile_approx(id_column, shares, 100), F.max(id_column)).first()
-    if greatest is None:
+    first, last = increment(log, id_column, after).agg(F.min(id_column), F.max(id_column)).first()
+    if last is None:
         return []
-    ends = sorted({end for end in quantiles[:-1] if end < greatest and (after is None or end > after)} | {greatest})
+    ends = sorted({first + (last - first) * number // count for number in range(1, count + 1)})
     return [(end, increment(log, id_column, start, end)) for start, end in zip([after, *ends], ends)]
 
 

@@ -22,12 +22,12 @@ UNEXPECTED_FIELD = "discount_code"
 def bronze_records(uploads: DataFrame) -> DataFrame:
     """Every record of the whole files, with all of its fields under its file's own header.
 
-    Files are brought together by landing date while they are still compact, which gives each
-    date's folder few large files. Spark splits a date that is too large for one task.
+    Records are brought together by landing date, which gives each date's folder few large files.
+    Spark splits a date that is too large for one task.
     """
     whole = uploads.where(csv_text.has_paired_quotes(F.col("content")))
-    by_date = whole.withColumn("landing_date", F.to_date("uploaded_at")).hint("rebalance", "landing_date")
-    return csv_text.records(by_date, "upload_id", "path", "landing_date")
+    dated = whole.withColumn("landing_date", F.to_date("uploaded_at"))
+    return csv_text.records(dated, "landing_date", "upload_id", "path")
 
 
 def damaged_files(uploads: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.measures import fails, or_zero
+from tillhouse.functions.measures import fails, holds, or_zero
 from tillhouse.functions.parsing import read_as
-from tillhouse.functions.text import empty_to_null, first_label
+from tillhouse.functions.text import first_label
 from tillhouse.operators.joins import stack
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.operators.sequences import Sequences
@@ -30,7 +30,6 @@ NAMING_CONVENTION = {
     r"_qty\z": T.DecimalType(38, 12),
     r"_(ts|at|timestamp)\z": T.TimestampType(),
     r"_(date|from|to)\z": T.DateType(),
-    r"\Ais_current\z": T.BooleanType(),
 }
 
 
@@ -136,29 +135,32 @@ def raw_records(files: DataFrame, feed: str) -> DataFrame:
     """The records of a feed's files as text: its declared columns by name, and the others in ``extra``."""
     declared = FEEDS[feed].schema.names if feed in FEEDS else []
     others = F.array_except("header", F.lit(declared).cast("array<string>"))
-    return csv_text.records(files, "path", "upload_id").select(
-        *PROVENANCE,
-        *[empty_to_null(csv_text.field(name)).alias(name) for name in declared],
-        F.map_from_arrays(others, F.transform(others, csv_text.field)).alias("extra"),
+    parsed = (
+        csv_text.records(files, "upload_id", "path")
+        .withColumn("others", others)
+        .withColumn("extra", F.map_from_arrays("others", F.transform("others", csv_text.field)))
     )
+    return csv_text.by_name(parsed, declared, *PROVENANCE, "extra").replace("", None, declared)
 
 
 def staged_records(files: DataFrame, feed: str) -> DataFrame:
     """The records of a feed's files in its declared types. Files cut off inside quotes are passed over."""
     whole = files.where(csv_text.has_paired_quotes(F.col("content")))
-    return csv_text.typed(csv_text.records(whole, "path", "upload_id"), feed_named(feed).schema, *PROVENANCE)
+    parsed, declared = csv_text.records(whole, "upload_id", "path"), feed_named(feed)
+    return declared.with_defaults(csv_text.typed(parsed, declared.schema, *PROVENANCE))
 
 
 def profile_columns(files: DataFrame) -> DataFrame:
     """Nulls and distinct typed values of every column that any loaded file of ``judge_files`` names."""
     name, text = F.col("column_name"), F.col("text")
-    value = read_as(text, T.StringType())
+    flag = holds(read_as(text, T.BooleanType())).cast("string")
+    value = F.when(name == "is_current", flag).otherwise(read_as(text, T.StringType()))
     for pattern, data_type in NAMING_CONVENTION.items():
         value = F.when(name.rlike(pattern), read_as(text, data_type).cast("string")).otherwise(value)
 
-    # A flag is false even where its file does not name it. Each distinct text is typed only once.
+    # The flag is false even where its file does not name it. Each distinct text is typed only once.
     values = (
-        csv_text.records(files, "feed")
+        csv_text.records(files, "upload_id", "feed")
         .withColumn("column_name", F.explode(F.array_union("header", F.lit(["is_current"]))))
         .groupBy("feed", "column_name", csv_text.field(name).alias("text"))
         .agg(F.count("*").alias("records"))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import money
 from tillhouse.functions.patches import patch
 from tillhouse.functions.text import empty_to_null, labels
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.orders import latest_orders, units
 from tillhouse.operators.screening import Changed, screen
 from tillhouse.operators.upserts import apply_patches
 from tillhouse.operators.validation import new_order_faults, order_update_faults
+from tillhouse.sources.storage import materialise
 
 
 class OrderTables(NamedTuple):
@@ -98,9 +98,7 @@ def apply_updates(stored: DataFrame, events: DataFrame) -> Changed:
 
     An update that says anything about the payment replaces it whole.
     """
-    known = stored.select("order_id", F.lit(True).alias("is_known"))
-    faults = {"unknown_order": F.col("is_known").isNull(), **order_update_faults()}
-    accepted, rejected = screen(lookup(_documents(events, "order_update"), known, "order_id"), labels(faults))
+    updates, faults = _documents(events, "order_update"), order_update_faults()
 
     def if_given(value: Column) -> Column:
         return patch(value, value.isNotNull())
@@ -114,5 +112,8 @@ def apply_updates(stored: DataFrame, events: DataFrame) -> Changed:
         "payment_method": patch(F.coalesce(method, F.lit("Manual")), replaces_payment),
         "transaction_status": patch(_transaction_status(), replaces_payment),
     }
-    updated = apply_patches(stored, accepted, "order_id", "event_id", fields)
+    well_formed = screen(updates, labels(faults)).accepted
+    updated = materialise(apply_patches(stored, well_formed, "order_id", "event_id", fields))
+    matched = updates.join(updated.select("order_id", F.lit(True).alias("is_known")), "order_id", "left")
+    rejected = screen(matched, labels({"unknown_order": F.col("is_known").isNull(), **faults})).rejected
     return Changed(updated.withColumnRenamed("patch_count", "update_count"), rejected.drop("is_known"))

@@ -88,14 +88,13 @@ def private_behaviour_counts(
     if epsilon <= 0 or daily_weight <= 0:
         raise ValueError("epsilon and the daily weight must be positive")
     cell = ["event_day", "event_type", "region"]
-    period = events.agg(F.sequence(F.to_date(F.min("created_at")), F.to_date(F.max("created_at")))).scalar()
+    period = events.agg(F.to_date(F.min("created_at")), F.to_date(F.max("created_at"))).first()
     nowhere = customers.sparkSession.range(1).select(F.lit(UNKNOWN_REGION))
     grid = (
         customers.select(or_default("region", UNKNOWN_REGION).alias("region"))
         .union(nowhere)
         .distinct()
-        .withColumn("period", period)
-        .withColumn("event_day", F.explode("period"))
+        .withColumn("event_day", F.explode(F.sequence(*[F.lit(day).cast("date") for day in period])))
         .withColumn("event_type", F.explode(F.lit([*event_types, OTHER_EVENTS])))
     )
     scale = daily_weight / epsilon

@@ -134,7 +134,7 @@ def category_kpis(
 
     With no deliveries at all the feed is down, so the delivery measures are unknown, not failed.
     """
-    feed_is_up = deliveries.select(F.lit(True)).limit(1).scalar()
+    feed_is_up = F.lit(not deliveries.isEmpty())
     delivery_measures = {
         "sla_adherence_rate": ratio("met_pairs", "pairs"),
         "avg_delay_days": ratio("delay_days", "pairs"),

@@ -148,7 +148,6 @@ def apply_order_updates(spark: SparkSession, source_dir: str, output_dir: str |
     """Publish the order and payment tables after all submitted changes, and the changes refused."""
     feed, events = read_tables(spark, source_dir, "order_feed", "store_events")
     updated, rejected = order_changes.apply_updates(order_changes.stored_orders(feed), events)
-    updated = materialise(updated)
     payment = ["payment_id", "payment_method", "transaction_status"]
     Warehouse(spark, output_dir).replace_all(
         {

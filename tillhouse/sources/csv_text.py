@@ -7,6 +7,8 @@ every record carries the header of its own file. The format is RFC 4180 with LF
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,7 @@ from tillhouse.functions.parsing import read_as
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n|\z))++'
 _FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+")*+),'
 _BYTE_ORDER_MARK = "\ufeff"
+_RECORDS_PER_BLOCK = 10_000
 
 
 def _without_mark(content: Column) -> Column:
@@ -56,18 +59,21 @@ def record_count(content: Column) -> Column:
     return F.greatest(F.array_size(_lines(content)) - 1, F.lit(0)).cast("bigint")
 
 
-def records(files: DataFrame, *keep: str) -> DataFrame:
+def records(files: DataFrame, group: str, *keep: str) -> DataFrame:
     """One row per record of ``files.content``.
 
-    The columns are those named in ``keep``, ``record_number`` from 1, and the arrays ``header``
-    and ``fields``, which differ in length for short and overlong records.
+    The columns are ``group``, those named in ``keep``, ``record_number`` from 1, and the arrays
+    ``header`` and ``fields``, which differ in length for short and overlong records. One task only
+    finds a file's line ends. The lines are then dealt out by ``group``, those of a long file in blocks.
     """
-    content = F.col("content")
+    content, number = F.col("content"), F.col("record_number")
     return (
-        files.select(*keep, "content", header(content).alias("header"))
-        .select(*keep, "header", F.posexplode(_lines(content)).alias("record_number", "line"))
-        .where(F.col("record_number") > 0)
-        .select(*keep, "record_number", "header", _fields(F.col("line")).alias("fields"))
+        files.select(group, *keep, "content", header(content).alias("header"))
+        .select(group, *keep, "header", F.posexplode(_lines(content)).alias("record_number", "line"))
+        .where(number > 0)
+        .withColumn("block", F.floor(number / _RECORDS_PER_BLOCK))
+        .hint("rebalance", group, "block")
+        .select(group, *keep, number, "header", _fields(F.col("line")).alias("fields"))
     )
 
 
@@ -76,8 +82,16 @@ def field(name: Column | str) -> Column:
     return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
 
+def by_name(parsed: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
+    """The text of ``records`` under each of the header names, after the columns named in ``keep``."""
+    wanted = F.lit(list(names)).cast("array<string>")
+    # Most files have the expected header, and then no name has to be looked up.
+    in_order = F.when(F.col("header") == wanted, F.col("fields")).otherwise(F.transform(wanted, field))
+    texts = [F.get("in_order", index).alias(name) for index, name in enumerate(names)]
+    return parsed.withColumn("in_order", in_order).select(*keep, *texts)
+
+
 def typed(parsed: DataFrame, schema: StructType, *keep: str) -> DataFrame:
     """Read the columns of ``schema`` from ``records``, after the columns named in ``keep``."""
-    texts = parsed.select(*keep, *[field(name).alias(name) for name in schema.names])
     values = [read_as(F.col(column.name), column.dataType).alias(column.name) for column in schema]
-    return texts.select(*keep, *values)
+    return by_name(parsed, schema.names, *keep).select(*keep, *values)

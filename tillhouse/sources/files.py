@@ -45,12 +45,13 @@ def read_feed(
     """The typed records of a declared feed, from ``fallback`` if ``path`` cannot be opened."""
     declared = feed_named(feed)
     try:
-        return read_csv(spark, path, declared.schema, declared.required, multiline).drop("file_order")
+        records = read_csv(spark, path, declared.schema, declared.required, multiline)
     except AnalysisException:
         if fallback is None:
             raise
         log.warning("cannot open %s; reading %s instead", path, fallback)
         return read_feed(spark, fallback, feed, multiline=multiline)
+    return declared.with_defaults(records.drop("file_order"))
 
 
 def scan_uploads(spark: SparkSession, drop_dir: str) -> DataFrame:

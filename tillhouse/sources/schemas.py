@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 TABLES = {
@@ -84,15 +85,19 @@ def _parse(columns: str) -> StructType:
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of CSV file: its typed columns, and those without which a file is refused."""
+    """A kind of CSV file: its typed columns, those that a file must have, and the flags that are never null."""
 
     columns: str
     required: tuple[str, ...] = ()
+    false_by_default: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
         return _parse(self.columns)
 
+    def with_defaults(self, records: DataFrame) -> DataFrame:
+        return records.fillna(False, list(self.false_by_default))
+
 
 FEEDS = {
     "orders": Feed(
@@ -142,7 +147,8 @@ FEEDS = {
     "distributor_master": Feed(
         """distributor_id string, distributor_name string, parent_distributor_id string, zone string,
         address_line1 string, address_line2 string, city string, state string, postal_code string,
-        country string, effective_from date, effective_to date, is_current boolean"""
+        country string, effective_from date, effective_to date, is_current boolean""",
+        false_by_default=("is_current",),
     ),
     "stockist_inventory": Feed(
         """snapshot_id string, stockist_id bigint, distributor_id string, inventory_date date,
