@@ -29,12 +29,12 @@ def test_a_request_that_loses_its_email_still_claims_its_id():
     existing = table("customers_source", dict(customer_id=1, email="Taken@shop.example"))
     requests = [(2, "taken@shop.example"), (2, "free@shop.example"), (3, "free@shop.example"), (4, "no address")]
     events = table("store_events", *[signs_up(*request) for request in requests])
-    judged = customers.judge_registrations(existing, events)
+    vetted = customers.vet_registrations(existing, events)
     outcomes = ["duplicate_email", "duplicate_id", "inserted", "invalid"]
-    assert values(judged, "event_id", "outcome") == list(enumerate(outcomes, 1))
-    grown, rejected = customers.register(existing, judged)
+    assert values(vetted, "event_id", "outcome") == list(enumerate(outcomes, 1))
+    grown, rejected = customers.register(existing, vetted)
     assert (values(grown, "customer_id"), values(rejected, "event_id")) == ([1, 3], [1, 2, 4])
-    assert values(customers.register(grown, customers.judge_registrations(grown, events)).table) == values(grown)
+    assert values(customers.register(grown, customers.vet_registrations(grown, events)).table) == values(grown)
 
 
 def test_an_absent_field_differs_from_a_null_one():

@@ -156,6 +156,13 @@ def test_the_lake_replays_from_bronze_after_a_stop(spark, tmp_path, output, monk
     assert (Path(warehouse.folders(lake.BRONZE)[0]) / "landing_date=2025-03-01").is_dir()
 
 
+def test_bronze_also_captures_an_upload_that_turns_up_out_of_order(spark, tmp_path, output):
+    uploads = [upload(f"order_id\n{number}\n") | dict(upload_id=number) for number in (1, 3, 2)]
+    lake.bronze_capture(spark, write_source(tmp_path / "first", landed_files=uploads[:2]), output)
+    captured = lake.bronze_capture(spark, write_source(tmp_path / "all", landed_files=uploads), output)
+    assert values(captured, "order_id") == ["1", "2", "3"]
+
+
 def test_repeating_the_incremental_runs_writes_nothing(spark, small_source, output):
     first = values(lake.incremental_order_upsert(spark, small_source, output))
     folders = Warehouse(spark, output).folders(lake.CURRENT_LINES.name)

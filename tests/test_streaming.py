@@ -42,6 +42,13 @@ def test_stopping_before_and_after_a_release_changes_nothing(spark, small_source
     assert values(stream(spark, small_source, output)) == uninterrupted
 
 
+def test_a_lost_checkpoint_is_an_error_rather_than_skipped_batches(spark, output):
+    with Warehouse(spark, output).release() as release:
+        release.mark(sinks.EVENTS, 5)
+    with pytest.raises(RuntimeError, match="its checkpoint is at 0"):
+        sinks.event_log().apply_once(table("store_events"), 0, output)
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path, output):
     events = [dict(customer_id=1, created_at=at(f"2025-05-{when}")) for when in ("01 23:30", "02 00:30", "02 00:00")]
     apart = jobs.stream_visit_sessions(spark, write_source(tmp_path / "two", store_events=events[:2]), output)
@@ -85,7 +92,7 @@ def test_a_sink_follows_a_live_source(spark, tmp_path, output):
     inbox, warehouse = tmp_path / "inbox", Warehouse(spark, output)
     inbox.mkdir()
     stream = spark.readStream.schema(table_schema("stockist_inventory")).parquet(str(inbox))
-    query = sinks.stock_alerts(at("2025-07-01")).writer(stream, warehouse).start()
+    query = sinks.stock_alerts(lambda: at("2025-07-01")).writer(stream, warehouse).start()
     try:
         for quantity, alerts in ("-5", ["negative_stock"]), ("6", []):
             count = dict(area_id="north", warehouse_quantity=quantity, snapshot_ts=at("2025-07-01"))

@@ -47,7 +47,7 @@ def find_customers(
     return found
 
 
-def judge_registrations(customers: DataFrame, events: DataFrame) -> DataFrame:
+def vet_registrations(customers: DataFrame, events: DataFrame) -> DataFrame:
     """Every request to register, with its ``outcome`` and the ``errors`` in its fields.
 
     The earliest valid request for a free id claims that id, and the earliest of those for a free
@@ -90,11 +90,11 @@ def judge_registrations(customers: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def register(customers: DataFrame, judged: DataFrame) -> Changed:
-    """Add the customers that ``judge_registrations`` let in."""
+def register(customers: DataFrame, vetted: DataFrame) -> Changed:
+    """Add the customers that ``vet_registrations`` let in."""
     is_inserted = F.col("outcome") == "inserted"
-    rejected = judged.where(~is_inserted).select("event_id", "customer_id", F.col("outcome").alias("reasons"), "errors")
-    return Changed(stack([customers, judged.where(is_inserted)]).select(*customers.columns), rejected)
+    rejected = vetted.where(~is_inserted).select("event_id", "customer_id", F.col("outcome").alias("reasons"), "errors")
+    return Changed(stack([customers, vetted.where(is_inserted)]).select(*customers.columns), rejected)
 
 
 def _field_patch(name: str) -> Column:

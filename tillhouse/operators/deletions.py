@@ -31,11 +31,11 @@ def _requested(events: DataFrame, entity: str) -> DataFrame:
     return events.where((F.col("event_type") == f"{entity}_delete") & key.isNotNull()).select(key).distinct()
 
 
-def judge_deletions(shop: ShopTables) -> DataFrame:
+def vet_deletions(shop: ShopTables) -> DataFrame:
     """The ``outcome`` of each request in the event log: ``deleted``, ``refused`` or ``not_found``."""
     remaining_lines = lookup(shop.order_feed, _requested(shop.store_events, "order"), "order_id", "left_anti")
 
-    def judge(entity: str, table: DataFrame, needed_by: DataFrame) -> DataFrame:
+    def vet(entity: str, table: DataFrame, needed_by: DataFrame) -> DataFrame:
         key = f"{entity}_id"
         found = table.select(key, F.lit(True).alias("is_found")).distinct()
         needed = needed_by.select(key, F.lit(True).alias("is_needed")).distinct()
@@ -49,19 +49,19 @@ def judge_deletions(shop: ShopTables) -> DataFrame:
 
     return stack(
         [
-            judge("order", shop.order_feed, needed_by=shop.order_feed.limit(0)),
-            judge("product", shop.product_catalog, needed_by=remaining_lines),
-            judge("customer", shop.customers_source, needed_by=remaining_lines),
+            vet("order", shop.order_feed, needed_by=shop.order_feed.limit(0)),
+            vet("product", shop.product_catalog, needed_by=remaining_lines),
+            vet("customer", shop.customers_source, needed_by=remaining_lines),
         ]
     )
 
 
-def _deleted(verdicts: DataFrame, entity: str) -> DataFrame:
-    gone = verdicts.where((F.col("entity") == entity) & (F.col("outcome") == "deleted"))
+def _deleted(rulings: DataFrame, entity: str) -> DataFrame:
+    gone = rulings.where((F.col("entity") == entity) & (F.col("outcome") == "deleted"))
     return gone.select(F.col("entity_id").alias(f"{entity}_id"), F.lit(True).alias(f"{entity}_is_gone"))
 
 
-def _event_fates(events: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _event_fates(events: DataFrame, rulings: DataFrame) -> DataFrame:
     """Each event with its ``fate``: removed ``with_product`` or ``with_customer``, ``unlinked`` or ``kept``."""
     kind = F.col("event_type")
     is_basket = kind.startswith("cart_") | kind.startswith("wishlist_")
@@ -71,20 +71,20 @@ def _event_fates(events: DataFrame, verdicts: DataFrame) -> DataFrame:
         "unlinked": F.col("customer_is_gone"),
     }
     return (
-        events.join(_deleted(verdicts, "product"), "product_id", "left")
-        .join(_deleted(verdicts, "customer"), "customer_id", "left")
+        events.join(_deleted(rulings, "product"), "product_id", "left")
+        .join(_deleted(rulings, "customer"), "customer_id", "left")
         .select(*events.columns, first_label(fates, "kept").alias("fate"))
     )
 
 
-def after_deletions(shop: ShopTables, verdicts: DataFrame) -> ShopTables:
-    """The next version of every table, given the result of ``judge_deletions``."""
+def after_deletions(shop: ShopTables, rulings: DataFrame) -> ShopTables:
+    """The next version of every table, given the result of ``vet_deletions``."""
 
     def without(rows: DataFrame, entity: str) -> DataFrame:
-        return rows.join(_deleted(verdicts, entity), f"{entity}_id", "left_anti").select(*rows.columns)
+        return rows.join(_deleted(rulings, entity), f"{entity}_id", "left_anti").select(*rows.columns)
 
     events = (
-        _event_fates(shop.store_events, verdicts)
+        _event_fates(shop.store_events, rulings)
         .where(F.col("fate").isin("kept", "unlinked"))
         .withColumn("customer_id", F.when(F.col("fate") == "kept", F.col("customer_id")))
     )
@@ -97,8 +97,8 @@ def after_deletions(shop: ShopTables, verdicts: DataFrame) -> ShopTables:
     )
 
 
-def deletion_report(shop: ShopTables, verdicts: DataFrame) -> DataFrame:
-    """The verdicts, with the number of dependent rows that each deletion removed and unlinked."""
+def deletion_report(shop: ShopTables, rulings: DataFrame) -> DataFrame:
+    """The rulings, with the number of dependent rows that each deletion removed and unlinked."""
 
     def dependents(rows: DataFrame, entity: Column, entity_id: Column, is_unlinked: Column) -> DataFrame:
         return rows.select(entity.alias("entity"), entity_id.alias("entity_id"), is_unlinked.alias("is_unlinked"))
@@ -106,12 +106,12 @@ def deletion_report(shop: ShopTables, verdicts: DataFrame) -> DataFrame:
     with_product = F.col("fate") == "with_product"
     affected = [
         dependents(
-            rows.join(_deleted(verdicts, entity), f"{entity}_id"), F.lit(entity), F.col(f"{entity}_id"), F.lit(False)
+            rows.join(_deleted(rulings, entity), f"{entity}_id"), F.lit(entity), F.col(f"{entity}_id"), F.lit(False)
         )
         for rows, entity in ((shop.order_feed, "order"), (shop.reminder_preferences, "customer"))
     ]
     affected_events = dependents(
-        _event_fates(shop.store_events, verdicts).where(F.col("fate") != "kept"),
+        _event_fates(shop.store_events, rulings).where(F.col("fate") != "kept"),
         F.when(with_product, "product").otherwise("customer"),
         F.when(with_product, F.col("product_id")).otherwise(F.col("customer_id")),
         F.col("fate") == "unlinked",
@@ -121,4 +121,4 @@ def deletion_report(shop: ShopTables, verdicts: DataFrame) -> DataFrame:
         .groupBy("entity", "entity_id")
         .agg(F.count_if(~F.col("is_unlinked")).alias("rows_removed"), F.count_if("is_unlinked").alias("rows_unlinked"))
     )
-    return verdicts.join(counts, ["entity", "entity_id"], "left").fillna(0, ["rows_removed", "rows_unlinked"])
+    return rulings.join(counts, ["entity", "entity_id"], "left").fillna(0, ["rows_removed", "rows_unlinked"])

@@ -88,7 +88,7 @@ def _delivered(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _judged(routes: DataFrame, distributors: DataFrame) -> DataFrame:
+def _vetted(routes: DataFrame, distributors: DataFrame) -> DataFrame:
     """Name each route's distributor and hold its on-time share to the target."""
     names = distributors.select("distributor_id", "distributor_name", F.col("zone").alias("region"))
     is_breach = holds(F.col("on_time_percentage") < ON_TIME_TARGET)
@@ -121,7 +121,7 @@ def logistics_sla(deliveries: DataFrame, inventory: DataFrame, distributors: Dat
         F.max("stockist_name").alias("stockist_name"),
         F.max("inventory_days_on_hand").alias("inventory_days_on_hand"),
     )
-    return _judged(lookup(routes, stockists, ["stockist_id", "distributor_id"]), distributors)
+    return _vetted(lookup(routes, stockists, ["stockist_id", "distributor_id"]), distributors)
 
 
 def logistics_snapshot(deliveries: DataFrame, inventory: DataFrame, distributors: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def logistics_snapshot(deliveries: DataFrame, inventory: DataFrame, distributors
     counts = inventory.withColumnRenamed("inventory_date", "snapshot_date")
     last_counts = first_per_key(counts, route, [F.desc("feed_row")])
     cover = last_counts.select(*route, "stockist_name", "inventory_days_on_hand")
-    return _judged(routes.join(cover, route, "left"), distributors)
+    return _vetted(routes.join(cover, route, "left"), distributors)
 
 
 def orders_at_risk(

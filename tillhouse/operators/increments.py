@@ -16,6 +16,17 @@ def increment(log: DataFrame, column: str, after: Any = None, up_to: Any = None)
     return rows if up_to is None else rows.where(F.col(column) <= up_to)
 
 
+def not_listed_in(ledger: DataFrame, log: DataFrame, id_column: str) -> DataFrame:
+    """The rows of the log whose id the ledger lacks. Unlike a mark, this also finds rows that came out of order.
+
+    The first such id is found on the id column alone, so that the scan can skip all older rows.
+    """
+    if ledger.isEmpty():
+        return log
+    (first,) = log.join(ledger, id_column, "left_anti").agg(F.min(id_column)).first()
+    return log.where(F.col(id_column) >= F.lit(first)).join(ledger, id_column, "left_anti").select(*log.columns)
+
+
 def batches_after(log: DataFrame, id_column: str, after: int | None, count: int) -> list[tuple[int, DataFrame]]:
     """The rows above the mark in up to ``count`` consecutive, equal ranges of a serial id, each with its end."""
     if count < 1:

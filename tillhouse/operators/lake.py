@@ -36,7 +36,7 @@ def damaged_files(uploads: DataFrame) -> DataFrame:
     return screen(uploads, first_label(faults)).rejected
 
 
-def judge_records(bronze: DataFrame) -> DataFrame:
+def vet_records(bronze: DataFrame) -> DataFrame:
     """Bronze records in the order feed's types, with the ``reasons`` that keep any out of silver."""
     schema = StructType([*feed_named("orders").schema, StructField(UNEXPECTED_FIELD, StringType())])
     faults = {

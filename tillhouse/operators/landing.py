@@ -33,7 +33,7 @@ NAMING_CONVENTION = {
 }
 
 
-def judge_uploads(uploads: DataFrame, stored_hashes: DataFrame) -> DataFrame:
+def vet_uploads(uploads: DataFrame, stored_hashes: DataFrame) -> DataFrame:
     """Whether each attempt to land a file finds it ``new``, ``changed``, ``unchanged`` or ``missing``.
 
     ``stored_hashes`` has the ``fingerprint`` of each path from earlier runs. Only hashes are
@@ -75,7 +75,7 @@ def _if_readable(name: str) -> Column:
     return F.when(F.col("content").isNotNull(), F.col(name)).alias(name)
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def vet_files(files: DataFrame) -> DataFrame:
     """The ``outcome`` of loading each file: ``missing``, ``unparsable``, ``rejected`` or ``loaded``."""
     demands = [
         F.when(F.col("feed") == name, F.lit(sorted(feed.required))) for name, feed in FEEDS.items() if feed.required
@@ -102,7 +102,7 @@ def judge_files(files: DataFrame) -> DataFrame:
     )
 
 
-def judge_with_spares(uploads: DataFrame, feeds: Sequence[str]) -> DataFrame:
+def vet_with_spares(uploads: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """For each path, the file to use and its ``outcome``: ``failed``, ``skipped`` or ``loaded``.
 
     The last spare copy stands in when the last primary upload could not be read. It does not when
@@ -151,7 +151,7 @@ def staged_records(files: DataFrame, feed: str) -> DataFrame:
 
 
 def profile_columns(files: DataFrame) -> DataFrame:
-    """Nulls and distinct typed values of every column that any loaded file of ``judge_files`` names."""
+    """Nulls and distinct typed values of every column that any loaded file of ``vet_files`` names."""
     name, text = F.col("column_name"), F.col("text")
     flag = holds(read_as(text, T.BooleanType())).cast("string")
     value = F.when(name == "is_current", flag).otherwise(read_as(text, T.StringType()))

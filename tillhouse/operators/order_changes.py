@@ -38,7 +38,7 @@ def _transaction_status() -> Column:
     return F.coalesce("order_doc.payment.status", implied)
 
 
-def judge_new_orders(events: DataFrame) -> DataFrame:
+def vet_new_orders(events: DataFrame) -> DataFrame:
     """Each submitted order, with the ``reasons`` against it. An order's first valid document counts."""
     documents = _documents(events, "order_create").withColumn("reasons", labels(new_order_faults()))
     is_valid = F.col("reasons") == ""

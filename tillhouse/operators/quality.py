@@ -130,13 +130,13 @@ def order_quality_report(lines: DataFrame) -> DataFrame:
 
 
 def enforce(report: DataFrame) -> None:
-    """The gate's verdict: raise if any check of an ``order_quality_report`` failed."""
+    """The gate's ruling: raise if any check of an ``order_quality_report`` failed."""
     failed = [f"{check.check_name} ({check.failures})" for check in report.collect() if not check.passed]
     if failed:
         raise QualityGateError(f"the order lines fail the checks {', '.join(failed)}")
 
 
-def judge_order_lines(feed: DataFrame, preferred_first: Order) -> DataFrame:
+def vet_order_lines(feed: DataFrame, preferred_first: Order) -> DataFrame:
     """Add ``reasons`` to each feed row, so that those without any pass the gate.
 
     Of the sound rows that share an order and product, the first in the given order is kept. The
@@ -149,7 +149,7 @@ def judge_order_lines(feed: DataFrame, preferred_first: Order) -> DataFrame:
     return marked.select(*feed.columns, reasons.alias("reasons"))
 
 
-def judge_for_quarantine(feed: DataFrame, customers: DataFrame, catalogue: DataFrame) -> DataFrame:
+def vet_for_quarantine(feed: DataFrame, customers: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add ``reasons`` to the lines with no amount, a bad currency, or an unknown product or customer.
 
     The unknown ids are found on the key columns first. While they are few, Spark broadcasts them

@@ -26,6 +26,6 @@ class Changed(NamedTuple):
 
 def screen(rows: DataFrame, reasons: Column) -> Screened:
     """Reject the rows for which ``reasons`` is neither null nor empty."""
-    judged = rows.withColumn("reasons", reasons)
+    vetted = rows.withColumn("reasons", reasons)
     is_rejected = F.col("reasons") != ""
-    return Screened(judged.where(fails(is_rejected)).drop("reasons"), judged.where(is_rejected))
+    return Screened(vetted.where(fails(is_rejected)).drop("reasons"), vetted.where(is_rejected))

@@ -167,7 +167,7 @@ def latest_report(scores: DataFrame, days: Any = REPORT_DAYS) -> DataFrame:
     return scores.orderBy(F.desc("metric_date")).limit(positive_or(days, REPORT_DAYS))
 
 
-def _verdict(is_breach: Column, reason: str, goodwill: str, routine: str) -> list[Column]:
+def _ruling(is_breach: Column, reason: str, goodwill: str, routine: str) -> list[Column]:
     return [
         is_breach.alias("breach_flag"),
         F.when(is_breach, reason).otherwise("").alias("breach_reason"),
@@ -224,7 +224,7 @@ def customer_scores(
         "support_score",
         "csr_badge",
         (summed / F.least("row_position", F.lit(rolling_rows))).alias("composite_trust_score"),
-        *_verdict(
+        *_ruling(
             blend < MIN_CUSTOMER_BLEND,
             "Low composite trust score",
             "Offer goodwill voucher",
@@ -268,7 +268,7 @@ def customer_delivery_trust(deliveries: DataFrame, lines: DataFrame, contacts: D
         "score_date",
         "delivery_score",
         _support_score(days.agg(F.max("mean_minutes")).scalar()).alias("support_score"),
-        *_verdict(
+        *_ruling(
             F.col("delivery_score") < ON_TIME_TARGET,
             "Delivery SLA breached",
             "Offer expedited shipping credit",

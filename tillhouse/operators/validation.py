@@ -100,11 +100,11 @@ def validate_records(events: DataFrame) -> DataFrame:
     """The faulty fields of every submitted customer, product and review."""
     rules = {"customer_create": customer_faults(), "product_create": product_faults(), "review_create": review_faults()}
     errors = F.coalesce(*[F.when(F.col("event_type") == kind, labels(faults)) for kind, faults in rules.items()])
-    judged = requests(events, *rules).select("event_id", "event_type", errors.alias("errors"))
-    return judged.withColumn("is_valid", F.col("errors") == "")
+    vetted = requests(events, *rules).select("event_id", "event_type", errors.alias("errors"))
+    return vetted.withColumn("is_valid", F.col("errors") == "")
 
 
-def judge_events(events: DataFrame) -> DataFrame:
+def vet_events(events: DataFrame) -> DataFrame:
     """Analytics events with their defaults filled in, and ``reasons`` where the type or payload is unfit."""
     has_no_payload = F.col("payload").isNull() | is_json_null("payload")
     faults = {

@@ -40,10 +40,10 @@ def register_customers(spark: SparkSession, source_dir: str, output_dir: str | N
     """Publish the customer table with the new customers added; return the outcome of every request."""
     existing, events = read_tables(spark, source_dir, "customers_source", "store_events")
     with Warehouse(spark, output_dir).release() as release:
-        judged = release.replace("registrations", customers.judge_registrations(existing, events))
-        table, rejected = customers.register(existing, judged)
+        vetted = release.replace("registrations", customers.vet_registrations(existing, events))
+        table, rejected = customers.register(existing, vetted)
         release.replace_all({"registered_customers": table, "registration_rejects": rejected})
-    return judged.drop("errors", "phone", "address", "updated_at")
+    return vetted.drop("errors", "phone", "address", "updated_at")
 
 
 def patch_customers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,12 +62,12 @@ def customer_history_scd2(spark: SparkSession, source_dir: str, output_dir: str
 def delete_with_cascade(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the shop's tables after all requested deletions; return what each request did."""
     shop = deletions.ShopTables(*read_tables(spark, source_dir, *deletions.ShopTables._fields))
-    verdicts = materialise(deletions.judge_deletions(shop))
+    rulings = materialise(deletions.vet_deletions(shop))
     reports = {
-        "deletion_report": deletions.deletion_report(shop, verdicts),
-        "deletion_rejects": verdicts.where(F.col("outcome") != "deleted").withColumnRenamed("outcome", "reasons"),
+        "deletion_report": deletions.deletion_report(shop, rulings),
+        "deletion_rejects": rulings.where(F.col("outcome") != "deleted").withColumnRenamed("outcome", "reasons"),
     }
-    tables = deletions.after_deletions(shop, verdicts)._asdict()
+    tables = deletions.after_deletions(shop, rulings)._asdict()
     return Warehouse(spark, output_dir).replace_all(tables | reports)["deletion_report"]
 
 

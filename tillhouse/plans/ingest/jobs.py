@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import money, or_zero
 from tillhouse.functions.text import empty_to_null
 from tillhouse.operators import landing
-from tillhouse.operators.increments import increment, monthly_batches
+from tillhouse.operators.increments import increment, monthly_batches, not_listed_in
 from tillhouse.operators.sequences import number_rows
 from tillhouse.operators.upserts import upsert
 from tillhouse.session import concurrently
@@ -40,8 +40,8 @@ log = logging.getLogger(__name__)
 def import_csv_tables(spark: SparkSession, source_dir: str, *, csv_dir: str, multiline: bool = True) -> DataFrame:
     """Fill a new source folder from the extracts ``<csv_dir>/<table>.csv``; return the row count of each table.
 
-    Columns go by name, and absent ones are null. A table without an extract is empty. Where an
-    extract has no ``feed_row``, its records are numbered in file order.
+    Columns go by name; absent and nested ones are null. A table without an extract is empty. Where
+    an extract has no ``feed_row``, its records are numbered in file order.
     """
 
     def load(name: str) -> DataFrame:
@@ -85,20 +85,20 @@ def land_changed_files(spark: SparkSession, source_dir: str, output_dir: str | N
     warehouse = Warehouse(spark, output_dir)
     hash_schema = uploads.select("path", "upload_id", F.lit("").alias("fingerprint")).schema
     hashes = warehouse.read_or_empty("landing_hashes", hash_schema)
-    pending = uploads.join(warehouse.read_or_empty("landing_log", hash_schema), "upload_id", "left_anti")
+    pending = not_listed_in(warehouse.read_or_empty("landing_log", hash_schema), uploads, "upload_id")
     with warehouse.release() as release:
-        attempts = release.append("landing_log", landing.judge_uploads(pending, hashes))
+        attempts = release.append("landing_log", landing.vet_uploads(pending, hashes))
         landed = attempts.where(F.col("action").isin("new", "changed"))
         concurrently(
             spark,
-            lambda: release.append("landing_area", uploads.join(landed, "upload_id", "left_semi")),
+            lambda: release.append("landing_area", pending.join(landed, "upload_id", "left_semi")),
             lambda: release.replace("landing_hashes", upsert(hashes, landed, ["path"], ["upload_id"]).drop("action")),
         )
     return warehouse.read("landing_log").drop("fingerprint")
 
 
 def _publish_feeds(
-    warehouse: Warehouse, judged: DataFrame, layer: str, records_of: Callable[[DataFrame, str], DataFrame], report: str
+    warehouse: Warehouse, vetted: DataFrame, layer: str, records_of: Callable[[DataFrame, str], DataFrame], report: str
 ) -> DataFrame:
     """Replace ``<layer>_<feed>`` for each feed with a loaded file, and the report on all files.
 
@@ -106,7 +106,7 @@ def _publish_feeds(
     from the data, and one that is not a plain word is replaced by its hash in the table's name.
     """
     safe_name = F.when(F.col("feed").rlike(r"\A[a-z0-9_]{1,64}\z"), F.col("feed")).otherwise(F.md5("feed"))
-    files = materialise(judged.withColumn("table", F.concat(F.lit(f"{layer}_"), safe_name)), "table")
+    files = materialise(vetted.withColumn("table", F.concat(F.lit(f"{layer}_"), safe_name)), "table")
     loaded = files.where(F.col("outcome") == "loaded")
     feeds = dict(loaded.select("table", "feed").distinct().collect())
     with warehouse.release() as release:
@@ -124,9 +124,9 @@ def load_raw_feeds(spark: SparkSession, source_dir: str, output_dir: str | None
 
     A feed without a loadable file keeps its earlier table.
     """
-    judged = landing.judge_files(landing.current_files(read_table(spark, source_dir, "landed_files")))
+    vetted = landing.vet_files(landing.current_files(read_table(spark, source_dir, "landed_files")))
     warehouse = Warehouse(spark, output_dir)
-    _publish_feeds(warehouse, judged, "raw", landing.raw_records, report="load_report")
+    _publish_feeds(warehouse, vetted, "raw", landing.raw_records, report="load_report")
     return warehouse.read("load_report")
 
 
@@ -134,9 +134,9 @@ def loyalty_feed_ingest(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, feeds: Sequence[str] = LOYALTY_FEEDS
 ) -> DataFrame:
     """Replace the raw loyalty tables, using spare copies of unreadable files; return what became of each."""
-    judged = landing.judge_with_spares(read_table(spark, source_dir, "landed_files"), feeds)
+    vetted = landing.vet_with_spares(read_table(spark, source_dir, "landed_files"), feeds)
     warehouse = Warehouse(spark, output_dir)
-    _publish_feeds(warehouse, judged, "raw", landing.raw_records, report="loyalty_load_report")
+    _publish_feeds(warehouse, vetted, "raw", landing.raw_records, report="loyalty_load_report")
     return warehouse.read("loyalty_load_report")
 
 
@@ -168,8 +168,8 @@ def stage_service_files(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, feeds: Sequence[str] = SERVICE_FEEDS
 ) -> DataFrame:
     """Publish a typed table for each delivery, support and network feed; return a profile of their columns."""
-    judged = landing.judge_files(landing.current_files(read_table(spark, source_dir, "landed_files"), feeds))
-    files = _publish_feeds(Warehouse(spark, output_dir), judged, "stg", landing.staged_records, report="staging_report")
+    vetted = landing.vet_files(landing.current_files(read_table(spark, source_dir, "landed_files"), feeds))
+    files = _publish_feeds(Warehouse(spark, output_dir), vetted, "stg", landing.staged_records, report="staging_report")
     return landing.profile_columns(files.where(F.col("outcome") == "loaded"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import empty_to_null
 from tillhouse.functions.times import instant
 from tillhouse.operators import lake
-from tillhouse.operators.increments import increment
+from tillhouse.operators.increments import increment, not_listed_in
 from tillhouse.operators.screening import screen
 from tillhouse.operators.upserts import upsert
 from tillhouse.session import concurrently
@@ -27,15 +27,14 @@ GOLD = "gold_daily_revenue"
 CURRENT_LINES = ShardedTable("current_order_lines", "order_id")
 
 
-def _not_listed_in(warehouse: Warehouse, ledger: str, rows: DataFrame) -> DataFrame:
+def _pending(warehouse: Warehouse, ledger: str, rows: DataFrame) -> DataFrame:
     """The rows of the uploads that a layer's ledger does not have yet."""
-    done = warehouse.read_or_empty(ledger, rows.select("upload_id").schema)
-    return rows.join(done, "upload_id", "left_anti")
+    return not_listed_in(warehouse.read_or_empty(ledger, rows.schema), rows, "upload_id")
 
 
 def _capture(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
     uploads = read_table(spark, source_dir, "landed_files").where(F.col("feed") == "orders")
-    pending = _not_listed_in(warehouse, "bronze_uploads", uploads)
+    pending = _pending(warehouse, "bronze_uploads", uploads)
     records = lake.bronze_records(pending)
     with warehouse.release() as release:
         concurrently(
@@ -67,9 +66,9 @@ def medallion_refresh(spark: SparkSession, source_dir: str, output_dir: str | No
     """
     warehouse = Warehouse(spark, output_dir)
     bronze = _capture(spark, source_dir, warehouse)
-    uploads = _not_listed_in(warehouse, "silver_uploads", warehouse.read("bronze_uploads"))
-    judged = materialise(lake.judge_records(bronze.join(uploads, "upload_id", "left_semi")))
-    accepted, rejected = screen(judged, F.col("reasons"))
+    uploads = _pending(warehouse, "silver_uploads", warehouse.read("bronze_uploads"))
+    vetted = materialise(lake.vet_records(_pending(warehouse, "silver_uploads", bronze)))
+    accepted, rejected = screen(vetted, F.col("reasons"))
     with warehouse.release() as release:
         concurrently(
             spark,

@@ -69,8 +69,8 @@ def partner_loyalty_recommendations(
 
     Their files can lag by months, so without ``as_of`` the look-back starts from their newest purchase.
     """
-    judged = landing.judge_with_spares(read_table(spark, source_dir, "landed_files"), LOYALTY_FEEDS)
-    files = materialise(judged.where(F.col("outcome") == "loaded"), "feed")
+    vetted = landing.vet_with_spares(read_table(spark, source_dir, "landed_files"), LOYALTY_FEEDS)
+    files = materialise(vetted.where(F.col("outcome") == "loaded"), "feed")
     purchases, preferences, affinity = (
         landing.staged_records(files.where(F.col("feed") == feed), feed) for feed in LOYALTY_FEEDS
     )

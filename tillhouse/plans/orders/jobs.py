@@ -127,8 +127,8 @@ def ingest_order_documents(spark: SparkSession, source_dir: str, output_dir: str
 
     The tables are released together, so a document is stored whole or not at all.
     """
-    judged = materialise(order_changes.judge_new_orders(read_table(spark, source_dir, "store_events")))
-    accepted, rejected = screen(judged, F.col("reasons"))
+    vetted = materialise(order_changes.vet_new_orders(read_table(spark, source_dir, "store_events")))
+    accepted, rejected = screen(vetted, F.col("reasons"))
     new = order_changes.split_documents(accepted)
     stored = Warehouse(spark, output_dir).replace_all(
         {

@@ -104,10 +104,10 @@ def quarantine_order_rejects(
 ) -> DataFrame:
     """Publish the faulty order lines with their reasons, and the sound ones unless too many lack an amount."""
     feed, customers, catalogue = read_tables(spark, source_dir, "order_feed", "customers_source", "product_catalog")
-    judged = quality.judge_for_quarantine(feed, customers, catalogue)
+    vetted = quality.vet_for_quarantine(feed, customers, catalogue)
     blocked = quality.too_many_null_amounts(feed, max_null_share)
     with Warehouse(spark, output_dir).release() as release:
-        _, quarantined = release.divide(judged, "accepted_order_lines", "quarantined_order_lines")
+        _, quarantined = release.divide(vetted, "accepted_order_lines", "quarantined_order_lines")
         if blocked:
             release.withdraw("accepted_order_lines")
     return quarantined.select("feed_row", "order_id", "reasons", F.lit(blocked).alias("publish_blocked"))

@@ -80,8 +80,8 @@ class _Refresh:
         concurrently(self.spark, self.build_sales, self.build_trust)
 
     def gate_orders(self) -> None:
-        judged = quality.judge_order_lines(self.raw["order_feed"], orders.newest_first())
-        lines, rejects = self.release.divide(judged, "order_lines", "order_rejects")
+        vetted = quality.vet_order_lines(self.raw["order_feed"], orders.newest_first())
+        lines, rejects = self.release.divide(vetted, "order_lines", "order_rejects")
         quality.enforce(quality.order_quality_report(lines))
         self.built.update(order_lines=lines, order_rejects=rejects)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DEFAULT_AS_OF, instant
 from tillhouse.operators import reminders
-from tillhouse.operators.increments import batches_after
+from tillhouse.operators.increments import batches_after, not_listed_in
 from tillhouse.session import concurrently
 from tillhouse.sources.tables import empty_table, read_table, read_tables
 from tillhouse.sources.warehouse import Warehouse
@@ -29,7 +29,7 @@ def reminder_adherence(spark: SparkSession, source_dir: str, *, as_of: datetime
 
 
 def _not_yet_in(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    return rows.join(warehouse.read_or_empty(table, rows.schema), "preference_id", "left_anti")
+    return not_listed_in(warehouse.read_or_empty(table, rows.schema), rows, "preference_id")
 
 
 def reminder_outbox(

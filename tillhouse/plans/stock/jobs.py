@@ -32,14 +32,15 @@ def stock_alerts(
     """Publish the storage areas that need attention, and a digest of the critical ones.
 
     Both are replaced even by an empty result, or resolved alerts would linger. The alerts also
-    become a view in the catalog schema ``schema``, which is created if absent.
+    become a view in the catalog schema ``schema``, which is created if absent. A trial run, without
+    ``output_dir``, leaves the catalog alone.
     """
     areas = stock.area_totals(read_table(spark, source_dir, "stockist_inventory"))
     warehouse = Warehouse(spark, output_dir)
     with warehouse.release() as release:
         alerts = release.replace("stock_alerts", stock.stock_alerts(areas, as_of, mismatch_units, stale_minutes))
         release.replace("critical_stock_digest", stock.critical_digest(alerts))
-    if schema:
+    if schema and output_dir:
         warehouse.expose("stock_alerts", schema)
     return alerts
 

@@ -187,19 +187,19 @@ class Release:
         return self._record(name, [folder], rows.schema, _keep_all, file_format)
 
     def divide(
-        self, judged: DataFrame, accepted: str, rejected: str, append: bool = False
+        self, vetted: DataFrame, accepted: str, rejected: str, append: bool = False
     ) -> tuple[DataFrame, DataFrame]:
         """Write the rows without ``reasons`` to one table and the others to another, computing them once."""
-        verdict = F.when(F.col("reasons") != "", "rejected").otherwise("accepted")
-        load = self._write(accepted, judged.withColumn("verdict", verdict), PARQUET, ["verdict"])
+        ruling = F.when(F.col("reasons") != "", "rejected").otherwise("accepted")
+        load = self._write(accepted, vetted.withColumn("ruling", ruling), PARQUET, ["ruling"])
 
         def side(name: str, folder: str, schema: StructType) -> DataFrame:
             self._at(folder).make_folder()
             return self._record(name, [folder], schema, _keep_all if append else _keep_none)
 
         return (
-            side(accepted, f"{load}/verdict=accepted", judged.drop("reasons").schema),
-            side(rejected, f"{load}/verdict=rejected", judged.schema),
+            side(accepted, f"{load}/ruling=accepted", vetted.drop("reasons").schema),
+            side(rejected, f"{load}/ruling=rejected", vetted.schema),
         )
 
     def withdraw(self, name: str) -> None:

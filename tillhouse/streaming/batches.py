@@ -31,7 +31,10 @@ class Sink:
     def apply_once(self, batch: DataFrame, batch_id: int, root: str) -> None:
         """Release a batch's writes together with its id, and do nothing if Spark offers it again."""
         warehouse = Warehouse(batch.sparkSession, root)
-        if batch_id > warehouse.mark(self.name, -1):
+        last_done = warehouse.mark(self.name, -1)
+        if batch_id < last_done:
+            raise RuntimeError(f"{self.name} is at batch {last_done}, but its checkpoint is at {batch_id}")
+        if batch_id > last_done:
             with short_lived_copies(), warehouse.release() as release:
                 self.apply(batch, warehouse, release)
                 release.mark(self.name, batch_id)

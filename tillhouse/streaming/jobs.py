@@ -63,7 +63,7 @@ def stream_stock_alerts(
     """Keep the stock alerts current as inventory counts arrive."""
     inventory = read_table(spark, source_dir, "stockist_inventory")
     counts = inventory.select("feed_row", "area_id", "erp_quantity", "warehouse_quantity", "snapshot_ts")
-    return _run(sinks.stock_alerts(as_of), counts, "feed_row", output_dir, batches)
+    return _run(sinks.stock_alerts(lambda: as_of), counts, "feed_row", output_dir, batches)
 
 
 def stream_visit_sessions(

@@ -7,12 +7,13 @@ those makes each stream agree with its batch job by construction.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import holds
+from tillhouse.functions.measures import fails, holds
 from tillhouse.operators import carts, orders, quality, sales, stock, validation, visits
 from tillhouse.operators.joins import join_nulls_equal, lookup
 from tillhouse.session import concurrently
@@ -31,18 +32,18 @@ def event_log() -> Sink:
     """Append valid shop events to a table, and the others to its rejects."""
 
     def apply(events: DataFrame, _: Warehouse, release: Release) -> None:
-        release.divide(validation.judge_events(events), EVENTS, "analytics_event_rejects", append=True)
+        release.divide(validation.vet_events(events), EVENTS, "analytics_event_rejects", append=True)
 
     return Sink(EVENTS, apply)
 
 
 def stock_alerts(
-    as_of: datetime, mismatch_units: int = stock.MISMATCH_UNITS, stale_minutes: int = stock.STALE_MINUTES
+    clock: Callable[[], datetime], mismatch_units: int = stock.MISMATCH_UNITS, stale_minutes: int = stock.STALE_MINUTES
 ) -> Sink:
-    """Keep running totals per storage area, and replace the alerts after each batch of counts."""
+    """Keep running totals per storage area, and replace the alerts after each batch, as of ``clock()``."""
 
     def apply(areas: DataFrame, _: Warehouse, release: Release) -> None:
-        release.replace(ALERTS, stock.stock_alerts(areas, as_of, mismatch_units, stale_minutes))
+        release.replace(ALERTS, stock.stock_alerts(areas, clock(), mismatch_units, stale_minutes))
 
     return Sink(ALERTS, apply, aggregate=stock.area_totals)
 
@@ -109,13 +110,19 @@ def category_kpis(deliveries: DataFrame) -> Sink:
     """
 
     def apply(batch: DataFrame, warehouse: Warehouse, release: Release) -> None:
-        earlier = _concerning(warehouse.read_or_empty("live_order_lines", batch.schema), batch, "order_id")
-        judged = _judge_lines(batch, earlier)
-        passed, _ = release.divide(judged, "live_order_lines", "live_order_quarantine", append=True)
+        # Ids are serial, so a bound on them lets each scan skip most of the history.
+        lowest = batch.agg(*[F.min(key).alias(key) for key in ("order_id", "product_id", "payment_id")]).first()
+
+        def of_these_orders(rows: DataFrame) -> DataFrame:
+            return _concerning(rows.where(F.col("order_id") >= F.lit(lowest.order_id)), batch, "order_id")
+
+        earlier = of_these_orders(warehouse.read_or_empty("live_order_lines", batch.schema))
+        vetted = _vet_lines(batch, earlier)
+        passed, _ = release.divide(vetted, "live_order_lines", "live_order_quarantine", append=True)
 
         def extend(table: str, key: str, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
             known = warehouse.read_or_empty(table, seen.schema)
-            repeated = join_nulls_equal(known, seen, [key], "left_semi")
+            repeated = join_nulls_equal(known.where(fails(F.col(key) < F.lit(lowest[key]))), seen, [key], "left_semi")
             return known, release.append(table, join_nulls_equal(seen, repeated, [key], "left_anti"))
 
         _, (known_payments, new_payments) = concurrently(
@@ -126,8 +133,8 @@ def category_kpis(deliveries: DataFrame) -> Sink:
         change = sales.change_in_totals(
             sales.before_and_after(earlier, passed),
             release.read("live_products"),
-            sales.before_and_after(_concerning(known_payments, batch, "order_id"), new_payments),
-            _concerning(deliveries, batch, "order_id"),
+            sales.before_and_after(of_these_orders(known_payments), new_payments),
+            of_these_orders(deliveries),
         )
         totals = sales.add_totals(warehouse.read_or_empty("live_category_totals", change.schema), change)
         release.replace(KPIS, sales.category_kpis(release.replace("live_category_totals", totals), deliveries))
@@ -135,10 +142,10 @@ def category_kpis(deliveries: DataFrame) -> Sink:
     return Sink(KPIS, apply)
 
 
-def _judge_lines(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+def _vet_lines(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add ``reasons`` to each line, holding back also those whose order and product passed before."""
     seen = earlier.select(*quality.ORDER_LINE_KEY, F.lit(True).alias("is_seen"))
-    judged = join_nulls_equal(quality.judge_order_lines(batch, ["feed_row"]), seen, quality.ORDER_LINE_KEY, "left")
+    vetted = join_nulls_equal(quality.vet_order_lines(batch, ["feed_row"]), seen, quality.ORDER_LINE_KEY, "left")
     repeats = holds("is_seen") & (F.col("reasons") == "")
     reasons = F.when(repeats, quality.DUPLICATE_LINE).otherwise(F.col("reasons"))
-    return judged.withColumn("reasons", reasons).drop("is_seen")
+    return vetted.withColumn("reasons", reasons).drop("is_seen")
