@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -105,6 +106,15 @@ def test_copies_go_to_the_shared_folder_and_only_short_lived_ones_are_removed(sp
     assert lasting.parent == Path(fresh_folder(spark, "any").removeprefix("file:")).parent
 
 
+def test_a_cluster_never_gets_a_machine_local_folder():
+    # A stand-in for a session on a cluster, made up for the test.
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        fresh_folder(cluster, "trial")
+    cluster.conf["spark.checkpoint.dir"] = "hdfs://shared/"
+    assert fresh_folder(cluster, "trial").startswith("hdfs://shared/trial-")
+
+
 def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, warehouse):
     numbers = ShardedTable("numbers", "id", ids_per_range=10, shards=4)
 

@@ -134,6 +134,7 @@ def replay(actions: DataFrame) -> DataFrame:
 
 
 def entry_schema() -> StructType:
+    """The columns that ``replay`` returns."""
     return StructType.fromDDL("customer_id bigint, product_id bigint, place string, quantity int, updated_at timestamp")
 
 

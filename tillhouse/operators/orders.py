@@ -79,17 +79,19 @@ def split_order_lines(feed: DataFrame) -> DataFrame:
     return lines.withColumnRenamed("order_level_payment_status", "order_status")
 
 
+def _as_first_seen(feed: DataFrame, key: str, *columns: str) -> DataFrame:
+    return feed.groupBy(key).agg(*[F.min_by(name, "feed_row").alias(name) for name in columns])
+
+
 def split_products(feed: DataFrame) -> DataFrame:
     """Each product as first seen. Null counts as an id, so that a later check can report it."""
-    first = first_per_key(feed, ["product_id"], ["feed_row"])
-    return first.select("product_id", "product_name", "category", "price")
+    return _as_first_seen(feed, "product_id", "product_name", "category", "price")
 
 
 def split_payments(feed: DataFrame) -> DataFrame:
     """Each payment as first seen. Null counts as an id, so that a later check can report it."""
-    status = F.col("transaction_payment_status").alias("payment_status")
-    first = first_per_key(feed, ["payment_id"], ["feed_row"])
-    return first.select("payment_id", "order_id", "payment_method", status)
+    payments = _as_first_seen(feed, "payment_id", "order_id", "payment_method", "transaction_payment_status")
+    return payments.withColumnRenamed("transaction_payment_status", "payment_status")
 
 
 def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -84,6 +84,8 @@ def private_behaviour_counts(
     period of the log and the list of regions are taken to be public. Every day, type and region is
     published, also where nothing happened, so the presence of a row tells nothing. The noise is
     a keyed hash of the cell: a retried task draws the same, and the secret must never be reused.
+
+    ``noisy_count`` can be negative, which keeps sums over cells unbiased. ``shown_count`` cannot.
     """
     if epsilon <= 0 or daily_weight <= 0:
         raise ValueError("epsilon and the daily weight must be positive")
@@ -100,12 +102,14 @@ def private_behaviour_counts(
     scale = daily_weight / epsilon
     centred = unit_interval(hmac_sha256(F.to_json(F.struct(*cell)), secret)) - 0.5
     noise = -scale * F.signum("centred") * F.log1p(-2 * F.abs("centred"))
+    noisy = F.rint(or_zero("weight") + noise).cast("bigint")
     return (
         grid.join(bounded_behaviour_counts(events, customers, daily_weight, event_types), cell, "left")
         .withColumn("centred", centred)
         .select(
             *cell,
-            F.greatest(F.rint(or_zero("weight") + noise), F.lit(0)).cast("bigint").alias("noisy_count"),
+            noisy.alias("noisy_count"),
+            F.greatest(noisy, F.lit(0)).alias("shown_count"),
             F.lit(float(epsilon)).alias("epsilon"),
             F.lit(float(scale)).alias("noise_scale"),
         )

@@ -130,7 +130,7 @@ def order_quality_report(lines: DataFrame) -> DataFrame:
 
 
 def enforce(report: DataFrame) -> None:
-    """The gate's ruling: raise if any check of an ``order_quality_report`` failed."""
+    """Stop the caller, by raising, if any check of an ``order_quality_report`` failed."""
     failed = [f"{check.check_name} ({check.failures})" for check in report.collect() if not check.passed]
     if failed:
         raise QualityGateError(f"the order lines fail the checks {', '.join(failed)}")

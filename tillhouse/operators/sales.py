@@ -123,6 +123,7 @@ def change_in_totals(lines: DataFrame, products: DataFrame, payments: DataFrame,
 
 
 def add_totals(totals: DataFrame, change: DataFrame) -> DataFrame:
+    """The ``category_totals`` after a ``change_in_totals``."""
     sums = totals.drop("category").columns
     return totals.unionByName(change).groupBy("category").agg(*[F.sum(name).alias(name) for name in sums])
 

@@ -1,4 +1,8 @@
-"""The rules that a request to the shop must meet. A null or absent field fails unless it is optional."""
+"""The rules that a request to the shop must meet.
+
+Each ``*_faults`` function maps a field's name to the condition under which it is faulty. A null or
+absent field is faulty unless it is optional.
+"""
 
 from __future__ import annotations
 
@@ -47,6 +51,7 @@ def _given_but_not_in(value: Column, allowed: Sequence[str]) -> Column:
 
 
 def customer_faults() -> dict[str, Column]:
+    """A customer needs an email and both names; gender and role are optional."""
     return {
         "email": fails(member("email").rlike(EMAIL_SHAPE)),
         "first_name": _too_short("first_name"),
@@ -57,6 +62,7 @@ def customer_faults() -> dict[str, Column]:
 
 
 def product_faults() -> dict[str, Column]:
+    """A product needs a name, a category and a price that is not negative."""
     return {
         "name": _too_short("name"),
         "category": _too_short("category"),
@@ -65,6 +71,7 @@ def product_faults() -> dict[str, Column]:
 
 
 def review_faults() -> dict[str, Column]:
+    """A review needs a rating from 1 to 5 and a comment of a few characters."""
     return {
         "rating": fails(F.col("review.rating").between(1, 5)),
         "comment": fails(F.length("review.comment") >= 4),
@@ -79,6 +86,8 @@ def _status_faults() -> dict[str, Column]:
 
 
 def new_order_faults() -> dict[str, Column]:
+    """An order needs its ids, a total and at least one item; one unsound item spoils them all."""
+
     def is_sound(item: Column) -> Column:
         is_described = (item["product_id"] >= 1) & (item["product_name"] != "") & (item["category"] != "")
         return holds(is_described & (item["price"] >= 0)) & fails(item["quantity"] < 1)
@@ -93,6 +102,7 @@ def new_order_faults() -> dict[str, Column]:
 
 
 def order_update_faults() -> dict[str, Column]:
+    """Every field of an update is optional."""
     return {"total_amount": holds(F.col("order_doc.total_amount") < 0), **_status_faults()}
 
 

@@ -141,7 +141,7 @@ def warehouse_refresh(
         refresh = _Refresh(spark, source_dir, release, as_of)
         concurrently(spark, refresh.build_from_orders, refresh.build_logistics)
         refresh.report_rules()
-    return row_counts(dict(sorted(refresh.built.items())))
+    return row_counts(refresh.built).orderBy("table_name")
 
 
 def trust_transparency_refresh(

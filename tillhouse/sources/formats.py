@@ -13,6 +13,8 @@ _ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 @dataclass(frozen=True)
 class FileFormat:
+    """A Spark data source, with one set of options for both writing and reading."""
+
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 

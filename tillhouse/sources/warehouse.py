@@ -189,18 +189,19 @@ class Release:
     def divide(
         self, vetted: DataFrame, accepted: str, rejected: str, append: bool = False
     ) -> tuple[DataFrame, DataFrame]:
-        """Write the rows without ``reasons`` to one table and the others to another, computing them once."""
-        ruling = F.when(F.col("reasons") != "", "rejected").otherwise("accepted")
-        load = self._write(accepted, vetted.withColumn("ruling", ruling), PARQUET, ["ruling"])
+        """Write the rows without ``reasons`` to one table and the others to another.
 
-        def side(name: str, folder: str, schema: StructType) -> DataFrame:
+        They are computed and written once, so both tables lie in the accepted one's load, in a folder each.
+        """
+        destination = F.when(F.col("reasons") != "", rejected).otherwise(accepted)
+        load = self._write(accepted, vetted.withColumn("table", destination), PARQUET, ["table"])
+
+        def side(name: str, schema: StructType) -> DataFrame:
+            folder = f"{load}/table={name}"
             self._at(folder).make_folder()
             return self._record(name, [folder], schema, _keep_all if append else _keep_none)
 
-        return (
-            side(accepted, f"{load}/ruling=accepted", vetted.drop("reasons").schema),
-            side(rejected, f"{load}/ruling=rejected", vetted.schema),
-        )
+        return side(accepted, vetted.drop("reasons").schema), side(rejected, vetted.schema)
 
     def withdraw(self, name: str) -> None:
         """Leave a table as it was, whatever this release has written for it."""
