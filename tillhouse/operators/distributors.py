@@ -18,6 +18,8 @@ from tillhouse.sources.storage import materialise
 
 ADDRESS_COLUMNS = ("address_line1", "address_line2", "city", "state", "postal_code", "country")
 
+_VERSIONS_PER_PACK = 1000
+
 
 def _oldest_first() -> list[Column]:
     """The order of a distributor's versions. One without a start date is the newest."""
@@ -108,12 +110,23 @@ def distributor_history(master: DataFrame) -> DataFrame:
 
 
 def sla_by_hierarchy(history: DataFrame, metrics: DataFrame) -> DataFrame:
-    """The daily service metrics of each current version; newest day first, then by path."""
+    """The daily service metrics of each current version; newest day first, then by path.
+
+    A distributor's current versions differ only in their number here. The numbers travel in packs
+    and become rows after the sort, so a distributor with very many is cheap to join and to sort.
+    """
+    pack = F.floor(F.col("version_number") / _VERSIONS_PER_PACK)
+    current = (
+        history.where("current_flag")
+        .groupBy("distributor_id", "root_distributor_id", "hierarchy_path", pack)
+        .agg(F.collect_list("version_number").alias("version_numbers"))
+    )
     return (
-        lookup(metrics, history.where("current_flag"), "distributor_id", "inner")
+        lookup(metrics, current, "distributor_id", "inner")
+        .orderBy(F.desc("delivery_day"), F.asc_nulls_last("hierarchy_path"), "distributor_id", "delivery_zone")
         .select(
             "distributor_id",
-            "version_number",
+            F.explode("version_numbers").alias("version_number"),
             "delivery_zone",
             "delivery_day",
             "root_distributor_id",
@@ -122,7 +135,6 @@ def sla_by_hierarchy(history: DataFrame, metrics: DataFrame) -> DataFrame:
             "sla_adherence_rate",
             "delay_penalty_amount",
         )
-        .orderBy(F.desc("delivery_day"), F.asc_nulls_last("hierarchy_path"), "distributor_id")
     )
 
 

@@ -7,6 +7,7 @@ an order keeps the *newest*.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 from typing import Any
@@ -32,6 +33,9 @@ ORDER_LINE_COLUMNS = (
     "order_level_payment_status",
 )
 
+_HEADER = ("customer_id", "order_date", "total_amount", "order_level_payment_status")
+_PAYMENT = ("payment_id", "payment_method", "transaction_payment_status")
+
 ORDER_LISTING = Listing(
     sortable=("order_date", "total_amount", "payment_status", "transaction_status"),
     default_sort="order_date:desc",
@@ -67,12 +71,6 @@ def latest_items(feed: DataFrame) -> DataFrame:
     return _newest(feed, "order_id", "product_id")
 
 
-def latest_payments(feed: DataFrame) -> DataFrame:
-    """The newest state of each payment of an order."""
-    status = F.col("transaction_payment_status").alias("transaction_status")
-    return _newest(feed, "order_id", "payment_id").select("order_id", "payment_id", "payment_method", status)
-
-
 def split_order_lines(feed: DataFrame) -> DataFrame:
     """Every feed row as an order line, with whichever of the line's columns the feed has."""
     lines = feed.select(*[name for name in ORDER_LINE_COLUMNS if name in feed.columns])
@@ -99,17 +97,17 @@ def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return split_order_lines(feed), split_products(feed), split_payments(feed)
 
 
-def _per_order(lines: DataFrame, header: list[str], *over_items: Column) -> DataFrame:
+def _per_order(lines: DataFrame, header: Sequence[str], *over_lines: Column) -> DataFrame:
     """Aggregate each order's lines, and take the ``header`` columns from the newest of them."""
     newest = F.max_by(F.struct(*header), F.struct("updated_at", "feed_row"))
-    grouped = lines.groupBy("order_id").agg(newest.alias("header"), *over_items)
+    grouped = lines.groupBy("order_id").agg(newest.alias("header"), *over_lines)
     return grouped.select("*", "header.*").drop("header")
 
 
-def _current_lines(feed: DataFrame) -> DataFrame:
-    """An order's items and its newest row without a product: one of these is the order itself."""
+def _current(feed: DataFrame, part_id: str) -> DataFrame:
+    """An order's newest row per product or payment, and its newest without one. One of them is the order itself."""
     identified = feed.where(F.col("order_id").isNotNull())
-    return first_per_key(identified, ["order_id", "product_id"], newest_first())
+    return first_per_key(identified, ["order_id", part_id], newest_first())
 
 
 def order_documents(feed: DataFrame, customers: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -123,11 +121,12 @@ def order_documents(feed: DataFrame, customers: DataFrame, catalogue: DataFrame)
         F.col("image_url").alias("imageUrl"),
     )
     orders = _per_order(
-        _current_lines(feed).join(catalogue.select("product_id", "image_url"), "product_id", "left"),
-        ["customer_id", "order_date", "total_amount", "order_level_payment_status"],
+        _current(feed, "product_id").join(catalogue.select("product_id", "image_url"), "product_id", "left"),
+        _HEADER,
         F.sort_array(F.collect_list(F.when(F.col("product_id").isNotNull(), item))).alias("items"),
     )
-    return _with_customer_and_payments(orders, feed, customers, "items")
+    payments = _newest(feed, "order_id", "payment_id").select("order_id", *_PAYMENT)
+    return _with_customer(orders.join(payments, "order_id", "left"), customers, "items")
 
 
 def with_items_as_text(documents: DataFrame) -> DataFrame:
@@ -142,14 +141,18 @@ def with_items_as_text(documents: DataFrame) -> DataFrame:
 
 
 def flat_orders(feed: DataFrame, customers: DataFrame) -> DataFrame:
-    """The order documents without their items."""
-    return _with_customer_and_payments(latest_orders(feed), feed, customers)
+    """The order documents without their items.
 
+    Payments are joined to their order, rather than the reverse, so that an order with very many is split.
+    """
+    is_payment = F.col("payment_id").isNotNull()
+    orders = _per_order(feed, _HEADER, F.bool_or(is_payment).alias("has_payments"))
+    payment = [F.when(is_payment, F.col(name)).alias(name) for name in _PAYMENT]
+    paid = lookup(_current(feed, "payment_id").select("order_id", *payment), orders, "order_id", "inner")
+    return _with_customer(paid.where(is_payment | ~F.col("has_payments")), customers)
 
-def _with_customer_and_payments(
-    orders: DataFrame, feed: DataFrame, customers: DataFrame, *keep: str
-) -> DataFrame:
-    paid = orders.drop("payment_id", "payment_method").join(latest_payments(feed), "order_id", "left")
+
+def _with_customer(paid: DataFrame, customers: DataFrame, *keep: str) -> DataFrame:
     return paid.join(customers.select("customer_id", "email"), "customer_id").select(
         "order_id",
         "payment_id",
@@ -159,7 +162,7 @@ def _with_customer_and_payments(
         "total_amount",
         F.col("order_level_payment_status").alias("payment_status"),
         "payment_method",
-        "transaction_status",
+        F.col("transaction_payment_status").alias("transaction_status"),
         *keep,
     )
 
@@ -169,7 +172,7 @@ def invoice_totals(feed: DataFrame, tax_rate: Decimal = TAX_RATE) -> DataFrame:
     is_item = F.col("product_id").isNotNull()
     amount = or_zero("price") * F.coalesce(F.nullifzero("quantity"), F.lit(1))
     orders = _per_order(
-        _current_lines(feed),
+        _current(feed, "product_id"),
         ["total_amount"],
         F.count_if(is_item).cast("int").alias("item_count"),
         money(or_zero(F.sum(F.when(is_item, amount)))).alias("subtotal"),
