@@ -123,7 +123,10 @@ def incremental_order_upsert(
     cutoffs: Sequence[datetime] = (datetime(2025, 3, 1), datetime(2025, 5, 1)),
     first_run: int = 1,
 ) -> DataFrame:
-    """Bring the current order lines up to date: one run up to each cut-off, then one for all the rest."""
+    """Bring the current order lines up to date: one run up to each cut-off, then one for all the rest.
+
+    Runs are numbered from ``first_run``, and each line records the first and the last that read it.
+    """
     feed = read_table(spark, source_dir, "order_feed")
     warehouse = Warehouse(spark, output_dir)
     for run, cutoff in enumerate([*cutoffs, None], first_run):
