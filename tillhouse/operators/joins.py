@@ -9,9 +9,20 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_tasks
+
 _NUMBERS_PER_ROW = 10_000
 
 
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of ``rows`` has, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows that may have a hot key to a table that was just grouped or ranked by that key.
 
@@ -44,5 +55,5 @@ def count_up(rows: DataFrame, keys: Sequence[str], last: Column, name: str) -> D
     first = F.col("_first")
     pieces = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(_NUMBERS_PER_ROW))))
     numbers = F.sequence(first, F.least(first + (_NUMBERS_PER_ROW - 1), last))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     return pieces.repartition(tasks, *keys, first).withColumn(name, F.explode(numbers)).drop("_first")

@@ -14,20 +14,17 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tillhouse.functions.measures import holds, or_zero
+from tillhouse.functions.measures import or_zero
 from tillhouse.functions.patches import first_given, last_given
 from tillhouse.functions.text import as_column
 from tillhouse.operators.joins import join_nulls_equal
+from tillhouse.operators.ranges import SAMPLES_PER_TASK, Ranges, sorted_sample
 
-SAMPLES_PER_TASK = 16
-MAX_SAMPLES = 20_000
 # A key that fills about half a task is cut into stretches of about a quarter.
 HOT_SAMPLES = SAMPLES_PER_TASK // 2
-SAMPLES_PER_STRETCH = SAMPLES_PER_TASK // 4
 
 _STRETCH = "_stretch"
 
@@ -47,25 +44,15 @@ class Sequences:
         self._place = F.struct(*places)
         self._point = F.struct(key.alias("key"), *places)
 
-        points = rows.select(self._point.alias("point"))
-        sample = _sorted_sample(points)
+        points = sorted_sample(rows, self._point)
+        sample = points.select("point.key", F.to_json("point").alias("json")).collect()
         hot = {value for value, seen in Counter(row.key for row in sample).items() if seen >= HOT_SAMPLES}
         self._is_hot = key.isin(*hot)
-        self._cuts = [row.json for row in sample if row.key in hot][SAMPLES_PER_STRETCH::SAMPLES_PER_STRETCH]
-        self._cuts_type = ArrayType(points.schema["point"].dataType)
+        self._ranges = Ranges([row.json for row in sample if row.key in hot], points.schema["point"].dataType)
 
     def _with_stretch(self, rows: DataFrame) -> DataFrame:
-        """Number a hot key's stretches by the cuts at or before each row. Other keys have only stretch 0.
-
-        This is a binary search. Each step is a projection, so that it is compiled, and finds one
-        more bit of the number.
-        """
-        rows = rows.withColumns({"_point": F.when(self._is_hot, self._point), _STRETCH: F.lit(0)})
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            midpoints = self._cuts[2**bit - 1 :: 2 ** (bit + 1)]
-            midpoint = F.get(F.from_json(F.lit(f"[{','.join(midpoints)}]"), self._cuts_type), _STRETCH)
-            rows = rows.withColumn(_STRETCH, 2 * F.col(_STRETCH) + holds(F.col("_point") >= midpoint).cast("int"))
-        return rows.drop("_point")
+        """Number a hot key's stretches in ascending order. Other keys have only stretch 0."""
+        return self._ranges.number(rows, F.when(self._is_hot, self._point), _STRETCH)
 
     def scan(
         self,
@@ -82,7 +69,7 @@ class Sequences:
         totals, previous, following = totals or {}, previous or {}, following or {}
         windows = _windows(self._groups, self._order, 0, totals, previous, following)
         scanned = self._with_stretch(rows).withColumns(windows)
-        if not self._cuts:
+        if not self._ranges.cuts:
             return scanned.drop(_STRETCH)
 
         # There is one row per stretch, so the sample size bounds this broadcast, not the data.
@@ -114,14 +101,6 @@ class Sequences:
         return stretches.select(*self._groups, *[carried[name].alias(f"_carried_{name}") for name in carried])
 
 
-def _sorted_sample(points: DataFrame) -> list[Row]:
-    """The ``key`` and ``json`` of a few points for each shuffle task, however many there are."""
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(SAMPLES_PER_TASK * tasks, MAX_SAMPLES)
-    sample = points.sample(fraction=wanted / max(points.count(), wanted), seed=0)
-    return sample.orderBy("point").limit(2 * wanted).select("point.key", F.to_json("point").alias("json")).collect()
-
-
 def _windows(
     groups: Sequence[str],
     order: Sequence[Column],

@@ -46,6 +46,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so the tail of one does not idle the cluster.
 

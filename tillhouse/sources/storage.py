@@ -50,10 +50,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file. It must not exist yet."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -78,6 +81,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def shared_file(spark: SparkSession, purpose: str, suffix: str, content: bytes) -> str:
+    """The URL of a new file in the shared folder. It is removed when the application ends."""
+    file = Location(spark, fresh_folder(spark, purpose) + suffix)
+    file.write_bytes(content)
+    file._files.deleteOnExit(file._path)
+    return file.absolute()
+
+
 def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once and cut their lineage, in a way that survives the loss of executors.
 
