@@ -46,7 +46,7 @@ def test_wu_manber_finds_every_occurrence(unit, repeats, spans):
     offsets = offsets_of(np.array([len(pattern) for pattern in patterns], int))
     found = PatternSet(b"".join(patterns), offsets[:-1], offsets[1:]).find(text)
     assert sorted(zip(*found)) == [
-        (at, number) for at in range(len(text)) for number, pattern in enumerate(patterns) if text.startswith(pattern, at)
+        (at, number) for at in range(len(text)) for number, sought in enumerate(patterns) if text.startswith(sought, at)
     ]
 
 
@@ -54,7 +54,8 @@ def test_wu_manber_finds_every_occurrence(unit, repeats, spans):
 def test_hits_equal_those_of_trying_every_window(corpus, data_dir, portion_bytes):
     items = [tuple(row.values()) for row in stored_rows(f"{data_dir}/sf0.01", "benchmark")]
     quoted = max((row[1] or "" for row in odd_rows()), key=len)[-300:]
-    items += [(900, quoted), (900, quoted), (901, quoted[100:]), (902, "WORD!"), (None, "ha ha"), (903, None), (904, "?")]
+    items += [(900, quoted), (900, quoted), (901, quoted[100:])]
+    items += [(902, "WORD!"), (None, "ha ha"), (903, None), (904, "?")]
     docs = with_clashing_columns(documents(corpus), "n_words", "item_ids")
     rows = without_clashing_columns(find_contamination(docs, frame(ITEMS, items), portion_bytes=portion_bytes))
     found = [(row["doc_id"], (row["n_words"], tuple(row["hit_words"]), tuple(row["item_ids"]))) for row in rows]

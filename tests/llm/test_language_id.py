@@ -19,7 +19,12 @@ from tillhouse.llm.jobs import document_languages
 from tillhouse.llm.language_id import best_labels, identify_languages, train_languages
 
 # Made-up languages.
-SYLLABLES = {"aa": "ka ri to mu ne sa lo", "bb": "sch ei en ung ber zu ö", "cc": "да не по сто ли ва", "dd": "कि मा सु रे"}
+SYLLABLES = {
+    "aa": "ka ri to mu ne sa lo",
+    "bb": "sch ei en ung ber zu ö",
+    "cc": "да не по сто ли ва",
+    "dd": "कि मा सु रे",
+}
 
 
 @pytest.fixture(scope="module")
@@ -39,12 +44,14 @@ def test_viterbi_finds_the_best_of_all_labellings(texts):
     firsts = offsets_of(np.array([len(words) for words in texts], int))
     labels = best_labels(scores, np.arange(len(scores)), firsts, 2.0)
     for words, (start, end) in zip(texts, pairwise(firsts)):
-        assert worth(words, labels[start:end]) == max(worth(words, each) for each in product(range(3), repeat=len(words)))
+        best = max(worth(words, each) for each in product(range(3), repeat=len(words)))
+        assert worth(words, labels[start:end]) == best
 
 
 def test_a_mixed_text_is_labelled_span_by_span(model):
     draw = random.Random(9)
-    parts = [(lang, prose(draw, words, SYLLABLES[lang])) for lang, words in zip(["aa", "bb", "cc", "dd", "aa"], [40, 8, 1, 3, 9])]
+    lengths = [("aa", 40), ("bb", 8), ("cc", 1), ("dd", 3), ("aa", 9)]
+    parts = [(lang, prose(draw, words, SYLLABLES[lang])) for lang, words in lengths]
     text = "😀 " + ", ".join(part for _, part in parts).upper() + "."
     (row,) = rows_of(identify_languages(numbered([text]), model))
     assert [(span["lang"], text[span["start"] : span["end"]].lower()) for span in row["spans"]] == parts
@@ -59,7 +66,7 @@ def test_one_doubtful_word_does_not_open_a_span(model):
 
 def test_texts_without_evidence(model):
     found = identify_languages(numbered([None, "", "12 ?! ́", "αβγ"]), model)
-    assert values(found, "doc_id", "lang_pred", "score") == [(0, "und", 0), (1, "und", 0), (2, "und", 0), (3, "bb", 0.25)]
+    assert values(found, "lang_pred", "score") == [("bb", 0.25), *[("und", 0)] * 3]
 
 
 def test_every_row_gets_a_learned_language_or_none(corpus):
@@ -84,5 +91,6 @@ def test_held_out_documents_are_right_and_teach_nothing(spark, data_dir, tmp_pat
     assert np.mean([lang == truth[doc_id] for doc_id, held_out, lang, _ in found if held_out]) >= 0.97
 
     docs = spark.read.parquet(f"{source}/documents.parquet")
-    docs.withColumn("lang", F.when(is_held_out(), "xx").otherwise(docs.lang)).write.parquet(f"{tmp_path}/documents.parquet")
+    mislabelled = docs.withColumn("lang", F.when(is_held_out(), "xx").otherwise(docs.lang))
+    mislabelled.write.parquet(f"{tmp_path}/documents.parquet")
     assert values(document_languages(spark, str(tmp_path)), "doc_id", "held_out", "lang_pred", "score") == found

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 from tests.helpers import values
 from tests.llm.corpus import Document, document, documents, with_clashing_columns, without_clashing_columns
@@ -25,7 +26,7 @@ def plain_removal(corpus: list[Document], min_sites: int) -> Counter:
 
 def test_removal_equals_that_by_exact_counts(corpus):
     cleaned = remove_boilerplate(with_clashing_columns(documents(corpus), "n_removed", "line", "site"), min_sites=3)
-    found = [(row["doc_id"], row["text"], row["n_lines"], row["n_removed"]) for row in without_clashing_columns(cleaned)]
+    found = map(itemgetter("doc_id", "text", "n_lines", "n_removed"), without_clashing_columns(cleaned))
     assert Counter(found) == plain_removal(corpus, 3)
 
 
@@ -48,9 +49,10 @@ def test_only_distinct_sites_count():
 
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     # Line n is on n sites. At these counts the sketches are really estimates.
-    docs = spark.range(1, 1001).selectExpr("id AS doc_id", "CAST(id AS string) AS text", "explode(sequence(1, id)) source")
+    docs = spark.range(1, 1001).selectExpr("id AS doc_id", "string(id) AS text", "explode(sequence(1, id)) AS source")
     occurrences = line_occurrences(docs)
-    found = widespread_lines(occurrences, 500).join(occurrences.select("key.doc_id", "line_hash").distinct(), "line_hash")
+    numbers = occurrences.select("key.doc_id", "line_hash").distinct()
+    found = widespread_lines(occurrences, 500).join(numbers, "line_hash")
     assert values(found, "doc_id") == list(range(500, 1001))
     counted = values(found.where("is_exact"), "doc_id", "sites")
     assert all(line == sites for line, sites in counted)

@@ -58,7 +58,8 @@ def test_the_plan_on_counts_is_best_fit_decreasing(histogram):
     placed = [
         (slots.first_sequence + sequence, slots.first_offset + place * slots.length, slots.length)
         for slots in plan_slots(histogram, 24)
-        for sequence, place in (divmod(rank, slots.per_sequence) for rank in range(slots.last_rank - slots.first_rank + 1))
+        for rank in range(slots.last_rank - slots.first_rank + 1)
+        for sequence, place in [divmod(rank, slots.per_sequence)]
     ]
     assert Counter(length for *_, length in placed) == histogram
     assert gapless_fills(placed) == plain_best_fit(Counter(histogram).elements(), 24)
@@ -82,7 +83,8 @@ def test_documents_come_back_from_their_sequences(corpus):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_the_tokenizers_own_around_any_white_space(name):
     draw = random.Random(3)
-    parts = [*"     \n\n\t\r\x0b\x1c\x85\xa0 　\x00\x7f", "<|endoftext|>", *"a the 's ' 12 é я 語 😀 ! <".split()]
+    spaces = "     \n\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\x00\x7f"
+    parts = [*spaces, "<|endoftext|>", *"a the 's ' 12 é я 語 😀 ! <".split()]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(20_000)]
     definition = read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/{name}")
     found = values(token_pieces(numbered(texts), definition, 100, 0))
@@ -91,7 +93,8 @@ def test_ids_are_the_tokenizers_own_around_any_white_space(name):
 
 def test_only_the_first_piece_of_a_cut_document_is_short():
     pieces = token_pieces(numbered([" a" * 3, " a" * 4, " a" * 7, None]), read_tokenizer(), 4, 0)
-    assert values(pieces, "doc_id", "start", "length") == [(0, 0, 4), (1, 0, 1), (1, 1, 4), (2, 0, 4), (2, 4, 4), (3, 0, 1)]
+    expected = [(0, 0, 4), (1, 0, 1), (1, 1, 4), (2, 0, 4), (2, 4, 4), (3, 0, 1)]
+    assert values(pieces, "doc_id", "start", "length") == expected
 
 
 @pytest.mark.parametrize("length", [0, 9, None])

@@ -36,7 +36,8 @@ def test_a_fingerprint_is_the_smallest_hashes_of_the_phrases(corpus):
     found = without_clashing_columns(docs.withColumn("fingerprint", as_hex("fingerprint")))
     hashes = ({xxh3_64_intdigest(phrase.encode()) >> 33 for phrase in plain_phrases(row[1] or "")} for row in corpus)
     expected = ("".join(f"{value:08x}" for value in sorted(own)[:128]) for own in hashes)
-    assert Counter((row["doc_id"], row["fingerprint"]) for row in found) == Counter(zip((row[0] for row in corpus), expected))
+    ids = [row[0] for row in corpus]
+    assert Counter((row["doc_id"], row["fingerprint"]) for row in found) == Counter(zip(ids, expected))
 
 
 def test_likeness_is_exact_for_short_texts():
@@ -59,4 +60,5 @@ def test_the_end_of_a_very_long_text_counts():
 
 
 def test_the_job_fingerprints_every_document(spark, small_source):
-    assert values(document_fingerprints(spark, small_source).where("size(fingerprint) > 0"), "doc_id") == list(range(200))
+    found = document_fingerprints(spark, small_source).where("size(fingerprint) > 0")
+    assert values(found, "doc_id") == list(range(200))

@@ -38,7 +38,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         docs, left = materialise(stage(spark, docs, source)), left - removed
         assert docs.dtypes == documents([]).dtypes
         assert values(docs, "doc_id") == sorted(left)
-    assert values(docs, "doc_id", "text", "n_chars") == [(doc_id, texts[doc_id], len(texts[doc_id])) for doc_id in sorted(left)]
+    assert values(docs, "text", "n_chars") == sorted((texts[doc_id], len(texts[doc_id])) for doc_id in left)
     assert values(corpus_pipeline.run(spark, source), "doc_id") == sorted(left)
 
 

@@ -48,7 +48,8 @@ def clustered_prints(draw: random.Random) -> list[int]:
     for size, flips in ((500, 2), (200, 5), (200, 8)):
         cluster = [draw.getrandbits(64)]
         for _ in range(size):
-            cluster.append(draw.choice(cluster) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, flips))))
+            flipped = draw.sample(range(64), draw.randint(1, flips))
+            cluster.append(draw.choice(cluster) ^ sum(1 << bit for bit in flipped))
         prints += cluster
     return [value - 2**63 for value in prints]
 
@@ -69,7 +70,9 @@ def test_groups_equal_those_of_comparing_all_pairs(corpus):
     assert {tuple(row.values())[:5] for row in kept} <= set(corpus)
 
 
-@pytest.mark.parametrize(("radius", "tile_size"), [(3, 4096), (3, 64), (0, 4096), (1, 2), (2, 4096), (4, 4096), (6, 300)])
+@pytest.mark.parametrize(
+    ("radius", "tile_size"), [(3, 4096), (3, 64), (0, 4096), (1, 2), (2, 4096), (4, 4096), (6, 300)]
+)
 def test_links_connect_exactly_the_fingerprints_within_the_radius(radius, tile_size, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
     prints = clustered_prints(random.Random(radius))

@@ -29,7 +29,8 @@ def plain_removal(rows: Iterable[tuple], width: int) -> Counter:
 
 def summaries(rows: list[dict]) -> Counter:
     return Counter(
-        (row["doc_id"], row["n_words"], row["n_removed"], b" ".join((row["text"] or "").encode().split())) for row in rows
+        (row["doc_id"], row["n_words"], row["n_removed"], b" ".join((row["text"] or "").encode().split()))
+        for row in rows
     )
 
 
@@ -66,7 +67,7 @@ def test_windows_with_equal_hashes_are_told_apart_by_their_words(monkeypatch):
 def test_the_windows_around_a_common_passage_are_spread_over_buckets():
     texts = numbered(around_a_common_passage(3000)).select(document_key().alias("key"), "text")
     plain, balanced = substring_dedup._Cutter(35), substring_dedup._balanced_cutter(texts, 35, 50_000)
-    before, after = (substring_dedup._loads(texts, cutter).agg(F.max("bytes")).first()[0] for cutter in (plain, balanced))
+    (before,), (after,) = (substring_dedup._loads(texts, by).agg(F.max("bytes")).first() for by in (plain, balanced))
     assert after < 100_000 < before / 4
 
 

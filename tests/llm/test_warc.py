@@ -113,7 +113,8 @@ def test_damage_and_lost_responses_are_errors(spark, tmp_path):
 @pytest.mark.parametrize("count", [0, 3000])
 def test_the_job_reports_what_it_reads_back(spark, tmp_path, count):
     htmls = ["common" if page_id % 3 == 0 else f"päge {page_id // 2}" for page_id in range(count)]
-    frame(PAGES, [(page_id, "u", html) for page_id, html in enumerate(htmls)]).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = frame(PAGES, [(page_id, "u", html) for page_id, html in enumerate(htmls)])
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
     last = {html: page_id for page_id, html in enumerate(htmls)}
     assert sorted(rows_of(archive_pages(spark, str(tmp_path))), key=lambda row: row["page_id"]) == [
         {
