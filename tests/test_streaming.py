@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import at, table, values, write_source
+from tests.helpers import at, frame, table, values, write_source
+from tillhouse.operators.increments import batches_after, neighbourhoods
 from tillhouse.sources.schemas import table_schema
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import jobs, sinks
 from tillhouse.streaming.batches import Sink
+from tillhouse.streaming.jobs import Pace
 
 STREAMS = [
     jobs.stream_ingest_events,
@@ -24,13 +28,13 @@ STREAMS = [
 
 @pytest.mark.parametrize("stream", STREAMS)
 def test_stopping_before_and_after_a_release_changes_nothing(spark, small_source, output, monkeypatch, stream):
-    uninterrupted = values(stream(spark, small_source, batches=1))
+    uninterrupted = values(stream(spark, small_source, pace=Pace(batches=1)))
     apply_once, stops = Sink.apply_once, ["before", "after"]
 
-    def stop_at_second_batch(sink, batch, batch_id, root):
+    def stop_at_second_batch(sink, batch, batch_id, warehouse):
         stop = stops.pop(0) if batch_id == 1 and stops else None
         if stop != "before":
-            apply_once(sink, batch, batch_id, root)
+            apply_once(sink, batch, batch_id, warehouse)
         if stop:
             raise OSError("stopped by the test")
 
@@ -38,7 +42,7 @@ def test_stopping_before_and_after_a_release_changes_nothing(spark, small_source
     while stops:
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             stream(spark, small_source, output)
-    assert values(stream(spark, small_source, output, batches=2)) == uninterrupted
+    assert values(stream(spark, small_source, output, pace=Pace(batches=2))) == uninterrupted
     assert values(stream(spark, small_source, output)) == uninterrupted
 
 
@@ -46,7 +50,7 @@ def test_a_lost_checkpoint_is_an_error_rather_than_skipped_batches(spark, output
     with Warehouse(spark, output).release() as release:
         release.mark(sinks.EVENTS, 5)
     with pytest.raises(RuntimeError, match="its checkpoint is at 0"):
-        sinks.event_log().apply_once(table("store_events"), 0, output)
+        sinks.event_log().apply_once(table("store_events"), 0, Warehouse(spark, output))
 
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path, output):
@@ -66,6 +70,56 @@ def test_a_session_can_grow_into_the_next_week_while_older_weeks_stay_put(spark,
     assert values(grown, "event_count") == [1, 2] and january in warehouse.folders(sinks.SESSIONS)
 
 
+def test_a_late_event_reaches_a_session_that_ends_weeks_after_it(spark, tmp_path, output):
+    start = at("2025-01-01")
+    events = [dict(customer_id=1, created_at=start + timedelta(minutes=30 * step)) for step in [*range(1500), -1]]
+    jobs.stream_visit_sessions(spark, write_source(tmp_path / "most", store_events=events[:-1]), output)
+    grown = jobs.stream_visit_sessions(spark, write_source(tmp_path / "all", store_events=events), output)
+    assert values(grown, "session_start", "event_count") == [(at("2024-12-31 23:30"), 1501)]
+
+
+@pytest.mark.parametrize(
+    ("stream", "name"), [(jobs.stream_visit_sessions, sinks.SESSIONS), (jobs.stream_cart_state, sinks.BASKETS.name)]
+)
+def test_one_old_event_rewrites_one_folder_and_leaves_no_copy(spark, tmp_path, output, stream, name):
+    events = [
+        dict(event_type="cart_add", customer_id=1000 * month, product_id=1, created_at=at(f"2025-0{month}-01"))
+        for month in (1, 2, 3, 4, 5, 1)
+    ]
+    folders = []
+    for count in 5, 6:
+        source = write_source(tmp_path / str(count), store_events=events[:count], product_catalog=[dict(product_id=1)])
+        assert stream(spark, source, output, pace=Pace(batches=1)).count() == 5
+        folders.append(set(Warehouse(spark, output).folders(name)))
+    assert (len(folders[0]), len(folders[1]), len(folders[0] & folders[1])) == (5, 5, 4)
+    assert not list(Path(output, "_streams").rglob("*.parquet"))
+
+
+def test_a_folder_is_streamed_in_place_in_batches_of_bounded_size(spark, tmp_path, output):
+    for files in range(2), range(2, 3):
+        for event_id in files:
+            event = table("store_events", dict(event_id=event_id, event_type="search"))
+            event.coalesce(1).write.mode("append").parquet(f"{tmp_path}/store_events.parquet")
+        logged = jobs.stream_ingest_events(spark, str(tmp_path), output, pace=Pace(batch_bytes=1))
+    assert values(logged, "event_id") == [0, 1, 2] and Warehouse(spark, output).mark(sinks.EVENTS) == 2
+    assert not Path(output, "_streams", sinks.EVENTS, "inbox").exists()
+
+
+def test_batches_do_not_grow_with_the_table(spark):
+    log = spark.range(12_000).selectExpr("id * id AS id")
+    sizes = [batch.count() for _, batch in batches_after(log, "id", 0, 3, most_rows=1000)]
+    assert sum(sizes) == 11_999 and max(sizes) < 1400
+
+
+def test_one_old_id_does_not_widen_a_scan_to_the_whole_history(spark, tmp_path):
+    spark.range(100_000).write.parquet(f"{tmp_path}/history")
+    ids = [-5, 7, *range(99_000, 99_500, 3), None]
+    history = spark.read.parquet(f"{tmp_path}/history").where(neighbourhoods(frame("id long", zip(ids)), "id")["id"])
+    found = values(history, "id")
+    assert set(ids[1:-1]) <= set(found) and len(found) <= 501
+    assert "PushedFilters: [Or(" in history._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_payment_in_a_later_batch_doubles_the_earlier_lines(spark, tmp_path, output):
     line = dict(order_id=1, customer_id=1, order_date=at("2025-05-01"), total_amount=Decimal(10))
     lines = [line | dict(product_id=number, category=name, payment_id=number) for number, name in enumerate("AB")]

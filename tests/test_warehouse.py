@@ -11,6 +11,7 @@ import pytest
 
 from tests.helpers import at, frame, text_of, values
 from tillhouse.session import concurrently
+from tillhouse.sources import storage
 from tillhouse.sources.formats import CSV, JSON
 from tillhouse.sources.schemas import MissingColumnsError
 from tillhouse.sources.sharding import ShardedTable
@@ -30,7 +31,8 @@ def test_a_failed_release_changes_no_table_and_no_mark(spark, warehouse):
         release.replace("numbers", spark.range(5))
         release.replace("others", spark.sql("SELECT CAST(raise_error('disk on fire') AS INT) AS id"))
     assert (warehouse.tables(), warehouse.mark("progress")) == (["numbers"], None)
-    assert values(warehouse.read("numbers"), "id") == [0, 1]
+    assert values(warehouse.read("numbers"), "id") == values(spark.table("analytics.numbers"), "id") == [0, 1]
+    assert warehouse.superseded() == []
 
 
 def test_a_table_can_be_rebuilt_from_itself_and_nothing_is_deleted(spark, warehouse):
@@ -64,7 +66,8 @@ def test_dividing_puts_each_row_in_exactly_one_table(warehouse):
         with warehouse.release() as release:
             release.divide(frame("id int, reasons string", batch), "good", "bad", append=True)
     assert (values(warehouse.read("good")), values(warehouse.read("bad"))) == ([(1,), (2,)], [(3, "bad")])
-    assert warehouse.superseded() == []
+    assert values(warehouse.spark.read.parquet(f"{warehouse.root}/bad"), "id") == [3]
+    assert values(warehouse.read_by_name("good")) == [(1,), (2,)] and warehouse.superseded() == []
 
 
 def test_releases_made_side_by_side_all_count(spark, output):
@@ -76,6 +79,48 @@ def test_releases_made_side_by_side_all_count(spark, output):
     assert [Warehouse(spark, output).mark(f"job {number}") for number in range(19)] == list(range(19))
 
 
+def test_two_jobs_that_commit_at_the_same_moment_both_count(spark, warehouse, monkeypatch):
+    as_both_saw_it = warehouse._current()
+    with monkeypatch.context() as racing:
+        racing.setattr(Warehouse, "_current", lambda _: as_both_saw_it)
+        for name in "first", "second":
+            Warehouse(spark, warehouse.root).replace(name, spark.range(1))
+    assert warehouse.tables() == ["first", "second"]
+    assert len({file.parent for file in Path(warehouse.root).glob("_releases/*/*.json")}) == 2
+
+
+def test_of_two_jobs_that_publish_one_table_the_later_wins(spark, warehouse):
+    for count, others in enumerate([{}, {"other": spark.range(1)}] * 2):
+        warehouse.replace_all({"shared": spark.range(count)} | others)
+        assert warehouse.read("shared").count() == spark.table("analytics.shared").count() == count
+
+
+def test_names_can_be_given_again_in_another_catalog(spark, tmp_path):
+    rows = frame("id int, day string", [(1, "007"), (2, None)])
+    Warehouse(spark, f"{tmp_path}/it's here").replace("days", rows, partition_by=["id"])
+    Warehouse(spark, f"{tmp_path}/it's here", schema="elsewhere").expose()
+    assert (spark.table("elsewhere.days").dtypes, values(spark.table("elsewhere.days"))) == (rows.dtypes, values(rows))
+
+
+def test_many_appends_leave_few_folders(spark, output):
+    warehouse = Warehouse(spark, output, compact_every=3, keep_releases=0)
+    for number in range(19):
+        with warehouse.release() as release:
+            release.append("log", spark.range(number, number + 1, numPartitions=1))
+        assert len(list(Path(output, "log").iterdir())) == len(warehouse.folders("log")) <= 5
+    assert values(warehouse.read("log"), "id") == values(warehouse.read_by_name("log"), "id") == list(range(19))
+
+
+def test_retention_spares_recent_versions_and_those_of_other_applications(spark, output, monkeypatch):
+    warehouse, versions = Warehouse(spark, output, keep_releases=1), []
+    for count in range(4):
+        if count == 1:
+            monkeypatch.setattr(storage, "_own_folders", set())
+        warehouse.replace("numbers", spark.range(count))
+        versions += warehouse.folders("numbers")
+    assert [Path(folder).exists() for folder in versions] == [True, False, True, True]
+
+
 def test_csv_quotes_only_what_needs_it_and_reads_back_the_same(warehouse):
     texts = [" outer ", "a,b", 'say "hi"', "two\r\nlines", "Zoë\\", None]
     written = warehouse.replace("texts", frame("id int, text string", enumerate(texts)).coalesce(1), file_format=CSV)

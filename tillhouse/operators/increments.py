@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SAMPLES_PER_BATCH = 100
+_STEPS_PER_DOUBLING = 256
+_MAX_RANGES = 16
+
 
 def increment(log: DataFrame, column: str, after: Any = None, up_to: Any = None) -> DataFrame:
     """The rows above the mark ``after`` and at most ``up_to``. Both bounds reach the scan."""
@@ -27,21 +36,43 @@ def not_listed_in(ledger: DataFrame, log: DataFrame, id_column: str) -> DataFram
     return log.where(F.col(id_column) >= F.lit(first)).join(ledger, id_column, "left_anti").select(*log.columns)
 
 
-def batches_after(log: DataFrame, id_column: str, after: int | None, count: int) -> list[tuple[int, DataFrame]]:
-    """The rows above the mark in up to ``count`` consecutive, equal ranges of a serial id, each with its end."""
+def batches_after(
+    log: DataFrame, id_column: str, after: int | None, count: int, most_rows: int | None = None
+) -> Iterator[tuple[int, DataFrame]]:
+    """The rows above the mark in consecutive ranges of a serial id, each with its end.
+
+    There are up to ``count`` of about equal size, or more if they would exceed ``most_rows``. A sample
+    of the ids places the ends, so gaps in the ids do not matter.
+    """
     if count < 1:
         raise ValueError("there must be at least one batch")
-    first, last = increment(log, id_column, after).agg(F.min(id_column), F.max(id_column)).first()
-    if last is None:
-        return []
-    ends = sorted({first + (last - first) * number // count for number in range(1, count + 1)})
-    return [(end, increment(log, id_column, start, end)) for start, end in zip([after, *ends], ends)]
-
-
-def monthly_batches(log: DataFrame, time_column: str) -> list[DataFrame]:
-    """The rows of each month that occurs, oldest first, and then the rows without a time."""
-    moment = F.col(time_column)
-    start = F.trunc(moment, "month")
-    months = log.where(moment.isNotNull()).select(start, F.add_months(start, 1)).distinct().collect()
-    dated = [log.where((moment >= first_day) & (moment < next_month)) for first_day, next_month in sorted(months)]
-    return [*dated, log.where(moment.isNull())]
+    ids = increment(log, id_column, after).select(id_column)
+    rows, last = ids.agg(F.count("*"), F.max(id_column)).first()
+    if not rows:
+        return iter(())
+    count = max(count, -(-rows // (most_rows or rows)))
+    drawn = ids.sample(fraction=min(_SAMPLES_PER_BATCH * count / rows, 1.0), seed=0).collect() if count > 1 else []
+    sample = sorted({last, *[value for (value,) in drawn]})
+    ends = sorted({sample[(len(sample) * number - 1) // count] for number in range(1, count + 1)})
+    return ((end, increment(log, id_column, start, end)) for start, end in zip([after, *ends], ends))
+
+
+def neighbourhoods(batch: DataFrame, *id_columns: str) -> dict[str, Column]:
+    """For each column, a filter that lets null and all of the batch's ids pass, as a few ranges.
+
+    Ids are serial, so with it a scan of a long history skips the files that the batch does not concern.
+    """
+    ids = batch.unpivot([], list(id_columns), "name", "id").where(F.col("id").isNotNull())
+    # Ids are grouped on a logarithmic scale, which bounds the number of groups.
+    step = F.floor(F.signum("id") * F.log2(F.abs(F.col("id").cast("double")) + 1) * _STEPS_PER_DOUBLING)
+    groups = ids.groupBy("name", step).agg(F.min("id").alias("low"), F.max("id").alias("high")).collect()
+
+    def near(name: str) -> Column:
+        spans = sorted((group.low, group.high) for group in groups if group.name == name)
+        gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+        widest = sorted(nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+        bounds = [spans[0][0], *chain.from_iterable(widest), spans[-1][1]] if spans else []
+        ranges = [F.col(name).between(low, high) for low, high in zip(bounds[::2], bounds[1::2])]
+        return reduce(or_, ranges, F.col(name).isNull())
+
+    return {name: near(name) for name in id_columns}

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.domain import CURRENCIES
 from tillhouse.functions.measures import fails, or_zero
 from tillhouse.functions.text import as_code, labels
-from tillhouse.operators.joins import stack
-from tillhouse.operators.ranking import Order, first_per_key
+from tillhouse.operators.joins import join_nulls_equal, stack
 from tillhouse.sources.storage import materialise
 
 REQUIRED_ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "total_amount")
@@ -37,7 +36,7 @@ class ForeignKey(NamedTuple):
     parent: str
 
 
-def _as_rows(values: Mapping[str, Column], name: str, value: str) -> Column:
+def _as_rows(values: Mapping[str, Column] | Mapping[int, Column], name: str, value: str) -> Column:
     """One row per entry, in the columns ``name`` and ``value``."""
     return F.inline(F.array(*[F.struct(F.lit(key).alias(name), values[key].alias(value)) for key in values]))
 
@@ -60,19 +59,30 @@ def check_not_null(tables: Tables, rules: ColumnRules) -> DataFrame:
 
 
 def check_unique(tables: Tables, rules: ColumnRules) -> DataFrame:
-    """Count the non-null values that repeat in each listed column, and the rows too many."""
-
-    def check(table: str, column: str) -> DataFrame:
-        seen = tables[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_rows"))
-        return seen.where(F.col("_rows") > 1).agg(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("repeated_keys"),
-            or_zero(F.sum(F.col("_rows") - 1)).alias("surplus_rows"),
-        )
+    """Count the non-null values that repeat in each listed column, and the rows too many.
+
+    Each table is scanned once, and the values of all rules are counted in the same shuffle.
+    """
+    listed = [(table, column) for table, columns in rules.items() for column in columns]
 
-    findings = stack(check(table, column) for table, columns in rules.items() for column in columns)
-    return findings.withColumn("passed", F.col("repeated_keys") == 0)
+    def values_of(table: str) -> DataFrame:
+        texts = {listed.index((table, name)): F.col(name).cast("string") for name in rules[table]}
+        return tables[table].select(_as_rows(texts, "rule", "value")).where(F.col("value").isNotNull())
+
+    # One null per rule, which never repeats, keeps the rules of empty tables in the report.
+    every_rule = tables[listed[0][0]].sparkSession.range(len(listed), numPartitions=1).selectExpr("int(id) AS rule")
+    seen = stack([every_rule, *map(values_of, rules)]).groupBy("rule", "value").count()
+    findings = seen.groupBy("rule").agg(
+        F.count_if(F.col("count") > 1).alias("repeated_keys"), F.sum(F.col("count") - 1).alias("surplus_rows")
+    )
+    table_name, column_name = (F.get(F.lit(list(names)), "rule") for names in zip(*listed))
+    return findings.select(
+        table_name.alias("table_name"),
+        column_name.alias("column_name"),
+        "repeated_keys",
+        "surplus_rows",
+        (F.col("repeated_keys") == 0).alias("passed"),
+    )
 
 
 def check_accepted_values(feed: DataFrame, allowed: ColumnRules) -> DataFrame:
@@ -136,16 +146,16 @@ def enforce(report: DataFrame) -> None:
         raise QualityGateError(f"the order lines fail the checks {', '.join(failed)}")
 
 
-def vet_order_lines(feed: DataFrame, preferred_first: Order) -> DataFrame:
+def vet_order_lines(feed: DataFrame, kept_row: Column) -> DataFrame:
     """Add ``reasons`` to each feed row, so that those without any pass the gate.
 
-    Of the sound rows that share an order and product, the first in the given order is kept. The
-    choice is made on the key columns alone and joined back on the unique ``feed_row``.
+    Of the sound rows that share an order and product, the aggregate ``kept_row`` picks the ``feed_row``
+    that is kept. Only repeated keys are joined back, so while they are few the wide rows do not move.
     """
     faults = labels(order_line_faults())
-    chosen = first_per_key(feed.where(faults == ""), ORDER_LINE_KEY, preferred_first)
-    marked = feed.join(chosen.select("feed_row", F.lit(True).alias("is_chosen")), "feed_row", "left")
-    reasons = F.when((faults == "") & F.col("is_chosen").isNull(), DUPLICATE_LINE).otherwise(faults)
+    keys = feed.where(faults == "").groupBy(*ORDER_LINE_KEY).agg(kept_row.alias("kept_row"), F.count("*").alias("rows"))
+    marked = join_nulls_equal(feed, materialise(keys.where("rows > 1").drop("rows")), ORDER_LINE_KEY, "left")
+    reasons = F.when((faults == "") & (F.col("feed_row") != F.col("kept_row")), DUPLICATE_LINE).otherwise(faults)
     return marked.select(*feed.columns, reasons.alias("reasons"))
 
 

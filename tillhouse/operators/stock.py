@@ -17,6 +17,7 @@ from tillhouse.operators.sequences import number_rows
 
 MISMATCH_UNITS = 10
 STALE_MINUTES = 180
+AREAS_PER_DIGEST = 100_000
 
 
 def latest_counts(inventory: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def stock_alerts(
     )
 
 
-def critical_digest(alerts: DataFrame, areas_per_part: int = 100_000) -> DataFrame:
+def critical_digest(alerts: DataFrame, areas_per_part: int = AREAS_PER_DIGEST) -> DataFrame:
     """The critical areas' ids, sorted and comma-joined; no rows if there are none.
 
     A digest too long for one message goes on in further rows, numbered by ``part``.

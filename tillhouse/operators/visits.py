@@ -41,7 +41,7 @@ def _opens_session(gap_minutes: int) -> Column:
 
 
 def sessions(spans: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Merge spans that overlap or lie at most one gap apart. Earlier sessions are spans too."""
+    """Merge spans that overlap or lie at most one gap apart. Sessions are spans too, and can be merged again."""
     return (
         spans.withColumn("opens", _opens_session(gap_minutes))
         .withColumn("session", F.count_if("opens").over(_in_time_order()))
@@ -52,10 +52,14 @@ def sessions(spans: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
             F.sum("event_count").alias("event_count"),
             F.sum("order_count").alias("order_count"),
         )
-        .select(*SPAN_COLUMNS, (F.col("order_count") > 0).alias("converted"))
+        .select(*SPAN_COLUMNS)
     )
 
 
+def with_conversion(spans: DataFrame) -> DataFrame:
+    return spans.select(*SPAN_COLUMNS, (F.col("order_count") > 0).alias("converted"))
+
+
 def daily_conversion(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Per ``day``, the orders placed over the sessions started. The gap must divide a day."""
     if 24 * 60 % gap_minutes:

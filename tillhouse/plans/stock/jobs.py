@@ -27,28 +27,32 @@ def stock_alerts(
     as_of: datetime = DEFAULT_AS_OF,
     mismatch_units: int = stock.MISMATCH_UNITS,
     stale_minutes: int = stock.STALE_MINUTES,
-    schema: str | None = "analytics",
+    schema: str | None = None,
+    areas_per_digest: int = stock.AREAS_PER_DIGEST,
 ) -> DataFrame:
     """Publish the storage areas that need attention, and a digest of the critical ones.
 
-    Both are replaced even by an empty result, or resolved alerts would linger. The alerts also
-    become a view in the catalog schema ``schema``, which is created if absent. A trial run, without
-    ``output_dir``, leaves the catalog alone.
+    Both are replaced even by an empty result, or resolved alerts would linger. They are named in the
+    catalog schema ``schema``, which is created if absent. A digest of more than ``areas_per_digest``
+    goes on in further rows.
     """
     areas = stock.area_totals(read_table(spark, source_dir, "stockist_inventory"))
-    warehouse = Warehouse(spark, output_dir)
-    with warehouse.release() as release:
+    with Warehouse(spark, output_dir, schema=schema).release() as release:
         alerts = release.replace("stock_alerts", stock.stock_alerts(areas, as_of, mismatch_units, stale_minutes))
-        release.replace("critical_stock_digest", stock.critical_digest(alerts))
-    if schema and output_dir:
-        warehouse.expose("stock_alerts", schema)
+        release.replace("critical_stock_digest", stock.critical_digest(alerts, areas_per_digest))
     return alerts
 
 
-def critical_stock_digest(spark: SparkSession, source_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The ids of the storage areas with a critical alert, as the text of a message to operations."""
+def critical_stock_digest(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    areas_per_digest: int = stock.AREAS_PER_DIGEST,
+) -> DataFrame:
+    """The ids of the storage areas with a critical alert, as messages of at most ``areas_per_digest`` each."""
     areas = stock.area_totals(read_table(spark, source_dir, "stockist_inventory"))
-    return stock.critical_digest(materialise(stock.stock_alerts(areas, as_of)))
+    return stock.critical_digest(materialise(stock.stock_alerts(areas, as_of)), areas_per_digest)
 
 
 def inventory_cover_risk(

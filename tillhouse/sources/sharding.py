@@ -32,15 +32,25 @@ class ShardedTable:
     def read(self, source: Warehouse | Release) -> DataFrame:
         return source.read(self.name).drop(SHARD)
 
-    def merge(
-        self, release: Release, changes: DataFrame, schema: StructType, merged: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the shards in which ``changes`` fall by ``merged`` of their stored rows."""
-        touched = [shard for (shard,) in changes.select(self._shard()).distinct().collect()]
-        rows = merged(release.warehouse.read_partitions(self.name, schema, touched.__contains__))
+    def touched_by(self, changes: DataFrame) -> set[int]:
+        """The shards in which the changes fall. A null id falls in none."""
+        return {shard for (shard,) in changes.select(self._shard()).dropna().distinct().collect()}
+
+    def read_shards(self, warehouse: Warehouse, shards: set[int], schema: StructType) -> DataFrame:
+        return warehouse.read_partitions(self.name, schema, shards.__contains__)
+
+    def replace_shards(self, release: Release, shards: set[int], rows: DataFrame) -> DataFrame:
+        """Replace these shards by the rows, which must all fall in them. Returns the rows with their ``shard``."""
         writer = F.pmod(F.xxhash64(self.id_column), F.lit(_WRITERS_PER_SHARD))
         laid_out = rows.withColumns({SHARD: self._shard(), "_writer": writer}).hint("rebalance", SHARD, "_writer")
-        release.replace_partitions(self.name, laid_out.drop("_writer"), SHARD, touched.__contains__)
+        return release.replace_partitions(self.name, laid_out.drop("_writer"), SHARD, shards.__contains__)
+
+    def merge(
+        self, release: Release, changes: DataFrame, schema: StructType, merged: Callable[[DataFrame], DataFrame]
+    ) -> tuple[set[int], DataFrame]:
+        """Replace the shards in which ``changes`` fall by ``merged`` of their stored rows; return both."""
+        shards = self.touched_by(changes)
+        return shards, self.replace_shards(release, shards, merged(self.read_shards(release.warehouse, shards, schema)))
 
     def _shard(self) -> Column:
         return F.pmod(F.floor(F.col(self.id_column) / self.ids_per_range), F.lit(self.shards)).cast("int")

@@ -7,12 +7,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scoped_copies: ContextVar[list[Location]] = ContextVar("scoped_copies")
+_own_folders: set[str] = set()
 
 
 class Location:
@@ -34,6 +36,22 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._path).isDirectory()
+
+    def claim(self) -> Location:
+        """Note that this application is about to create this folder, which must not exist yet."""
+        if self.exists():
+            raise FileExistsError(self.url)
+        _own_folders.add(self.url)
+        return self
+
+    def remove_if_own(self) -> None:
+        """Remove a folder that this application claimed, or one directly in it. Any other is left alone."""
+        if {self.url, self.url.rpartition("/")[0]} & _own_folders:
+            self._files.delete(self._path, True)
+            _own_folders.discard(self.url)
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -72,7 +90,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    scratch = Location(spark, Path(tempfile.mkdtemp(prefix="tillhouse-")).as_uri())
+    scratch._files.deleteOnExit(scratch._path)
+    context.setCheckpointDir(scratch.url)
     return context.getCheckpointDir()
 
 

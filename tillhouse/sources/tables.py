@@ -45,6 +45,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str, optional: bool =
     return conform(read_unchecked(spark, source_dir, name), name)
 
 
+def stream_table(spark: SparkSession, source_dir: str, name: str, batch_bytes: int) -> DataFrame:
+    """A raw table that is a folder, as a stream of its files: at most ``batch_bytes`` a batch, or one larger file."""
+    files = spark.readStream.schema(read_unchecked(spark, source_dir, name).schema)
+    # A file that is copied in with its old modification time is still new.
+    files = files.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return conform(files.parquet(table_path(source_dir, name)), name)
+
+
 def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
     """Several raw tables, listed and checked side by side."""
     return concurrently(spark, *[lambda name=name: read_table(spark, source_dir, name) for name in names])

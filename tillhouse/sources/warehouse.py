@@ -2,85 +2,125 @@
 
 Overwriting a folder deletes the old table before the new one exists. So every write here goes to
 a new folder, ``<root>/<table>/load=<id>``, and a *release* then makes all of a job's writes current
-at once, by adding one small JSON file to ``<root>/_releases``. Progress marks, such as the last
-batch of a stream, are part of the same file and so cannot disagree with the tables.
-
-Nothing is ever deleted; ``Warehouse.superseded`` lists what a retention policy may remove.
+at once. Progress marks, such as the last batch of a stream, are part of the same release and so
+cannot disagree with the tables. Every release also points ``<schema>.<table>`` in Spark's catalog
+at each of its Parquet tables.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import threading
 import uuid
-from bisect import bisect_left
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.session import concurrently
+from tillhouse.sources import catalog
 from tillhouse.sources.formats import FORMATS, PARQUET, FileFormat
+from tillhouse.sources.journals import State, add_release, read_state
 from tillhouse.sources.schemas import require_columns
 from tillhouse.sources.storage import Location, fresh_folder
 from tillhouse.sources.tables import empty_table
 
+SCHEMA_SETTING = "spark.tillhouse.schema"
+COMPACTION_SETTING = "spark.tillhouse.compactEvery"
+
 _COMMITTING = threading.Lock()
 
 log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """The published tables under one folder; without a folder, under a new one on shared storage."""
+    """The published tables under one folder; without a folder, under a new one on shared storage.
+
+    ``schema`` is where the catalog names go. With ``compact_every``, so many appends to a table are
+    merged into one folder, and so many of those into one again. Both default to their settings.
+
+    With ``keep_releases``, a folder that went out of use is removed after so many further releases,
+    but only if this application wrote it. ``superseded`` lists what is left to the storage's owner.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        *,
+        schema: str | None = None,
+        compact_every: int | None = None,
+        keep_releases: int | None = None,
+    ):
         self.spark = spark
         self.root = str(root or fresh_folder(spark, "warehouse")).rstrip("/")
-        self._releases = Location(spark, f"{self.root}/_releases")
+        self.schema = schema or spark.conf.get(SCHEMA_SETTING, "analytics")
+        self.compact_every = compact_every or int(spark.conf.get(COMPACTION_SETTING, "0"))
+        self._keep_releases = keep_releases
+        self._retired: deque[list[str]] = deque()
+        self._home = Location(spark, self.root)
 
     def tables(self) -> list[str]:
-        return sorted(self._current()["tables"])
+        return sorted(self._current().tables)
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold the table now, for readers outside this library."""
-        return [f"{self.root}/{folder}" for folder in self._entry(name)["folders"]]
+        return [f"{self.root}/{name}/{folder}" for folder in self._entry(name)["folders"]]
 
     def superseded(self) -> list[str]:
-        """The loads that no table uses: earlier versions, and writes that were not (or not yet) released."""
-        root = Location(self.spark, self.root)
-        loads = {(name, load) for name in root.names() for load in (root / name).names() if load.startswith("load=")}
-        folders = [folder for entry in self._current()["tables"].values() for folder in entry["folders"]]
-        unused = loads - {tuple(folder.split("/")[:2]) for folder in folders}
-        return sorted(f"{self.root}/{name}/{load}" for name, load in unused)
+        """The folders that no table uses: earlier versions, and writes that were not (or not yet) released."""
+        tables, unused = self._current().tables, []
+        for name in self._home.names():
+            current = set(tables[name]["folders"] if name in tables else ())
+            for load in {load for load in (self._home / name).names() if load.startswith("load=")} - current:
+                parts = {f"{load}/{part}" for part in (self._home / name / load).names() if "=" in part}
+                idle = parts - current if parts & current else [load]
+                unused += [f"{self.root}/{name}/{folder}" for folder in idle]
+        return sorted(unused)
 
     def read(self, name: str) -> DataFrame:
-        return self._read(self._entry(name))
+        return self._read(name, self._entry(name))
+
+    def read_by_name(self, name: str) -> DataFrame:
+        """The table as any reader of the catalog finds it."""
+        return self.spark.table(f"{catalog.quoted(self.schema)}.{catalog.quoted(name)}")
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """The table, or no rows if it has not been published yet."""
-        entry = self._current()["tables"].get(name)
-        return self._read(entry) if entry else empty_table(self.spark, schema)
+        entry = self._current().tables.get(name)
+        return self._read(name, entry) if entry else empty_table(self.spark, schema)
 
     def read_partitions(self, name: str, schema: StructType, chosen: Callable[[int], bool]) -> DataFrame:
         """Some partitions of a table from ``Release.replace_partitions``. The others are not even listed."""
-        folders = self._current()["tables"].get(name, {}).get("folders", [])
-        wanted = [folder for folder in folders if chosen(_partition_of(folder))]
-        return self._read({"format": PARQUET.name, "schema": schema.jsonValue(), "folders": wanted})
+        folders = self._current().tables.get(name, {}).get("folders", [])
+        return self._read(name, _entry([folder for folder in folders if chosen(_partition_of(folder))], schema))
 
     def mark(self, name: str, default: Any = None) -> Any:
-        return self._current()["marks"].get(name, default)
+        return self._current().marks.get(name, default)
 
     @contextmanager
     def release(self) -> Iterator[Release]:
-        """Collect writes and marks, and make them current together unless the block raises."""
+        """Collect writes and marks, and make them current together. If the block raises, they are discarded."""
         release = Release(self)
-        yield release
-        self._commit(release)
+        try:
+            yield release
+        except Exception:
+            self._remove(release.loads)
+            raise
+        with _COMMITTING:
+            changes, retired = release.changes_to(self._current())
+            add_release(self._home / "_releases", changes)
+        log.info("published release %d of %s", changes.version, self.root)
+        self._name(changes.tables)
+        if self._keep_releases is not None:
+            self._retired.append(retired)
+            if len(self._retired) > self._keep_releases:
+                self._remove(self._retired.popleft())
 
     def replace(self, name: str, rows: DataFrame, **options: Any) -> DataFrame:
         """Publish one table, with the options of ``Release.replace``, and return it as written."""
@@ -92,49 +132,39 @@ class Warehouse:
         with self.release() as release:
             return release.replace_all(tables)
 
-    def expose(self, name: str, schema: str) -> None:
-        """Point the catalog view ``<schema>.<name>`` at a Parquet table, creating the schema if absent."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION {{at}}", at=f"{self.root}/_catalog")
-        columns = ", ".join(_quoted(field["name"]) for field in self._entry(name)["schema"]["fields"])
-        scans = " UNION ALL ".join(f"SELECT {columns} FROM parquet.{_quoted(folder)}" for folder in self.folders(name))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(schema)}.{_quoted(name)} AS {scans}")
+    def expose(self) -> None:
+        """Name all tables in the catalog, for a session whose catalog has not seen their releases."""
+        self._name(self._current().tables)
+
+    def _remove(self, folders: Sequence[str]) -> None:
+        for folder in folders:
+            (self._home / folder).remove_if_own()
+
+    def _name(self, tables: Mapping[str, dict]) -> None:
+        def name_table(name: str) -> None:
+            columns, base = StructType.fromJson(tables[name]["schema"]), (self._home / name).absolute()
+            catalog.name_folders(self.spark, self.schema, name, columns, base, tables[name]["folders"])
+
+        catalog.create_schema(self.spark, self.schema, (self._home / "_catalog").absolute())
+        readable = [name for name, entry in tables.items() if entry["format"] == PARQUET.name]
+        concurrently(self.spark, *[partial(name_table, name) for name in readable])
 
     def _entry(self, name: str) -> dict:
-        entry = self._current()["tables"].get(name)
+        entry = self._current().tables.get(name)
         if entry is None:
             raise LookupError(f"no table {name!r} has been published in {self.root}")
         return entry
 
-    def _read(self, entry: dict) -> DataFrame:
+    def _read(self, name: str, entry: dict) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
         if not entry["folders"]:
             return empty_table(self.spark, schema)
-        table_folder = f"{self.root}/{entry['folders'][0].split('/')[0]}"
-        reader = FORMATS[entry["format"]].reader(self.spark, schema).option("basePath", table_folder)
-        rows = reader.load([f"{self.root}/{folder}" for folder in entry["folders"]])
-        return rows.selectExpr(*map(_quoted, schema.names))
-
-    def _current(self) -> dict:
-        number = _last_number(lambda candidate: self._release_file(candidate).exists())
-        if number == 0:
-            return {"number": 0, "tables": {}, "marks": {}}
-        return json.loads(self._release_file(number).read_text())
-
-    def _release_file(self, number: int) -> Location:
-        return self._releases / f"{number:012d}.json"
-
-    def _commit(self, release: Release) -> None:
-        """Add the next release file. If another job takes that number first, build on its release."""
-        with _COMMITTING:
-            while True:
-                state = release.applied_to(self._current())
-                draft, target = self._releases / f"{uuid.uuid4().hex}.draft", self._release_file(state["number"])
-                draft.write_text(json.dumps(state))
-                if draft.rename(target):
-                    log.info("published release %d of %s", state["number"], self.root)
-                    return
-                if not target.exists():
-                    raise OSError(f"could not create {target.url}")
+        reader = FORMATS[entry["format"]].reader(self.spark, schema).option("basePath", f"{self.root}/{name}")
+        rows = reader.load([f"{self.root}/{name}/{folder}" for folder in entry["folders"]])
+        return rows.selectExpr(*map(catalog.quoted, schema.names))
+
+    def _current(self) -> State:
+        return read_state(self._home / "_releases")
 
 
 class Release:
@@ -142,13 +172,14 @@ class Release:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.loads: list[str] = []
         self._writes: list[_Write] = []
         self._withdrawn: set[str] = set()
         self._marks: dict[str, Any] = {}
 
     def read(self, name: str) -> DataFrame:
         """The whole table as it will be once this release is current."""
-        return self.warehouse._read(self.applied_to(self.warehouse._current())["tables"][name])
+        return self.warehouse._read(name, self._upcoming()[name])
 
     def replace(
         self,
@@ -159,8 +190,8 @@ class Release:
         skip_empty: bool = False,
     ) -> DataFrame:
         """Replace a table whole. With ``skip_empty``, an empty result leaves the earlier one current."""
-        folder = self._write(name, rows, file_format, partition_by)
-        written = self._record(name, [folder], rows.schema, _keep_none, file_format)
+        load = self._write(name, rows, file_format, partition_by)
+        written = self._record(name, _entry([load], rows.schema, file_format), _keep_none)
         if skip_empty and written.isEmpty():
             self.withdraw(name)
         return written
@@ -169,39 +200,47 @@ class Release:
         writes = [partial(self.replace, name, rows, **options) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.warehouse.spark, *writes)))
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str, chosen: Callable[[int], bool]) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, chosen: Callable[[int], bool]) -> DataFrame:
         """Replace the chosen partitions of a table that is kept in folders by a whole number."""
         load = self._write(name, rows, PARQUET, [column])
-        folders = [f"{load}/{entry}" for entry in self._at(load).names() if entry.startswith(f"{column}=")]
-        self._record(name, folders, rows.schema, lambda folder: not chosen(_partition_of(folder)))
+        parts = [part for part in (self.warehouse._home / name / load).names() if part.startswith(f"{column}=")]
+        entry = _entry([f"{load}/{part}" for part in parts], rows.schema)
+        return self._record(name, entry, lambda folder: not chosen(_partition_of(folder)))
 
     def append(
         self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Add rows to a table in its own column order, whichever they have. Earlier files are not touched."""
-        if stored := self.warehouse._current()["tables"].get(name):
+        """Add rows to a table in its own column order, whichever they have. Earlier files are not changed."""
+        if stored := self._upcoming().get(name):
             schema = StructType.fromJson(stored["schema"]).toNullable()
             require_columns(rows.columns, schema.names, f"the batch for {name}")
             rows = rows.to(schema)
-        folder = self._write(name, rows, file_format, partition_by)
-        return self._record(name, [folder], rows.schema, _keep_all, file_format)
+        load = self._write(name, rows, file_format, partition_by)
+        return self._extend(name, _entry([load], rows.schema, file_format), partition_by)
 
-    def divide(
-        self, vetted: DataFrame, accepted: str, rejected: str, append: bool = False
-    ) -> tuple[DataFrame, DataFrame]:
-        """Write the rows without ``reasons`` to one table and the others to another.
+    def distribute(
+        self, rows: DataFrame, destination: Column, tables: Mapping[str, StructType], append: bool = False
+    ) -> list[DataFrame]:
+        """Write each row to the table that ``destination`` names, all in one pass.
 
-        They are computed and written once, so both tables lie in the accepted one's load, in a folder each.
+        The rows land in the first table's folder, and those of the others are then moved to their own.
         """
+        home, (first, *others) = self.warehouse._home, tables
+        load = self._write(first, rows.withColumn("table", destination), PARQUET, ["table"])
+        folders = {first: f"{load}/table={first}"} | {name: self._new_load(name) for name in others}
+        for name, folder in folders.items():
+            landed = home / first / load / f"table={name}"
+            landed.make_folder()
+            if name != first and not landed.rename(home / name / folder):
+                raise OSError(f"could not move {landed.url} to its table")
+        record = self._extend if append else partial(self._record, keeps=_keep_none)
+        return [record(name, _entry([folders[name]], schema)) for name, schema in tables.items()]
+
+    def divide(self, vetted: DataFrame, accepted: str, rejected: str, append: bool = False) -> list[DataFrame]:
+        """Write the rows without ``reasons`` to one table and the others to another, computing them once."""
         destination = F.when(F.col("reasons") != "", rejected).otherwise(accepted)
-        load = self._write(accepted, vetted.withColumn("table", destination), PARQUET, ["table"])
-
-        def side(name: str, schema: StructType) -> DataFrame:
-            folder = f"{load}/table={name}"
-            self._at(folder).make_folder()
-            return self._record(name, [folder], schema, _keep_all if append else _keep_none)
-
-        return side(accepted, vetted.drop("reasons").schema), side(rejected, vetted.schema)
+        tables = {accepted: vetted.drop("reasons").schema, rejected: vetted.schema}
+        return self.distribute(vetted, destination, tables, append)
 
     def withdraw(self, name: str) -> None:
         """Leave a table as it was, whatever this release has written for it."""
@@ -211,34 +250,45 @@ class Release:
     def mark(self, name: str, value: Any) -> None:
         self._marks[name] = value
 
-    def applied_to(self, state: dict) -> dict:
-        """The content of the release file that follows ``state``."""
-        tables = dict(state["tables"])
+    def changes_to(self, state: State) -> tuple[State, list[str]]:
+        """The tables and marks that this release sets after ``state``, and the folders that go out of use."""
+        tables, retired = {}, []
         for name, entry, keeps in list(self._writes):
             if name not in self._withdrawn:
-                earlier = tables[name]["folders"] if name in tables else []
+                earlier = (tables.get(name) or state.tables.get(name, {})).get("folders", [])
                 tables[name] = entry | {"folders": [*filter(keeps, earlier), *entry["folders"]]}
-        return {"number": state["number"] + 1, "tables": tables, "marks": state["marks"] | self._marks}
+                retired += [f"{name}/{folder}" for folder in earlier if not keeps(folder)]
+        return State(state.version + 1, tables, self._marks), retired
+
+    def _upcoming(self) -> dict[str, dict]:
+        state = self.warehouse._current()
+        return state.tables | self.changes_to(state)[0].tables
 
-    def _at(self, folder: str) -> Location:
-        return Location(self.warehouse.spark, f"{self.warehouse.root}/{folder}")
+    def _new_load(self, name: str) -> str:
+        load = f"load={uuid.uuid4()}"
+        (self.warehouse._home / name / load).claim()
+        self.loads.append(f"{name}/{load}")
+        return load
 
     def _write(self, name: str, rows: DataFrame, file_format: FileFormat, partition_by: Sequence[str]) -> str:
-        load = f"{name}/load={uuid.uuid4()}"
-        file_format.write(rows, f"{self.warehouse.root}/{load}", partition_by)
+        load = self._new_load(name)
+        file_format.write(rows, f"{self.warehouse.root}/{name}/{load}", partition_by)
         return load
 
-    def _record(
-        self,
-        name: str,
-        folders: list[str],
-        schema: StructType,
-        keeps: Callable[[str], bool],
-        file_format: FileFormat = PARQUET,
-    ) -> DataFrame:
-        entry = {"format": file_format.name, "schema": schema.jsonValue(), "folders": folders}
+    def _extend(self, name: str, entry: dict, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Record an append, and merge the table's last folders if that is due."""
+        entry = entry | {"appends": self._upcoming().get(name, {}).get("appends", 0) + 1}
+        written = self._record(name, entry, _keep_all)
+        if (due := _folders_due(entry["appends"], self.warehouse.compact_every)) > 1:
+            merged = self._upcoming()[name]["folders"][-due:]
+            rows = self.warehouse._read(name, entry | {"folders": merged})
+            load = self._write(name, rows, FORMATS[entry["format"]], partition_by)
+            self._record(name, entry | {"folders": [load]}, lambda folder: folder not in merged)
+        return written
+
+    def _record(self, name: str, entry: dict, keeps: Callable[[str], bool]) -> DataFrame:
         self._writes.append(_Write(name, entry, keeps))
-        return self.warehouse._read(entry)
+        return self.warehouse._read(name, entry)
 
 
 class _Write(NamedTuple):
@@ -249,6 +299,10 @@ class _Write(NamedTuple):
     keeps: Callable[[str], bool]
 
 
+def _entry(folders: list[str], schema: StructType, file_format: FileFormat = PARQUET) -> dict:
+    return {"format": file_format.name, "schema": schema.jsonValue(), "folders": folders}
+
+
 def _keep_all(_folder: str) -> bool:
     return True
 
@@ -261,16 +315,16 @@ def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
-
+def _folders_due(appends: int, base: int) -> int:
+    """How many of the last folders to merge after so many appends.
 
-def _last_number(exists: Callable[[int], bool]) -> int:
-    """The last of the releases 1, 2, 3 and so on. A stream adds too many of them to list them each time."""
-    beyond = 1
-    while exists(beyond):
-        beyond *= 2
-    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not exists(number)) - 1
+    Folders carry over like the digits of a counter. So a table has fewer than ``base`` of each size,
+    and a row is rewritten once per size.
+    """
+    due = 1
+    while base > 1 and appends % base == 0:
+        appends, due = appends // base, due + base - 1
+    return due
 
 
 def publish(rows: DataFrame, name: str, output_dir: str | None, **options: Any) -> DataFrame:

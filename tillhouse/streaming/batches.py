@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.increments import batches_after
-from tillhouse.session import concurrently
 from tillhouse.sources.storage import Location, short_lived_copies
 from tillhouse.sources.warehouse import Release, Warehouse
 
@@ -28,9 +27,8 @@ class Sink:
     apply: Callable[[DataFrame, Warehouse, Release], None]
     aggregate: Callable[[DataFrame], DataFrame] | None = None
 
-    def apply_once(self, batch: DataFrame, batch_id: int, root: str) -> None:
+    def apply_once(self, batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
         """Release a batch's writes together with its id, and do nothing if Spark offers it again."""
-        warehouse = Warehouse(batch.sparkSession, root)
         last_done = warehouse.mark(self.name, -1)
         if batch_id < last_done:
             raise RuntimeError(f"{self.name} is at batch {last_done}, but its checkpoint is at {batch_id}")
@@ -47,35 +45,60 @@ class Sink:
         return (
             (self.aggregate(stream) if self.aggregate else stream)
             .writeStream.outputMode("complete" if self.aggregate else "append")
-            .option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}/checkpoint")
-            .foreachBatch(partial(self.apply_once, root=warehouse.root))
+            .option("checkpointLocation", (_home(self, warehouse) / "checkpoint").url)
+            .foreachBatch(partial(self.apply_once, warehouse=warehouse))
         )
 
+    def drain(self, stream: DataFrame, warehouse: Warehouse) -> None:
+        """Apply all that the stream has by now, and stop."""
+        self.writer(stream, warehouse).trigger(availableNow=True).start().awaitTermination()
 
-def catch_up(sink: Sink, log: DataFrame, id_column: str, warehouse: Warehouse, batches: int) -> None:
+
+def _home(sink: Sink, warehouse: Warehouse) -> Location:
+    return Location(warehouse.spark, f"{warehouse.root}/_streams/{sink.name}")
+
+
+def has_inbox(sink: Sink, warehouse: Warehouse) -> bool:
+    """Whether the sink has been fed by ``deliver_in_order``. Its checkpoint then fits no other source."""
+    return (_home(sink, warehouse) / "inbox").exists()
+
+
+def deliver_in_order(
+    sink: Sink, log: DataFrame, id_column: str, warehouse: Warehouse, batches: int, batch_rows: int
+) -> None:
     """Stream the rows of a growing table that the sink has not had yet, in order of ``id_column``.
 
-    They are delivered to the stream's inbox in consecutive batches. Each is a folder, named for its
-    last id, that many tasks write and that is moved in whole once the batch before it is done.
+    Spark's file source can neither sort rows nor divide a file. So the rows are delivered to an
+    inbox in at least ``batches`` batches of at most about ``batch_rows``. Each is a folder, named for
+    its last id, that many tasks write, that is moved in whole, and that is removed once it is applied.
     """
-    spark = log.sparkSession
-    home = Location(spark, f"{warehouse.root}/_streams/{sink.name}")
-    inbox, outbox = home / "inbox", home / f"prepared-{uuid.uuid4().hex}"
-    delivered = inbox.names()
-    last_id = max((int(name) for name in delivered if name != "empty"), default=None)
-    pending = {str(end): rows for end, rows in batches_after(log, id_column, last_id, batches)}
-    if not pending and not delivered:
+    home, mark = _home(sink, warehouse), f"{sink.name}_last_id"
+    inbox = home / "inbox"
+
+    def drain(last_id: int | None) -> None:
+        def apply(batch: DataFrame, _: Warehouse, release: Release) -> None:
+            sink.apply(batch, warehouse, release)
+            release.mark(mark, last_id)
+
+        files = log.sparkSession.readStream.schema(log.schema).option("recursiveFileLookup", "true")
+        replace(sink, apply=apply).drain(files.parquet(inbox.url), warehouse)
+
+    def deliver(last_id: int | None, rows: DataFrame) -> None:
+        draft = f"batch-{uuid.uuid4().hex}"
+        delivered = (inbox / (draft if last_id is None else str(last_id))).claim()
+        rows.write.parquet((home / draft).url)
+        if not (home / draft).rename(delivered):
+            raise OSError(f"could not deliver {delivered.url}")
+        drain(last_id)
+        delivered.remove_if_own()
+
+    last_id = warehouse.mark(mark)
+    if left_by_a_stop := inbox.names():
+        ids = [last_id, *[int(name) for name in left_by_a_stop if not name.startswith("batch-")]]
+        last_id = max((known for known in ids if known is not None), default=None)
+        drain(last_id)
+    for batch in batches_after(log, id_column, last_id, batches, batch_rows):
+        deliver(*batch)
+    if warehouse.mark(sink.name) is None:
         # One batch without rows lets the sink publish its tables.
-        pending = {"empty": log}
-    concurrently(spark, *[partial(rows.write.parquet, (outbox / name).url) for name, rows in pending.items()])
-
-    def drain() -> None:
-        stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").parquet(inbox.url)
-        sink.writer(stream, warehouse).trigger(availableNow=True).start().awaitTermination()
-
-    if delivered:
-        drain()
-    for name in pending:
-        if not (outbox / name).rename(inbox / name):
-            raise OSError(f"could not deliver batch {name} to {inbox.url}")
-        drain()
+        deliver(None, log.limit(0))

@@ -1,55 +1,88 @@
 """Streaming jobs over the raw tables.
 
-Each streams the rows that it has not seen yet, in ``batches`` micro-batches, and returns its table
-as it then stands. Run again with the same ``output_dir``, it resumes. To follow a live source
-instead, start ``Sink.writer`` on it.
+Each streams what it has not seen yet, and returns its table as it then stands. Run again with the
+same ``output_dir``, it resumes. To follow a live source instead, start ``Sink.writer`` on it.
+
+Where the order of rows does not matter, a table that is a folder is streamed in place, new file by
+new file. Carts and KPIs need their rows by ascending id, and a table that is one file can only grow
+by being rewritten; those are cut into batches by id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import DEFAULT_AS_OF
-from tillhouse.sources.tables import read_table, read_tables
+from tillhouse.sources.sharding import SHARD
+from tillhouse.sources.storage import Location
+from tillhouse.sources.tables import read_table, read_tables, stream_table, table_path
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import sinks
-from tillhouse.streaming.batches import Sink, catch_up
+from tillhouse.streaming.batches import Sink, deliver_in_order, has_inbox
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How much a micro-batch takes, and how a stream looks after its tables (see ``Warehouse``).
+
+    ``batch_bytes`` limits the batches of files streamed in place. Rows cut by id make at least
+    ``batches`` batches, of at most about ``batch_rows``.
+    """
+
+    batch_bytes: int = 2**35
+    batch_rows: int = 200_000_000
+    batches: int = 3
+    compact_every: int = 16
+    keep_releases: int | None = None
 
-BATCHES = 3
+    def warehouse(self, spark: SparkSession, root: str | None) -> Warehouse:
+        return Warehouse(spark, root, compact_every=self.compact_every, keep_releases=self.keep_releases)
 
 
-def _run(sink: Sink, log: DataFrame, id_column: str, output_dir: str | None, batches: int) -> DataFrame:
-    warehouse = Warehouse(log.sparkSession, output_dir)
-    catch_up(sink, log, id_column, warehouse, batches)
+def _in_order(sink: Sink, log: DataFrame, warehouse: Warehouse, pace: Pace) -> DataFrame:
+    """Stream the log by its first column."""
+    deliver_in_order(sink, log, log.columns[0], warehouse, pace.batches, pace.batch_rows)
+    return warehouse.read(sink.name)
+
+
+def _in_any_order(
+    sink: Sink, source_dir: str, table: str, columns: Sequence[str], warehouse: Warehouse, pace: Pace
+) -> DataFrame:
+    spark = warehouse.spark
+    if has_inbox(sink, warehouse) or not Location(spark, table_path(source_dir, table)).is_folder():
+        return _in_order(sink, read_table(spark, source_dir, table).select(*columns), warehouse, pace)
+    sink.drain(stream_table(spark, source_dir, table, pace.batch_bytes).select(*columns), warehouse)
     return warehouse.read(sink.name)
 
 
 def stream_ingest_events(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Append shop events to the analytics table, rejecting those without a type or with a bad payload."""
-    events = read_table(spark, source_dir, "store_events")
-    logged = events.select("event_id", "created_at", "customer_id", "event_type", "source", "payload")
-    return _run(sinks.event_log(), logged, "event_id", output_dir, batches)
+    columns = ["event_id", "created_at", "customer_id", "event_type", "source", "payload"]
+    warehouse = pace.warehouse(spark, output_dir)
+    return _in_any_order(sinks.event_log(), source_dir, "store_events", columns, warehouse, pace)
 
 
 def stream_category_kpis(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the category KPIs current as order lines arrive, quarantining faulty and repeated ones."""
     sink = sinks.category_kpis(read_table(spark, source_dir, "delivery_feed", optional=True))
-    return _run(sink, read_table(spark, source_dir, "order_feed"), "feed_row", output_dir, batches)
+    return _in_order(sink, read_table(spark, source_dir, "order_feed"), pace.warehouse(spark, output_dir), pace)
 
 
 def stream_cart_state(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep carts and wishlists current as actions arrive."""
     events, catalogue = read_tables(spark, source_dir, "store_events", "product_catalog")
     actions = events.select("event_id", "created_at", "event_type", "customer_id", "product_id", "quantity")
-    return _run(sinks.baskets(catalogue), actions, "event_id", output_dir, batches)
+    return _in_order(sinks.baskets(catalogue), actions, pace.warehouse(spark, output_dir), pace).drop(SHARD)
 
 
 def stream_stock_alerts(
@@ -58,17 +91,18 @@ def stream_stock_alerts(
     output_dir: str | None = None,
     *,
     as_of: datetime = DEFAULT_AS_OF,
-    batches: int = BATCHES,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the stock alerts current as inventory counts arrive."""
-    inventory = read_table(spark, source_dir, "stockist_inventory")
-    counts = inventory.select("feed_row", "area_id", "erp_quantity", "warehouse_quantity", "snapshot_ts")
-    return _run(sinks.stock_alerts(lambda: as_of), counts, "feed_row", output_dir, batches)
+    columns = ["feed_row", "area_id", "erp_quantity", "warehouse_quantity", "snapshot_ts"]
+    sink = sinks.stock_alerts(lambda: as_of)
+    return _in_any_order(sink, source_dir, "stockist_inventory", columns, pace.warehouse(spark, output_dir), pace)
 
 
 def stream_visit_sessions(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each customer's sessions current as events arrive. A late event can join two sessions."""
-    events = read_table(spark, source_dir, "store_events").select("event_id", "created_at", "event_type", "customer_id")
-    return _run(sinks.visit_sessions(), events, "event_id", output_dir, batches).drop("end_week")
+    columns = ["event_id", "created_at", "event_type", "customer_id"]
+    warehouse = pace.warehouse(spark, output_dir)
+    return _in_any_order(sinks.visit_sessions(), source_dir, "store_events", columns, warehouse, pace).drop(sinks.WEEK)

@@ -13,19 +13,23 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import fails, holds
+from tillhouse.functions.measures import holds
 from tillhouse.operators import carts, orders, quality, sales, stock, validation, visits
-from tillhouse.operators.joins import join_nulls_equal, lookup
+from tillhouse.operators.increments import neighbourhoods
+from tillhouse.operators.joins import join_nulls_equal, lookup, stack
 from tillhouse.session import concurrently
+from tillhouse.sources.sharding import ShardedTable
 from tillhouse.sources.storage import materialise
 from tillhouse.sources.warehouse import Release, Warehouse
 from tillhouse.streaming.batches import Sink
 
 EVENTS = "analytics_events"
 KPIS = "live_category_kpis"
-BASKETS = "live_basket_entries"
+BASKETS = ShardedTable("live_basket_entries", "customer_id", ids_per_range=256)
 ALERTS = "live_stock_alerts"
 SESSIONS = "visit_sessions"
+WEEK = "end_week"
+_LONG_SESSIONS = 2**31 - 1
 
 
 def event_log() -> Sink:
@@ -53,28 +57,45 @@ def _concerning(state: DataFrame, news: DataFrame, key: str, how: str = "left_se
     return lookup(state, news.select(key).distinct(), key, how)
 
 
-def _week_of(seconds: Column) -> Column:
-    return F.floor(seconds / (7 * 24 * 60 * 60)).cast("int")
+def _week_of(moment: str, shift_minutes: int = 0) -> Column:
+    return F.floor((F.unix_seconds(moment) + 60 * shift_minutes) / (7 * 24 * 60 * 60)).cast("int")
+
+
+def _distinct(rows: DataFrame, week: Column) -> set[int]:
+    return {value for (value,) in rows.select(week).distinct().collect()}
 
 
 def visit_sessions(gap_minutes: int = visits.GAP_MINUTES) -> Sink:
     """Merge each batch of events, in any order, into its customers' sessions.
 
-    Sessions are kept in folders by ``end_week``. No event can reach a session that ended more than
-    a gap before it, so the weeks before a batch's oldest event are neither read nor rewritten.
+    Sessions are kept in folders by the week in which they end, and the few that began before the
+    previous week in one more folder. So an event can only reach sessions in that folder and in the
+    weeks around its own. Only the batch's customers are merged, and only changed weeks are rewritten.
     """
 
     def apply(events: DataFrame, warehouse: Warehouse, release: Release) -> None:
-        (first_week,) = events.agg(_week_of(F.unix_seconds(F.min("created_at")) - 60 * gap_minutes)).first()
-
-        def is_in_reach(week: int) -> bool:
-            return first_week is not None and week >= first_week
-
-        spans = visits.activity_spans(events, gap_minutes)
-        recent = warehouse.read_partitions(SESSIONS, spans.schema, is_in_reach)
-        merged = visits.sessions(recent.unionByName(spans), gap_minutes)
-        by_week = merged.withColumn("end_week", _week_of(F.unix_seconds("session_end"))).hint("rebalance", "end_week")
-        release.replace_partitions(SESSIONS, by_week, "end_week", is_in_reach)
+        is_long = _week_of("session_start") < _week_of("session_end") - 1
+        folder = F.when(is_long, _LONG_SESSIONS).otherwise(_week_of("session_end"))
+        around = F.sequence(_week_of("session_start", -gap_minutes), _week_of("session_end", gap_minutes) + 1)
+
+        spans = materialise(visits.activity_spans(events, gap_minutes))
+        in_reach = _distinct(spans, F.explode(around)) | {_LONG_SESSIONS}
+        stored = warehouse.read_partitions(SESSIONS, spans.schema, in_reach.__contains__)
+        before = _concerning(stored, spans, "customer_id")
+        # Sessions that the batch leaves as they were cancel out.
+        differences = materialise(
+            stack([before.withColumn("sign", F.lit(-1)), visits.sessions(before.unionByName(spans), gap_minutes)])
+            .groupBy(*visits.SPAN_COLUMNS)
+            .agg(F.sum(F.coalesce("sign", F.lit(1))).alias("sign"))
+            .where("sign != 0")
+        )
+        changed = _distinct(differences, folder)
+        kept = warehouse.read_partitions(SESSIONS, spans.schema, changed.__contains__).join(
+            differences.where("sign < 0"), ["customer_id", "session_start"], "left_anti"
+        )
+        sessions = visits.with_conversion(kept.unionByName(differences.where("sign > 0").drop("sign")))
+        by_week = sessions.withColumn(WEEK, folder).hint("rebalance", WEEK)
+        release.replace_partitions(SESSIONS, by_week, WEEK, changed.__contains__)
 
     return Sink(SESSIONS, apply)
 
@@ -82,23 +103,25 @@ def visit_sessions(gap_minutes: int = visits.GAP_MINUTES) -> Sink:
 def baskets(catalogue: DataFrame) -> Sink:
     """Carry carts and wishlists forward, and log the lines that each batch changed or removed.
 
-    A customer's batches must come in ``event_id`` order.
+    A customer's batches must come in ``event_id`` order. Only the shards of the customers who act in
+    a batch are read, and only those with a change are rewritten.
     """
 
     def apply(events: DataFrame, warehouse: Warehouse, release: Release) -> None:
         actions, _ = carts.basket_actions(events, catalogue)
-        stored = warehouse.read_or_empty(BASKETS, carts.entry_schema())
-        before = _concerning(stored, events, "customer_id")
-        untouched = _concerning(stored, events, "customer_id", "left_anti")
-        after = materialise(carts.replay(actions.unionByName(carts.as_opening_actions(before))))
-        changes = carts.changed_entries(before, after).withColumn("batch_id", F.lit(warehouse.mark(BASKETS, -1) + 1))
-        concurrently(
-            warehouse.spark,
-            lambda: release.replace(BASKETS, after.unionByName(untouched)),
-            lambda: release.append("basket_changes", changes),
-        )
+        stored = BASKETS.read_shards(warehouse, BASKETS.touched_by(actions), carts.entry_schema())
+        before = _concerning(stored, actions, "customer_id")
+        after = carts.replay(actions.unionByName(carts.as_opening_actions(before)))
+        batch_id = F.lit(warehouse.mark(BASKETS.name, -1) + 1)
+        differences = carts.changed_entries(before, after).withColumn("batch_id", batch_id)
+        changes = release.append("basket_changes", differences)
+
+        changed = BASKETS.touched_by(changes)
+        kept = BASKETS.read_shards(warehouse, changed, stored.schema).join(changes, list(carts.ENTRY_KEY), "left_anti")
+        current = changes.where(F.col("change") != "removed").select(*stored.columns)
+        BASKETS.replace_shards(release, changed, kept.unionByName(current))
 
-    return Sink(BASKETS, apply)
+    return Sink(BASKETS.name, apply)
 
 
 def category_kpis(deliveries: DataFrame) -> Sink:
@@ -110,11 +133,10 @@ def category_kpis(deliveries: DataFrame) -> Sink:
     """
 
     def apply(batch: DataFrame, warehouse: Warehouse, release: Release) -> None:
-        # Ids are serial, so a bound on them lets each scan skip most of the history.
-        lowest = batch.agg(*[F.min(key).alias(key) for key in ("order_id", "product_id", "payment_id")]).first()
+        near = neighbourhoods(batch, "order_id", "product_id", "payment_id")
 
         def of_these_orders(rows: DataFrame) -> DataFrame:
-            return _concerning(rows.where(F.col("order_id") >= F.lit(lowest.order_id)), batch, "order_id")
+            return _concerning(rows.where(near["order_id"]), batch, "order_id")
 
         earlier = of_these_orders(warehouse.read_or_empty("live_order_lines", batch.schema))
         vetted = _vet_lines(batch, earlier)
@@ -122,7 +144,7 @@ def category_kpis(deliveries: DataFrame) -> Sink:
 
         def extend(table: str, key: str, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
             known = warehouse.read_or_empty(table, seen.schema)
-            repeated = join_nulls_equal(known.where(fails(F.col(key) < F.lit(lowest[key]))), seen, [key], "left_semi")
+            repeated = join_nulls_equal(known.where(near[key]), seen, [key], "left_semi")
             return known, release.append(table, join_nulls_equal(seen, repeated, [key], "left_anti"))
 
         _, (known_payments, new_payments) = concurrently(
@@ -145,7 +167,7 @@ def category_kpis(deliveries: DataFrame) -> Sink:
 def _vet_lines(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add ``reasons`` to each line, holding back also those whose order and product passed before."""
     seen = earlier.select(*quality.ORDER_LINE_KEY, F.lit(True).alias("is_seen"))
-    vetted = join_nulls_equal(quality.vet_order_lines(batch, ["feed_row"]), seen, quality.ORDER_LINE_KEY, "left")
+    vetted = join_nulls_equal(quality.vet_order_lines(batch, F.min("feed_row")), seen, quality.ORDER_LINE_KEY, "left")
     repeats = holds("is_seen") & (F.col("reasons") == "")
     reasons = F.when(repeats, quality.DUPLICATE_LINE).otherwise(F.col("reasons"))
     return vetted.withColumn("reasons", reasons).drop("is_seen")
