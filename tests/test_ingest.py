@@ -68,14 +68,15 @@ def test_landing_remembers_hashes_between_runs(spark, tmp_path, output):
 
 def test_raw_tables_match_columns_by_name_and_outlast_bad_uploads(spark, tmp_path, output):
     good = upload("note,expires_at,awarded_at,badge_type,csr_id\nhi,,2025,gold,7\n", "csr_badges")
-    stray = upload("x\n1\n", "../Odd Feed")
-    ingest.load_raw_feeds(spark, write_source(tmp_path / "first", landed_files=[good, stray]), output)
+    strays = [upload("x\n1\n", "../Odd Feed"), upload("y\n2\n3\n", "returns")]
+    ingest.load_raw_feeds(spark, write_source(tmp_path / "first", landed_files=[good, *strays]), output)
     later = write_source(tmp_path / "later", landed_files=[good, upload("csr_id,badge_type\n8,tin\n", "csr_badges")])
     report = ingest.load_raw_feeds(spark, later, output)
     assert values(report, "outcome", "missing_columns") == [("rejected", "awarded_at,expires_at")]
     warehouse = Warehouse(spark, output)
     assert values(warehouse.read("raw_csr_badges"), "csr_id", "expires_at", "extra.note") == [("7", None, "hi")]
-    assert len(warehouse.tables()) == 3 and all(name.isidentifier() for name in warehouse.tables())
+    assert values(warehouse.read("raw_returns"), "extra.y") == ["2", "3"]
+    assert len(warehouse.tables()) == 4 and all(name.isidentifier() for name in warehouse.tables())
 
 
 def test_a_spare_stands_in_for_an_unreadable_file_but_not_for_a_damaged_one(spark, tmp_path, output):
@@ -93,9 +94,9 @@ def test_a_spare_stands_in_for_an_unreadable_file_but_not_for_a_damaged_one(spar
         ingest.loyalty_feed_ingest(spark, source, feeds=["loyalty_points"])
 
 
-def test_partner_uploads_become_recommendations(spark, tmp_path):
+def test_partner_purchases_rank_in_any_time_form_and_a_mistyped_year_removes_nobody(spark, tmp_path):
     purchases = "customer_id,order_id,purchase_date,purchase_amount\n"
-    purchases += "1,1,2025-06-01 00:00:00,150\n1,2,2025-06-02 00:00:00,60\n2,3,2025-01-01 00:00:00,900\n"
+    purchases += "1,1,2025-06-01,150\n1,2,2025-06-02T08:00Z,60\n2,3,2024-12-01 00:00:00,900\n3,4,2052-06-01,5\n"
     uploads = [
         upload(purchases, "loyalty_purchases"),
         upload("customer_id,preferred_channel,frequency_per_month\n1,push,1\n1,sms,2.5\n", "loyalty_preferences"),
@@ -103,7 +104,8 @@ def test_partner_uploads_become_recommendations(spark, tmp_path):
     ]
     ranked = partner_loyalty_recommendations(spark, write_source(tmp_path, landed_files=uploads))
     assert values(ranked, "customer_id", "segment", "discount_tier", "reminder_schedule", "add_on_ids") == [
-        (1, "growth", "tier_3", "2x per month in the anytime", "9,8,7")
+        (1, "growth", "tier_3", "2x per month in the anytime", "9,8,7"),
+        (3, "nurture", "welcome", "adaptive reminders", ""),
     ]
 
 
@@ -135,6 +137,31 @@ def test_every_feed_is_typed_alike_from_an_upload_and_from_a_file(spark, tmp_pat
     assert None not in record and values(read_feed(spark, str(tmp_path / "feed.csv"), feed)) == [record]
 
 
+@pytest.mark.parametrize(
+    ("feed", "content", "record"),
+    [
+        ("support_cases", "case_id,customer_id,resolved_at\n007,C-1,2024-06-01T12:30+02:00", ["007", "C-1", "10:30"]),
+        ("logistics_delivery_status", "shipment_id,status,shipped_at\n8,late,2024-06-01", [8, "late", "00:00"]),
+        ("logistics_distributor_master", "distributor_id,onboarded_at\n2,2024-06-01 09:00:01.5", [2, "09:00:01.5"]),
+        ("logistics_stockist_inventory", "inventory_days_on_hand,updated_at\n12,2024-06-01", [12, "00:00"]),
+    ],
+)
+def test_feeds_take_dates_and_iso_times(spark, tmp_path, feed, content, record):
+    (tmp_path / "feed.csv").write_text(content)
+    columns, expected = content.splitlines()[0].split(","), [(*record[:-1], at(f"2024-06-01 {record[-1]}"))]
+    assert values(landing.staged_records(table("landed_files", upload(content, feed)), feed), *columns) == expected
+    assert values(read_feed(spark, str(tmp_path / "feed.csv"), feed), *columns) == expected
+
+
+def test_a_feed_file_may_have_coded_ids_and_bare_dates_where_an_upload_may_not(spark, tmp_path):
+    content = "stockist_id,sku_id,order_date\nST-01,007,2025-05-01"
+    (tmp_path / "feed.csv").write_text(content)
+    path = str(tmp_path / "feed.csv")
+    assert values(read_feed(spark, path, "stockist_inventory"), "stockist_id", "sku_id") == [("ST-01", "007")]
+    assert values(read_feed(spark, path, "orders"), "order_date") == [at("2025-05-01")]
+    assert values(landing.staged_records(table("landed_files", upload(content)), "orders"), "order_date") == [None]
+
+
 def test_the_lake_replays_from_bronze_after_a_stop(spark, tmp_path, output, monkeypatch):
     first = upload(ORDER_HEADER + "1,2025-02-01 10:00:00,10,eur,2025-02-02 00:00:00\n2,NA,5,EUR,\n")
     late_and_older = upload(ORDER_HEADER + "1,2025-02-01 10:00:00,99,EUR,\n3,2025-02-01 11:00:00,7,EUR,\n")

@@ -19,7 +19,9 @@ WHOLE_NUMBER = r"\A([+-]?\d+)(?:\.0+)?\z"
 PLAIN_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 FLAG = r"(?i)\A(?:true|false)\z"
 ISO_DATE = r"\A\d{4}-\d\d-\d\d\z"
-ISO_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+# A time is written to the second, or else in any ISO 8601 form from a bare date to one with a zone.
+TIME_TO_THE_SECOND = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+ANY_ISO_TIME = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
 
 def _cast_if(text: Column, shape: str, data_type: T.DataType | str) -> Column:
@@ -31,10 +33,11 @@ def plain_decimal(text: Column, data_type: T.DataType | str = MONEY) -> Column:
     return _cast_if(text, PLAIN_DECIMAL, data_type)
 
 
-def read_as(text: Column, data_type: T.DataType) -> Column:
+def read_as(text: Column, data_type: T.DataType, time_form: str = TIME_TO_THE_SECOND) -> Column:
     """Read one field of a feed as its declared type.
 
-    Whole numbers may be written like ``12.0``, and flags in any case. Text is never trimmed.
+    Whole numbers may be written like ``12.0``, and flags in any case. Text is never trimmed. A time
+    must have the shape ``time_form``; without a zone it is UTC, and a bare date is its midnight.
     """
     match data_type:
         case T.StringType():
@@ -46,7 +49,9 @@ def read_as(text: Column, data_type: T.DataType) -> Column:
         case T.DateType():
             return _cast_if(text, ISO_DATE, data_type)
         case T.TimestampType():
-            return _cast_if(text, ISO_TIME, data_type)
+            # Spark's cast takes a zone only after the seconds.
+            with_seconds = F.regexp_replace(text, r"\A(.{16})(?=[Z+-])", "$1:00")
+            return F.when(text.rlike(time_form), F.coalesce(text.try_cast(data_type), with_seconds.try_cast(data_type)))
         case T.BooleanType():
             return _cast_if(text, FLAG, data_type)
     raise TypeError(f"a feed field cannot have the type {data_type.simpleString()}")

@@ -38,13 +38,14 @@ def damaged_files(uploads: DataFrame) -> DataFrame:
 
 def vet_records(bronze: DataFrame) -> DataFrame:
     """Bronze records in the order feed's types, with the ``reasons`` that keep any out of silver."""
-    schema = StructType([*feed_named("orders").schema, StructField(UNEXPECTED_FIELD, StringType())])
+    orders = feed_named("orders")
+    schema = StructType([*orders.schema, StructField(UNEXPECTED_FIELD, StringType())])
     faults = {
         **{f"null_{name}": F.col(name).isNull() for name in ("order_id", "order_date", "total_amount")},
         "bad_currency": fails(F.col("currency").isin(*CURRENCIES)),
         "unexpected_field": F.col(UNEXPECTED_FIELD).isNotNull(),
     }
-    records = csv_text.typed(bronze, schema, *PROVENANCE).withColumn("currency", as_code("currency"))
+    records = csv_text.typed(bronze, schema, orders.time_form, *PROVENANCE).withColumn("currency", as_code("currency"))
     return records.withColumn("reasons", labels(faults))
 
 
@@ -54,8 +55,15 @@ def merge_silver(silver: DataFrame, accepted: DataFrame) -> DataFrame:
     return first_per_key(silver.unionByName(accepted), ["order_id"], freshest_first)
 
 
-def gold_revenue(silver: DataFrame) -> DataFrame:
-    """Orders and revenue per day, channel and currency."""
-    return silver.groupBy(F.to_date("order_date").alias("order_day"), "channel", "currency").agg(
-        F.count("*").alias("orders"), money(F.sum("total_amount")).alias("revenue")
+def revenue_by(silver: DataFrame, part: str) -> DataFrame:
+    """Orders and revenue per day, channel and currency, for each ``part`` of silver."""
+    return silver.groupBy(F.to_date("order_date").alias("order_day"), "channel", "currency", part).agg(
+        F.count("*").alias("orders"), F.sum("total_amount").alias("revenue")
+    )
+
+
+def gold_revenue(parts: DataFrame) -> DataFrame:
+    """The sums of ``revenue_by`` over all parts."""
+    return parts.groupBy("order_day", "channel", "currency").agg(
+        F.sum("orders").alias("orders"), money(F.sum("revenue")).alias("revenue")
     )

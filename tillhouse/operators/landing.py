@@ -5,7 +5,7 @@ An *upload* is a row of ``landed_files``. Its content is null if the file could
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tillhouse.functions.measures import fails, holds, or_zero
 from tillhouse.functions.parsing import read_as
 from tillhouse.functions.text import first_label
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.operators.sequences import Sequences
 from tillhouse.sources import csv_text
@@ -59,12 +59,23 @@ def vet_uploads(uploads: DataFrame, stored_hashes: DataFrame) -> DataFrame:
     )
 
 
+def _particulars(uploads: DataFrame) -> DataFrame:
+    """What is needed to choose among uploads, so that their contents are never sorted."""
+    return uploads.select("upload_id", "feed", "path", "origin", F.col("content").isNull().alias("is_unreadable"))
+
+
+def _chosen(uploads: DataFrame, choices: DataFrame) -> DataFrame:
+    """The chosen uploads. While their ids are few enough to broadcast, the contents are not shuffled either."""
+    return uploads.join(materialise(choices.select("upload_id")), "upload_id", "left_semi")
+
+
 def current_files(uploads: DataFrame, feeds: Sequence[str] | None = None) -> DataFrame:
     """The last readable primary upload of each feed and path; with null content if it never had one."""
     primary = uploads.where(F.col("origin") == PRIMARY)
     if feeds is not None:
         primary = primary.where(F.col("feed").isin(*feeds))
-    return first_per_key(primary, ["feed", "path"], [F.col("content").isNull(), F.desc("upload_id")])
+    last = first_per_key(_particulars(primary), ["feed", "path"], ["is_unreadable", F.desc("upload_id")])
+    return _chosen(primary, last)
 
 
 def _is_unparsable() -> Column:
@@ -96,7 +107,6 @@ def vet_files(files: DataFrame) -> DataFrame:
             _if_readable("upload_id"),
             outcome,
             F.when(outcome == "rejected", F.array_join(absent, ",")).otherwise("").alias("missing_columns"),
-            F.when(outcome == "loaded", csv_text.record_count(F.col("content"))).otherwise(0).alias("record_count"),
             "content",
         )
     )
@@ -113,45 +123,52 @@ def vet_with_spares(uploads: DataFrame, feeds: Sequence[str]) -> DataFrame:
     copies = uploads.where(F.col("feed").isin(*feeds)).withColumn(
         "content", F.when(F.col("origin").isin(PRIMARY, SPARE), F.col("content"))
     )
-    last_copies = first_per_key(copies, ["feed", "path", "origin"], [F.desc("upload_id")])
-    chosen = first_per_key(last_copies, ["feed", "path"], [F.col("content").isNull(), F.col("origin") != PRIMARY])
-    outcomes = {"failed": F.col("records").isNull(), "skipped": F.col("records") == 0}
+    last_copies = first_per_key(_particulars(copies), ["feed", "path", "origin"], [F.desc("upload_id")])
+    best = first_per_key(last_copies, ["feed", "path"], ["is_unreadable", F.col("origin") != PRIMARY])
+    outcomes = {"failed": _is_unparsable(), "skipped": ~csv_text.has_records(F.col("content"))}
     return (
-        chosen.withColumn("header", csv_text.header(F.col("content")))
-        .withColumn("records", F.when(~_is_unparsable(), csv_text.record_count(F.col("content"))))
+        _chosen(copies, best)
+        .withColumn("header", csv_text.header(F.col("content")))
         .select(
             "feed",
             "path",
             _if_readable("upload_id"),
             _if_readable("origin"),
             first_label(outcomes, "loaded").alias("outcome"),
-            or_zero("records").alias("record_count"),
             "content",
         )
     )
 
 
-def raw_records(files: DataFrame, feed: str) -> DataFrame:
+def load_report(files: DataFrame, tables: Iterable[DataFrame]) -> DataFrame:
+    """The vetted files without their content, and with the ``record_count`` that the tables hold of each."""
+    ids = stack(rows.select("upload_id") for rows in [files.limit(0), *tables])
+    counts = ids.groupBy("upload_id").agg(F.count("*").alias("record_count"))
+    report = files.drop("content")
+    return lookup(report, counts, "upload_id").select(*report.columns, or_zero("record_count").alias("record_count"))
+
+
+def raw_records(files: DataFrame, feed: str | None, *keep: str) -> DataFrame:
     """The records of a feed's files as text: its declared columns by name, and the others in ``extra``."""
     declared = FEEDS[feed].schema.names if feed in FEEDS else []
     others = F.array_except("header", F.lit(declared).cast("array<string>"))
     parsed = (
-        csv_text.records(files, "upload_id", "path")
+        csv_text.records(files, "upload_id", "path", *keep)
         .withColumn("others", others)
         .withColumn("extra", F.map_from_arrays("others", F.transform("others", csv_text.field)))
     )
-    return csv_text.by_name(parsed, declared, *PROVENANCE, "extra").replace("", None, declared)
+    return csv_text.by_name(parsed, declared, *PROVENANCE, "extra", *keep).replace("", None, declared)
 
 
 def staged_records(files: DataFrame, feed: str) -> DataFrame:
     """The records of a feed's files in its declared types. Files cut off inside quotes are passed over."""
     whole = files.where(csv_text.has_paired_quotes(F.col("content")))
     parsed, declared = csv_text.records(whole, "upload_id", "path"), feed_named(feed)
-    return declared.with_defaults(csv_text.typed(parsed, declared.schema, *PROVENANCE))
+    return declared.with_defaults(csv_text.typed(parsed, declared.schema, declared.time_form, *PROVENANCE))
 
 
-def profile_columns(files: DataFrame) -> DataFrame:
-    """Nulls and distinct typed values of every column that any loaded file of ``vet_files`` names."""
+def profile_columns(files: DataFrame, report: DataFrame) -> DataFrame:
+    """Nulls and distinct typed values of every column that any of the loaded files names, given their report."""
     name, text = F.col("column_name"), F.col("text")
     flag = holds(read_as(text, T.BooleanType())).cast("string")
     value = F.when(name == "is_current", flag).otherwise(read_as(text, T.StringType()))
@@ -173,7 +190,7 @@ def profile_columns(files: DataFrame) -> DataFrame:
         )
     )
     named = files.select("feed", F.explode(csv_text.header(F.col("content"))).alias("column_name")).distinct()
-    totals = files.groupBy("feed").agg(F.sum("record_count").alias("record_count"))
+    totals = report.groupBy("feed").agg(F.sum("record_count").alias("record_count"))
     return (
         named.join(values, ["feed", "column_name"], "left")
         .join(totals, "feed")
@@ -188,7 +205,11 @@ def profile_columns(files: DataFrame) -> DataFrame:
 
 
 def exchange_rates(uploads: DataFrame) -> DataFrame:
-    """The treasury's euro rate per currency and hour. A later readable record corrects an earlier one."""
-    records = staged_records(uploads.where(F.col("feed") == "fx_rates"), "fx_rates")
+    """The treasury's euro rate per currency and hour. A later readable record corrects an earlier one.
+
+    Each rate stands on its own, so a file that was cut off still gives those before the cut.
+    """
+    files = uploads.where(F.col("feed") == "fx_rates")
+    records = staged_records(files.withColumn("content", csv_text.without_unfinished_line(files.content)), "fx_rates")
     readable_last = [F.col("eur_rate").isNull(), F.desc("upload_id"), F.desc("record_number")]
     return first_per_key(records, ["currency", "rate_hour"], readable_last).drop(*PROVENANCE)

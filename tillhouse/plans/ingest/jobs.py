@@ -5,20 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money, or_zero
-from tillhouse.functions.text import empty_to_null
+from tillhouse.functions.text import empty_to_null, one_of
 from tillhouse.operators import landing
-from tillhouse.operators.increments import increment, monthly_batches, not_listed_in
+from tillhouse.operators.increments import increment, not_listed_in
 from tillhouse.operators.sequences import number_rows
 from tillhouse.operators.upserts import upsert
 from tillhouse.session import concurrently
 from tillhouse.sources.files import read_csv, scan_uploads
 from tillhouse.sources.formats import CSV
-from tillhouse.sources.schemas import TABLES, table_schema
+from tillhouse.sources.schemas import FEEDS, TABLES, feed_named, table_schema
 from tillhouse.sources.storage import Location, materialise
 from tillhouse.sources.tables import conform, empty_table, read_table, table_path
 from tillhouse.sources.warehouse import Warehouse, publish, row_counts
@@ -33,6 +34,7 @@ SERVICE_FEEDS = (
 )
 LOYALTY_FEEDS = ("loyalty_purchases", "loyalty_preferences", "loyalty_affinity")
 CSV_FEED = "order_feed_csv"
+_UNDECLARED = "undeclared"
 
 log = logging.getLogger(__name__)
 
@@ -102,21 +104,27 @@ def _publish_feeds(
 ) -> DataFrame:
     """Replace ``<layer>_<feed>`` for each feed with a loaded file, and the report on all files.
 
-    The files are first laid out by feed, so that each table reads only its own. Feed names come
-    from the data, and one that is not a plain word is replaced by its hash in the table's name.
+    The files are laid out by declared feed in one pass, so that each table reads only its own. All
+    undeclared feeds are written together, however many names the data holds; a name that is not a
+    plain word is replaced by its hash.
     """
-    safe_name = F.when(F.col("feed").rlike(r"\A[a-z0-9_]{1,64}\z"), F.col("feed")).otherwise(F.md5("feed"))
-    files = materialise(vetted.withColumn("table", F.concat(F.lit(f"{layer}_"), safe_name)), "table")
-    loaded = files.where(F.col("outcome") == "loaded")
-    feeds = dict(loaded.select("table", "feed").distinct().collect())
+    files = materialise(vetted.withColumn("kind", one_of("feed", FEEDS, _UNDECLARED)), "kind")
+    word = F.when(F.col("feed").rlike(r"\A[a-z0-9_]{1,64}\z"), F.col("feed")).otherwise(F.md5("feed"))
+    loaded = files.where(F.col("outcome") == "loaded").withColumn("table", F.concat(F.lit(f"{layer}_"), word))
+    tables = dict(loaded.groupBy("kind").agg(F.collect_set("table")).collect())
     with warehouse.release() as release:
 
-        def load(table: str) -> None:
-            release.replace(table, records_of(loaded.where(F.col("table") == table), feeds[table]))
+        def load(kind: str) -> list[DataFrame]:
+            own = loaded.where(F.col("kind") == kind)
+            if kind != _UNDECLARED:
+                return [release.replace(f"{layer}_{kind}", records_of(own, kind))]
+            records = landing.raw_records(own, None, "table")
+            schemas = dict.fromkeys(tables[kind], records.drop("table").schema)
+            return release.distribute(records, F.col("table"), schemas)
 
-        write_report = partial(release.replace, report, files.drop("content", "table"))
-        concurrently(warehouse.spark, write_report, *[partial(load, table) for table in feeds])
-    return files.drop("table")
+        written = concurrently(warehouse.spark, *[partial(load, kind) for kind in tables])
+        release.replace(report, landing.load_report(files.drop("kind"), chain.from_iterable(written)))
+    return loaded
 
 
 def load_raw_feeds(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -168,23 +176,26 @@ def stage_service_files(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, feeds: Sequence[str] = SERVICE_FEEDS
 ) -> DataFrame:
     """Publish a typed table for each delivery, support and network feed; return a profile of their columns."""
+    for name in feeds:
+        feed_named(name)
     vetted = landing.vet_files(landing.current_files(read_table(spark, source_dir, "landed_files"), feeds))
-    files = _publish_feeds(Warehouse(spark, output_dir), vetted, "stg", landing.staged_records, report="staging_report")
-    return landing.profile_columns(files.where(F.col("outcome") == "loaded"))
+    warehouse = Warehouse(spark, output_dir)
+    loaded = _publish_feeds(warehouse, vetted, "stg", landing.staged_records, report="staging_report")
+    return landing.profile_columns(loaded, warehouse.read("staging_report"))
 
 
 def append_order_feed(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the order lines that the stored CSV feed does not have yet, in a batch per month of update.
+    """Append the order lines that the stored CSV feed does not have yet, in a folder per month of update.
 
-    Returns control totals per day and category, taken from the whole feed as read back.
+    All months are written in one pass. Returns control totals per day and category, taken from the
+    whole feed as read back.
     """
     warehouse = Warehouse(spark, output_dir)
     lines = increment(read_table(spark, source_dir, "order_feed"), "feed_row", after=warehouse.mark(CSV_FEED))
-    batches, (last_row,) = concurrently(
-        spark, partial(monthly_batches, lines, "updated_at"), lines.agg(F.max("feed_row")).first
-    )
+    by_month = lines.withColumn("update_month", F.trunc("updated_at", "month"))
     with warehouse.release() as release:
-        concurrently(spark, *[partial(release.append, CSV_FEED, batch, CSV) for batch in batches])
+        append = partial(release.append, CSV_FEED, by_month, CSV, ["update_month"])
+        _, (last_row,) = concurrently(spark, append, lines.agg(F.max("feed_row")).first)
         if last_row is not None:
             release.mark(CSV_FEED, last_row)
     return (

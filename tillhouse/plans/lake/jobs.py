@@ -16,7 +16,7 @@ from tillhouse.operators.screening import screen
 from tillhouse.operators.upserts import upsert
 from tillhouse.session import concurrently
 from tillhouse.sources import csv_text
-from tillhouse.sources.sharding import ShardedTable
+from tillhouse.sources.sharding import SHARD, ShardedTable
 from tillhouse.sources.storage import materialise
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse, row_counts
@@ -62,7 +62,8 @@ def medallion_refresh(spark: SparkSession, source_dir: str, output_dir: str | No
     """Take new order uploads through bronze and silver, and return the rebuilt gold revenue table.
 
     Bronze is released first and on its own. Silver, its rejects and gold are released together,
-    so after a stop nothing partial is visible and the next run replays from bronze.
+    so after a stop nothing partial is visible and the next run replays from bronze. Gold is summed
+    from figures kept per shard of silver, so a run reads only the shards that its orders fall in.
     """
     warehouse = Warehouse(spark, output_dir)
     bronze = _capture(spark, source_dir, warehouse)
@@ -70,19 +71,28 @@ def medallion_refresh(spark: SparkSession, source_dir: str, output_dir: str | No
     vetted = materialise(lake.vet_records(_pending(warehouse, "silver_uploads", bronze)))
     accepted, rejected = screen(vetted, F.col("reasons"))
     with warehouse.release() as release:
-        concurrently(
+        (shards, silver), *_ = concurrently(
             spark,
             lambda: SILVER.merge(release, accepted, accepted.schema, lambda old: lake.merge_silver(old, accepted)),
             lambda: release.append("silver_rejects", rejected),
             lambda: release.append("silver_uploads", uploads),
         )
-        silver = SILVER.read(release)
-        gold = release.replace(GOLD, lake.gold_revenue(silver))
-        layers = {BRONZE: bronze, "silver_rejects": release.read("silver_rejects"), SILVER.name: silver, GOLD: gold}
-        release.replace("layer_row_counts", row_counts(layers))
+        by_shard = lake.revenue_by(silver, SHARD).hint("rebalance", SHARD)
+        release.replace_partitions("silver_revenue", by_shard, SHARD, shards.__contains__)
+        gold = release.replace(GOLD, lake.gold_revenue(release.read("silver_revenue")))
+        release.replace("layer_row_counts", _layer_counts(warehouse, vetted, rejected, gold))
     return gold
 
 
+def _layer_counts(warehouse: Warehouse, vetted: DataFrame, rejected: DataFrame, gold: DataFrame) -> DataFrame:
+    """The rows of each layer, from the last report and this run's records, without reading bronze or silver."""
+    new = row_counts({BRONZE: vetted, "silver_rejects": rejected, SILVER.name: gold.limit(0), GOLD: gold})
+    earlier = warehouse.read_or_empty("layer_row_counts", new.schema)
+    growing = earlier.where(F.col("table_name").isin(BRONZE, "silver_rejects"))
+    counts = new.union(growing).union(gold.select(F.lit(SILVER.name), "orders"))
+    return counts.groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
+
+
 def upsert_increment(feed: DataFrame, warehouse: Warehouse, run: int, cutoff: datetime | None = None) -> None:
     """Merge the lines updated after the stored mark, and up to ``cutoff``, into the current order lines.
 

@@ -15,6 +15,8 @@ from tillhouse.sources.storage import materialise
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.sources.warehouse import Warehouse, publish
 
+PARTNER_LOOKBACK_DAYS = 183
+
 
 def customer_segments(
     spark: SparkSession,
@@ -34,9 +36,11 @@ def top_add_ons(spark: SparkSession, source_dir: str, *, count: int = 3) -> Data
 
 
 def _recommended(spark: SparkSession, source_dir: str, as_of: datetime, lookback_days: int) -> DataFrame:
-    segments = customer_segments(spark, source_dir, as_of=as_of, lookback_days=lookback_days)
-    settings = reminders.current_settings(read_table(spark, source_dir, "reminder_preferences"))
-    return loyalty.recommendations(segments, reminders.schedules(settings), top_add_ons(spark, source_dir), as_of)
+    affinity, preferences = read_tables(spark, source_dir, "loyalty_affinity", "reminder_preferences")
+    segments = materialise(customer_segments(spark, source_dir, as_of=as_of, lookback_days=lookback_days))
+    add_ons = loyalty.top_add_ons(affinity.join(segments, "customer_id", "left_semi"))
+    schedules = reminders.schedules(reminders.current_settings(preferences))
+    return loyalty.recommendations(segments, schedules, add_ons, as_of)
 
 
 def loyalty_recommendations(
@@ -61,22 +65,19 @@ def partner_loyalty_recommendations(
     source_dir: str,
     output_dir: str | None = None,
     *,
-    as_of: datetime | None = None,
-    lookback_days: int = loyalty.LOOKBACK_DAYS,
+    as_of: datetime = DEFAULT_AS_OF,
+    lookback_days: int = PARTNER_LOOKBACK_DAYS,
     limit: int = 500,
 ) -> DataFrame:
     """Publish the loyalty ranking of the partner shops, straight from the three feeds that they upload.
 
-    Their files can lag by months, so without ``as_of`` the look-back starts from their newest purchase.
+    Their files can lag by months, so by default the look-back from ``as_of`` is half a year.
     """
     vetted = landing.vet_with_spares(read_table(spark, source_dir, "landed_files"), LOYALTY_FEEDS)
     files = materialise(vetted.where(F.col("outcome") == "loaded"), "feed")
     purchases, preferences, affinity = (
         landing.staged_records(files.where(F.col("feed") == feed), feed) for feed in LOYALTY_FEEDS
     )
-    if as_of is None:
-        (newest,) = purchases.agg(F.max("purchase_date").cast("string")).first()
-        as_of = datetime.fromisoformat(newest) if newest else DEFAULT_AS_OF
     arrival = F.struct("upload_id", "record_number")
     saves = preferences.withColumns({"preference_id": arrival, "product_id": F.lit(None)})
     recommended = loyalty.recommendations(

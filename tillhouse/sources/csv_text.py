@@ -48,15 +48,21 @@ def has_paired_quotes(content: Column) -> Column:
     return quotes % 2 == 0
 
 
+def without_unfinished_line(content: Column) -> Column:
+    """The file without the line on which a quoted field opens and never closes."""
+    line_of_last_quote = r'(?md)^(?:[^"\n]*+")++[^"\n]*+(?=[^"]*+\z)'
+    return F.when(has_paired_quotes(content), content).otherwise(F.regexp_replace(content, line_of_last_quote, ""))
+
+
 def header(content: Column) -> Column:
     """The column names of a file; null if it has none."""
     first_line = F.regexp_substr(_without_mark(content), F.lit(_RECORD))
     return F.transform(F.array(first_line), _fields)[0]
 
 
-def record_count(content: Column) -> Column:
-    """The number of records after the header."""
-    return F.greatest(F.array_size(_lines(content)) - 1, F.lit(0)).cast("bigint")
+def has_records(content: Column) -> Column:
+    """Whether anything follows the header. Only the start of the file is looked at."""
+    return _without_mark(content).rlike(rf"\A(?:\r?\n)*+{_RECORD}(?:\r?\n)++{_RECORD}")
 
 
 def records(files: DataFrame, group: str, *keep: str) -> DataFrame:
@@ -64,16 +70,20 @@ def records(files: DataFrame, group: str, *keep: str) -> DataFrame:
 
     The columns are ``group``, those named in ``keep``, ``record_number`` from 1, and the arrays
     ``header`` and ``fields``, which differ in length for short and overlong records. One task only
-    finds a file's line ends. The lines are then dealt out by ``group``, those of a long file in blocks.
+    finds a file's line ends. The lines are then dealt out by ``group`` in blocks, each with one header.
     """
-    content, number = F.col("content"), F.col("record_number")
+    columns = [group, *keep]
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size("lines") - 1, F.lit(1)), F.lit(_RECORDS_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("lines", start + 1, _RECORDS_PER_BLOCK))
+    number = (F.col("block") * _RECORDS_PER_BLOCK + F.col("place") + 1).alias("record_number")
     return (
-        files.select(group, *keep, "content", header(content).alias("header"))
-        .select(group, *keep, "header", F.posexplode(_lines(content)).alias("record_number", "line"))
-        .where(number > 0)
-        .withColumn("block", F.floor(number / _RECORDS_PER_BLOCK))
+        files.select(*columns, _lines(F.col("content")).alias("lines"))
+        .select(*columns, F.get("lines", 0).alias("first_line"), blocks.alias("blocks"))
+        .select(*columns, "first_line", F.posexplode_outer("blocks").alias("block", "lines"))
         .hint("rebalance", group, "block")
-        .select(group, *keep, number, "header", _fields(F.col("line")).alias("fields"))
+        .select(*columns, "block", _fields(F.col("first_line")).alias("header"), "lines")
+        .select(*columns, "block", "header", F.posexplode("lines").alias("place", "line"))
+        .select(*columns, number, "header", _fields(F.col("line")).alias("fields"))
     )
 
 
@@ -91,7 +101,7 @@ def by_name(parsed: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
     return parsed.withColumn("in_order", in_order).select(*keep, *texts)
 
 
-def typed(parsed: DataFrame, schema: StructType, *keep: str) -> DataFrame:
+def typed(parsed: DataFrame, schema: StructType, time_form: str, *keep: str) -> DataFrame:
     """Read the columns of ``schema`` from ``records``, after the columns named in ``keep``."""
-    values = [read_as(F.col(column.name), column.dataType).alias(column.name) for column in schema]
+    values = [read_as(F.col(column.name), column.dataType, time_form).alias(column.name) for column in schema]
     return by_name(parsed, schema.names, *keep).select(*keep, *values)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
-from tillhouse.functions.parsing import read_as
+from tillhouse.functions.parsing import ANY_ISO_TIME, read_as
 from tillhouse.session import prepare
 from tillhouse.sources.schemas import feed_named, require_columns
 from tillhouse.sources.storage import Location
@@ -23,14 +23,14 @@ def read_csv(
 ) -> DataFrame:
     """Read a headed file, or a folder of files with one header, by column name into ``schema``.
 
-    Absent columns and unreadable values are null. The extra column ``file_order`` sorts the records
-    as they stand in the files. A file is split over many tasks only without ``multiline``, which is
-    safe if no quoted field holds a line break.
+    Times may have any ISO 8601 form. Absent columns and unreadable values are null. The extra column
+    ``file_order`` sorts the records as they stand in the files. A file is split over many tasks only
+    without ``multiline``, which is safe if no quoted field holds a line break.
     """
     texts = prepare(spark).read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
     require_columns(texts.columns, required, path)
     columns = [
-        read_as(texts[field.name], field.dataType).alias(field.name)
+        read_as(texts[field.name], field.dataType, ANY_ISO_TIME).alias(field.name)
         if field.name in texts.columns and isinstance(field.dataType, AtomicType)
         else F.lit(None).cast(field.dataType).alias(field.name)
         for field in schema
@@ -42,10 +42,10 @@ def read_csv(
 def read_feed(
     spark: SparkSession, path: str, feed: str, fallback: str | None = None, multiline: bool = True
 ) -> DataFrame:
-    """The typed records of a declared feed, from ``fallback`` if ``path`` cannot be opened."""
+    """The typed records of a declared feed, from ``fallback`` if ``path`` cannot be opened. Coded ids stay text."""
     declared = feed_named(feed)
     try:
-        records = read_csv(spark, path, declared.schema, declared.required, multiline)
+        records = read_csv(spark, path, declared.schema_with_codes, declared.required, multiline)
     except AnalysisException:
         if fallback is None:
             raise

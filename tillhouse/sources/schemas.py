@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tillhouse.functions.parsing import ANY_ISO_TIME, TIME_TO_THE_SECOND
 
 TABLES = {
     "order_feed": """
@@ -85,16 +87,27 @@ def _parse(columns: str) -> StructType:
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of CSV file: its typed columns, those that a file must have, and the flags that are never null."""
+    """A kind of CSV file: its typed columns, those that a file must have, and the flags that are never null.
+
+    ``time_form`` is the shape that partners' uploads must give their times. ``coded_ids`` are numbers
+    in uploads, but other systems write them as codes such as ``STK001``.
+    """
 
     columns: str
     required: tuple[str, ...] = ()
     false_by_default: tuple[str, ...] = ()
+    time_form: str = ANY_ISO_TIME
+    coded_ids: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
         return _parse(self.columns)
 
+    @property
+    def schema_with_codes(self) -> StructType:
+        coded = {name: StructField(name, StringType()) for name in self.coded_ids}
+        return StructType([coded.get(column.name, column) for column in self.schema])
+
     def with_defaults(self, records: DataFrame) -> DataFrame:
         return records.fillna(False, list(self.false_by_default))
 
@@ -104,11 +117,13 @@ FEEDS = {
         """order_id bigint, customer_id bigint, order_date timestamp, total_amount decimal(18,2),
         order_level_payment_status string, product_id bigint, product_name string, category string,
         price decimal(18,2), payment_id bigint, payment_method string,
-        transaction_payment_status string, channel string, currency string, updated_at timestamp"""
+        transaction_payment_status string, channel string, currency string, updated_at timestamp""",
+        time_form=TIME_TO_THE_SECOND,
     ),
     "customers": Feed(
         """customer_id bigint, first_name string, last_name string, email string, phone string,
-        address string, signup_date timestamp"""
+        address string, signup_date timestamp""",
+        time_form=TIME_TO_THE_SECOND,
     ),
     "deliveries": Feed(
         """order_id bigint, promised_delivery_ts timestamp, actual_delivery_ts timestamp,
@@ -120,12 +135,15 @@ FEEDS = {
             "delivery_partner",
             "exception_flag",
         ),
+        time_form=TIME_TO_THE_SECOND,
     ),
     "delivery_status": Feed(
         """delivery_id string, order_id bigint, distributor_id string, stockist_id bigint,
         delivery_status string, status_timestamp timestamp, delivery_agent_id string,
         sla_due_date date, estimated_delivery_date date, actual_delivery_date date,
-        delivery_zone string"""
+        delivery_zone string""",
+        time_form=TIME_TO_THE_SECOND,
+        coded_ids=("stockist_id",),
     ),
     "support_interactions": Feed(
         """interaction_id bigint, order_id bigint, csr_id bigint, interaction_ts timestamp,
@@ -139,10 +157,12 @@ FEEDS = {
             "resolution_minutes",
             "resolution_status",
         ),
+        time_form=TIME_TO_THE_SECOND,
     ),
     "csr_badges": Feed(
         "csr_id bigint, badge_type string, awarded_at timestamp, expires_at timestamp",
         required=("csr_id", "badge_type", "awarded_at", "expires_at"),
+        time_form=TIME_TO_THE_SECOND,
     ),
     "distributor_master": Feed(
         """distributor_id string, distributor_name string, parent_distributor_id string, zone string,
@@ -152,10 +172,11 @@ FEEDS = {
     ),
     "stockist_inventory": Feed(
         """snapshot_id string, stockist_id bigint, distributor_id string, inventory_date date,
-        sku_id bigint, sku_name string, on_hand_qty decimal(18,2), on_order_qty decimal(18,2)"""
+        sku_id bigint, sku_name string, on_hand_qty decimal(18,2), on_order_qty decimal(18,2)""",
+        coded_ids=("stockist_id", "sku_id"),
     ),
     "support_cases": Feed(
-        """case_id string, customer_id bigint, resolution_minutes bigint, sentiment string,
+        """case_id string, customer_id string, resolution_minutes int, sentiment string,
         breach_flag boolean, resolved_at timestamp"""
     ),
     "logistics_delivery_status": Feed(
