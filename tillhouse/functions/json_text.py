@@ -55,11 +55,34 @@ def json_array_or_empty(text: Column | str) -> Column:
 
 
 def json_members(text: Column | str) -> Column:
-    """The members of a JSON object as a map of text; null for anything but an object.
+    """The members of a JSON object, for ``json_member``; null for anything but an object.
 
     A member set to JSON null is in the map with a null value, so it differs from an absent one.
+    Spark's parser would pass numbers through a double, so each is first put in quotes, between marks.
     """
-    return F.when(is_json_object(text), F.from_json(text, "map<string,string>"))
+    text = as_column(text)
+    up_to_a_number = rf'\G((?:{_STRING}|[^"\d-])*+)(-?\d[\d.eE+-]*+)'
+    quoted = F.regexp_replace(text, F.lit(up_to_a_number), F.format_string('$1"%1$s$2%1$s"', _number_mark(text)))
+    return F.when(is_json_object(text), F.from_json(quoted, "map<string,string>"))
+
+
+def json_member(text: Column | str, members: Column | str, name: str) -> Column:
+    """The text of one of the ``json_members`` of ``text``, with numbers as written. Of repeats, the last counts."""
+    from_the_end = F.nullifzero(F.array_position(F.reverse(F.map_keys(members)), name)).cast("int")
+    value, mark, quote = F.try_element_at(F.map_values(members), -from_the_end), _number_mark(text), F.lit('"')
+    # In a member that is an object or an array itself, the numbers still have their quotes.
+    return F.replace(F.replace(F.replace(value, F.concat(quote, mark)), F.concat(mark, quote)), mark)
+
+
+def _number_mark(text: Column | str) -> Column:
+    """A mark that the text does not contain, because it is made from the text's hash."""
+    return F.concat(F.lit("<"), F.hex(F.xxhash64(text)), F.lit(">"))
+
+
+def json_strings(text: Column | str) -> Column:
+    """The elements of a JSON array that are strings, unescaped; none for anything but an array."""
+    elements = F.try_parse_json(json_array_or_empty(text)).cast("array<variant>")
+    return F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING").cast("array<string>")
 
 
 def to_json_with_nulls(value: Column) -> Column:

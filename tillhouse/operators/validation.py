@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.domain import GENDERS, ORDER_STATUSES, ROLES, TRANSACTION_STATUSES
-from tillhouse.functions.json_text import is_json_null, is_json_object, json_members
+from tillhouse.functions.json_text import is_json_null, is_json_object, json_member, json_members
 from tillhouse.functions.measures import fails, holds
 from tillhouse.functions.parsing import plain_decimal
 from tillhouse.functions.text import labels, or_default, trimmed
@@ -27,8 +27,8 @@ def requests(events: DataFrame, *event_types: str) -> DataFrame:
 
 
 def member(name: str) -> Column:
-    """The text of a payload member; null if it is absent or null."""
-    return F.try_element_at("members", F.lit(name))
+    """The text of a payload member, a number as it was written; null if it is absent or null."""
+    return json_member("payload", "members", name)
 
 
 def supplies(*names: str) -> Column:
@@ -36,12 +36,6 @@ def supplies(*names: str) -> Column:
     return holds(F.arrays_overlap(F.map_keys("members"), F.lit(list(names))))
 
 
-def price_text() -> Column:
-    """The price in a payload. A number is read as a decimal, so that it keeps all of its digits."""
-    exact = F.try_variant_get(F.try_parse_json("payload"), "$.price", "string")
-    return F.when(member("price").isNotNull(), F.coalesce(exact, member("price")))
-
-
 def _too_short(name: str) -> Column:
     return fails(F.length(trimmed(member(name))) >= 2)
 
@@ -66,7 +60,7 @@ def product_faults() -> dict[str, Column]:
     return {
         "name": _too_short("name"),
         "category": _too_short("category"),
-        "price": fails(plain_decimal(price_text(), "double") >= 0),
+        "price": fails(plain_decimal(member("price"), "double") >= 0),
     }
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 # Days and hours are UTC throughout. A skewed join is split even where that costs another shuffle,
-# because one customer or product can hold a third of a feed.
+# because one customer or product can hold a third of a feed. JSON may repeat a key; the last counts.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # These only affect speed, so a session that the caller brings along is not given them.
