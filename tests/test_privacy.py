@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from statistics import mean
 
 import pytest
@@ -11,7 +12,7 @@ from tillhouse.operators import privacy
 from tillhouse.plans.customers.jobs import TOKEN_SECRET_SETTING, private_behaviour_counts, tokenise_customer_pii
 
 
-def test_tokens_follow_the_value_and_the_secret(spark, tmp_path, configure, caplog):
+def test_tokens_follow_the_value_and_the_secret(spark, tmp_path, configure):
     emails = ["a@shop.example", " A@Shop.example\n", "b@shop.example", " ", None]
     people = [dict(customer_id=key, email=email, phone=email) for key, email in enumerate(emails)]
     source = write_source(tmp_path, customers_source=people)
@@ -22,7 +23,8 @@ def test_tokens_follow_the_value_and_the_secret(spark, tmp_path, configure, capl
     first, same, other, blank, absent = tokens(secret="one")
     assert first == same != other and blank is absent is None
     assert first not in tokens(secret="two") + tokens("phone_token", secret="one")
-    assert not caplog.records and first not in tokens() and "trial runs only" in caplog.text
+    with pytest.raises(ValueError, match="need a secret"):
+        tokens()
     configure({TOKEN_SECRET_SETTING: "one"})
     assert tokens()[0] == first
 
@@ -35,7 +37,8 @@ def test_one_customers_day_has_a_bounded_weight():
     busy = views(300, customer_id=1) + views(100, customer_id=1, event_type="strange")
     events = table("store_events", *busy, *views(2, customer_id=2), *views(50))
     people = table("customers_source", dict(customer_id=1, region="North"), dict(customer_id=2, region="South"))
-    assert values(privacy.bounded_behaviour_counts(events, people, 4.0), "region", "event_type", "weight") == [
+    cells = privacy.Cells(date(2025, 5, 1), 1, ["North", "South"])
+    assert values(privacy.bounded_behaviour_counts(events, people, cells, 4.0), "region", "event_type", "weight") == [
         ("North", "other", 1.0),
         ("North", "page_view", 3.0),
         ("South", "page_view", 2.0),
@@ -49,7 +52,8 @@ def test_noise_is_laplace_with_the_stated_scale(spark):
         "timestamp_seconds(id % 2000 * 86400) AS created_at",
         "'search' AS event_type",
     )
-    counts = privacy.private_behaviour_counts(events, table("customers_source"), "made up", epsilon=0.5)
+    cells = privacy.Cells(date(1970, 1, 1), 2000, [])
+    counts = privacy.private_behaviour_counts(events, table("customers_source"), cells, "made up", epsilon=0.5)
     noise = [count - 100 for count in values(counts.where("event_type = 'search'"), "noisy_count")]
     assert mean(noise) == pytest.approx(0, abs=1)
     assert mean(map(abs, noise)) == pytest.approx(10, rel=0.1)
@@ -61,3 +65,17 @@ def test_every_cell_is_published_with_fresh_noise(spark, small_source):
     days, kinds, regions = ({row[index] for row in first} for index in range(3))
     assert len(first) == ((max(days) - min(days)).days + 1) * len(kinds) * len(regions)
     assert [row[:3] for row in first] == [row[:3] for row in second] and first != second
+
+
+def test_no_customer_and_no_stray_date_changes_which_cells_are_published(spark, tmp_path):
+    stranger = dict(
+        customers_source=[dict(customer_id=1, region="Atlantis")],
+        store_events=views(1, customer_id=1, created_at=at("1970-01-01")) + views(1, customer_id=1),
+    )
+    shown = ("event_day", "event_type", "region", "privacy_unit", "epsilon_per_customer")
+    without, with_stranger = (
+        values(private_behaviour_counts(spark, source, as_of=at("2025-05-03"), days=2), *shown)
+        for source in (write_source(tmp_path / "without"), write_source(tmp_path / "with", **stranger))
+    )
+    assert without == with_stranger and len(without) == 2 * 16 * 7
+    assert without[0] == (date(2025, 5, 1), "cart_add", "Central", "customer_day", 2.0)

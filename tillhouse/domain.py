@@ -7,6 +7,7 @@ CURRENCIES = ("EUR", "USD", "GBP", "CHF")
 
 GENDERS = ("male", "female", "other")
 ROLES = ("customer", "admin")
+REGIONS = ("North", "East", "South", "West", "Central", "Islands")
 
 REMINDER_CHANNELS = ("email", "sms", "push")
 # Days between two reminders, by frequency.

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import hmac_sha256, unit_interval
 from tillhouse.functions.measures import or_zero
-from tillhouse.functions.text import empty_to_null, one_of, or_default, trimmed
+from tillhouse.functions.text import empty_to_null, one_of, trimmed
 from tillhouse.operators.customers import CONTACT_FIELDS
 
 # The kinds of behaviour that are reported by name. All other events are reported together.
@@ -32,6 +34,17 @@ REPORTED_EVENT_TYPES = (
 )
 OTHER_EVENTS = "other"
 UNKNOWN_REGION = "unknown"
+PRIVACY_UNIT = "customer_day"
+
+
+@dataclass(frozen=True)
+class Cells:
+    """What a private release reports on. It is fixed beforehand, since anything read off the data would leak."""
+
+    first_day: date
+    days: int
+    regions: Sequence[str]
+    event_types: Sequence[str] = REPORTED_EVENT_TYPES
 
 
 def tokenise(customers: DataFrame, secret: str) -> DataFrame:
@@ -48,69 +61,64 @@ def tokenise(customers: DataFrame, secret: str) -> DataFrame:
     return customers.select("customer_id", *map(token, CONTACT_FIELDS), "region", "signup_date")
 
 
-def bounded_behaviour_counts(
-    events: DataFrame, customers: DataFrame, daily_weight: float, event_types: Sequence[str] = REPORTED_EVENT_TYPES
-) -> DataFrame:
+def bounded_behaviour_counts(events: DataFrame, customers: DataFrame, cells: Cells, daily_weight: float) -> DataFrame:
     """Events per day, type and region, where one customer's day weighs ``daily_weight`` at most.
 
-    No event is dropped: those of a busier day are scaled down together. Each anonymous event
-    stands for itself.
+    No event of the period is dropped: those of a busier day are scaled down together, and a region
+    that is not listed counts as unknown. Each anonymous event stands for itself.
     """
-    kind = one_of(F.lower(trimmed("event_type")), event_types, OTHER_EVENTS)
-    per_customer = events.groupBy(
-        "customer_id", F.to_date("created_at").alias("event_day"), kind.alias("event_type")
-    ).agg(F.count("*").alias("events"))
+    kind = one_of(F.lower(trimmed("event_type")), cells.event_types, OTHER_EVENTS)
+    moment = F.col("created_at")
+    per_customer = (
+        events.where((moment >= cells.first_day) & (moment < cells.first_day + timedelta(cells.days)))
+        .groupBy("customer_id", F.to_date(moment).alias("event_day"), kind.alias("event_type"))
+        .agg(F.count("*").alias("events"))
+    )
     that_day = F.sum("events").over(Window.partitionBy("customer_id", "event_day"))
     unit_size = F.when(F.col("customer_id").isNull(), 1).otherwise(that_day)
     return (
         per_customer.withColumn("weight", F.col("events") * F.least(daily_weight / unit_size, F.lit(1.0)))
         .join(customers.select("customer_id", "region"), "customer_id", "left")
-        .groupBy("event_day", "event_type", or_default("region", UNKNOWN_REGION).alias("region"))
+        .groupBy("event_day", "event_type", one_of("region", cells.regions, UNKNOWN_REGION).alias("region"))
         .agg(F.sum("weight").alias("weight"))
     )
 
 
 def private_behaviour_counts(
-    events: DataFrame,
-    customers: DataFrame,
-    secret: str,
-    epsilon: float = 1.0,
-    daily_weight: float = 5.0,
-    event_types: Sequence[str] = REPORTED_EVENT_TYPES,
+    events: DataFrame, customers: DataFrame, cells: Cells, secret: str, epsilon: float = 1.0, daily_weight: float = 5.0
 ) -> DataFrame:
     """``bounded_behaviour_counts`` under the Laplace mechanism.
 
-    The release is ``epsilon``-differentially private for what one customer did on one day. The
-    period of the log and the list of regions are taken to be public. Every day, type and region is
-    published, also where nothing happened, so the presence of a row tells nothing. The noise is
-    a keyed hash of the cell: a retried task draws the same, and the secret must never be reused.
+    The release is ``epsilon``-differentially private for its ``privacy_unit``: what one customer did
+    on one day. For all that a customer did, the bound is ``epsilon_per_customer``. Every one of the
+    cells is published, also where nothing happened, so the presence of a row tells nothing. The noise
+    is a keyed hash of the cell: a retried task draws the same, and the secret must never be reused.
 
     ``noisy_count`` can be negative, which keeps sums over cells unbiased. ``shown_count`` cannot.
     """
-    if epsilon <= 0 or daily_weight <= 0:
-        raise ValueError("epsilon and the daily weight must be positive")
+    if min(epsilon, daily_weight, cells.days) <= 0:
+        raise ValueError("epsilon, the daily weight and the number of days must be positive")
     cell = ["event_day", "event_type", "region"]
-    period = events.agg(F.to_date(F.min("created_at")), F.to_date(F.max("created_at"))).first()
-    nowhere = customers.sparkSession.range(1).select(F.lit(UNKNOWN_REGION))
     grid = (
-        customers.select(or_default("region", UNKNOWN_REGION).alias("region"))
-        .union(nowhere)
-        .distinct()
-        .withColumn("event_day", F.explode(F.sequence(*[F.lit(day).cast("date") for day in period])))
-        .withColumn("event_type", F.explode(F.lit([*event_types, OTHER_EVENTS])))
+        events.sparkSession.range(cells.days)
+        .select(F.date_add(F.lit(cells.first_day), F.col("id").cast("int")).alias("event_day"))
+        .withColumn("event_type", F.explode(F.lit(sorted({*cells.event_types, OTHER_EVENTS}))))
+        .withColumn("region", F.explode(F.lit(sorted({*cells.regions, UNKNOWN_REGION}))))
     )
     scale = daily_weight / epsilon
     centred = unit_interval(hmac_sha256(F.to_json(F.struct(*cell)), secret)) - 0.5
     noise = -scale * F.signum("centred") * F.log1p(-2 * F.abs("centred"))
     noisy = F.rint(or_zero("weight") + noise).cast("bigint")
     return (
-        grid.join(bounded_behaviour_counts(events, customers, daily_weight, event_types), cell, "left")
+        grid.join(bounded_behaviour_counts(events, customers, cells, daily_weight), cell, "left")
         .withColumn("centred", centred)
         .select(
             *cell,
             noisy.alias("noisy_count"),
             F.greatest(noisy, F.lit(0)).alias("shown_count"),
+            F.lit(PRIVACY_UNIT).alias("privacy_unit"),
             F.lit(float(epsilon)).alias("epsilon"),
+            F.lit(float(epsilon * cells.days)).alias("epsilon_per_customer"),
             F.lit(float(scale)).alias("noise_scale"),
         )
     )

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import logging
 import secrets
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.domain import REGIONS
+from tillhouse.functions.times import DEFAULT_AS_OF, in_utc
 from tillhouse.operators import customers, deletions, privacy
 from tillhouse.sources.storage import materialise
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.sources.warehouse import Warehouse, publish
 
 TOKEN_SECRET_SETTING = "spark.tillhouse.token.secret"
-TRIAL_SECRET = "for trial runs only"
-
-log = logging.getLogger(__name__)
 
 
 def search_customers(
@@ -76,12 +76,12 @@ def tokenise_customer_pii(
 ) -> DataFrame:
     """Publish the customer table for analysts, with tokens in place of contact data.
 
-    The secret is the argument, else the setting ``spark.tillhouse.token.secret``. With neither, a
-    published trial secret is used and a warning is logged: such tokens protect nothing.
+    The secret is the argument, else the setting ``spark.tillhouse.token.secret``. Without one the job
+    refuses to run: anyone could try values against tokens made with a known secret.
     """
-    secret = secret or spark.conf.get(TOKEN_SECRET_SETTING, None) or TRIAL_SECRET
-    if secret == TRIAL_SECRET:
-        log.warning("%s is not set; these tokens are for trial runs only", TOKEN_SECRET_SETTING)
+    secret = secret or spark.conf.get(TOKEN_SECRET_SETTING, None)
+    if not secret:
+        raise ValueError(f"tokens need a secret: pass one, or set {TOKEN_SECRET_SETTING}")
     tokens = privacy.tokenise(read_table(spark, source_dir, "customers_source"), secret)
     return publish(tokens, "customer_tokens", output_dir)
 
@@ -91,13 +91,17 @@ def private_behaviour_counts(
     source_dir: str,
     output_dir: str | None = None,
     *,
+    as_of: datetime = DEFAULT_AS_OF,
+    days: int = 181,
+    regions: Sequence[str] = REGIONS,
     epsilon: float = 1.0,
     daily_weight: float = 5.0,
 ) -> DataFrame:
-    """Publish daily event counts by type and region, with differential privacy noise.
+    """Publish event counts by type and region for the ``days`` before ``as_of``, with differential privacy noise.
 
-    Every run draws fresh noise and so spends ``epsilon`` again.
+    Every run draws fresh noise and so spends ``epsilon`` again for each of its days.
     """
     events, people = read_tables(spark, source_dir, "store_events", "customers_source")
-    counts = privacy.private_behaviour_counts(events, people, secrets.token_hex(32), epsilon, daily_weight)
+    cells = privacy.Cells(in_utc(as_of).date() - timedelta(days), days, regions)
+    counts = privacy.private_behaviour_counts(events, people, cells, secrets.token_hex(32), epsilon, daily_weight)
     return publish(counts, "private_behaviour_counts", output_dir)
