@@ -8,13 +8,19 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import final_plan, frame, values
+from tests.helpers import final_plan, frame, table, values
 from tillhouse.operators.joins import count_up, lookup
+from tillhouse.operators.orders import order_documents
 from tillhouse.operators.ranking import first_per_key, top_per_key
 from tillhouse.operators.sequences import Sequences, number_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SMALL_SKEW = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.fixture
@@ -69,14 +75,7 @@ def test_a_large_limit_per_key_is_still_exact(skewed):
 
 
 def test_lookup_lets_spark_split_the_hot_key_where_a_plain_join_does_not(configure, skewed):
-    configure(
-        NO_BROADCASTS
-        | {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    configure(NO_BROADCASTS | SMALL_SKEW)
     dimension = skewed.groupBy("key").count()
     assert "skew=true" not in final_plan(skewed.join(dimension, "key", "left"))
     assert "skew=true" in final_plan(lookup(skewed, dimension, "key"))
@@ -87,3 +86,11 @@ def test_a_long_count_is_whole_and_shared_between_tasks():
     totals = counted.groupBy("last").agg(F.count_distinct("number"), F.count("*"), F.max("number"))
     assert values(totals) == [(1,) * 4, (400_001,) * 4]
     assert largest_task_share(counted) < 0.3
+
+
+def test_the_payments_of_a_hot_order_are_spread_over_tasks(configure, skewed):
+    configure(NO_BROADCASTS | NO_COALESCING | SMALL_SKEW)
+    lines = skewed.selectExpr("id AS feed_row", "id AS payment_id", "nvl(key, -1) AS order_id", "1L AS customer_id")
+    feed = table("order_feed").unionByName(lines.withColumn("product_id", F.lit(7)), allowMissingColumns=True)
+    documents = order_documents(feed, table("customers_source", dict(customer_id=1)), table("product_catalog"))
+    assert largest_task_share(documents.select(F.nullifzero(F.xxhash64("payment_id", "items")).alias("row"))) < 0.12

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.helpers import frame, values
+from tests.helpers import at, frame, values, write_source
 from tillhouse.operators.listing import Listing, filter_rows
 from tillhouse.plans.admin.jobs import list_products
 from tillhouse.plans.catalogue.jobs import search_products
@@ -71,3 +71,22 @@ def test_storefront_sorts(spark, data_dir, sort, column, descending):
 def test_a_score_bound_of_zero_is_no_bound(spark, small_source):
     zero, unbounded = (list_trust_scores(spark, small_source, max_score=bound) for bound in (0, None))
     assert values(zero) == values(unbounded) != []
+
+
+def test_a_deep_page_continues_where_a_shallow_one_ends(spark):
+    rows = spark.range(10_006).selectExpr("id", "nullif(format_string('%04d', id DIV 2), '0000') AS zone")
+    pages = [values(LISTING.page(rows, "zone:desc", page, 4), "position", "id") for page in (2500, 2501, 2502, 2503)]
+    assert sum(pages, []) == list(enumerate([8, 9, 6, 7, 4, 5, 2, 3, 0, 1], 9997))
+
+
+def test_an_order_whose_newest_version_no_longer_matches_is_left_out(spark, tmp_path):
+    versions = [(1, 7, "Paid"), (1, 7, "Refunded"), (2, 7, "Paid"), (2, 8, "Paid"), (3, 8, "Pending"), (3, 7, "Paid")]
+    lines = [
+        dict(order_id=order_id, customer_id=customer, order_level_payment_status=status, order_date=at("2025-03-01"))
+        for order_id, customer, status in versions
+    ]
+    # The payment of the third order is only on the version that does not match.
+    for line in lines[::2]:
+        line |= dict(payment_id=line["order_id"], payment_method="Credit Card")
+    source = write_source(tmp_path, order_feed=lines, customers_source=[dict(customer_id=7), dict(customer_id=8)])
+    assert values(search_orders(spark, source, customer_id=7, search=None), "order_id") == [3]

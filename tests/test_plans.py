@@ -6,11 +6,15 @@ import inspect
 import re
 from functools import partial
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from tillhouse.cli import jobs
 from tillhouse.operators.increments import increment
-from tillhouse.plans.orders.jobs import invoice_totals
+from tillhouse.plans.admin.jobs import list_customers
+from tillhouse.plans.customers.jobs import TOKEN_SECRET_SETTING
+from tillhouse.plans.ingest.jobs import append_order_feed, load_raw_feeds
+from tillhouse.plans.orders.jobs import invoice_totals, search_orders
 from tillhouse.session import concurrently
 from tillhouse.sources.tables import read_table
 
@@ -25,14 +29,21 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_no_job_pairs_all_rows_or_leaves_the_jvm(spark, small_source, monkeypatch):
-    plans, start_writing = [], DataFrameWriter.__init__
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """The plans of all that is written during the test."""
+    noted, start_writing = [], DataFrameWriter.__init__
 
     def noting_the_plan(writer, rows):
-        plans.append(plan_of(rows))
+        noted.append(plan_of(rows))
         start_writing(writer, rows)
 
     monkeypatch.setattr(DataFrameWriter, "__init__", noting_the_plan)
+    return noted
+
+
+def test_no_job_pairs_all_rows_or_leaves_the_jvm(spark, small_source, plans, configure):
+    configure({TOKEN_SECRET_SETTING: "made up for the test"})
     runs = [partial(job, spark, small_source) for job in jobs().values() if needs_only_a_source(job)]
     plans += map(plan_of, concurrently(spark, *runs))
     assert len(plans) > 2 * len(runs)
@@ -48,3 +59,29 @@ def test_unused_columns_are_not_read(spark, small_source, configure):
 def test_a_high_water_mark_reaches_the_scan(spark, small_source):
     fresh = increment(read_table(spark, small_source, "order_feed"), "feed_row", after=500)
     assert "GreaterThan(feed_row,500)" in plan_of(fresh)
+
+
+def test_the_filters_of_an_order_search_reach_the_scan_for_candidates(spark, small_source, plans, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    search_orders(spark, small_source, role="customer", user_id=7, search=None)
+    pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\]", plans[0]))
+    for condition in "EqualTo(customer_id,7)", "GreaterThanOrEqual(order_date,", "LessThanOrEqual(order_date,":
+        assert condition in pushed
+    assert "".join(plans).count("order_feed.parquet") == 2
+
+
+def test_a_deep_page_does_not_pass_the_rows_before_it_through_one_task(spark, small_source, plans):
+    plans.append(plan_of(list_customers(spark, small_source, page=1_000_000)))
+    assert not re.search("TakeOrderedAndProject", "".join(plans))
+
+
+def test_all_months_are_appended_in_one_pass(spark, small_source, plans):
+    append_order_feed(spark, small_source)
+    assert [plan.count("FileScan") for plan in plans] == [1]
+
+
+def test_uploads_are_chosen_without_sorting_their_contents(spark, small_source, plans):
+    load_raw_feeds(spark, small_source)
+    choice, contents = plans[:2]
+    assert re.search(r"Sort .*\n.*Project \[upload_id#\d+L, feed#\d+, path#\d+, isnull\(content", choice)
+    assert "Sort" not in contents and "Exchange hash" not in contents

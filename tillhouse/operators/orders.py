@@ -22,6 +22,7 @@ from tillhouse.functions.times import in_utc
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.listing import Listing, id_in, where_between, where_equal
 from tillhouse.operators.ranking import first_per_key, top_per_key
+from tillhouse.sources.storage import materialise
 
 ORDER_LINE_COLUMNS = (
     "feed_row",
@@ -35,6 +36,7 @@ ORDER_LINE_COLUMNS = (
 
 _HEADER = ("customer_id", "order_date", "total_amount", "order_level_payment_status")
 _PAYMENT = ("payment_id", "payment_method", "transaction_payment_status")
+_STATUS_NAMES = {"order_level_payment_status": "payment_status", "transaction_payment_status": "transaction_status"}
 
 ORDER_LISTING = Listing(
     sortable=("order_date", "total_amount", "payment_status", "transaction_status"),
@@ -50,6 +52,11 @@ def newest_first() -> list[Column]:
     return [F.desc_nulls_last("updated_at"), F.desc("feed_row")]
 
 
+def of_newest(value: Column | str) -> Column:
+    """Aggregate: the value on the first row of ``newest_first``."""
+    return F.max_by(value, F.struct("updated_at", "feed_row"))
+
+
 def units() -> Column:
     """The quantity of a line; one that states none is for a single unit."""
     return F.coalesce("quantity", F.lit(1))
@@ -77,18 +84,19 @@ def split_order_lines(feed: DataFrame) -> DataFrame:
     return lines.withColumnRenamed("order_level_payment_status", "order_status")
 
 
-def _as_first_seen(feed: DataFrame, key: str, *columns: str) -> DataFrame:
-    return feed.groupBy(key).agg(*[F.min_by(name, "feed_row").alias(name) for name in columns])
-
-
 def split_products(feed: DataFrame) -> DataFrame:
-    """Each product as first seen. Null counts as an id, so that a later check can report it."""
-    return _as_first_seen(feed, "product_id", "product_name", "category", "price")
+    """Each product as first seen. Null counts as an id, so that a later check can report it.
+
+    Products are few, so their first rows are found by number and fetched; the feed's texts are not sorted.
+    """
+    firsts = feed.groupBy("product_id").agg(F.min("feed_row").alias("feed_row")).select("feed_row")
+    return feed.join(firsts, "feed_row", "left_semi").select("product_id", "product_name", "category", "price")
 
 
 def split_payments(feed: DataFrame) -> DataFrame:
     """Each payment as first seen. Null counts as an id, so that a later check can report it."""
-    payments = _as_first_seen(feed, "payment_id", "order_id", "payment_method", "transaction_payment_status")
+    columns = ("order_id", "payment_method", "transaction_payment_status")
+    payments = feed.groupBy("payment_id").agg(*[F.min_by(name, "feed_row").alias(name) for name in columns])
     return payments.withColumnRenamed("transaction_payment_status", "payment_status")
 
 
@@ -99,8 +107,7 @@ def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def _per_order(lines: DataFrame, header: Sequence[str], *over_lines: Column) -> DataFrame:
     """Aggregate each order's lines, and take the ``header`` columns from the newest of them."""
-    newest = F.max_by(F.struct(*header), F.struct("updated_at", "feed_row"))
-    grouped = lines.groupBy("order_id").agg(newest.alias("header"), *over_lines)
+    grouped = lines.groupBy("order_id").agg(of_newest(F.struct(*header)).alias("header"), *over_lines)
     return grouped.select("*", "header.*").drop("header")
 
 
@@ -111,7 +118,7 @@ def _current(feed: DataFrame, part_id: str) -> DataFrame:
 
 
 def order_documents(feed: DataFrame, customers: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """One row per order of a known customer and payment, with the order's ``items`` as an array."""
+    """The rows of ``flat_orders``, each with its order's ``items`` as an array."""
     item = F.struct(
         F.col("product_id").alias("productId"),
         F.col("product_name").alias("productName"),
@@ -120,13 +127,10 @@ def order_documents(feed: DataFrame, customers: DataFrame, catalogue: DataFrame)
         units().alias("quantity"),
         F.col("image_url").alias("imageUrl"),
     )
-    orders = _per_order(
-        _current(feed, "product_id").join(catalogue.select("product_id", "image_url"), "product_id", "left"),
-        _HEADER,
-        F.sort_array(F.collect_list(F.when(F.col("product_id").isNotNull(), item))).alias("items"),
-    )
-    payments = _newest(feed, "order_id", "payment_id").select("order_id", *_PAYMENT)
-    return _with_customer(orders.join(payments, "order_id", "left"), customers, "items")
+    described = latest_items(feed).join(catalogue.select("product_id", "image_url"), "product_id", "left")
+    lists = described.groupBy("order_id").agg(F.sort_array(F.collect_list(item)).alias("items"))
+    documents = lookup(flat_orders(feed, customers), lists, "order_id")
+    return documents.withColumn("items", F.coalesce("items", F.array()))
 
 
 def with_items_as_text(documents: DataFrame) -> DataFrame:
@@ -141,7 +145,7 @@ def with_items_as_text(documents: DataFrame) -> DataFrame:
 
 
 def flat_orders(feed: DataFrame, customers: DataFrame) -> DataFrame:
-    """The order documents without their items.
+    """One row per order of a known customer and payment.
 
     Payments are joined to their order, rather than the reverse, so that an order with very many is split.
     """
@@ -149,10 +153,7 @@ def flat_orders(feed: DataFrame, customers: DataFrame) -> DataFrame:
     orders = _per_order(feed, _HEADER, F.bool_or(is_payment).alias("has_payments"))
     payment = [F.when(is_payment, F.col(name)).alias(name) for name in _PAYMENT]
     paid = lookup(_current(feed, "payment_id").select("order_id", *payment), orders, "order_id", "inner")
-    return _with_customer(paid.where(is_payment | ~F.col("has_payments")), customers)
-
-
-def _with_customer(paid: DataFrame, customers: DataFrame, *keep: str) -> DataFrame:
+    paid = paid.where(is_payment | ~F.col("has_payments"))
     return paid.join(customers.select("customer_id", "email"), "customer_id").select(
         "order_id",
         "payment_id",
@@ -163,7 +164,6 @@ def _with_customer(paid: DataFrame, customers: DataFrame, *keep: str) -> DataFra
         F.col("order_level_payment_status").alias("payment_status"),
         "payment_method",
         F.col("transaction_payment_status").alias("transaction_status"),
-        *keep,
     )
 
 
@@ -201,25 +201,36 @@ def find_orders(
 
     Only an ``admin`` sees other customers' orders. ``search`` is looked for in the catalogue names
     of an order's products and, if it is a number, also matches the order id.
+
+    The filters first find candidates at the scan: the orders of which *some* version passes. Only
+    those are built, and then filtered again, because it is the newest version that counts.
     """
-    orders = flat_orders(feed, customers)
-    if role == "admin":
-        orders = where_equal(orders, customer_id=customer_id)
-    else:
-        orders = orders.where(F.col("customer_id") == F.lit(user_id))
-    orders = where_equal(
-        orders,
-        payment_status=payment_status,
-        payment_method=payment_method,
-        transaction_status=transaction_status,
-    )
-    orders = where_between(orders, "order_date", start and in_utc(start), end and in_utc(end))
-    if not search:
-        return orders
-    products = catalogue.where(contains_loosely("name", search))
-    found = feed.join(products, "product_id", "left_semi").select("order_id")
-    found = found.union(feed.where(F.col("order_id") == id_in(search)).select("order_id"))
-    return orders.join(found.distinct(), "order_id", "left_semi")
+
+    def by_header(rows: DataFrame) -> DataFrame:
+        if role == "admin":
+            rows = where_equal(rows, customer_id=customer_id)
+        else:
+            rows = rows.where(F.col("customer_id") == F.lit(user_id))
+        rows = where_equal(rows, payment_status=payment_status)
+        return where_between(rows, "order_date", start and in_utc(start), end and in_utc(end))
+
+    def by_payment(rows: DataFrame) -> DataFrame:
+        return where_equal(rows, payment_method=payment_method, transaction_status=transaction_status)
+
+    versions = feed.withColumnsRenamed(_STATUS_NAMES)
+    # An order's header and a payment may come from different rows, so only one of the two narrows the scan.
+    candidates = by_header(versions)
+    if candidates is versions:
+        candidates = by_payment(versions)
+    if search:
+        products = catalogue.where(contains_loosely("name", search))
+        found = feed.join(products, "product_id", "left_semi").select("order_id")
+        found = found.union(feed.where(F.col("order_id") == id_in(search)).select("order_id"))
+        candidates = lookup(candidates, found.distinct(), "order_id", "left_semi")
+    if candidates is not versions:
+        lines = feed.select("order_id", "updated_at", "feed_row", *_HEADER, *_PAYMENT)
+        feed = materialise(lookup(lines, candidates.select("order_id").distinct(), "order_id", "left_semi"))
+    return by_payment(by_header(flat_orders(feed, customers)))
 
 
 def page_of_orders(found: DataFrame, sort: str | None = None, page: Any = 1, size: Any = None) -> DataFrame:

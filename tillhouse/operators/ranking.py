@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sequences import number_rows
+from tillhouse.sources.storage import materialise
+
 Order = Sequence[Column | str]
 
 _SALTS = 256
+_ROWS_FOR_ONE_TASK = 10_000
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
@@ -36,8 +40,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 def top_rows(rows: DataFrame, order: Order, count: int, skip: int = 0) -> DataFrame:
     """The ``count`` rows that follow the first ``skip``, with their ``position`` from ``skip + 1``.
 
-    Only the rows that pass the limit meet in one task to be numbered.
+    A limit sends all rows up to its end through one task, the skipped ones too. So deep down a
+    table, the rows are instead sorted and numbered by many tasks.
     """
     ordered = rows.orderBy(*order)
+    if skip + count > _ROWS_FOR_ONE_TASK:
+        places = materialise(ordered.withColumn("_place", F.monotonically_increasing_id()))
+        position, kind = F.col("position"), "int" if skip + count < 2**31 else "bigint"
+        chosen = number_rows(places, [], ["_place"], "position").where(position.between(skip + 1, skip + count))
+        return chosen.select(position.cast(kind), *rows.columns).orderBy(position)
     chosen = (ordered.offset(skip) if skip else ordered).limit(count)
     return chosen.select((F.row_number().over(Window.orderBy(*order)) + skip).alias("position"), "*")

@@ -1,16 +1,26 @@
-"""Administrators' listings."""
+"""Administrators' listings and their exports."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators import catalogue, customers
+from tillhouse.functions.measures import MONEY
+from tillhouse.operators import catalogue, customers, orders
+from tillhouse.operators.joins import stack
 from tillhouse.operators.listing import Listing, filter_rows
-from tillhouse.plans.orders.jobs import latest_orders
-from tillhouse.sources.tables import read_table
+from tillhouse.operators.sequences import number_rows
+from tillhouse.plans.orders.jobs import CUSTOMER_EXPORT, ORDER_EXPORT, PRODUCT_EXPORT, labelled, latest_orders
+from tillhouse.session import concurrently
+from tillhouse.sources.formats import CSV
+from tillhouse.sources.storage import materialise
+from tillhouse.sources.tables import read_table, read_tables
+from tillhouse.sources.warehouse import Warehouse
 
 PRODUCT_COLUMNS = ("product_id", "name", "category", "price", "created_at", "updated_at")
 CUSTOMER_COLUMNS = ("customer_id", "email", "first_name", "last_name", "role", "region", "signup_date", "updated_at")
@@ -18,6 +28,22 @@ ORDER_LISTING = Listing(
     sortable=("order_date", "total_amount", "order_status"), default_sort="order_date:desc", key=("order_id",)
 )
 
+# The filters and the sort of each grid in the regular export.
+REGULAR_EXPORTS = {
+    "products": ({"min_price": 5, "max_price": 120}, "price:desc"),
+    "customers": ({"role": "customer"}, "signup_date:desc"),
+    "orders": (
+        {"payment_status": "Paid", "transaction_status": "Completed", "start": "2025-02-01", "end": "2025-06-01"},
+        "total_amount:desc",
+    ),
+}
+# The labelled columns by which the records of each export are listed.
+_LISTED_AS = {
+    "products": {"ID": "record_id", "Name": "label", "Price": "amount", "Created At": "record_time"},
+    "customers": {"ID": "record_id", "Email": "label", "Signup Date": "record_time"},
+    "orders": {"Order ID": "record_id", "Customer": "label", "Total": "amount", "Order Date": "record_time"},
+}
+
 
 def list_products(
     spark: SparkSession,
@@ -61,3 +87,57 @@ def list_orders(
     """One page of the orders as they stand, newest first, filtered on any of the columns shown."""
     shown = latest_orders(spark, source_dir).drop("feed_row")
     return ORDER_LISTING.page(filter_rows(shown, filters, shown.columns), sort, page, size)
+
+
+def _grid(
+    spark: SparkSession, source_dir: str, grid: str, filters: Mapping[str, Any], search: str | None, sort: str | None
+) -> DataFrame:
+    """All rows that a grid shows, sorted and labelled for export."""
+    if grid == "products":
+        products = read_table(spark, source_dir, "product_catalog")
+        found = catalogue.find_products(products, **filters, search=search, match_id=True)
+        return labelled(found.orderBy(*catalogue.ADMIN_LISTING.order(sort)), PRODUCT_EXPORT)
+    if grid == "customers":
+        found = customers.find_customers(read_table(spark, source_dir, "customers_source"), **filters, search=search)
+        return labelled(found.orderBy(*customers.CUSTOMER_LISTING.order(sort)), CUSTOMER_EXPORT)
+    tables = read_tables(spark, source_dir, "order_feed", "customers_source", "product_catalog")
+    dates = {name: datetime.fromisoformat(str(filters[name])) for name in ("start", "end") if filters.get(name)}
+    found = orders.find_orders(*tables, role="admin", **{**filters, **dates}, search=search)
+    in_order = materialise(found).orderBy(*orders.ORDER_LISTING.order(sort))
+    return labelled(in_order.withColumnRenamed("email", "customer_email"), ORDER_EXPORT)
+
+
+def export_admin_grids(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    grid: str | None = None,
+    filters: Mapping[str, Any] | None = None,
+    search: str | None = None,
+    sort: str | None = None,
+) -> DataFrame:
+    """Export all that a grid shows as the sorted CSV table ``<grid>_grid``; list the records as read back.
+
+    Without a ``grid``, the regular exports of all three are made. ``sort`` is ``column`` or
+    ``column:desc``, and an unknown one means the grid's date, newest first. The filters are:
+
+    products: category, min_price, max_price; ``search`` looks at the name and the id.
+    customers: role, customer_id, email; ``search`` looks at the names and the email.
+    orders: customer_id, payment_status, transaction_status, payment_method, start, end; ``search``
+    looks at the id and the names of the products.
+    """
+    if grid not in REGULAR_EXPORTS and (grid or filters or search or sort):
+        raise ValueError(f"the grid must be one of {', '.join(REGULAR_EXPORTS)}")
+    exports = {grid: (filters or {}, sort)} if grid else REGULAR_EXPORTS
+    with Warehouse(spark, output_dir).release() as release:
+
+        def export(name: str, filters: Mapping[str, Any], sort: str | None) -> DataFrame:
+            written = release.replace(f"{name}_grid", _grid(spark, source_dir, name, filters, search, sort), CSV)
+            place = {"grid": F.lit(name), "file": F.input_file_name(), "row": F.monotonically_increasing_id()}
+            return labelled(written, _LISTED_AS[name]).withColumns(place)
+
+        records = concurrently(spark, *[partial(export, name, *choice) for name, choice in exports.items()])
+    amounts = spark.range(0).select(F.lit(None).cast(MONEY).alias("amount"))
+    numbered = number_rows(materialise(stack([*records, amounts])), ["grid"], ["file", "row"], "position")
+    return numbered.select("grid", "position", "record_id", "label", "amount", "record_time")

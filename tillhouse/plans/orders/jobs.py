@@ -105,7 +105,8 @@ def search_orders(
     return paged.drop("payment_status", "transaction_status")
 
 
-def _labelled(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+def labelled(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+    """The columns of an export, under their labels."""
     return rows.select(*labels).toDF(*labels.values())
 
 
@@ -114,9 +115,9 @@ def export_orders_csv(spark: SparkSession, source_dir: str, output_dir: str | No
     feed, customers, catalogue = read_tables(spark, source_dir, "order_feed", "customers_source", "product_catalog")
     flat = orders.flat_orders(feed, customers).withColumnRenamed("email", "customer_email")
     exports = {
-        "orders_export": _labelled(flat, ORDER_EXPORT),
-        "products_export": _labelled(catalogue, PRODUCT_EXPORT),
-        "customers_export": _labelled(customers, CUSTOMER_EXPORT),
+        "orders_export": labelled(flat, ORDER_EXPORT),
+        "products_export": labelled(catalogue, PRODUCT_EXPORT),
+        "customers_export": labelled(customers, CUSTOMER_EXPORT),
     }
     with Warehouse(spark, output_dir).release() as release:
         return release.replace_all(exports, file_format=CSV)["orders_export"].toDF(*ORDER_EXPORT)
