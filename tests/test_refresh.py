@@ -6,6 +6,7 @@ import csv
 import io
 import json
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from tests.helpers import assert_same_rows, at, rows_of, run_sql, text_of, value
 from tillhouse.cli import main
 from tillhouse.operators import trust
 from tillhouse.operators.quality import QualityGateError
+from tillhouse.plans.admin.jobs import export_admin_grids
 from tillhouse.plans.loyalty.jobs import loyalty_recommendations
 from tillhouse.plans.orders.jobs import export_orders_csv
 from tillhouse.plans.refresh.jobs import FEEDS, trust_transparency_refresh, warehouse_refresh
@@ -109,6 +111,38 @@ def test_resolved_stock_alerts_disappear(spark, tmp_path, output):
     assert spark.table("operations.stock_alerts").isEmpty() and warehouse.read("critical_stock_digest").isEmpty()
 
 
+def test_a_refresh_also_resolves_the_named_alerts_and_their_digest(spark, tmp_path, output):
+    stock_alerts(spark, write_source(tmp_path / "bad", stockist_inventory=[dict(area_id="a")]), output)
+    assert values(spark.table("analytics.critical_stock_digest"), "area_ids") == ["a"]
+    line = dict(order_id=1, customer_id=1, order_date=at("2025-05-01"), total_amount=Decimal(1))
+    warehouse_refresh(spark, write_source(tmp_path / "good", order_feed=[line, line]), output)
+    names = ["stock_alerts", "critical_stock_digest", "fact_order_items", "order_rejects"]
+    assert [spark.table(f"analytics.{name}").count() for name in names] == [0, 0, 1, 1]
+
+
+def test_the_schema_is_created_without_an_output_folder_too(spark, small_source):
+    alerts = stock_alerts(spark, small_source, schema="brand_new")
+    assert values(spark.table("brand_new.stock_alerts")) == values(alerts) != []
+
+
+def test_a_grid_is_exported_as_filtered_and_sorted(spark, tmp_path, output):
+    names = ['Lamp, "tall"', "Rug", "lamp\nshade", "Old lamp"]
+    products = [
+        dict(product_id=number, name=name, price=Decimal(number), created_at=at(f"2025-05-0{number}"))
+        for number, name in enumerate(names, 1)
+    ]
+    source = write_source(tmp_path, product_catalog=products)
+    export = partial(export_admin_grids, spark, source, output, grid="products")
+    by_name = export(filters={"max_price": 3}, search="lamp", sort="name")
+    assert values(by_name, "position", "label") == [(1, names[0]), (2, names[2])]
+    records = csv.reader(io.StringIO(text_of(*Warehouse(spark, output).folders("products_grid"))))
+    assert [record[:2] for record in records] == [["ID", "Name"], ["1", names[0]], ["3", names[2]]]
+    assert values(export(sort="unknown"), "position", "record_id") == [(1, 4), (2, 3), (3, 2), (4, 1)]
+    assert export(grid="customers").columns == by_name.columns
+    with pytest.raises(ValueError, match="must be one of"):
+        export(grid="payments")
+
+
 def test_exports_carry_the_administrators_labels(spark, small_source, output):
     export_orders_csv(spark, small_source, output)
     warehouse = Warehouse(spark, output)

@@ -22,6 +22,17 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def prorated(amount: Column | str, part: Column | str, whole: Column | str) -> Column:
+    """The money ``amount * part / whole``, exact halves away from zero; 0 where ``whole`` is.
+
+    It is worked out in whole cents, because a decimal division would round once before the result does.
+    """
+    amount, part, whole = ((as_column(value) * 100).cast("decimal(18,0)") for value in (amount, part, whole))
+    cents = F.call_function("div", 2 * F.abs(amount * part) + F.abs(whole), F.nullifzero(2 * F.abs(whole)))
+    signed = F.when((amount * part < 0) != (whole < 0), -cents).otherwise(cents)
+    return money(or_zero(signed) * Decimal("0.01"))
+
+
 def holds(condition: Column | str) -> Column:
     """True where the condition is true; unknown counts as false."""
     return F.coalesce(condition, F.lit(False))

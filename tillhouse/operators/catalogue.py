@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_text import json_array_or_empty
+from tillhouse.functions.json_text import json_array_or_empty, json_strings, to_json_with_nulls
 from tillhouse.functions.measures import holds
 from tillhouse.functions.parsing import plain_decimal
 from tillhouse.functions.patches import patch
@@ -17,9 +17,10 @@ from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.listing import Listing, id_in, where_between, where_equal
 from tillhouse.operators.orders import units
 from tillhouse.operators.ranking import top_per_key
+from tillhouse.operators.reviews import reviewer_name
 from tillhouse.operators.screening import Changed, screen
 from tillhouse.operators.upserts import apply_patches
-from tillhouse.operators.validation import member, price_text, product_faults, requests, supplies
+from tillhouse.operators.validation import member, product_faults, requests, supplies
 from tillhouse.sources.storage import materialise
 
 WRITABLE_FIELDS = ("name", "category", "price", "image_url")
@@ -76,9 +77,43 @@ def product_stats(catalogue: DataFrame, items: DataFrame, events: DataFrame) ->
         "total_sold",
         "review_count",
         "average_rating",
+        *_sustainability(),
+        _certification_count().alias("certification_count"),
+    )
+
+
+def _sustainability() -> list[Column]:
+    return [
         F.col("csr.carbon_footprint_kg").cast("decimal(18,2)").alias("carbon_footprint_kg"),
         or_default("csr.data_completeness", "missing").alias("data_completeness"),
-        _certification_count().alias("certification_count"),
+    ]
+
+
+def product_details(catalogue: DataFrame, items: DataFrame, events: DataFrame, recent_orders: DataFrame) -> DataFrame:
+    """All that a product's page shows, given the rows of ``recent_orders_per_product``. Lists are written as text."""
+    order = F.struct(
+        F.col("order_id").alias("id"),
+        F.col("order_date").alias("date"),
+        F.col("total_amount").alias("totalAmount"),
+        F.col("payment_status").alias("status"),
+    )
+    newest_first = F.sort_array(F.collect_list(F.struct("position", order.alias("order"))))["order"]
+    lists = recent_orders.groupBy("product_id").agg(newest_first.alias("orders"))
+    products = with_sales_and_ratings(catalogue, items, events).join(lists, "product_id", "left")
+    return products.select(
+        "product_id",
+        *WRITABLE_FIELDS,
+        "created_at",
+        "total_sold",
+        "review_count",
+        "average_rating",
+        *_sustainability(),
+        "csr.last_verified",
+        "csr.data_source",
+        F.concat_ws("|", json_strings("csr.supplier_certifications")).alias("certifications"),
+        F.concat_ws("|", _alerts()).alias("alerts"),
+        F.concat_ws(",", F.col("orders.id").cast("array<string>")).alias("recent_order_ids"),
+        or_default(to_json_with_nulls(F.col("orders")), "[]").alias("recent_orders"),
     )
 
 
@@ -99,15 +134,18 @@ def find_products(
     return found.where(by_name | (F.col("product_id") == id_in(search)) if match_id else by_name)
 
 
-def sustainability_alerts(catalogue: DataFrame) -> DataFrame:
-    """One row per product and gap in its sustainability data."""
+def _alerts() -> Column:
     alerts = {
         "Carbon footprint data pending supplier confirmation": F.col("csr.carbon_footprint_kg").isNull(),
         "Supplier certifications not yet documented": _certification_count() == 0,
         "CSR data marked as missing; please verify before promoting": F.col("csr.data_completeness") == "missing",
     }
-    raised = F.array_compact(F.array(*[F.when(applies, message) for message, applies in alerts.items()]))
-    listed = catalogue.select("product_id", F.posexplode(raised).alias("position", "message"))
+    return F.array_compact(F.array(*[F.when(applies, message) for message, applies in alerts.items()]))
+
+
+def sustainability_alerts(catalogue: DataFrame) -> DataFrame:
+    """One row per product and gap in its sustainability data."""
+    listed = catalogue.select("product_id", F.posexplode(_alerts()).alias("position", "message"))
     return listed.withColumn("position", F.col("position") + 1)
 
 
@@ -116,12 +154,11 @@ def latest_reviews(
 ) -> DataFrame:
     """A page of each product's reviews, newest first, with the name of whoever wrote them."""
     newest = top_per_key(reviews(events), ["product_id"], [F.desc("created_at"), F.desc("event_id")], skip + count)
-    name = or_default(trimmed(F.concat_ws(" ", "first_name", "last_name")), "Customer")
     return (
         newest.where(F.col("position") > skip)
         .join(catalogue.select("product_id"), "product_id")
         .join(customers, "customer_id", "left")
-        .select("product_id", "position", "event_id", "created_at", "rating", "comment", name.alias("customer_name"))
+        .select("product_id", "position", "event_id", "created_at", "rating", "comment", reviewer_name())
     )
 
 
@@ -142,7 +179,7 @@ def _product_requests(events: DataFrame) -> DataFrame:
     values = {
         "name": trimmed(member("name")),
         "category": trimmed(member("category")),
-        "price": plain_decimal(price_text()),
+        "price": plain_decimal(member("price")),
         "image_url": empty_to_null(member("image_url")),
     }
     faults = {

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.patches import patch
 from tillhouse.functions.times import valid_to
+from tillhouse.operators.joins import stack
 from tillhouse.operators.sequences import Sequences
 from tillhouse.sources.storage import materialise
 
@@ -40,3 +41,21 @@ def versions(changes: DataFrame, key: str, order: Sequence[str], tracked: Sequen
         valid_to("next.value").alias("valid_to"),
         F.col("next").isNull().alias("current_flag"),
     )
+
+
+def version_at(facts: DataFrame, history: DataFrame, key: str, moment: str, name: str) -> DataFrame:
+    """Add the column ``name``: the greatest of the key's ``versions`` that is valid from ``moment`` or earlier.
+
+    A null ``valid_from`` is before all times, and a fact without a time gets no version. Facts and
+    versions are walked together in time order, so no fact is paired with each version of a busy key.
+    """
+    points = [
+        history.select(key, F.col("valid_from").alias(moment), "version_number", F.lit(False).alias("is_fact")),
+        facts.withColumn("is_fact", F.lit(True)),
+    ]
+    timeline, number = stack(points), F.col("version_number")
+    # Only a first version can be dated after the ones that follow it, so it counts only where none of them does.
+    seen = {"later_version": F.when(number > 1, number), "any_version": number}
+    scanned = Sequences(timeline, [key], [moment, "is_fact", "version_number"]).scan(timeline, previous=seen)
+    version = F.when(F.col(moment).isNotNull(), F.coalesce(*seen))
+    return scanned.where("is_fact").select(*facts.columns, version.alias(name))

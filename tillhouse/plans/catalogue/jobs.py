@@ -5,8 +5,12 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators import catalogue, orders
+from tillhouse.operators.increments import not_listed_in
+from tillhouse.operators.joins import stack
+from tillhouse.operators.reviews import vet_reviews
 from tillhouse.sources.tables import read_table, read_tables
 from tillhouse.sources.warehouse import Warehouse, publish
 
@@ -17,6 +21,13 @@ def product_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalogue.product_stats(products, orders.latest_items(feed), events)
 
 
+def product_details(spark: SparkSession, source_dir: str, *, recent_orders: int = 5) -> DataFrame:
+    """Every product's detail document: sales, ratings, certifications and their source, alerts and recent orders."""
+    products, feed, events = read_tables(spark, source_dir, "product_catalog", "order_feed", "store_events")
+    recent = orders.recent_orders_per_product(feed, products, recent_orders)
+    return catalogue.product_details(products, orders.latest_items(feed), events, recent)
+
+
 def search_products(
     spark: SparkSession,
     source_dir: str,
@@ -60,6 +71,22 @@ def latest_product_reviews(spark: SparkSession, source_dir: str, *, count: int =
     return catalogue.latest_reviews(*tables, count, skip)
 
 
+def store_product_reviews(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append new reviews to the review table and the refused ones to its rejects; return the outcome of each so far.
+
+    A request that either table has is passed over, so a batch can be applied again.
+    """
+    events, products, people = read_tables(spark, source_dir, "store_events", "product_catalog", "customers_source")
+    warehouse, names = Warehouse(spark, output_dir), ("product_reviews", "review_rejects")
+    decided = stack(warehouse.read_or_empty(name, events.schema).select("event_id") for name in names)
+    pending = not_listed_in(decided, events.where(F.col("event_type") == "review_create"), "event_id")
+    with warehouse.release() as release:
+        release.divide(vet_reviews(pending, products, people), *names, append=True)
+    stored, refused = map(warehouse.read, names)
+    outcomes = refused.select("event_id", "product_id", "customer_id", F.col("reasons").alias("outcome"))
+    return stack([outcomes, stored.drop("errors").withColumn("outcome", F.lit("inserted"))])
+
+
 def category_bundles(spark: SparkSession, source_dir: str, *, size: int = 4) -> DataFrame:
     """One bundle per category, made of its first products."""
     return catalogue.category_bundles(read_table(spark, source_dir, "product_catalog"), size)

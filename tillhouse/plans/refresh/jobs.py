@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import DEFAULT_AS_OF
-from tillhouse.operators import deliveries, distributors, loyalty, orders, quality, sales, stock, support, trust
+from tillhouse.operators import deliveries, distributors, loyalty, orders, quality, sales, star, stock, support, trust
+from tillhouse.operators.catalogue import product_history
+from tillhouse.operators.customers import contact_history
 from tillhouse.plans.logistics.jobs import logistics_snapshot
 from tillhouse.plans.trust.jobs import customer_trust_scores
 from tillhouse.session import concurrently
@@ -58,6 +61,8 @@ PUBLISHED_WHEN_EMPTY = ("stock_alerts",)
 
 TRANSPARENCY_TABLES = {"customer_trust_scores": customer_trust_scores, "logistics_snapshot": logistics_snapshot}
 
+log = logging.getLogger(__name__)
+
 
 class _Refresh:
     """The steps of one refresh. Later steps read the tables that earlier ones wrote."""
@@ -80,7 +85,7 @@ class _Refresh:
         concurrently(self.spark, self.build_sales, self.build_trust)
 
     def gate_orders(self) -> None:
-        vetted = quality.vet_order_lines(self.raw["order_feed"], orders.newest_first())
+        vetted = quality.vet_order_lines(self.raw["order_feed"], orders.of_newest("feed_row"))
         lines, rejects = self.release.divide(vetted, "order_lines", "order_rejects")
         quality.enforce(quality.order_quality_report(lines))
         self.built.update(order_lines=lines, order_rejects=rejects)
@@ -108,6 +113,7 @@ class _Refresh:
             logistics_sla=lambda: deliveries.logistics_sla(parcels, inventory, latest),
             stock_alerts=lambda: stock.stock_alerts(stock.area_totals(inventory), self.as_of),
         )
+        self.release.replace("critical_stock_digest", stock.critical_digest(self.built["stock_alerts"]))
 
     def build_trust(self) -> None:
         lines, parcels = self.built["order_lines"], self.raw["delivery_feed"]
@@ -135,7 +141,8 @@ def warehouse_refresh(
     """Rebuild the fifteen warehouse tables from the raw feeds; return the row count of each.
 
     Faulty and superseded order lines are quarantined, and the rest must pass the quality gate. All
-    tables become current in one release, so a failure anywhere leaves the earlier ones in place.
+    tables become current in one release, with the digest of the new stock alerts, so a failure
+    anywhere leaves the earlier ones in place.
     """
     with Warehouse(spark, output_dir).release() as release:
         refresh = _Refresh(spark, source_dir, release, as_of)
@@ -144,6 +151,32 @@ def warehouse_refresh(
     return row_counts(refresh.built).orderBy("table_name")
 
 
+def order_star_refresh(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, schema: str | None = None
+) -> DataFrame:
+    """Publish the order star, ``fact_order`` with ``dim_customer`` and ``dim_product``; return the facts by name.
+
+    The facts are stored in folders by ``order_day``. Lines that have no customer or product version
+    stay in them, and are logged and listed in ``fact_order_unmatched`` before anything is published.
+    """
+    feed, people, events, parcels = read_tables(
+        spark, source_dir, "order_feed", "customers_source", "store_events", "delivery_feed"
+    )
+    warehouse = Warehouse(spark, output_dir, schema=schema)
+    with warehouse.release() as release:
+        dimensions = concurrently(
+            spark,
+            lambda: release.replace("dim_customer", contact_history(people, events)),
+            lambda: release.replace("dim_product", product_history(feed)),
+        )
+        facts = star.order_facts(orders.latest_items(feed), *dimensions, parcels)
+        by_day = facts.withColumn("order_day", F.to_date("order_date")).hint("rebalance", "order_day")
+        stored = release.replace("fact_order", by_day, partition_by=["order_day"])
+        if unmatched := release.replace("fact_order_unmatched", star.unmatched_lines(stored)).count():
+            log.warning("%d order lines have no customer or product version", unmatched)
+    return warehouse.read_by_name("fact_order").drop("order_day")
+
+
 def trust_transparency_refresh(
     spark: SparkSession,
     source_dir: str,
