@@ -10,6 +10,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the source fold
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from tillhouse.llm.packing import pack
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.tokenising import token_pieces
 from tillhouse.llm.toxicity import drop_toxic, train_toxicity
-from tillhouse.session import prepare
-from tillhouse.sources.storage import materialise
+from tillhouse.session import build_session, prepare
+from tillhouse.sources.storage import Location, fresh_folder, short_lived_copies
 from tillhouse.sources.tables import read_unchecked
 
 
@@ -68,9 +70,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read by the next stage."""
-    docs = read_unchecked(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the pieces as written to the new folder ``output_dir``.
+
+    Each stage's result is written to the shared folder and read by the next, and removed once that
+    one's is complete. Without ``output_dir``, the last one stays there.
+    """
+    docs, previous = read_unchecked(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        result = Location(spark, fresh_folder(spark, name)).claim()
+        folder = output_dir if output_dir and name == STAGES[-1][0] else result.url
+        with short_lived_copies():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        if previous:
+            previous.remove_if_own()
+        docs, previous = spark.read.parquet(folder), result
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("sf_dir", metavar="source_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    options = vars(parser.parse_args())
+    run(build_session(), **options)
