@@ -13,7 +13,7 @@ from datetime import date, datetime, timezone
 from decimal import Decimal
 from functools import partial
 from importlib import import_module
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -26,9 +26,13 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function of a ``jobs`` module that takes a session and a source folder."""
+    """The shop's jobs, from the ``jobs`` module of each domain and of the streams."""
     domains = [f"plans.{found.name}" for found in pkgutil.iter_modules(plans.__path__) if found.ispkg]
-    modules = [import_module(f"tillhouse.{domain}.jobs") for domain in [*domains, "streaming"]]
+    return jobs_in(*[import_module(f"tillhouse.{domain}.jobs") for domain in [*domains, "streaming"]])
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of these modules that takes a session and a source folder."""
     return {
         name: function
         for module in modules
@@ -60,10 +64,10 @@ def _convert(kind: Any, value: Any) -> Any:
     return Decimal(str(value)) if kind is Decimal else kind(value)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job and print the start of its result.")
+def _parser(offered: Mapping[str, Job], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job and print the start of its result.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -83,8 +87,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None, program: str = "tillhouse"
+) -> None:
+    options = vars(_parser(offered or jobs(), program).parse_args(arguments))
     job, folder, file_format = options.pop("job"), options.pop("save"), FORMATS[options.pop("save_as")]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
