@@ -40,11 +40,14 @@ def test_a_document_goes_where_its_middle_lies():
     ]
 
 
-def test_a_hot_id_is_spread_over_tasks_without_python(spark, configure):
+@pytest.mark.parametrize("text", ["string(id)", "'one text'"])
+def test_a_hot_id_or_row_is_spread_over_tasks_without_python(spark, configure, text):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    docs = spark.range(30_000).selectExpr("IF(id % 2 = 0, NULL, id) AS doc_id", "CAST(id AS string) AS text")
+    docs = spark.range(30_000).selectExpr("IF(id % 2 = 0, NULL, id) AS doc_id", f"{text} AS text")
     sharded = assign_shards(docs, 24)
     assert max(values(sharded.groupBy(F.spark_partition_id()).count(), "count")) < 10_000
+    slots = values(sharded.groupBy("shard").agg(F.count("*"), F.count_distinct("slot"), F.max("slot") + 1))
+    assert len(slots) == 24 and all(rows == distinct == end for _, rows, distinct, end in slots)
     assert "Python" not in final_plan(sharded)
 
 

@@ -29,9 +29,14 @@ def assign_shards(docs: DataFrame, shards: int, row_bytes: int = 8) -> DataFrame
     if shards < 1 or row_bytes < 1:
         raise ValueError("shards and row_bytes must be at least 1")
     sized = docs.withColumn("size", or_zero(F.octet_length("text")).cast("long") + row_bytes)
-    sizes = materialise(sized.select(document_key().alias("key"), "size"))
-    ranges = Ranges.over(sizes, F.col("key"))
-    part, before, first = (spare_name(docs, stem) for stem in ("part", "before", "first"))
+    part, before, first, copy = (spare_name(docs, stem) for stem in ("part", "before", "first", "copy"))
+    key = document_key()
+    sizes, ranges = _divide(sized, key)
+    if len(set(ranges.cuts)) < len(ranges.cuts):
+        # One row is repeated often enough to fill a range. Stored with a number each, its copies can be parted.
+        sized = materialise(sized.withColumn(copy, F.monotonically_increasing_id()))
+        key = key.withField("copy", F.col(copy))
+        sizes, ranges = _divide(sized, key)
     offsets = materialise(_offsets(ranges.number(sizes, F.col("key"), part), part, before))
 
     def locate(rows: DataFrame, key: Column) -> DataFrame:
@@ -46,8 +51,14 @@ def assign_shards(docs: DataFrame, shards: int, row_bytes: int = 8) -> DataFrame
 
     # The two broadcasts have one row per range and one per shard, whatever the size of the table.
     firsts = locate(sizes, F.col("key")).groupBy(F.col("shard").alias(part)).agg(F.min("slot").alias(first))
-    located = locate(sized, document_key()).join(F.broadcast(firsts), F.col("shard") == F.col(part))
-    return located.withColumn("slot", F.col("slot") - F.col(first)).drop(part, first)
+    located = locate(sized, key).join(F.broadcast(firsts), F.col("shard") == F.col(part))
+    return located.withColumn("slot", F.col("slot") - F.col(first)).drop(part, first, copy)
+
+
+def _divide(sized: DataFrame, key: Column) -> tuple[DataFrame, Ranges]:
+    """The ``key`` and ``size`` of every row, and ranges of the keys."""
+    sizes = materialise(sized.select(key.alias("key"), "size"))
+    return sizes, Ranges.over(sizes, F.col("key"))
 
 
 def _offsets(sizes: DataFrame, part: str, name: str) -> DataFrame:
@@ -61,5 +72,5 @@ def _offsets(sizes: DataFrame, part: str, name: str) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder: one Parquet file per shard, in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    """Write the result of ``assign_shards`` to a new folder. In name order, a shard's files hold its slots in order."""
+    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
