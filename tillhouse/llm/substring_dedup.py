@@ -83,7 +83,9 @@ def repeated_spans(docs: DataFrame, window_words: int, bucket_bytes: int) -> Dat
             yield from map(pa.RecordBatch.from_struct_array, _count(parcels, window_words, 2 * bucket_bytes))
 
     origin = f"key {texts.schema['key'].dataType.simpleString()}, start int, end int"
-    parcels = map_batches(texts, send, f"bucket long, origins array<struct<{origin}>>, packed binary")
+    # In a fixed order, a retried task slices its texts alike and so settles the same copies.
+    in_order = texts.sortWithinPartitions("key.text_hash", "key.doc_id")
+    parcels = map_batches(in_order, send, f"bucket long, origins array<struct<{origin}>>, packed binary")
     return map_batches(parcels.repartition("bucket").sortWithinPartitions("bucket"), count, origin)
 
 
