@@ -1,4 +1,7 @@
-"""Boundary cases whose answers were worked out by hand, independently of the jobs' SQL statements."""
+"""Boundary cases whose answers were worked out by hand, independently of the jobs' SQL statements.
+
+All contact data and payloads are made up for the tests.
+"""
 
 from __future__ import annotations
 

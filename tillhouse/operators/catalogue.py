@@ -17,7 +17,7 @@ from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.listing import Listing, id_in, where_between, where_equal
 from tillhouse.operators.orders import units
 from tillhouse.operators.ranking import top_per_key
-from tillhouse.operators.reviews import reviewer_name
+from tillhouse.operators.reviews import author_name
 from tillhouse.operators.screening import Changed, screen
 from tillhouse.operators.upserts import apply_patches
 from tillhouse.operators.validation import member, product_faults, requests, supplies
@@ -158,7 +158,7 @@ def latest_reviews(
         newest.where(F.col("position") > skip)
         .join(catalogue.select("product_id"), "product_id")
         .join(customers, "customer_id", "left")
-        .select("product_id", "position", "event_id", "created_at", "rating", "comment", reviewer_name())
+        .select("product_id", "position", "event_id", "created_at", "rating", "comment", author_name())
     )
 
 

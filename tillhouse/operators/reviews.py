@@ -9,7 +9,7 @@ from tillhouse.functions.text import first_label, labels, or_default, trimmed
 from tillhouse.operators.validation import review_faults
 
 
-def reviewer_name() -> Column:
+def author_name() -> Column:
     """The name shown beside a review, from a customer's ``first_name`` and ``last_name``."""
     return or_default(trimmed(F.concat_ws(" ", "first_name", "last_name")), "Customer").alias("customer_name")
 
@@ -28,7 +28,7 @@ def vet_reviews(requests: DataFrame, catalogue: DataFrame, customers: DataFrame)
     }
     return (
         requests.join(catalogue.select("product_id", F.lit(True).alias("is_listed")), "product_id", "left")
-        .join(customers.select("customer_id", reviewer_name()), "customer_id", "left")
+        .join(customers.select("customer_id", author_name()), "customer_id", "left")
         .select(
             "event_id",
             "product_id",

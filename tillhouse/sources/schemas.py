@@ -90,7 +90,7 @@ class Feed:
     """A kind of CSV file: its typed columns, those that a file must have, and the flags that are never null.
 
     ``time_form`` is the shape that partners' uploads must give their times. ``coded_ids`` are numbers
-    in uploads, but other systems write them as codes such as ``STK001``.
+    in uploads, but other systems write them as codes such as ``ST-01``.
     """
 
     columns: str
