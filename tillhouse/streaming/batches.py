@@ -97,6 +97,8 @@ def deliver_in_order(
         ids = [last_id, *[int(name) for name in left_by_a_stop if not name.startswith("batch-")]]
         last_id = max((known for known in ids if known is not None), default=None)
         drain(last_id)
+        for name in left_by_a_stop:
+            (inbox / name).remove_if_own()
     for batch in batches_after(log, id_column, last_id, batches, batch_rows):
         deliver(*batch)
     if warehouse.mark(sink.name) is None:
