@@ -6,7 +6,6 @@ import random
 from collections import Counter
 from itertools import product
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import zlib
 from base64 import b32encode
 from collections import Counter
@@ -82,6 +83,13 @@ def test_records_follow_the_standard(output):
     assert records["revisit"]["WARC-Refers-To-Date"] == records["response"]["WARC-Date"] == "2025-01-02T03:04:05Z"
 
 
+def test_a_large_task_writes_several_bounded_files(output):
+    pages = frame(PAGES, [(page_id, "u", f"{page_id:04}" * 250) for page_id in range(100)]).coalesce(1)
+    warc.write_archives(warc.page_captures(pages, at("2025-01-01")), output, file_bytes=30_000)
+    sizes = [len(gzip.decompress(path.read_bytes())) for path in Path(output).glob("*.warc.gz")]
+    assert len(sizes) == 5 and max(sizes) <= 30_000
+
+
 def test_archives_of_several_crawls_are_deduplicated_together(spark, tmp_path):
     write([(1, "u1", "same"), (2, "u2", "same"), (3, "u3", "own")], f"{tmp_path}/crawls/january")
     write([(4, "u4", "same")], f"{tmp_path}/crawls/march", "2025-03-01")

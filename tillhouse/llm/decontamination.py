@@ -38,7 +38,7 @@ def find_contamination(
     an occurrence of a window, and ``item_ids`` the distinct items of those windows. Both are sorted,
     and empty for a clean document. An item with a null id makes hits but is not listed.
 
-    The driver and each task hold at most ``portion_bytes`` of the benchmark, plus one item.
+    No process holds more than ``portion_bytes`` of the benchmark, plus one item.
     """
     hits, more = spare_name(docs, "hits"), spare_name(docs, "more")
     id_type = benchmark.schema["item_id"].dataType.simpleString()

@@ -18,6 +18,7 @@ from base64 import b32encode
 from collections.abc import Iterator
 from datetime import datetime
 from hashlib import sha1
+from math import ceil
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.measures import or_zero
 from tillhouse.functions.times import in_utc
 from tillhouse.llm.tasks import SLICE_BYTES, Batches, map_batches
 from tillhouse.operators.joins import count_up, lookup, stack
@@ -41,6 +43,7 @@ RECORDS = (
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:invalid"
 _HEADER = ("page_id", "url", "date", "http_head")
+_HEADER_BYTES = 500
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 31
@@ -67,19 +70,22 @@ def page_captures(pages: DataFrame, captured_at: datetime) -> DataFrame:
     )
 
 
-def write_archives(captures: DataFrame, folder: str) -> None:
+def write_archives(captures: DataFrame, folder: str, file_bytes: int = 2**28) -> None:
     """Write one record per capture, with fresh headers, as ``.warc.gz`` files in a new folder.
 
     Of the captures with one payload, that with the largest ``page_id`` is the response; null ids
     count as smallest, and the rest of the header breaks ties. A repeated row revisits its twin. A
     null payload is the empty one, and is shared like any other. Characters that cannot stand in a
-    header line are percent-encoded in the URL.
+    header line are percent-encoded in the URL. A file takes as many records as make ``file_bytes``
+    before compression, at their mean size.
     """
     captures = captures.select(F.struct(*_HEADER).alias("header"), F.coalesce("payload", F.lit(b"")).alias("payload"))
     captures = captures.withColumn("digest", payload_digest("payload"))
-    repeats = materialise(_repeats(materialise(captures.drop("payload"))))
+    headers = materialise(captures.select("digest", "header", F.length("payload").alias("size")))
+    repeats = materialise(_repeats(headers))
+    (mean_size,) = headers.agg(or_zero(F.avg("size")) + _HEADER_BYTES).first()
 
-    # Payloads meet the verdicts by capture, not by digest, so a common payload is no hot key.
+    # Payloads meet the repeats by capture, not by digest, so a common payload is no hot key.
     capture = ["digest", "header"]
     responses = [captures.join(repeats, capture, "left_anti")]
     if not (twins := repeats.where(F.col("header") == F.col("original"))).isEmpty():
@@ -92,7 +98,7 @@ def write_archives(captures: DataFrame, folder: str) -> None:
             "refers_to": F.when(F.col("original").isNotNull(), _record_id("original", F.lit(0))),
         }
     )
-    _write_members(map_batches(records, _members, "member binary"), folder)
+    _write_members(map_batches(records, _members, "member binary"), folder, ceil(file_bytes / mean_size))
 
 
 def _repeats(headers: DataFrame) -> DataFrame:
@@ -120,9 +126,10 @@ def _members(batches: Batches) -> Batches:
         yield pa.record_batch({"member": pa.array(members, pa.binary())})
 
 
-def _write_members(members: DataFrame, folder: str) -> None:
+def _write_members(members: DataFrame, folder: str, per_file: int) -> None:
     """Spark's text writer copies bytes as they are, and its line end supplies each member's last byte."""
-    members.select(F.col("member").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", per_file)
+    writer.text(folder, compression="none", lineSep="\0")
     archives = Location(members.sparkSession, folder)
     for name in archives.names():
         if name.endswith(".txt") and not (archives / name).rename(archives / f"{name.removesuffix('.txt')}.warc.gz"):
