@@ -23,6 +23,12 @@ SLICE_BYTES = 2**21
 Batches = Iterator[pa.RecordBatch]
 
 
+def _prepare_tasks(spark: SparkSession) -> None:
+    # Batches of Spark's default size would be held several times over, in the JVM and in Python.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
+    _ship_library(spark.sparkContext.applicationId)
+
+
 @cache
 def _ship_library(application: str) -> None:
     """Send this library to an application's executors, so that it need not be installed on them."""
@@ -57,7 +63,7 @@ def per_text(
     function: Callable[..., pa.Array], returns: str, text: Column | str, *more: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """Apply a function of an Arrow array of texts, and of ``more`` columns, that gives one value per text."""
-    _ship_library(SparkSession.active().sparkContext.applicationId)
+    _prepare_tasks(SparkSession.active())
 
     def of_columns(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for columns in batches:
@@ -73,5 +79,5 @@ def per_text(
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], returns: str) -> DataFrame:
     """Replace the Arrow batches of each partition."""
-    _ship_library(rows.sparkSession.sparkContext.applicationId)
+    _prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(function, returns)
