@@ -59,9 +59,9 @@ def train_toxicity(
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    dealt = labelled.repartition(shuffle_tasks(docs.sparkSession), "text")
-    distinct = dealt.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    examples = materialise(deobfuscate(distinct, spelling).select(F.col("restored_text").alias("text"), "toxic"))
+    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    dealt = distinct.repartition(shuffle_tasks(docs.sparkSession), F.xxhash64("text"))
+    examples = materialise(deobfuscate(dealt, spelling).select(F.col("restored_text").alias("text"), "toxic"))
 
     cues = _find_cues(examples, max_cues)
     returns = "words long, cues array<struct<cue int, count int>>"
