@@ -17,7 +17,7 @@ from tillhouse.llm.arrays import byte_strings, flat_bytes, lists, offsets_of, ow
 from tillhouse.llm.tasks import per_text
 
 ID_TYPE = np.dtype("<u4")
-_CACHED_WORDS = 750_000
+_CACHED_WORDS = 400_000
 _WORDS_PER_CALL = 64
 _CALLS_AT_ONCE = 256
 # The first bytes, in UTF-8, of all white space beyond ASCII.
