@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.helpers import frame, stored_rows, values
+from tests.helpers import final_plan, frame, stored_rows, values
 from tests.llm.corpus import documents, numbered, prose, with_clashing_columns, without_clashing_columns
 from tillhouse.llm import jobs
 from tillhouse.llm.components import component_roots
@@ -99,6 +99,12 @@ def test_a_small_edit_is_a_near_duplicate_and_another_text_is_not():
     assert values(drop_near_duplicates(docs), "doc_id") == [0, 1]
 
 
+def test_dropping_copies_shuffles_the_texts_once(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    _, texts_side = final_plan(drop_near_duplicates(numbered(["a b c", "d e f"]))).split("LeftSemi")
+    assert texts_side[: texts_side.index("Partial")].count("Exchange") == 1
+
+
 def test_the_job_states_fingerprints_in_hexadecimal(spark, small_source):
     assert values(jobs.near_duplicate_groups(spark, small_source), "doc_id", "fingerprint") == [
         (row["doc_id"], f"{plain_fingerprint(row['text']):016x}") for row in stored_rows(small_source, "documents")

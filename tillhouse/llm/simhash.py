@@ -83,14 +83,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     key = spare_name(docs, "key")
     preference = F.struct(F.col("key.doc_id").isNull(), "key")
     keepers = _members(docs, shingle_words, radius).groupBy("group").agg(F.min(preference)["key"].alias(key))
-    unrepeated = first_per_key(docs.select(document_key().alias(key), F.struct("*").alias("row")), [key], [_row_hash()])
+    # With exactly the type of the keepers' keys, the join needs no second shuffle of the texts.
+    keyed = docs.select(document_key().cast(keepers.schema[key].dataType).alias(key), F.struct("*").alias("row"))
+    unrepeated = first_per_key(keyed, [key], [F.xxhash64(F.col("row").cast("string"))])
     return unrepeated.join(keepers, key, "left_semi").select("row.*")
 
 
-def _row_hash() -> Column:
-    return F.xxhash64(F.col("row").cast("string"))
-
-
 def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each document's ``key`` and ``fingerprint``, and as its ``group`` the smallest fingerprint it can reach."""
     prints = materialise(docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")))
