@@ -50,14 +50,14 @@ def train_toxicity(
     """Learn spelling from all texts, and toxicity from ``labels`` of ``doc_id`` and ``toxic`` (0 or 1).
 
     The classifier is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their
-    id, and only their counts of at most ``max_cues`` cues reach the driver. Null labels and labels
+    id, and only their counts of at most ``max_cues`` cues are collected. Null labels and labels
     without a document are ignored. Copies of a text are one example, toxic if any label says so.
     Without a toxic example, every text scores below the threshold.
     """
     spelling = learn_spelling(docs)
     known = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi")
-    verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    by_document = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    chosen = by_document.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     dealt = distinct.repartition(shuffle_tasks(docs.sparkSession), F.xxhash64("text"))
