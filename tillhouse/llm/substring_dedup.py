@@ -30,7 +30,7 @@ from tillhouse.llm import arrays
 from tillhouse.llm.documents import attach, document_key
 from tillhouse.llm.tasks import Batches, map_batches, per_text, text_slices, whole_text
 from tillhouse.operators.joins import spare_name
-from tillhouse.session import shuffle_tasks
+from tillhouse.session import freeing_shuffles, shuffle_tasks
 from tillhouse.sources.storage import materialise
 
 _SPANS = "array<struct<start int, end int>>"
@@ -57,7 +57,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35, bucket_byt
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
     spans, result = spare_name(docs, "spans"), spare_name(docs, "result")
-    repeated = materialise(repeated_spans(docs, window_words, bucket_bytes))
+    with freeing_shuffles(docs.sparkSession):
+        repeated = materialise(repeated_spans(docs, window_words, bucket_bytes))
     marked = attach(docs, repeated.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias(spans)))
     returns = f"text string, n_words long, n_removed long, removed_spans {_SPANS}"
     columns = {name: F.col(result)[name] for name in ("n_words", "n_removed", "removed_spans")}
