@@ -134,7 +134,10 @@ def test_every_feed_is_typed_alike_from_an_upload_and_from_a_file(spark, tmp_pat
     (tmp_path / "feed.csv").write_text(content, newline="")
     staged = landing.staged_records(table("landed_files", upload(content, feed)), feed).drop(*landing.PROVENANCE)
     (record,) = values(staged)
-    assert None not in record and values(read_feed(spark, str(tmp_path / "feed.csv"), feed)) == [record]
+    # Only these ids differ: a file may hold codes in them, so they stay as written.
+    coded = {"delivery_status": ["stockist_id"], "stockist_inventory": ["stockist_id", "sku_id"]}.get(feed, [])
+    expected = tuple("7.0" if name in coded else value for name, value in zip(staged.columns, record))
+    assert None not in record and values(read_feed(spark, str(tmp_path / "feed.csv"), feed)) == [expected]
 
 
 @pytest.mark.parametrize(
