@@ -35,9 +35,12 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources share, and recount ``n_chars`` where a text changed. Every row stays."""
+    """Cut the lines that many sources share, and recount ``n_chars`` where a text changed. Every row stays.
+
+    A document that many sources carry in full stays whole, so that the next stage can keep one copy.
+    """
     prepare(spark)
-    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", F.struct("*").alias("row")))
+    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", F.struct("*").alias("row")), keep_mirrors=True)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cleaned.select(row.alias("row")).select("row.*")

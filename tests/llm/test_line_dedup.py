@@ -47,6 +47,22 @@ def test_only_distinct_sites_count():
     ]
 
 
+def test_mirrored_documents_can_be_kept_whole():
+    texts = ["story\n\nending\n", "story\n\nending\n", "menu\nnews", "menu\nsport", None, "", " \n"]
+    rows = [document(doc_id, text, source=f"site{doc_id % 2}") for doc_id, text in enumerate(texts)]
+    cleaned = remove_boilerplate(with_clashing_columns(documents(rows), "_rest"), min_sites=2, keep_mirrors=True)
+    assert [row[1:] for row in values(cleaned, "doc_id", "text", "n_removed")] == [
+        (texts[0], 0),
+        (texts[1], 0),
+        ("news", 1),
+        ("sport", 1),
+        (None, 0),
+        ("", 0),
+        (" \n", 0),
+    ]
+    assert set(values(cleaned, "_rest")) == {"_rest"}
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     # Line n is on n sites. At these counts the sketches are really estimates.
     docs = spark.range(1, 1001).selectExpr("id AS doc_id", "string(id) AS text", "explode(sequence(1, id)) AS source")

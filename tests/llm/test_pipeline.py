@@ -42,6 +42,15 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert values(corpus_pipeline.run(spark, source), "doc_id") == sorted(left)
 
 
+def test_one_copy_of_a_document_that_every_source_carries_stays(spark, tmp_path):
+    draw = random.Random(12)
+    story = "\n".join(prose(draw, 20) for _ in range(3))
+    docs = documents(document(doc_id, story, source=f"site{doc_id}") for doc_id in range(15))
+    for stage in (corpus_pipeline.line_dedup, corpus_pipeline.near_dedup):
+        docs = materialise(stage(spark, docs, str(tmp_path)))
+    assert values(docs, "doc_id", "text", "n_chars") == [(0, story, len(story))]
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows_and_extra_columns_pass_through_every_stage(spark, tmp_path, rows):
     source = write_tables(tmp_path, [])

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import or_zero
 from tillhouse.functions.text import trimmed
 from tillhouse.llm.documents import attach, document_key
 from tillhouse.operators.joins import spare_name
@@ -50,25 +49,33 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int =
     return confirmed.unionByName(candidates.where(is_clear).withColumn("is_exact", F.lit(False)))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 10) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 10, keep_mirrors: bool = False
+) -> DataFrame:
     """Remove from ``text`` every line that at least ``min_sites`` sites have; add ``n_lines`` and ``n_removed``.
 
     Lines end at a line feed, and are compared without the ASCII white space around them. Blank
     lines always stay. A null site counts for no line, but its documents are cleaned too. Every row
     is kept: a text of nothing but boilerplate becomes empty, and a null text stays null. Null and
     empty texts have no lines.
+
+    A document that many sites mirror has only widespread lines, so all its copies would become
+    empty. With ``keep_mirrors`` such a text stays whole, for document deduplication to keep one.
     """
     occurrences = materialise(line_occurrences(docs, site))
     boilerplate = materialise(widespread_lines(occurrences, min_sites, sketch_bits))
-    removed, lines = spare_name(docs, "removed"), spare_name(docs, "lines")
+    removed, lines, rest = (spare_name(docs, stem) for stem in ("removed", "lines", "rest"))
     doomed = occurrences.join(boilerplate, "line_hash", "left_semi")
     marked = attach(docs, doomed.groupBy("key").agg(F.collect_set("position").alias(removed)))
 
     kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
     cleaned = F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
+    is_cut = F.col(rest).rlike(r"\S") if keep_mirrors else F.col(rest).isNotNull()
     results = {
-        "text": F.when(F.col(removed).isNotNull(), cleaned).otherwise(F.col("text")),
+        "text": F.when(is_cut, F.col(rest)).otherwise(F.col("text")),
         "n_lines": F.when(F.col("text") != "", F.array_size(lines)).otherwise(0).cast("long"),
-        "n_removed": or_zero(F.array_size(removed)).cast("long"),
+        "n_removed": F.when(is_cut, F.array_size(removed)).otherwise(0).cast("long"),
     }
-    return marked.withColumn(lines, F.split("text", "\n")).withColumns(results).drop(removed, lines)
+    split = marked.withColumn(lines, F.split("text", "\n"))
+    cut = split.withColumn(rest, F.when(F.col(removed).isNotNull(), cleaned))
+    return cut.withColumns(results).drop(removed, lines, rest)
