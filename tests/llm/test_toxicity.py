@@ -49,6 +49,24 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model):
     assert dict(values(found, "text", "restored_text")) == restored
 
 
+def test_split_words_are_joined_but_never_across_texts(model):
+    restored = {
+        "you idi ot": "you idiot",
+        "my stu  pid friend": "my stupid friend",
+        "so st up id and well known": "so stupid and well known",
+        "a los 3r": "a loser",
+        "the idi": "the idi",
+        "ot": "ot",
+    }
+    assert deobfuscation.restore(pa.array(list(restored)), model.spelling).to_pylist() == list(restored.values())
+
+
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.sampled_from([word for word in PLAIN + INSULTS if len(word) > 1])).map(" ".join))
+def test_known_words_stay_apart(model, text):
+    assert deobfuscation.restore(pa.array([text]), model.spelling).to_pylist() == [text]
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.text("fol10.!", min_size=1, max_size=5), max_size=3))
 def test_viterbi_finds_the_cheapest_of_all_paths(model, tokens):

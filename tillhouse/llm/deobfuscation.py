@@ -1,4 +1,4 @@
-"""Restoring disguised words (``1d10t``, ``i.d.i.o.t``, ``i d i o t``, ``idiooot``) with a noisy-channel model.
+"""Restoring disguised words (``1d10t``, ``i.d.i.o.t``, ``i d i o t``, ``idi ot``, ``idiooot``) by a noisy channel.
 
 Each character of a token may stand for itself, for a letter that it resembles, for a word boundary
 or for nothing. These choices form a lattice. The channel gives each a cost, a character model of
@@ -54,7 +54,10 @@ LOOKALIKES = {
 LOOKALIKE_COST = 3.0
 SIGN_AS_BOUNDARY_COST = 5.0
 SPACING_COST = 2.0
+SPLIT_WORD_COST = 8.0
 REPETITION_COST = 4.5
+# A word whose end costs more than this under the character model may be a fragment.
+_FRAGMENT_END_COST = 5.0
 # Longer tokens are decoded piece by piece, which bounds the depth of a lattice.
 _LONGEST_LATTICE = 256
 _NOTHING = 0
@@ -81,21 +84,37 @@ def deobfuscate(docs: DataFrame, spelling: SpellingModel) -> DataFrame:
 
 def restore(texts: pa.Array, spelling: SpellingModel) -> pa.Array:
     """The restored form of each text. A token is decoded once, however often it occurs."""
-    tokens = _tokens(Strings.lower_case(texts))
+    tokens = _tokens(Strings.lower_case(texts), spelling)
     readings = _decode(tokens.spellings, spelling).to_arrow().take(tokens.codes)
     return pc.ascii_rtrim(pc.binary_join(lists(tokens.firsts, readings), ""), " ")
 
 
-def _tokens(texts: Strings) -> Tokens:
-    """What stands between white space; but neighbours with at most one letter or digit each are one token."""
+def _tokens(texts: Strings, spelling: SpellingModel) -> Tokens:
+    """What stands between white space, unless that may lie inside a word and the lattice has to decide.
+
+    It may after a fragment, and between neighbours with at most one letter or digit each.
+    """
     starts, ends = runs(character_class(r"\S")[texts.points], texts.offsets)
     is_lone = np.add.reduceat(character_class(r"[\p{L}\d]")[texts.points], starts, dtype=np.int32) <= 1
     opens = np.ones(len(starts) + 1, bool)
-    opens[1:-1] = ~(is_lone[1:] & is_lone[:-1])
+    opens[1:-1] = ~(is_lone[1:] & is_lone[:-1] | _is_fragment(texts, starts, ends, spelling)[:-1])
     opens[np.searchsorted(starts, texts.offsets)] = True
     return Tokens(texts, *chop(starts[opens[:-1]], ends[opens[1:]], _LONGEST_LATTICE))
 
 
+def _is_fragment(texts: Strings, starts: np.ndarray, ends: np.ndarray, spelling: SpellingModel) -> np.ndarray:
+    """Whether each span ends in letters after which the model expects the word to go on."""
+    contexts = np.full(len(ends), BOUNDARY, np.uint64)
+    for back in range(MAX_ORDER - 1, 0, -1):
+        points = texts.points.take(ends - back, mode="clip")
+        is_letter = character_class(LETTER)[points] & (ends - back >= starts)
+        contexts = advance(contexts, as_symbols(np.where(is_letter, points, BOUNDARY)))
+    encoded = pa.array(contexts).dictionary_encode()
+    endings = encoded.dictionary.to_numpy()
+    costs = -spelling.log_chances(endings, np.full_like(endings, BOUNDARY))[:, 0]
+    return ((endings != BOUNDARY) & (costs > _FRAGMENT_END_COST))[encoded.indices.to_numpy()]
+
+
 class _Arcs(NamedTuple):
     """Character ``i`` may be read as each of ``points[offsets[i]:offsets[i + 1]]``, at the matching cost."""
 
@@ -139,11 +158,14 @@ def _arcs(tokens: Strings) -> _Arcs:
     is_odd |= np.isin(points, [*map(ord, LOOKALIKES)]) & follows_letter & precedes_letter
     # Three of a kind are no ordinary spelling, so dropping from such a run costs nothing.
     is_stretched = np.roll(is_repeat, 1) | np.roll(is_repeat, -1)
+    # White space beside several letters nearly always parts two words.
+    beside_word = follows_letter & np.roll(is_letter, 2) | precedes_letter & np.roll(is_letter, -2)
+    spacing_cost = np.where(character_class(r"\s")[points] & beside_word, SPLIT_WORD_COST, SPACING_COST)
 
     choices = [
         (is_letter, points, 0),
         (~is_letter, BOUNDARY, SIGN_AS_BOUNDARY_COST * is_odd),
-        (~is_letter & ~is_last & ~is_repeat, _NOTHING, SPACING_COST + LOOKALIKE_COST * is_odd),
+        (~is_letter & ~is_last & ~is_repeat, _NOTHING, spacing_cost + LOOKALIKE_COST * is_odd),
         (is_repeat & ~is_last, _NOTHING, REPETITION_COST * (is_letter & ~is_stretched)),
         *[(points == ord(sign), ord(letter), LOOKALIKE_COST) for sign in LOOKALIKES for letter in LOOKALIKES[sign]],
     ]
