@@ -3,13 +3,19 @@
 A window as long as the shortest pattern slides over the text. The block of bytes at its end looks
 up how far it may jump without passing an occurrence. Where it may not jump at all, the block's hash
 and the window's first bytes select a bucket of patterns, and these are compared with the text.
+Where many patterns begin alike, as templated questions do, their bucket is searched by bisection.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Iterator
+from os.path import commonprefix
+
 import numpy as np
+import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import GOLDEN, LOW_BITS, octets
+from tillhouse.llm.arrays import GOLDEN, LOW_BITS, octets, substrings
 
 # Patterns are searched in classes of length, so that one short pattern does not shorten every jump.
 _LENGTH_CLASSES = (8, 20)
@@ -17,6 +23,7 @@ _LONGEST_WINDOW = 64
 _MAX_TABLE_BITS = 24
 # Every so many bytes of text have a window of their own, and NumPy moves all of them in step.
 _STRIDE = 512
+_SMALL_BUCKET = 16
 
 
 class PatternSet:
@@ -24,9 +31,11 @@ class PatternSet:
 
     def __init__(self, source: bytes, starts: np.ndarray, ends: np.ndarray):
         self._source, self._starts, self._ends = source, starts, ends
-        eights = octets(np.frombuffer(source, np.uint8))
-        classes = np.digitize(ends - starts, _LENGTH_CLASSES)
-        self._tables = [_Tables(eights, starts, ends, np.flatnonzero(classes == kind)) for kind in np.unique(classes)]
+        self._longest = (ends - starts).max(initial=0)
+        data = np.frombuffer(source, np.uint8)
+        ascending = pc.sort_indices(substrings(data, starts, ends)).to_numpy().astype(np.int64)
+        eights, classes = octets(data), np.digitize(ends - starts, _LENGTH_CLASSES)[ascending]
+        self._tables = [_Tables(eights, starts, ends, ascending[classes == kind]) for kind in np.unique(classes)]
 
     def find(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The position and the pattern of every occurrence, overlapping ones too, by ascending position."""
@@ -35,15 +44,31 @@ class PatternSet:
             (position, pattern)
             for tables in self._tables
             for position, first, last in zip(*tables.buckets(eights))
-            for pattern in tables.patterns[first:last]
-            if text.startswith(self._source[self._starts[pattern] : self._ends[pattern]], position)
+            for pattern in self._candidates(tables.patterns[first:last], text, position)
+            if text.startswith(self._spelling(pattern), position)
         )
         found = np.fromiter(confirmed, (np.int64, 2))
         return tuple(found[np.argsort(found[:, 0], kind="stable")].T)
 
+    def _spelling(self, pattern: int) -> bytes:
+        return self._source[self._starts[pattern] : self._ends[pattern]]
+
+    def _candidates(self, bucket: np.ndarray, text: bytes, position: int) -> Iterator[int]:
+        """A few of the bucket's patterns, among them all that occur at the position.
+
+        Any that occurs is a prefix both of the text there and of the last pattern that sorts no later.
+        """
+        if len(bucket) <= _SMALL_BUCKET:
+            yield from bucket
+            return
+        ahead, end = text[position : position + self._longest], len(bucket)
+        while (end := bisect_right(bucket, ahead, hi=end, key=self._spelling) - 1) >= 0:
+            yield bucket[end]
+            ahead = commonprefix([ahead, self._spelling(bucket[end])])
+
 
 class _Tables:
-    """The shift table and the buckets of one class of patterns."""
+    """The shift table and the buckets of one class of patterns. Each bucket keeps the patterns' order."""
 
     def __init__(self, eights: np.ndarray, starts: np.ndarray, ends: np.ndarray, patterns: np.ndarray):
         starts = starts[patterns]
@@ -57,7 +82,7 @@ class _Tables:
         for offset in range(self._last_block + 1):
             self._shifts[self._hash(eights[starts + offset])] = self._last_block - offset
         keys = self._bucket_keys(eights, starts)
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")
         self._keys, self.patterns = keys[order], patterns[order]
 
     def _hash(self, eights: np.ndarray) -> np.ndarray:
