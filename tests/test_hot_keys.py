@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import final_plan, frame, table, values
-from tillhouse.operators.joins import count_up, lookup
-from tillhouse.operators.orders import order_documents
+from tillhouse.operators.joins import count_up, join_in_tiles, lookup
+from tillhouse.operators.orders import order_documents, split_feed
 from tillhouse.operators.ranking import first_per_key, top_per_key
+from tillhouse.operators.sales import fact_order_items
 from tillhouse.operators.sequences import Sequences, number_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -81,6 +82,23 @@ def test_lookup_lets_spark_split_the_hot_key_where_a_plain_join_does_not(configu
     assert "skew=true" in final_plan(lookup(skewed, dimension, "key"))
 
 
+def test_a_join_in_tiles_equals_a_left_join():
+    rows = frame("key int, line int", [(key, line % 7) for key in (None, 1, 2, 3) for line in range(9)])
+    sizes = {None: 8, 1: 11, 2: 2, 4: 8}
+    details = frame("key int, detail int", [(key, detail % 9) for key, size in sizes.items() for detail in range(size)])
+    assert values(join_in_tiles(rows, details, "key", tile_side=2)) == values(rows.join(details, "key", "left"))
+
+
+def test_the_facts_of_an_order_with_many_payments_are_spread_over_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    lines = spark.range(3001, numPartitions=1).selectExpr("id AS feed_row", "id AS payment_id", "5L AS order_id")
+    feed = table("order_feed").unionByName(lines, allowMissingColumns=True)
+    facts = fact_order_items(*split_feed(feed), table("customers_source"))
+    sizes = values(facts.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 3001**2
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
 def test_a_long_count_is_whole_and_shared_between_tasks():
     counted = count_up(frame("last bigint", [(1,), (400_001,)]), ["last"], F.col("last"), "number")
     totals = counted.groupBy("last").agg(F.count_distinct("number"), F.count("*"), F.max("number"))

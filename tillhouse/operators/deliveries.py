@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import holds, money, share
 from tillhouse.functions.text import empty_to_null
 from tillhouse.functions.times import in_utc
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_in_tiles, lookup
 from tillhouse.operators.listing import Listing
 from tillhouse.operators.ranking import first_per_key
 
@@ -165,8 +165,8 @@ def orders_at_risk(
             "delay_days",
         )
     )
-    affected = lines.select("order_id", "product_id").join(late, "order_id")
-    affected = lookup(affected, payments.select("order_id"), "order_id")
+    affected = lines.select("feed_row", "order_id", "product_id").join(late, "order_id")
+    affected = join_in_tiles(affected, payments.select("order_id", "payment_id"), "order_id")
     affected = lookup(affected, products.select("product_id", "category"), "product_id")
     report = affected.select("order_id", "category", *late.drop("order_id").columns)
     return report.orderBy(F.desc("delay_days"), "order_id", "category")

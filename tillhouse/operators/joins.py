@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_tasks
+from tillhouse.sources.storage import materialise
 
 _NUMBERS_PER_ROW = 10_000
 
@@ -35,6 +36,32 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], ho
     return facts.join(dimension.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def join_in_tiles(rows: DataFrame, details: DataFrame, key: str, tile_side: int = 1000) -> DataFrame:
+    """A left join in which one key may have very many ``details``.
+
+    Spark splits only the left side of a left join, and only by the bytes that go in, however many
+    come out. So both sides of a key with more than ``tile_side`` details are dealt into hands of
+    about that size, by a hash of the row, and every two hands meet in a tile of their own.
+    """
+
+    def hands(table: DataFrame, name: str) -> DataFrame:
+        return table.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(F.count("*") / tile_side).alias(name))
+
+    crowded = hands(details, "_across").where(F.col("_across") > 1)
+    if not crowded.count():
+        return lookup(rows, details, key)
+    grids = materialise(crowded.join(hands(rows, "_down"), key))
+
+    def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
+        in_hands = table.join(grids, key).withColumn(own, F.pmod(F.xxhash64(*table.columns), F.col(own)) + 1)
+        in_tiles = count_up(in_hands, [key, own], F.col(other), other)
+        return in_tiles.repartition(shuffle_tasks(rows.sparkSession), key, "_down", "_across")
+
+    tiled = dealt(rows, "_down", "_across").join(dealt(details, "_across", "_down"), [key, "_down", "_across"])
+    plain = lookup(rows.join(grids, key, "left_anti"), details.join(grids, key, "left_anti"), key)
+    return plain.unionByName(tiled.drop("_down", "_across"))
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys of the same name, where null matches null. The key columns are those of ``left``."""
     twins = {key: f"_right_{key}" for key in keys}

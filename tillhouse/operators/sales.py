@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import TAX_RATE, holds, money, or_zero, ratio
 from tillhouse.functions.text import as_code
 from tillhouse.operators.deliveries import PENALTY_PER_DAY, arrived_as_promised, delivery_features
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import join_in_tiles, lookup, stack
 from tillhouse.operators.ranking import top_rows
 
 # With 2^14 registers the standard error of a distinct count is 0.8%.
@@ -21,7 +21,7 @@ def fact_order_items(
     lines: DataFrame, products: DataFrame, payments: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Each order line with its product and customer, once per payment of its order."""
-    facts = lookup(lines, payments, "order_id")
+    facts = join_in_tiles(lines, payments, "order_id")
     facts = lookup(facts, products.select("product_id", "product_name", "category"), "product_id")
     names = customers.select("customer_id", "first_name", "last_name", "email")
     return facts.join(names, "customer_id", "left").select(
