@@ -9,6 +9,7 @@ from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import frame, rows_of, stored_rows, values
 from tests.llm.corpus import documents, numbered, with_clashing_columns, without_clashing_columns
+from tillhouse.llm import tokenising
 from tillhouse.llm.jobs import packed_pieces, read_tokenizer
 from tillhouse.llm.packing import assemble_sequences, pack, plan_slots
 from tillhouse.llm.tokenising import token_pieces
@@ -91,6 +93,17 @@ def test_ids_are_the_tokenizers_own_around_any_white_space(name):
     assert Counter(found) == plain_pieces(enumerate(texts), definition, 100)
 
 
+def test_ids_do_not_depend_on_what_the_word_cache_holds(monkeypatch):
+    monkeypatch.setattr(tokenising, "_CACHED_WORDS", 20)
+    draw, definition = random.Random(4), read_tokenizer()
+    encoder, tokenizer = tokenising._Encoder(definition), Tokenizer.from_str(definition)
+    for count, length in [(1, 0), (3, 5), (0, 0), (200, 12), (1, 0), (200, 12), (5, 1)]:
+        texts = ["".join(draw.choices("  abé\n", k=length)) for _ in range(count)]
+        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
+
+
 def test_only_the_first_piece_of_a_cut_document_is_short():
     pieces = token_pieces(numbered([" a" * 3, " a" * 4, " a" * 7, None]), read_tokenizer(), 4, 0)
     expected = [(0, 0, 4), (1, 0, 1), (1, 1, 4), (2, 0, 4), (2, 4, 4), (3, 0, 1)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +58,7 @@ def _encoder(definition: str) -> _Encoder:
 
 
 class _Encoder:
-    """Gives the tokenizer's ids, but asks it only once about a word that it has met recently.
+    """Gives the tokenizer's ids, but asks it only once about a common word.
 
     A byte-level tokenizer never merges across a single space between two words, so a text's ids
     are those of its words, each with the space before it. Other tokenizers get whole texts.
@@ -70,7 +70,7 @@ class _Encoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
         self._opens_word = np.zeros(256, bool)
         if not _keeps_words_apart(tokenizer):
             return
@@ -84,42 +84,41 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's."""
         if not self._opens_word.any():
-            return self._ask(texts.to_pylist())
+            return self._ask(texts)
         data, offsets = flat_bytes(texts)
         spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         is_cut[spaces[(data[spaces - 1] > ord(" ")) & self._opens_word[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
         cuts = np.flatnonzero(is_cut)
-        words = byte_strings(data, cuts).dictionary_encode()
-        ids, id_offsets = flat_bytes(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
+        ids, id_offsets = flat_bytes(self._ids_of(byte_strings(data, cuts)))
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        # The words met first are mostly the common ones, so it is the newest that make room.
-        while len(self._known) > _CACHED_WORDS:
-            self._known.popitem()
-        new = [word for word in words if word not in self._known]
-        inner = [word for word in new if self._is_inner(word)]
-        opening = [word for word in new if not self._is_inner(word)]
-        self._remember(opening, *self._ask([word.decode() for word in opening]))
-
-        # Inner words are asked about many at a time, and told apart by the bytes that their tokens cover.
-        calls = [b"".join(inner[at : at + _WORDS_PER_CALL]).decode() for at in range(0, len(inner), _WORDS_PER_CALL)]
-        ids, _ = self._ask(calls)
-        word_offsets = offsets_of(np.fromiter(map(len, inner), np.int64))
-        self._remember(inner, ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
-
-    def _is_inner(self, word: bytes) -> bool:
-        return len(word) > 1 and word[0] == ord(" ") and self._opens_word[word[1]]
-
-    def _remember(self, words: list[bytes], ids: np.ndarray, offsets: np.ndarray) -> None:
-        packed = ids.tobytes()
-        bounds = pairwise((offsets * ID_TYPE.itemsize).tolist())
-        self._known.update(zip(words, [packed[start:end] for start, end in bounds]))
-
-    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Numbered by first appearance, the known words come before the new ones."""
+        known = len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._ask_words(numbered.dictionary[known:])])
+        # The words met first are mostly the common ones, so it is the newest that are forgotten.
+        self._known_words, self._known_ids = numbered.dictionary[:_CACHED_WORDS], ids[:_CACHED_WORDS]
+        return ids.take(numbered.indices[known:])
+
+    def _ask_words(self, words: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(words)
+        first, second = (data.take(offsets[:-1] + skip, mode="clip") for skip in range(2))
+        is_inner = (np.diff(offsets) > 1) & (first == ord(" ")) & self._opens_word[second]
+        opening = byte_strings(*self._ask(words.filter(~is_inner)))
+        answers = pa.concat_arrays([opening, self._ask_inner_words(words.filter(is_inner))])
+        return answers.take(np.where(is_inner, len(opening) + np.cumsum(is_inner), np.cumsum(~is_inner)) - 1)
+
+    def _ask_inner_words(self, words: pa.Array) -> pa.Array:
+        """Words after a space are asked about many at a time, and told apart by the bytes that their tokens cover."""
+        data, offsets = flat_bytes(words)
+        ids, _ = self._ask(byte_strings(data, np.append(offsets[:-1:_WORDS_PER_CALL], offsets[-1])))
+        return byte_strings(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _ask(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = strings.cast(pa.large_string()).to_pylist()
         answers = [
             encoding.ids
             for at in range(0, len(texts), _CALLS_AT_ONCE)
