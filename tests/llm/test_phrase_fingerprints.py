@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import pytest
-from xxhash import xxh3_64_intdigest
 
 from tests.helpers import frame, values
 from tests.llm.corpus import documents, prose, with_clashing_columns, without_clashing_columns
@@ -21,6 +20,21 @@ def plain_phrases(text: str) -> set[str]:
     return found
 
 
+def split_mix(value: int) -> int:
+    """The finaliser of the SplitMix64 generator."""
+    value %= 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def plain_hash(phrase: str) -> int:
+    ended = phrase.encode() + b"\xff"
+    first, *further = (int.from_bytes(ended[at : at + 8], "little") for at in range(0, len(ended), 8))
+    mixed = (split_mix(eight + step * 0x9E3779B97F4A7C15) for step, eight in enumerate(further, 1))
+    return split_mix(first + sum(mixed)) >> 33
+
+
 def likenesses(pairs: list[tuple[str | None, str | None]]) -> list[float]:
     rows = frame("number long, a string, b string", [(number, *pair) for number, pair in enumerate(pairs)])
     prints = rows.select("number", *[phrase_fingerprint(side).alias(side) for side in "ab"])
@@ -34,7 +48,7 @@ def test_each_phrase_is_the_shortest_new_one():
 def test_a_fingerprint_is_the_smallest_hashes_of_the_phrases(corpus):
     docs = with_clashing_columns(documents(corpus)).withColumn("fingerprint", phrase_fingerprint("text"))
     found = without_clashing_columns(docs.withColumn("fingerprint", as_hex("fingerprint")))
-    hashes = ({xxh3_64_intdigest(phrase.encode()) >> 33 for phrase in plain_phrases(row[1] or "")} for row in corpus)
+    hashes = ({plain_hash(phrase) for phrase in plain_phrases(row[1] or "")} for row in corpus)
     expected = ("".join(f"{value:08x}" for value in sorted(own)[:128]) for own in hashes)
     ids = [row[0] for row in corpus]
     assert Counter((row["doc_id"], row["fingerprint"]) for row in found) == Counter(zip(ids, expected))
@@ -45,6 +59,11 @@ def test_likeness_is_exact_for_short_texts():
     assert likenesses(pairs) == [0.5, 1.0, 0.0, 0.0, 1.0]
 
 
+def test_any_character_can_end_a_phrase():
+    pairs = [("aa\x00", "a"), ("aaÿ", "a"), ("\x00" * 6, "\x00\x00\x00b"), ("😀" * 10, "😀" * 6)]
+    assert likenesses(pairs) == [0.5, 0.5, 0.5, 0.75]
+
+
 def test_likeness_estimates_the_overlap_of_the_phrase_sets():
     draw = random.Random(6)
     text, other = prose(draw, 4000), prose(draw, 4000, "sch ei en ung ber zu ach ö")

@@ -13,13 +13,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
+from tillhouse.llm.arrays import changes, flat_bytes, hash_spans, lists, offsets_of, owners, spread
 from tillhouse.llm.tasks import per_text
 
 HASHES = 128
 # As in a compressor, the dictionary starts afresh after so many characters, which bounds its memory.
 DICTIONARY_CHARS = 2**22
+# The phrases of so much text are hashed together, in arrays that fit the processor's cache.
+_SLICE_BYTES = 2**17
+# A byte that UTF-8 never uses ends each phrase.
+_END_BYTE = 0xFF
+_END = bytes([_END_BYTE]).decode(errors="surrogateescape")
 
 
 def phrase_fingerprint(text: Column | str, hashes: int = HASHES) -> Column:
@@ -29,9 +34,9 @@ def phrase_fingerprint(text: Column | str, hashes: int = HASHES) -> Column:
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_smallest_hashes(text, hashes) for text in texts.to_pylist()], pa.list_(pa.int32()))
+        return _smallest_hashes(texts.to_pylist(), hashes)
 
-    return per_text(fingerprints, "array<int>", text)
+    return per_text(fingerprints, "array<int>", text, slice_bytes=_SLICE_BYTES)
 
 
 def phrases(text: str) -> set[str]:
@@ -46,14 +51,24 @@ def phrases(text: str) -> set[str]:
     return dictionary
 
 
-def _smallest_hashes(text: str, hashes: int) -> np.ndarray:
-    smallest = np.empty(0, np.int32)
-    for start in range(0, len(text), DICTIONARY_CHARS):
-        dictionary = phrases(text[start : start + DICTIONARY_CHARS])
-        hashed = np.fromiter(map(xxh3_64_intdigest, map(str.encode, dictionary)), np.uint64, len(dictionary))
-        ascending = np.sort(np.append(smallest, (hashed >> 33).astype(np.int32)))
-        smallest = ascending[np.append(True, ascending[1:] != ascending[:-1])][:hashes]
-    return smallest
+def _smallest_hashes(texts: list[str], hashes: int) -> pa.Array:
+    keys, counts = np.empty(0, np.int64), np.zeros(len(texts), np.int64)
+    for start in range(0, max(map(len, texts), default=0), DICTIONARY_CHARS):
+        keys = np.sort(np.append(keys, _phrase_keys([text[start : start + DICTIONARY_CHARS] for text in texts])))
+        keys = keys[changes(keys)]
+        firsts = np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
+        counts = np.minimum(np.diff(firsts), hashes)
+        keys = keys[spread(firsts[:-1], counts)]
+    return lists(offsets_of(counts), keys.astype(np.int32))
+
+
+def _phrase_keys(texts: list[str]) -> np.ndarray:
+    """For every phrase, its text's number in the upper half of 64 bits and its hash in the lower."""
+    spelled = [_END.join([*phrases(text), ""]).encode(errors="surrogateescape") for text in texts]
+    data, offsets = flat_bytes(pa.array(spelled, pa.large_binary()))
+    bounds = np.append(0, np.flatnonzero(data == _END_BYTE) + 1)
+    hashed = hash_spans(data, bounds[:-1], bounds[1:]) >> 33
+    return owners(np.diff(np.searchsorted(bounds, offsets))) << 32 | hashed.view(np.int64)
 
 
 def likeness(first: Column | str, second: Column | str, hashes: int = HASHES) -> Column:
