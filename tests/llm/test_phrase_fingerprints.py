@@ -8,7 +8,14 @@ import pytest
 from tests.helpers import frame, values
 from tests.llm.corpus import documents, prose, with_clashing_columns, without_clashing_columns
 from tillhouse.llm.jobs import document_fingerprints
-from tillhouse.llm.phrase_fingerprints import DICTIONARY_CHARS, as_hex, likeness, phrase_fingerprint, phrases
+from tillhouse.llm.phrase_fingerprints import (
+    DICTIONARY_CHARS,
+    as_hex,
+    likeness,
+    phrase_fingerprint,
+    phrases,
+    successive_fingerprints,
+)
 
 
 def plain_phrases(text: str) -> set[str]:
@@ -54,6 +61,17 @@ def test_a_fingerprint_is_the_smallest_hashes_of_the_phrases(corpus):
     assert Counter((row["doc_id"], row["fingerprint"]) for row in found) == Counter(zip(ids, expected))
 
 
+def test_each_row_gets_the_fingerprint_of_the_next(corpus):
+    texts = [row[1] for row in corpus]
+    versions = [(number, text, texts[number - 1], "stale") for number, text in enumerate(texts)]
+    rows = frame("number long, text string, draft string, fingerprint string", versions)
+    found = successive_fingerprints(rows.coalesce(1).sortWithinPartitions("number"), "draft", hashes=16)
+    prints = [sorted({*map(plain_hash, plain_phrases(text or ""))})[:16] for text in texts]
+    expected = zip(range(len(texts)), prints, prints[-1:] + prints, [*prints[1:], None])
+    assert found.columns == ["number", "fingerprint", "draft_fingerprint", "next_fingerprint"]
+    assert [tuple(row) for row in found.collect()] == list(expected)
+
+
 def test_likeness_is_exact_for_short_texts():
     pairs = [("abc", "abd"), ("abc", "abc"), ("abc", "xyz"), ("abc", ""), ("", None)]
     assert likenesses(pairs) == [0.5, 1.0, 0.0, 0.0, 1.0]

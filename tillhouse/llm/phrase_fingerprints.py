@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import changes, flat_bytes, hash_spans, lists, offsets_of, owners, spread
-from tillhouse.llm.tasks import per_text
+from tillhouse.llm.tasks import Batches, map_batches, per_text, text_slices, whole_text
 
 HASHES = 128
 # As in a compressor, the dictionary starts afresh after so many characters, which bounds its memory.
@@ -39,6 +39,33 @@ def phrase_fingerprint(text: Column | str, hashes: int = HASHES) -> Column:
     return per_text(fingerprints, "array<int>", text, slice_bytes=_SLICE_BYTES)
 
 
+def successive_fingerprints(rows: DataFrame, *more: str, hashes: int = HASHES) -> DataFrame:
+    """Fingerprint texts that follow each other within partitions, such as the sorted versions of a page.
+
+    ``text`` gives way to ``fingerprint``, and each of ``more`` text columns to ``<name>_fingerprint``.
+    ``next_fingerprint`` is the ``fingerprint`` of the following row, and null for a partition's last.
+    Columns that have these names already are replaced. It all takes one Python worker per task,
+    whereas every ``phrase_fingerprint`` column takes its own.
+    """
+    results = {"text": "fingerprint"} | {name: f"{name}_fingerprint" for name in more}
+    added = dict.fromkeys([*results.values(), "next_fingerprint"], F.lit(None).cast("array<int>"))
+    texts = rows.drop(*added).withColumns({name: whole_text(name) for name in results})
+
+    def fingerprint(batches: Batches) -> Batches:
+        waiting = []
+        for batch in text_slices(batches, _SLICE_BYTES):
+            for name, result in results.items():
+                prints = _smallest_hashes(batch[name].to_pylist(), hashes)
+                batch = batch.drop_columns(name).append_column(result, prints)
+            batch = pa.concat_batches([*waiting, batch])
+            yield batch[:-1].append_column("next_fingerprint", batch["fingerprint"][1:])
+            waiting = [batch[-1:]]
+        for last in waiting:
+            yield last.append_column("next_fingerprint", pa.nulls(1, last["fingerprint"].type))
+
+    return map_batches(texts, fingerprint, texts.drop(*results).withColumns(added).schema.toDDL())
+
+
 def phrases(text: str) -> set[str]:
     """The LZ78 dictionary of the text's characters."""
     dictionary: set[str] = set()

@@ -54,9 +54,9 @@ def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*cuts, len(texts)]))
 
 
-def text_slices(batches: Batches) -> Batches:
-    """The same rows, in batches that hold about ``SLICE_BYTES`` of the column ``text``."""
-    return (batch[rows] for batch in batches for rows in _slices(batch["text"], SLICE_BYTES))
+def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Batches:
+    """The same rows, in batches that hold about ``slice_bytes`` of the column ``text``."""
+    return (batch[rows] for batch in batches for rows in _slices(batch["text"], slice_bytes))
 
 
 def per_text(
